@@ -2,7 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from channelhouse.analytics import audience, channels, comments, estimates, growth, tags, videos
+from channelhouse.analytics import (
+    audience,
+    channels,
+    comments,
+    estimates,
+    growth,
+    suspicion,
+    tags,
+    videos,
+)
 from channelhouse.sources.tables import lake_tables, warehouse_tables
 
 
@@ -144,3 +153,8 @@ def approx_video_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_heavy_commenters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Authors, often bots, who wrote at least one comment in 500."""
     return estimates.heavy_commenters(warehouse_tables(spark, data_dir).comments)
+
+
+def suspicious_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Videos whose counters or comments look bought or automated, and why."""
+    return suspicion.suspicious_engagement(lake_tables(spark, data_dir))

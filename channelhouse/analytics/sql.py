@@ -357,3 +357,49 @@ SELECT comment_author, count(*) AS comment_total, sum(count(*)) OVER ()::BIGINT
 FROM wh_comments WHERE comment_author <> ''
 GROUP BY comment_author QUALIFY 500 * comment_total >= all_comments
 """
+
+SUSPICIOUS_ENGAGEMENT_SQL = rf"""
+WITH steps AS (
+    SELECT video_id, greatest(view_count, 500) / greatest(lag(view_count) OVER in_time, 500) AS views,
+           CASE WHEN like_count > 0 AND lag(like_count) OVER in_time > 0
+                THEN greatest(like_count, 20) / greatest(lag(like_count) OVER in_time, 20)
+           END AS likes
+    FROM {latest(_COUNTED_VIDEOS, "video_id, harvested_at")}
+    WINDOW in_time AS (PARTITION BY video_id ORDER BY harvested_at)
+    QUALIFY row_number() OVER in_time > 1
+),
+counters AS (
+    SELECT video_id, greatest(1 - min(views), 0) AS view_loss,
+           max(views / likes) AS view_lead, max(likes / views) AS like_lead
+    FROM steps GROUP BY video_id
+),
+messages AS (
+    SELECT video_id, trim(regexp_replace(lower(comment_text), '[ \t\r\n]+', ' ', 'g'), ' ') AS text,
+           length(text) >= 20 AND count(DISTINCT video_id) OVER (PARTITION BY text) >= 3 AS pasted,
+           CASE WHEN comment_author <> ''
+                THEN count(*) OVER (PARTITION BY video_id, comment_author) END AS by_author
+    FROM {latest("lake_comments", "comment_id")} WHERE comment_id IS NOT NULL
+),
+shares AS (
+    SELECT video_id, count(*) FILTER (pasted) / count(*) AS pasted_share,
+           max(by_author) / count(*) AS top_author_share
+    FROM messages GROUP BY video_id HAVING count(*) >= 5
+),
+measures AS (
+    SELECT video_id, channel_id,
+           CASE WHEN view_count >= 500 THEN greatest(like_count, comment_count) / view_count
+           END AS reactions_per_view,
+           view_loss, view_lead, like_lead, pasted_share, top_author_share,
+           concat_ws(',', if(view_loss >= 0.05, 'views_removed', NULL),
+                     if(view_lead >= 2, 'views_without_likes', NULL),
+                     if(like_lead >= 2, 'likes_without_views', NULL),
+                     if(reactions_per_view > 1, 'more_reactions_than_views', NULL),
+                     if(pasted_share >= 0.5, 'pasted_comments', NULL),
+                     if(top_author_share >= 0.5, 'dominant_author', NULL)) AS signals
+    FROM {latest("lake_videos", "video_id")}
+    LEFT JOIN counters USING (video_id) LEFT JOIN shares USING (video_id)
+)
+SELECT video_id, channel_id, len(string_split(signals, ','))::INT AS signal_count, signals,
+       * EXCLUDE (video_id, channel_id, signals)
+FROM measures WHERE signals <> ''
+"""

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from channelhouse.functions.arithmetic import ceil_div
 from channelhouse.operators.groups import top_per_group
 from channelhouse.operators.joins import every_lane, lookup, one_lane
-from channelhouse.sources.scratch import checkpoint
+from channelhouse.sources.scratch import checkpoint, staged_table
 
 # Two sets whose sizes add up to more than this meet on one token, not on two: the number of
 # token pairs grows with the square of a set's size.
@@ -46,7 +46,7 @@ def similar_items(items: DataFrame, count: int, lane_size: int = 32) -> DataFram
         return _verified(met.where(F.col("set_id") != F.col("partner")).distinct(), sets)
 
     twins = sets.select("set_id", "examples", F.lit(1.0).alias("similarity"))
-    found = checkpoint(twins.unionByName(matches(probes.select("set_id", *_CELL, own_lane))))
+    found = staged_table(twins.unionByName(matches(probes.select("set_id", *_CELL, own_lane))))
     short = found.groupBy("set_id").agg(F.sum(F.size("examples")).alias("known"))
     unfinished = lookup(
         probes.where(F.col("lanes") > 1), short.where(F.col("known") <= count), ["set_id"], "left_semi"

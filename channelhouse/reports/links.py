@@ -10,10 +10,10 @@ from channelhouse.model import Tables
 from channelhouse.operators.joins import lookup
 
 
-def playlist_channels(warehouse: Tables) -> DataFrame:
-    """``playlist_id, channel_id, channel_name`` for each playlist of a known channel."""
-    playlists = warehouse.playlists.select("playlist_id", "channel_id")
-    return lookup(playlists, warehouse.channels.select("channel_id", "channel_name"), ["channel_id"])
+def playlist_channels(warehouse: Tables, *channel_columns: str) -> DataFrame:
+    """``playlist_id, channel_id, channel_name`` and any further columns of the playlist's channel."""
+    channels = warehouse.channels.select("channel_id", "channel_name", *channel_columns)
+    return lookup(warehouse.playlists.select("playlist_id", "channel_id"), channels, ["channel_id"])
 
 
 def with_channel(rows: DataFrame, warehouse: Tables) -> DataFrame:
