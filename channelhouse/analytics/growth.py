@@ -23,7 +23,7 @@ def _weekly(records: DataFrame, key: str, counter: str) -> DataFrame:
 
 
 def weekly_subscribers(channel_records: DataFrame) -> DataFrame:
-    """Each channel's subscribers in every week since it was first seen, with gaps filled forward."""
+    """Each channel's subscribers in every week since it was first seen, gaps filled forward."""
     subscribers = F.col("subscription_count")
     seen = _weekly(channel_records, "channel_id", "subscription_count")
     last_week = channel_records.where(subscribers.isNotNull())
@@ -35,7 +35,8 @@ def weekly_subscribers(channel_records: DataFrame) -> DataFrame:
             "until": F.date_sub(F.lead("week_start").over(in_time), 7),
         }
     )
-    days_later = F.sequence(F.lit(0), F.datediff(F.coalesce("until", last_week), "week_start"), F.lit(7))
+    span_days = F.datediff(F.coalesce("until", last_week), "week_start")
+    days_later = F.sequence(F.lit(0), span_days, F.lit(7))
     observed = F.col("days") == 0
     return spans.withColumn("days", F.explode(days_later)).select(
         "channel_id",

@@ -352,7 +352,7 @@ ranks(step, channel_id, influence) AS (
 SELECT channel_id, influence FROM ranks WHERE step = 20
 """
 
-HEAVY_COMMENTERS_SQL = """
+APPROX_HEAVY_COMMENTERS_SQL = """
 SELECT comment_author, count(*) AS comment_total, sum(count(*)) OVER ()::BIGINT AS all_comments
 FROM wh_comments WHERE comment_author <> ''
 GROUP BY comment_author QUALIFY 500 * comment_total >= all_comments
@@ -360,7 +360,8 @@ GROUP BY comment_author QUALIFY 500 * comment_total >= all_comments
 
 SUSPICIOUS_ENGAGEMENT_SQL = rf"""
 WITH steps AS (
-    SELECT video_id, greatest(view_count, 500) / greatest(lag(view_count) OVER in_time, 500) AS views,
+    SELECT video_id,
+           greatest(view_count, 500) / greatest(lag(view_count) OVER in_time, 500) AS views,
            CASE WHEN like_count > 0 AND lag(like_count) OVER in_time > 0
                 THEN greatest(like_count, 20) / greatest(lag(like_count) OVER in_time, 20)
            END AS likes

@@ -72,8 +72,8 @@ def _counter_measures(video_records: DataFrame, limits: Thresholds) -> DataFrame
     """Per video, the most extreme step between two harvests on each measure."""
 
     def growth(counter: str, floor: int) -> Column:
-        before, after = (F.greatest(name, F.lit(floor)) for name in (f"previous_{counter}", counter))
-        return ratio(after, before)
+        before = F.greatest(f"previous_{counter}", F.lit(floor))
+        return ratio(F.greatest(counter, F.lit(floor)), before)
 
     views = growth("view_count", limits.min_views)
     # A like count of 0 is also what a video with hidden likes reports.

@@ -37,12 +37,13 @@ def tag_pairs(video_records: DataFrame, min_videos: int = 3) -> DataFrame:
     """Tags that enough videos have together; ``lift`` is how many times chance that is."""
     videos = checkpoint(current_videos(video_records).select("video_id", "tags"))
     tagged = videos.select(F.count_if(F.size("tags") > 0)).scalar()
-    memberships = videos.select(F.explode("tags").alias("set_id"), F.col("video_id").alias("member"))
+    memberships = videos.select(F.explode("tags"), "video_id").toDF("set_id", "member")
     pairs = overlapping_sets(memberships, min_videos).toDF(
         "tag_a", "tag_b", "pair_videos", "videos_a", "videos_b"
     )
     together = F.col("pair_videos").cast("double") * tagged
-    return pairs.withColumn("lift", together / (F.col("videos_a").cast("double") * F.col("videos_b")))
+    apart = F.col("videos_a").cast("double") * F.col("videos_b")
+    return pairs.withColumn("lift", together / apart)
 
 
 def related_videos(video_records: DataFrame, count: int = 5) -> DataFrame:

@@ -93,7 +93,7 @@ def calls_to(responses: DataFrame, endpoint: Endpoint) -> DataFrame:
 
 
 def first_pages(responses: DataFrame, endpoint: Endpoint, max_items: int = 1) -> DataFrame:
-    """Page 0 of each call to an endpoint, once, with its leading ``items``. Works on streams."""
+    """Page 0 of each call to an endpoint, once, with its leading ``items``."""
     pages = calls_to(responses.where(F.col("page_no") == 0), endpoint).select(
         "batch_id",
         endpoint.key,

@@ -53,13 +53,15 @@ def retry_list(
     # Of the search pages followed, only the last can have failed.
     channel, last_page = F.col("channel_id"), F.col("search_pages") - 1
     calls = F.concat(
-        F.array(call(CHANNELS, channel), call(PLAYLISTS, channel), call(SEARCH, channel, last_page)),
+        F.array(call(CHANNELS, channel), call(PLAYLISTS, channel)),
+        F.array(call(SEARCH, channel, last_page)),
         F.transform("video_ids", lambda video: call(VIDEOS, video)),
         F.transform("video_ids", lambda video: call(COMMENT_THREADS, video)),
     )
     searches = follow_search_pages(requests, responses, max_videos)
     needed = searches.select("batch_id", F.inline(calls)).distinct()
-    outcomes = lookup(needed, call_outcomes(responses), CALL_KEY, "left").fillna({"status": MISSING})
+    outcomes = lookup(needed, call_outcomes(responses), CALL_KEY, "left")
+    outcomes = outcomes.fillna({"status": MISSING})
     cause = F.when(F.col("status").isin(MISSING, ERROR), F.col("status")).otherwise("unreadable")
     return outcomes.where(failed()).select(*CALL_KEY, cause.alias("cause"), "error_reason")
 
@@ -70,8 +72,8 @@ def field_coverage(responses: DataFrame) -> DataFrame:
     Blanking an item's strings and numbers leaves its shape. Items share few shapes, so shapes
     are counted first and only they are taken apart, one level of nesting per pass.
     """
-    shape_of_each = F.transform("items", lambda item: F.regexp_replace(item, _NAME_OR_VALUE, '"$1"'))
-    calls = parse_bodies(responses, StringType()).select(*CALL_KEY, shape_of_each.alias("shapes"))
+    blanked = F.transform("items", lambda item: F.regexp_replace(item, _NAME_OR_VALUE, '"$1"'))
+    calls = parse_bodies(responses, StringType()).select(*CALL_KEY, blanked.alias("shapes"))
     source = ["batch_id", "endpoint"]
     shapes = checkpoint(
         calls.dropDuplicates(CALL_KEY)

@@ -96,7 +96,7 @@ def extract_playlists(requests: DataFrame, responses: DataFrame) -> DataFrame:
 
 
 def video_records(responses: DataFrame) -> DataFrame:
-    """The flattened first item of each videos call that is not empty. Works on streams."""
+    """The flattened first item of each videos call that is not empty."""
     return flatten(first_pages(responses, VIDEOS).where(F.col("status") != EMPTY), VIDEOS)
 
 
@@ -106,10 +106,15 @@ def extract_videos(responses: DataFrame) -> DataFrame:
     return _with_verdict(records, "batch_id", "video_id", *VIDEO.value_columns, "tags")
 
 
+def comment_records(responses: DataFrame, max_comments: int = MAX_COMMENTS) -> DataFrame:
+    """The flattened leading threads of each first page of comments that is not empty."""
+    pages = first_pages(responses, COMMENT_THREADS, max_comments)
+    return flatten(pages.where(F.col("status") != EMPTY), COMMENT_THREADS)
+
+
 def extract_comments(responses: DataFrame, max_comments: int = MAX_COMMENTS) -> DataFrame:
-    """One record for each of the leading threads on a video's first page of comments."""
-    pages = first_pages(responses, COMMENT_THREADS, max_comments).where(F.col("status") != EMPTY)
-    records = flatten(pages, COMMENT_THREADS)
+    """One record for each of a video's leading threads. Bad threads count towards the limit."""
+    records = comment_records(responses, max_comments)
     return _with_verdict(records, "batch_id", "video_id", "pos", *THREAD_COLUMNS)
 
 

@@ -29,9 +29,8 @@ def follow_search_pages(
     pages = _landed_and_announced_pages(requests, responses, max_videos).where(matters)
     pages = top_per_group(pages, REQUEST_KEY, ["page_no"], max_videos + 1)
 
-    earlier = (
-        Window.partitionBy(REQUEST_KEY).orderBy("page_no").rowsBetween(Window.unboundedPreceding, -1)
-    )
+    chain = Window.partitionBy(REQUEST_KEY).orderBy("page_no")
+    earlier = chain.rowsBetween(Window.unboundedPreceding, -1)
     goes_on = F.every("has_next").over(earlier) & (F.sum(found).over(earlier) < max_videos)
     followed = pages.withColumn("followed", F.coalesce(goes_on, F.lit(True))).where("followed")
 

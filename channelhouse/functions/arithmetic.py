@@ -22,8 +22,8 @@ def ratio(numerator: Column, denominator: Column) -> Column:
 def exact_mean(summed: Column, count: Column) -> Column:
     """``summed / count`` rounded half up to four places, or null where the count is 0.
 
-    Decimal division rounds by itself, and rounding twice can be off by one in the last place. So
-    the quotient is first cut, not rounded, after its fifth place.
+    A decimal quotient is rounded already, and rounding twice can be off by one in the last place.
+    So the quotient is first cut, not rounded, after its fifth place.
     """
     scaled = summed.cast("decimal(32,0)") * 100_000
     cut = F.try_divide(scaled - F.try_mod(scaled, count), count)

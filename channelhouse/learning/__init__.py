@@ -1 +1 @@
-"""Models that learn from older data and are judged on newer, or find structure without labels."""
+"""Models that learn from older data and are applied to newer, or find structure without labels."""

@@ -15,7 +15,10 @@ _VISIT = ["comment_author", "channel_id"]
 
 
 def recommend_channels(
-    warehouse: Tables, train_before: str = "2023-07-01", count: int = 5, min_confidence: float = 0.02
+    warehouse: Tables,
+    train_before: str = "2023-07-01",
+    count: int = 5,
+    min_confidence: float = 0.02,
 ) -> DataFrame:
     """``count`` channels for each author that they had not commented on before ``train_before``.
 

@@ -12,7 +12,7 @@ from channelhouse.reports.links import channel_comments
 from channelhouse.sources.scratch import checkpoint
 
 # Online LDA learns from mini-batches of about this many channels; every channel is then scored.
-CHANNELS_PER_STEP = 50_000
+CHANNELS_PER_STEP = 10_000
 
 
 def comment_topics(
@@ -45,7 +45,8 @@ def comment_topics(
         vectors = counter.transform(documents).drop("words")
         # Inference costs far more per byte than adaptive execution assumes, so use every core.
         cores = vectors.sparkSession.sparkContext.defaultParallelism
-        vectors = checkpoint(vectors.repartition(max(cores, channels // CHANNELS_PER_STEP), "channel_id"))
+        partitions = max(cores, channels // CHANNELS_PER_STEP)
+        vectors = checkpoint(vectors.repartition(partitions, "channel_id"))
         model = LDA(
             k=topics,
             maxIter=iterations,
@@ -59,7 +60,7 @@ def comment_topics(
         mixes = model.transform(vectors).withColumn("mix", mix.otherwise(even))
     else:
         labels, mixes = [""] * topics, documents.withColumn("mix", even)
-    shares = mixes.select("channel_id", "modelled_words", F.posexplode("mix").alias("topic", "share"))
+    shares = mixes.select("*", F.posexplode("mix").alias("topic", "share"))
     topic_words = F.get(F.lit(labels), "topic").alias("topic_words")
     return shares.select("channel_id", "topic", topic_words, "share", "modelled_words")
 

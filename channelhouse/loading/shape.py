@@ -1,4 +1,4 @@
-"""Give lake records the columns of the warehouse. Repeats and orphans are left to the key checks."""
+"""Give lake records the columns of the warehouse. Repeats and orphans are left to key checks."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

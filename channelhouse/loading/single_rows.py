@@ -20,10 +20,10 @@ class RowVerdicts(NamedTuple):
     set_aside: DataFrame
 
 
-def judge_rows(
+def decide_rows(
     rows: DataFrame, entity: Entity, warehouse: Tables, new_parents: DataFrame | None
 ) -> RowVerdicts:
-    """Judge one entity's rows from any number of batches as if they loaded one batch at a time.
+    """Check one entity's rows from any number of batches as if they loaded one batch at a time.
 
     ``new_parents`` are the parent rows that the same run has accepted. Such a parent exists from
     its batch on, so comparing batch ids replaces a pass over the warehouse for every batch.
@@ -39,7 +39,8 @@ def judge_rows(
             ~has_parent, F.format_string(f"{entity.parent.name} %s is not loaded", link)
         )
     rows = rows.withColumn("reason", reason)
-    firsts = first_per_group(rows.where(F.isnull("reason")), [entity.key], ["batch_id", "record_id"])
+    eligible = rows.where(F.isnull("reason"))
+    firsts = first_per_group(eligible, [entity.key], ["batch_id", "record_id"])
     return RowVerdicts(
         accepted=firsts.join(warehouse[entity].select(entity.key), entity.key, "left_anti"),
         set_aside=record_keys(rows.where(F.isnotnull("reason")), entity, "reason"),

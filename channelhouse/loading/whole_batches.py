@@ -23,8 +23,8 @@ class BatchVerdicts(NamedTuple):
     violations: DataFrame
 
 
-def judge_batches(lake: Tables, warehouse: Tables, batches: Sequence[str]) -> BatchVerdicts:
-    """Judge batches in order, each against the warehouse plus the batches accepted before it.
+def decide_batches(lake: Tables, warehouse: Tables, batches: Sequence[str]) -> BatchVerdicts:
+    """Check batches in order, each against the warehouse plus the batches accepted before it.
 
     The tables are read once for all batches. Only the ids whose fate is in doubt are kept, and
     each batch is then decided from those alone.
@@ -52,7 +52,10 @@ def _doubtful_ids(lake: Tables, warehouse: Tables) -> DataFrame:
     uses = (
         union_all([owners, union_all(children).where(F.isnotnull("id"))])
         .groupBy("batch_id", *ENTITY_KEY)
-        .agg(F.count_if("is_owner").alias("records"), F.count_if(~F.col("is_owner")).alias("children"))
+        .agg(
+            F.count_if("is_owner").alias("records"),
+            F.count_if(~F.col("is_owner")).alias("children"),
+        )
     )
     # An id has one row per batch here, so this window is small.
     before = Window.partitionBy(ENTITY_KEY).orderBy("batch_id")

@@ -25,8 +25,8 @@ class ChannelVerdicts(NamedTuple):
     set_aside: DataFrame
 
 
-def judge_channels(lake: Tables, warehouse: Tables) -> ChannelVerdicts:
-    """Judge each unit against the warehouse plus the units accepted from earlier batches."""
+def decide_channels(lake: Tables, warehouse: Tables) -> ChannelVerdicts:
+    """Check each unit against the warehouse plus the units accepted from earlier batches."""
     owned = Tables(lambda entity: _owned_comments(lake) if entity is COMMENT else lake[entity])
     fault = (
         F.when(F.isnull("id"), "id is null")
@@ -89,7 +89,8 @@ def _too_late(sound_claims: DataFrame) -> DataFrame:
         taken = standing.where(F.col("batch_id") < batch_id).select("contest")
         losers = standing.where(F.col("batch_id") == batch_id).join(taken, "contest", "left_semi")
         standing = checkpoint(lookup(standing, losers.select(UNIT).distinct(), UNIT, "left_anti"))
-    return entrants.select(UNIT).distinct().join(standing.select(UNIT).distinct(), UNIT, "left_anti")
+    winners = standing.select(UNIT).distinct()
+    return entrants.select(UNIT).distinct().join(winners, UNIT, "left_anti")
 
 
 def _verdicts(units: DataFrame, too_late: DataFrame) -> DataFrame:

@@ -47,10 +47,9 @@ def similar_items(items: DataFrame, count: int, lane_size: int = 32) -> DataFram
 
     twins = sets.select("set_id", "examples", F.lit(1.0).alias("similarity"))
     found = staged_table(twins.unionByName(matches(probes.select("set_id", *_CELL, own_lane))))
-    short = found.groupBy("set_id").agg(F.sum(F.size("examples")).alias("known"))
-    unfinished = lookup(
-        probes.where(F.col("lanes") > 1), short.where(F.col("known") <= count), ["set_id"], "left_semi"
-    )
+    known = found.groupBy("set_id").agg(F.sum(F.size("examples")).alias("items"))
+    short = known.where(F.col("items") <= count)
+    unfinished = lookup(probes.where(F.col("lanes") > 1), short, ["set_id"], "left_semi")
     rest = matches(unfinished.select("set_id", *_CELL, every_lane(F.col("lanes")).alias("lane")))
     return _partners_of_items(keyed, found.unionByName(rest), count)
 
@@ -65,9 +64,10 @@ def _signatures(sets: DataFrame) -> DataFrame:
     tokens = sets.select("set_id", F.explode("tokens").alias("token"))
     frequencies = tokens.groupBy("token").agg(F.count("*").alias("frequency"))
     rarest_first = F.sort_array(F.collect_list(F.struct("frequency", "token")))["token"]
-    ordered = lookup(tokens, frequencies, ["token"]).groupBy("set_id").agg(rarest_first.alias("all"))
+    counted = lookup(tokens, frequencies, ["token"])
+    ordered = counted.groupBy("set_id").agg(rarest_first.alias("all"), F.count("*").alias("size"))
     size, at = F.col("size"), F.col("at")
-    places = ordered.select("*", F.size("all").alias("size"), F.posexplode("all").alias("at", "token"))
+    places = ordered.select("*", F.posexplode("all").alias("at", "token"))
 
     def signature(*parts: Column) -> Column:
         could_share = len(parts) + size - at - 1
@@ -115,7 +115,8 @@ def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 def _partners_of_items(keyed: DataFrame, matches: DataFrame, count: int) -> DataFrame:
     """Hand each set's best partners to its items, leaving out the item itself."""
     offers = matches.select("set_id", F.explode("examples").alias("other_id"), "similarity")
-    best = top_per_group(offers.distinct(), ["set_id"], [F.desc("similarity"), "other_id"], count + 1)
+    closest_first = [F.desc("similarity"), "other_id"]
+    best = top_per_group(offers.distinct(), ["set_id"], closest_first, count + 1)
     in_order = F.sort_array(F.collect_list(F.struct("place", "other_id", "similarity")))
     offers = best.groupBy("set_id").agg(in_order.alias("offers"))
     others = F.filter("offers", lambda offer: offer["other_id"] != F.col("item_id"))

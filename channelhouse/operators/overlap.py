@@ -123,7 +123,9 @@ def _popular_proposals(
         room.alias("small_room"),
         every_lane(lanes).alias("lane"),
     )
-    large = _side(ranked, "large", room.alias("large_room"), one_lane("set_id", lanes).alias("lane"))
+    large = _side(
+        ranked, "large", room.alias("large_room"), one_lane("set_id", lanes).alias("lane")
+    )
     return lookup(small, large, ["member", "lane"]).where(
         _in_order() & (F.least("small_room", "large_room") >= needed)
     )

@@ -16,7 +16,7 @@ _SCHEMA = (
 
 
 def current_comments(records: DataFrame) -> DataFrame:
-    """Each comment's newest values, how often and when it was seen, and whether its text changed."""
+    """Each comment's newest values, how often and when it was seen, and whether it was edited."""
     comments = (
         records.where(F.isnotnull("comment_id"))
         .groupBy("comment_id")

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from channelhouse.loading.keys import claimed_keys
 from channelhouse.loading.shape import candidates
-from channelhouse.loading.single_rows import judge_rows
-from channelhouse.loading.whole_batches import BatchVerdicts, judge_batches
-from channelhouse.loading.whole_channels import judge_channels
+from channelhouse.loading.single_rows import decide_rows
+from channelhouse.loading.whole_batches import BatchVerdicts, decide_batches
+from channelhouse.loading.whole_channels import decide_channels
 from channelhouse.model import ENTITIES, Entity, Tables, union_all
 from channelhouse.sources.store import STORED, Version, waiting_batches
 from channelhouse.sources.warehouse import Warehouse, tables_of
@@ -81,18 +81,18 @@ class _Run:
     def load_new_rows(self) -> None:
         rows, parents, set_aside = candidates(self.lake), None, []
         for entity in ENTITIES:
-            verdicts = judge_rows(rows[entity], entity, self.before, parents)
+            verdicts = decide_rows(rows[entity], entity, self.before, parents)
             parents = self._write(entity, verdicts.accepted)
             set_aside.append(verdicts.set_aside)
         self.version.append("quarantine", union_all(set_aside))
 
     def load_whole_channels(self) -> None:
-        verdicts = judge_channels(self.lake, self.before)
+        verdicts = decide_channels(self.lake, self.before)
         self._write_all(verdicts.accepted)
         self.version.append_all({"quarantine": verdicts.set_aside, "channel_log": verdicts.units})
 
     def load_whole_batches(self, batches: list[str], must_load_all: bool) -> list[str]:
-        verdicts = judge_batches(self.lake, self.before, batches)
+        verdicts = decide_batches(self.lake, self.before, batches)
         refused = [batch_id for batch_id in batches if batch_id not in verdicts.accepted]
         if refused and must_load_all:
             example = verdicts.violations.first().asDict()

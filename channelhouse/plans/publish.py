@@ -12,7 +12,9 @@ from channelhouse.reports.menu import MENU, Report, report_by_number
 from channelhouse.sources.store import Store, Version
 
 
-def publish_reports(warehouse: Tables, store: Store, numbers: Collection[int] | None = None) -> None:
+def publish_reports(
+    warehouse: Tables, store: Store, numbers: Collection[int] | None = None
+) -> None:
     """Write the reports with the given menu numbers, or all ten, in place of their last edition.
 
     Readers switch to the new editions together, and keep the old ones if the run stops.

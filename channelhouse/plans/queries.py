@@ -131,7 +131,8 @@ def upsert_videos(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def channel_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the channel history from the older batches, then merge the newer ones into it."""
-    records, store = lake_tables(spark, data_dir).channels, Store(spark, new_folder(spark, "history"))
+    store = Store(spark, new_folder(spark, "history"))
+    records = lake_tables(spark, data_dir).channels
     batches = batch_ids(records)
     history.merge_history(records, store, batches[: len(batches) // 2])
     history.merge_history(records, store)

@@ -11,7 +11,7 @@ from channelhouse.operators.joins import lookup
 
 
 def playlist_channels(warehouse: Tables, *channel_columns: str) -> DataFrame:
-    """``playlist_id, channel_id, channel_name`` and any further columns of the playlist's channel."""
+    """``playlist_id, channel_id, channel_name`` and any further columns of the channel."""
     channels = warehouse.channels.select("channel_id", "channel_name", *channel_columns)
     return lookup(warehouse.playlists.select("playlist_id", "channel_id"), channels, ["channel_id"])
 

@@ -20,6 +20,8 @@ def read_landed(
 ) -> DataFrame:
     """Read landed responses. Naming a batch or an endpoint skips the files of all others."""
     responses = spark.read.schema(RESPONSE_SCHEMA).json(folder, mode="FAILFAST")
+    # A partition folder can't tell '' from null, and neither column is ever null.
+    responses = responses.fillna("", ["batch_id", "endpoint"])
     if batch_id is not None:
         responses = responses.where(F.col("batch_id") == batch_id)
     if endpoint is not None:

@@ -40,6 +40,10 @@ class Store:
         self.root = str(root).rstrip("/")
         self._files = self._path("").getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def exists(self) -> bool:
+        """Whether anything was ever committed here."""
+        return self._files.exists(self._path("_commits"))
+
     def current(self) -> Version:
         """The last committed state, to read from or to build the next commit on."""
         markers = self._files.globStatus(self._path("_commits/*.json"))
@@ -105,7 +109,9 @@ class Version:
             nulls = [F.lit(None).cast(f.dataType).alias(f.name) for f in StructType.fromDDL(schema)]
             return spark.range(1).select(nulls).limit(0)
         reader = spark.read.schema(schema).option("basePath", f"{self.store.root}/{table}")
-        return reader.parquet(*folders).select(column_names(schema))
+        rows = reader.parquet(*folders).select(column_names(schema))
+        # A partition folder can't tell '' from null, and batch ids are never null.
+        return rows.fillna({"batch_id": ""}) if "batch_id" in rows.columns else rows
 
     def append(self, table: str, rows: DataFrame) -> str:
         """Add rows to a table, partitioned by batch if they have one. Returns the write id."""

@@ -1,11 +1,14 @@
 """Read a data folder: one ``<table>.parquet`` file or directory per table.
 
+The folder may instead hold the ``lake/`` and ``warehouse/`` that the jobs of this package write.
 Schemas are declared, so opening a table starts no job and a drifting file can't change a type.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from channelhouse.model import REQUEST_SCHEMA, RESPONSE_SCHEMA, Tables
+from channelhouse.sources.lake import Lake
+from channelhouse.sources.warehouse import Warehouse
 
 
 def _read(spark: SparkSession, data_dir: str, table: str, schema: str) -> DataFrame:
@@ -23,12 +26,16 @@ def response_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lake_tables(spark: SparkSession, data_dir: str) -> Tables:
-    """``lake_channels``, ``lake_playlists``, ``lake_videos`` and ``lake_comments``."""
-    return Tables(lambda entity: _read(spark, data_dir, f"lake_{entity.table}", entity.lake_schema))
+    """The lake in ``lake/``, or else ``lake_channels``, ``lake_playlists`` and so on."""
+    lake = Lake(spark, f"{data_dir}/lake")
+    if lake.exists():
+        return lake.tables()
+    return Tables(lambda e: _read(spark, data_dir, f"lake_{e.table}", e.lake_schema))
 
 
 def warehouse_tables(spark: SparkSession, data_dir: str) -> Tables:
-    """``wh_channels``, ``wh_playlists``, ``wh_videos`` and ``wh_comments``."""
-    return Tables(
-        lambda entity: _read(spark, data_dir, f"wh_{entity.table}", entity.warehouse_schema)
-    )
+    """The warehouse in ``warehouse/``, or else ``wh_channels``, ``wh_playlists`` and so on."""
+    warehouse = Warehouse(spark, f"{data_dir}/warehouse")
+    if warehouse.exists():
+        return warehouse.tables()
+    return Tables(lambda e: _read(spark, data_dir, f"wh_{e.table}", e.warehouse_schema))

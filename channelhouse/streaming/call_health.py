@@ -8,7 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from channelhouse.extraction.calls import EMPTY, NO_MEMBERS, failed, parse_bodies
 from channelhouse.functions.walltime import hour_start
-from channelhouse.model import CALL_KEY
+from channelhouse.model import CALL_KEY, batch_ids
+from channelhouse.sources.scratch import checkpoint
 from channelhouse.sources.store import Store, Version
 from channelhouse.streaming.keyed_table import KeyedTable
 from channelhouse.streaming.runner import start_stream
@@ -23,6 +24,8 @@ CALL_HEALTH = KeyedTable(
     keys=("endpoint", "hour_start"),
 )
 
+_CALL_SCHEMA = "batch_id string, endpoint string, request_key string, page_no int"
+
 
 def start_call_health(
     responses: DataFrame, store: Store, every: str | None = None
@@ -31,19 +34,24 @@ def start_call_health(
     calls = parse_bodies(responses, NO_MEMBERS).select(
         *CALL_KEY, hour_start(F.col("fetched_at")).alias("hour_start"), "status", "error_reason"
     )
-    hourly = (
-        calls.dropDuplicates(CALL_KEY)
-        .groupBy(*CALL_HEALTH.keys)
-        .agg(
-            F.count("*").alias("call_count"),
-            F.count_if(failed()).alias("failed_calls"),
-            F.count_if(F.col("status") == EMPTY).alias("empty_calls"),
-            F.count_if(F.col("error_reason") == QUOTA_EXCEEDED).alias("quota_errors"),
-        )
-        .withColumn("failure_rate", F.col("failed_calls") / F.col("call_count"))
-    )
-
-    def store_changed_hours(hours: DataFrame, version: Version) -> None:
-        CALL_HEALTH.upsert(version, hours)
-
-    return start_stream(hourly, store, "call_health", store_changed_hours, every, "update")
+    return start_stream(calls, store, "call_health", _count_calls, every)
+
+
+def _count_calls(increment: DataFrame, version: Version) -> None:
+    arrived = checkpoint(increment.distinct())
+    counted = version.read("counted_calls", _CALL_SCHEMA)
+    counted = counted.where(F.col("batch_id").isin(batch_ids(arrived)))
+    new = arrived.join(counted, CALL_KEY, "left_anti")
+    version.append("counted_calls", new.select(CALL_KEY))
+
+    tests = {
+        "call_count": F.lit(True),
+        "failed_calls": failed(),
+        "empty_calls": F.col("status") == EMPTY,
+        "quota_errors": F.col("error_reason").eqNullSafe(QUOTA_EXCEEDED),
+    }
+    hour = list(CALL_HEALTH.keys)
+    gains = new.select(*hour, *(test.cast("bigint").alias(name) for name, test in tests.items()))
+    totals = CALL_HEALTH.plus(version, gains, among=arrived.select(hour).distinct())
+    failure_rate = F.col("failed_calls") / F.col("call_count")
+    CALL_HEALTH.upsert(version, totals.withColumn("failure_rate", failure_rate))

@@ -37,14 +37,15 @@ def _load_comments(increment: DataFrame, version: Version) -> None:
     reason = F.when(F.isnull("comment_id"), "id is null").when(
         F.isnull("has_video"), F.format_string("video %s is not loaded", "video_id")
     )
-    judged = checkpoint(lookup(increment, videos, ["video_id"], "left").withColumn("reason", reason))
+    linked = lookup(increment, videos, ["video_id"], "left")
+    checked = checkpoint(linked.withColumn("reason", reason))
 
     turn = ["batch_id", "record_id"]
     stored = version.read(COMMENT.table, f"{_SCHEMA}, write_id string")
     rivals = stored.select("comment_id", "write_id", F.struct(turn).alias("rival"))
     comes_first = F.isnotnull("rival.record_id") & (F.struct(turn) < F.col("rival"))
     winners = checkpoint(
-        first_per_group(judged.where(F.isnull("reason")), ["comment_id"], turn)
+        first_per_group(checked.where(F.isnull("reason")), ["comment_id"], turn)
         .join(rivals, "comment_id", "left")
         .where(F.isnull("rival") | comes_first)
     )
@@ -58,7 +59,7 @@ def _load_comments(increment: DataFrame, version: Version) -> None:
     version.append_all(
         {
             COMMENT.table: winners.select(column_names(_SCHEMA)),
-            "quarantine": record_keys(judged.where(F.isnotnull("reason")), COMMENT, "reason"),
+            "quarantine": record_keys(checked.where(F.isnotnull("reason")), COMMENT, "reason"),
         }
     )
 

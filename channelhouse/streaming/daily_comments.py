@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -24,17 +26,18 @@ _COUNTED_SCHEMA = "channel_id string, comment_day date, author string"
 
 
 def start_daily_comments(
-    comments: DataFrame, warehouse: Tables, store: Store, every: str | None = None
+    comments: DataFrame, warehouse: Callable[[], Tables], store: Store, every: str | None = None
 ) -> StreamingQuery:
-    """Maintain ``DAILY_COMMENTS``, finding each comment's channel in ``warehouse``.
+    """Maintain ``DAILY_COMMENTS``, finding each comment's channel in the warehouse.
 
-    The authors already counted are rows of a table, not a set inside each day's row, so a day with
-    millions of commenters is spread over all tasks.
+    ``warehouse``, such as ``Warehouse(...).tables``, is called for every increment, so that videos
+    loaded while the stream runs are found. The authors already counted are rows of a table, not a
+    set inside each day's row, so a day with millions of commenters is spread over all tasks.
     """
     day = list(DAILY_COMMENTS.keys)
 
     def add_comments(increment: DataFrame, version: Version) -> None:
-        visits = with_video_channel(increment, warehouse).groupBy(*day, "author").count()
+        visits = with_video_channel(increment, warehouse()).groupBy(*day, "author").count()
         counted = version.read("counted_authors", _COUNTED_SCHEMA).withColumn("seen", F.lit(True))
         visits = checkpoint(visits.join(counted, [*day, "author"], "left"))
         is_new = F.isnotnull("author") & F.isnull("seen")
@@ -43,9 +46,8 @@ def start_daily_comments(
         gains = visits.select(
             *day, F.col("count").alias("comment_total"), is_new.cast("bigint").alias("commenters")
         )
-        before = DAILY_COMMENTS.read(version, among=visits.select(day).distinct())
-        sums = [F.sum(name).alias(name) for name in ("comment_total", "commenters")]
-        DAILY_COMMENTS.upsert(version, before.unionByName(gains).groupBy(day).agg(*sums))
+        totals = DAILY_COMMENTS.plus(version, gains, among=visits.select(day).distinct())
+        DAILY_COMMENTS.upsert(version, totals)
 
     dated = comments.where(F.isnotnull("comment_published_date")).select(
         "video_id",

@@ -1,7 +1,7 @@
 """Extract videos and comments into the lake as their responses land.
 
-Spark's state store remembers the key of every call, which is what makes copies count once however
-late they come. It holds keys only; comments that wait for their video wait in a table.
+Each job keeps a slim table of the calls that it has seen, which makes copies count once however
+late they come. Calls belong to a batch, so only that batch's part of the table is read.
 """
 
 from __future__ import annotations
@@ -10,9 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from channelhouse.extraction.calls import EMPTY, first_pages
-from channelhouse.extraction.endpoints import COMMENT_THREADS, MAX_COMMENTS, VIDEOS
-from channelhouse.extraction.records import THREAD_COLUMNS, flatten, video_records
+from channelhouse.extraction.endpoints import COMMENT_THREADS, MAX_COMMENTS, VIDEOS, Endpoint
+from channelhouse.extraction.records import THREAD_COLUMNS, comment_records, video_records
 from channelhouse.model import COMMENT, VIDEO, Entity, batch_ids, column_names, union_all
 from channelhouse.sources.lake import Lake, next_record_id, write_records
 from channelhouse.sources.scratch import checkpoint
@@ -20,7 +19,9 @@ from channelhouse.sources.store import Version
 from channelhouse.streaming.runner import start_stream
 
 _VIDEO_CALL = ["batch_id", "video_id"]
-_SOUND_VIDEO_SCHEMA = "batch_id string, video_id string, video_name string"
+_VIDEO_CALL_SCHEMA = "batch_id string, video_id string"
+# ``video_name`` is null unless the call is a videos call with a sound item.
+_PAIRED_CALL_SCHEMA = f"{_VIDEO_CALL_SCHEMA}, is_video boolean, video_name string"
 _THREAD_SCHEMA = f"{COMMENT.lake_schema}, pos int"
 
 
@@ -32,14 +33,21 @@ def start_video_extraction(
     A videos call doesn't say which channel listed it, so these records have no ``channel_id``.
     """
 
-    def store(increment: DataFrame, version: Version) -> None:
-        records = _with_record_ids(increment, version)
-        records = records.withColumn("channel_id", F.lit(None).cast("string"))
-        sound = records.where(F.isnull("reject_reason")).select(VIDEO.lake_columns)
-        rejects = _rejects(records, VIDEO, "video_id")
-        write_records(version, {VIDEO.table: sound, "quarantine": rejects})
+    def store_videos(increment: DataFrame, version: Version) -> None:
+        arrived = _with_record_ids(video_records(increment), version)
+        seen = version.read("seen_video_calls", _VIDEO_CALL_SCHEMA)
+        seen = seen.where(F.col("batch_id").isin(batch_ids(arrived)))
+        new = arrived.join(seen, _VIDEO_CALL, "left_anti")
+        new = new.withColumn("channel_id", F.lit(None).cast("string"))
+        tables = {
+            VIDEO.table: new.where(F.isnull("reject_reason")).select(VIDEO.lake_columns),
+            "quarantine": _rejects(new, VIDEO, "video_id"),
+            "seen_video_calls": new.select(_VIDEO_CALL),
+        }
+        write_records(version, tables)
 
-    return start_stream(video_records(responses), lake, "video_extraction", store, every)
+    calls = _first_pages_of(responses, VIDEOS)
+    return start_stream(calls, lake, "video_extraction", store_videos, every)
 
 
 def extracted_videos(lake: Lake) -> DataFrame:
@@ -52,42 +60,42 @@ def start_comment_extraction(
 ) -> StreamingQuery:
     """Release each sound thread to the lake once a sound video of the same batch has landed too.
 
-    Either call may come first. Each arrives here once, so a thread is released exactly once: on
+    Either call may come first. Each is new only once, so a thread is released exactly once: on
     arrival if its video is known, and otherwise when the video arrives.
     """
-    videos = video_records(responses).select(*_VIDEO_CALL, "video_name", "reject_reason")
-    pages = first_pages(responses, COMMENT_THREADS, max_comments).where(F.col("status") != EMPTY)
-    arrivals = union_all(
-        [
-            videos.withColumn("is_video", F.lit(True)),
-            flatten(pages, COMMENT_THREADS).withColumn("is_video", F.lit(False)),
-        ]
-    )
-    return start_stream(arrivals, lake, "comment_extraction", _release_comments, every)
-
-
-def _release_comments(increment: DataFrame, version: Version) -> None:
-    arrivals = _with_record_ids(increment, version)
-    is_video, sound = F.col("is_video"), arrivals.where(F.isnull("reject_reason"))
-    new_videos = sound.where(is_video).select(*_VIDEO_CALL, "video_name")
-    new_threads = sound.where(~is_video).select(column_names(_THREAD_SCHEMA))
-
-    # Calls pair up within a batch, so the files of all other batches are skipped.
-    same_batches = F.col("batch_id").isin(batch_ids(arrivals))
-    videos = version.read("sound_videos", _SOUND_VIDEO_SCHEMA).where(same_batches)
-    videos = videos.unionByName(new_videos)
+
+    def store_comments(increment: DataFrame, version: Version) -> None:
+        sound_name = F.when(F.isnull("reject_reason"), F.col("video_name")).alias("video_name")
+        videos = video_records(increment).select(*_VIDEO_CALL, "pos", sound_name)
+        threads = comment_records(increment, max_comments)
+        both = union_all(
+            rows.withColumn("is_video", F.lit(rows is videos)) for rows in (videos, threads)
+        )
+        _release_comments(_with_record_ids(both, version), version)
+
+    calls = _first_pages_of(responses, VIDEOS, COMMENT_THREADS)
+    return start_stream(calls, lake, "comment_extraction", store_comments, every)
+
+
+def _release_comments(arrived: DataFrame, version: Version) -> None:
+    same_batches = F.col("batch_id").isin(batch_ids(arrived))
+    seen = version.read("paired_calls", _PAIRED_CALL_SCHEMA).where(same_batches)
     waiting = version.read("waiting_threads", _THREAD_SCHEMA).where(same_batches)
-    released = [new_threads.join(videos, _VIDEO_CALL), waiting.join(new_videos, _VIDEO_CALL)]
-    rejects = _rejects(arrivals.where(~is_video), COMMENT, "video_id", "comment_id", "pos")
-    write_records(
-        version,
-        {
-            COMMENT.table: union_all(released),
-            "sound_videos": new_videos,
-            "waiting_threads": new_threads.join(videos, _VIDEO_CALL, "left_anti"),
-            "quarantine": rejects,
-        },
-    )
+    new = checkpoint(arrived.join(seen, [*_VIDEO_CALL, "is_video"], "left_anti"))
+
+    new_calls = new.where(F.col("pos") == 0).select(seen.columns)
+    new_videos = new_calls.drop("is_video").dropna()
+    all_videos = seen.drop("is_video").dropna().unionByName(new_videos)
+    threads = new.where(~F.col("is_video"))
+    sound = threads.where(F.isnull("reject_reason")).select(column_names(_THREAD_SCHEMA))
+    released = [sound.join(all_videos, _VIDEO_CALL), waiting.join(new_videos, _VIDEO_CALL)]
+    tables = {
+        COMMENT.table: union_all(released),
+        "quarantine": _rejects(threads, COMMENT, "video_id", "comment_id", "pos"),
+        "paired_calls": new_calls,
+        "waiting_threads": sound.join(all_videos, _VIDEO_CALL, "left_anti"),
+    }
+    write_records(version, tables)
 
 
 def released_comments(lake: Lake) -> DataFrame:
@@ -96,18 +104,24 @@ def released_comments(lake: Lake) -> DataFrame:
     return comments.select(*_VIDEO_CALL, "pos", *THREAD_COLUMNS, "video_name")
 
 
+def _first_pages_of(responses: DataFrame, *endpoints: Endpoint) -> DataFrame:
+    """Filter the stream itself: a filter on an increment would no longer reach the file scan."""
+    names = [endpoint.name for endpoint in endpoints]
+    return responses.where(F.col("endpoint").isin(names) & (F.col("page_no") == 0))
+
+
 def _rejects(records: DataFrame, entity: Entity, *ids: str) -> DataFrame:
     rejected = records.where(F.isnotnull("reject_reason"))
     return rejected.select("batch_id", F.lit(entity.name).alias("entity"), *ids, "reject_reason")
 
 
-def _with_record_ids(increment: DataFrame, version: Version) -> DataFrame:
-    """Checkpoint an increment and number its rows from the lake's next free storage id.
+def _with_record_ids(records: DataFrame, version: Version) -> DataFrame:
+    """Checkpoint records and number them from the lake's next free storage id.
 
     Spark's row ids leave 33 bits between partitions, which a long-running stream would use up.
     Interleaving the partitions keeps the ids close together.
     """
-    rows = checkpoint(increment.withColumn("row_id", F.monotonically_increasing_id()))
+    rows = checkpoint(records.withColumn("row_id", F.monotonically_increasing_id()))
     partition, row = F.shiftright("row_id", 33), F.col("row_id").bitwiseAND(2**33 - 1)
     offset = row * rows.rdd.getNumPartitions() + partition
     return rows.withColumn("record_id", next_record_id(version) + offset).drop("row_id")

@@ -34,6 +34,12 @@ class KeyedTable:
             rows = first_per_group(rows, self.keys, [F.desc("write_id")])
         return rows.where(~F.col("deleted").eqNullSafe(True)).select(column_names(self.schema))
 
+    def plus(self, version: Version, gains: DataFrame, among: DataFrame) -> DataFrame:
+        """For the keys in ``among``, the stored counts plus ``gains``, which may repeat a key."""
+        sums = [F.sum(name).alias(name) for name in gains.columns if name not in self.keys]
+        stored = self.read(version, among).select(gains.columns)
+        return stored.unionByName(gains).groupBy(*self.keys).agg(*sums)
+
     def upsert(self, version: Version, changes: DataFrame) -> None:
         """Insert or replace rows, once per commit. Rows whose ``deleted`` is true are removed."""
         version.append(self.name, changes)

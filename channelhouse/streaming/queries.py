@@ -57,9 +57,10 @@ def stream_channel_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_daily_channel_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Comments and commenters per channel and day after all comments have streamed in."""
-    store, warehouse = Store(spark, new_folder(spark, "summaries")), warehouse_tables(spark, data_dir)
+    store = Store(spark, new_folder(spark, "summaries"))
+    warehouse = warehouse_tables(spark, data_dir)
     comments = warehouse.comments.select("video_id", "comment_author", "comment_published_date")
-    start_daily_comments(replay(comments), warehouse, store).awaitTermination()
+    start_daily_comments(replay(comments), lambda: warehouse, store).awaitTermination()
     return DAILY_COMMENTS.read(store.current())
 
 
@@ -74,5 +75,6 @@ def stream_discussion_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each video's bursts of discussion after all comments have streamed in."""
     store = Store(spark, new_folder(spark, "summaries"))
     comments = warehouse_tables(spark, data_dir).comments
-    start_bursts(replay(comments.select("video_id", "comment_published_date")), store).awaitTermination()
+    times = comments.select("video_id", "comment_published_date")
+    start_bursts(replay(times), store).awaitTermination()
     return BURSTS.read(store.current())

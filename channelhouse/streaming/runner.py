@@ -10,18 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from channelhouse.session import session_settings
 from channelhouse.sources.scratch import new_folder
 from channelhouse.sources.store import Store, Version
 
-# State without a watermark only grows, so it is kept on the executors' disks, not in their heaps.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 def start_stream(
     rows: DataFrame,
@@ -29,7 +20,6 @@ def start_stream(
     name: str,
     apply: Callable[[DataFrame, Version], None],
     every: str | None = None,
-    output_mode: str = "append",
 ) -> StreamingQuery:
     """Start a stream that hands each increment to ``apply`` and commits what that wrote.
 
@@ -41,18 +31,14 @@ def start_stream(
 
     def apply_once(increment: DataFrame, number: int) -> None:
         version = store.current()
-        if number < version.counters.get(applied, 0):
-            # Stateful operators save their state only if the increment is read to its end.
-            increment.write.format("noop").mode("append").save()
-            return
-        apply(increment, version)
-        version.counters[applied] = number + 1
-        version.commit()
+        if number >= version.counters.get(applied, 0):
+            apply(increment, version)
+            version.counters[applied] = number + 1
+            version.commit()
 
-    writer = rows.writeStream.outputMode(output_mode).foreachBatch(apply_once)
+    writer = rows.writeStream.foreachBatch(apply_once)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with session_settings(rows.sparkSession, _STATE_SETTINGS):
-        return writer.option("checkpointLocation", f"{store.root}/_streams/{name}").start()
+    return writer.option("checkpointLocation", f"{store.root}/_streams/{name}").start()
 
 
 def watch_folder(
