@@ -9,7 +9,7 @@ channel_comments AS (
     SELECT c.*, v.channel_id FROM wh_comments c JOIN channel_videos v ON v.video_id = c.video_id
 )"""
 
-_VIDEO_TAGS = f"""
+VIDEO_TAGS = f"""
 video_tags AS (
     SELECT DISTINCT video_id, channel_id, view_count, like_count, lower(trim(raw, ' ')) AS tag
     FROM (SELECT *, unnest(tags) AS raw FROM {latest("lake_videos", "video_id")})
@@ -224,7 +224,7 @@ GROUP BY s.channel_id, s.batch_id, video_id, previous_batch_id HAVING count(*) =
 """
 
 TAG_PERFORMANCE_SQL = f"""
-WITH {_VIDEO_TAGS}
+WITH {VIDEO_TAGS}
 SELECT tag, count(*) AS video_count, count(DISTINCT channel_id) AS channel_count,
        {total("view_count")} AS total_views, {total("like_count")} AS total_likes,
        total_likes / nullif(total_views, 0) AS like_rate
@@ -232,7 +232,7 @@ FROM video_tags GROUP BY tag
 """
 
 TAG_PAIRS_SQL = f"""
-WITH {_VIDEO_TAGS},
+WITH {VIDEO_TAGS},
 counted AS (SELECT video_id, tag, count(*) OVER (PARTITION BY tag) AS videos FROM video_tags)
 SELECT a.tag AS tag_a, b.tag AS tag_b, count(*) AS pair_videos,
        a.videos AS videos_a, b.videos AS videos_b,

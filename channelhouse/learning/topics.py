@@ -1,87 +1,141 @@
-"""Find the topics that comments talk about, and each channel's mix of them."""
+"""Find the topics that comments talk about, and each channel's mix of them.
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+Single comments are too short to show a topic, so a channel's comments form one document. Documents
+are clustered by the direction of their tf-idf vectors, and a topic is what sets a cluster's words
+apart from the others'. Word counts enter on a log scale, so a pasted message or a viral video can't
+take a topic for itself, and the vocabulary bounds the size of a document.
+"""
+
+import math
+
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from channelhouse.functions.arithmetic import total
 from channelhouse.functions.text import words
 from channelhouse.model import Tables
 from channelhouse.reports.links import channel_comments
 from channelhouse.sources.scratch import checkpoint
 
-# Online LDA learns from mini-batches of about this many channels; every channel is then scored.
-CHANNELS_PER_STEP = 10_000
+# Clusters whose centres have at least this cosine are about the same thing.
+SAME_TOPIC_COSINE = 0.5
+MIN_TOPIC_CHANNELS = 3
+# A word belongs to the topics that account for at least this part of its use.
+MIN_WORD_PART = 0.1
 
 
 def comment_topics(
     warehouse: Tables,
-    topics: int = 10,
+    topics: int = 30,
     vocabulary_size: int = 20_000,
     max_word_spread: float = 0.5,
-    iterations: int = 10,
     words_shown: int = 8,
 ) -> DataFrame:
-    """One row per channel with comments and topic: the topic's top words and its ``share``.
+    """One row per channel with comments and topic, of which at most ``topics`` are found.
 
-    Single comments are too short for latent Dirichlet allocation, so a channel's comments form one
-    document. Word counts enter on a log scale: a pasted message or a viral video can't take a
-    topic for itself, and a document's size is bounded by the vocabulary. Words used under more than
-    ``max_word_spread`` of the channels are treated as stop words, in whatever language.
-    ``modelled_words`` says how much evidence a channel's shares rest on; without any they are even.
+    ``topic`` counts from 0 for the topic of the most channels, and ``topic_words`` describes it.
+    ``share`` is the topic's part of the channel's topical words, and ``modelled_words`` their
+    number; without any the shares are even. Words used under more than ``max_word_spread`` of the
+    channels are treated as stop words, in whatever language.
     """
     used = channel_comments(warehouse).select(
         "channel_id", F.explode_outer(words(F.col("comment_text"))).alias("word")
     )
     uses = checkpoint(used.groupBy("channel_id", "word").agg(F.count("*").alias("uses")))
+    idf = _vocabulary(uses, vocabulary_size, max_word_spread)
+    centres = _merged(*_clusters(uses, idf, 2 * topics), topics) if idf else np.zeros((1, 0))
+
+    background = np.quantile(centres, 0.5, axis=0, method="lower") if len(centres) > 1 else 0
+    distinctive = np.maximum(centres - 2 * background, 0)
+    vocabulary = np.array(list(idf), dtype=object)
+    labels = [
+        ", ".join(vocabulary[at] for at in np.argsort(-weights)[:words_shown] if weights[at] > 0)
+        for weights in distinctive
+    ]
+    parts = distinctive / np.maximum(centres.sum(axis=0), 1e-12)
+    topic, at = np.nonzero(parts >= MIN_WORD_PART)
+    word_topics = pa.table(
+        {"word": pa.array(vocabulary[at], pa.string()), "topic": topic, "part": parts[topic, at]}
+    )
+    return _shares(uses, uses.sparkSession.createDataFrame(word_topics), labels)
+
+
+def _damped_uses() -> Column:
+    """1 for a single use of a word, and 1 more for every doubling."""
+    return F.floor(F.log2("uses")).cast("int") + 1
+
+
+def _vocabulary(uses: DataFrame, size: int, max_spread: float) -> dict[str, float]:
+    """The idf of the ``size`` most widespread words that several, but not most, channels have."""
     channels = uses.select("channel_id").distinct().count()
-    vocabulary = _vocabulary(uses, vocabulary_size, max(2, max_word_spread * channels))
-    documents = _documents(uses, vocabulary)
-
-    even = F.array_repeat(F.lit(1 / topics), topics)
-    if vocabulary:
-        counter = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features")
-        vectors = counter.transform(documents).drop("words")
-        # Inference costs far more per byte than adaptive execution assumes, so use every core.
-        cores = vectors.sparkSession.sparkContext.defaultParallelism
-        partitions = max(cores, channels // CHANNELS_PER_STEP)
-        vectors = checkpoint(vectors.repartition(partitions, "channel_id"))
-        model = LDA(
-            k=topics,
-            maxIter=iterations,
-            subsamplingRate=min(1.0, CHANNELS_PER_STEP / channels),
-            learningOffset=1.0,
-            seed=0,
-        ).fit(vectors)
-        described = sorted(model.describeTopics(words_shown).collect())
-        labels = [", ".join(vocabulary[term] for term in row.termIndices) for row in described]
-        mix = F.when(F.col("modelled_words") > 0, vector_to_array(F.col("topicDistribution")))
-        mixes = model.transform(vectors).withColumn("mix", mix.otherwise(even))
-    else:
-        labels, mixes = [""] * topics, documents.withColumn("mix", even)
-    shares = mixes.select("*", F.posexplode("mix").alias("topic", "share"))
-    topic_words = F.get(F.lit(labels), "topic").alias("topic_words")
-    return shares.select("channel_id", "topic", topic_words, "share", "modelled_words")
-
-
-def _vocabulary(uses: DataFrame, size: int, max_channels: float) -> list[str]:
-    """The ``size`` most widespread words that more than one channel, but not too many, have."""
     spread = uses.where(F.isnotnull("word")).groupBy("word").agg(F.count("*").alias("channels"))
-    telling = spread.where(F.col("channels").between(2, max_channels))
-    return [row.word for row in telling.orderBy(F.desc("channels"), "word").limit(size).collect()]
+    telling = spread.where(F.col("channels").between(2, max(2, max_spread * channels)))
+    chosen = telling.orderBy(F.desc("channels"), "word").limit(size).collect()
+    return {row.word: math.log((channels + 1) / row.channels) for row in chosen}
 
 
-def _documents(uses: DataFrame, vocabulary: list[str]) -> DataFrame:
-    """Each channel's vocabulary words, each repeated once per doubling of its uses."""
-    listed = F.explode(F.split(F.lit(" ".join(vocabulary)), " ")).alias("word")
-    known = uses.sparkSession.range(1).select(listed, F.lit(True).alias("known"))
-    repeats = F.array_repeat("word", F.floor(F.log2("uses")).cast("int") + 1)
-    return (
-        uses.join(F.broadcast(known), "word", "left")
+def _clusters(uses: DataFrame, idf: dict[str, float], count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The centres and sizes of up to ``count`` clusters of channels, by spherical k-means.
+
+    Only the longer half of the documents shapes the clusters. A channel with one or two comments
+    would cluster with those that have the same stock phrase, whatever it is about.
+    """
+    known = uses.sparkSession.createDataFrame(pa.table({"word": list(idf)}))
+    documents = checkpoint(
+        uses.join(F.broadcast(known), "word")
+        .groupBy("channel_id")
+        .agg(F.flatten(F.collect_list(F.array_repeat("word", _damped_uses()))).alias("words"))
+    )
+    usual_length = documents.select(F.percentile_approx(F.size("words"), 0.5)).first()[0]
+    counter = CountVectorizerModel.from_vocabulary(list(idf), "words", "counts")
+    scaler = ElementwiseProduct(scalingVec=list(idf.values()), inputCol="counts", outputCol="tfidf")
+    vectors = scaler.transform(counter.transform(documents.where(F.size("words") >= usual_length)))
+    kmeans = KMeans(featuresCol="tfidf", k=count, distanceMeasure="cosine", maxIter=10, seed=0)
+    model = kmeans.fit(vectors)
+    centres = np.array(model.clusterCenters())
+    return centres, np.array(model.summary.clusterSizes[: len(centres)])
+
+
+def _merged(centres: np.ndarray, sizes: np.ndarray, at_most: int) -> np.ndarray:
+    """Merge the closest clusters until all are distinct and few enough; the largest comes first.
+
+    Starting from too many clusters keeps k-means from lumping two topics together, and lets the
+    data decide how many topics there are.
+    """
+    large_enough = sizes >= min(MIN_TOPIC_CHANNELS, sizes.max())
+    centres, sizes = centres[large_enough], sizes[large_enough]
+    while len(centres) > 1:
+        cosines = centres @ centres.T - 2 * np.eye(len(centres))
+        kept, absorbed = np.unravel_index(cosines.argmax(), cosines.shape)
+        if len(centres) <= at_most and cosines.max() < SAME_TOPIC_COSINE:
+            break
+        joint = sizes[kept] * centres[kept] + sizes[absorbed] * centres[absorbed]
+        centres[kept], sizes[kept] = joint / np.linalg.norm(joint), sizes[kept] + sizes[absorbed]
+        centres, sizes = np.delete(centres, absorbed, axis=0), np.delete(sizes, absorbed)
+    return centres[np.argsort(-sizes, kind="stable")]
+
+
+def _shares(uses: DataFrame, word_topics: DataFrame, labels: list[str]) -> DataFrame:
+    """Split each channel's words among the topics. The vocabulary's size bounds the broadcast."""
+    parts = F.map_from_entries(F.collect_list(F.struct("topic", "part"))).alias("parts")
+    weights = [total(_damped_uses() * F.col("parts")[topic]) for topic in range(len(labels))]
+    channels = (
+        uses.join(F.broadcast(word_topics.groupBy("word").agg(parts)), "word", "left")
         .groupBy("channel_id")
         .agg(
-            F.flatten(F.collect_list(F.when(F.col("known"), repeats))).alias("words"),
-            F.sum(F.when(F.col("known"), F.col("uses")).otherwise(0)).alias("modelled_words"),
+            F.array(*weights).alias("weights"),
+            total(F.when(F.isnotnull("parts"), F.col("uses"))).alias("modelled_words"),
         )
+        .withColumn("all_weight", F.aggregate("weights", F.lit(0.0), lambda a, b: a + b))
+    )
+    return channels.select("*", F.posexplode("weights").alias("topic", "weight")).select(
+        "channel_id",
+        "topic",
+        F.get(F.lit(labels), "topic").alias("topic_words"),
+        F.coalesce(F.try_divide("weight", "all_weight"), F.lit(1 / len(labels))).alias("share"),
+        "modelled_words",
     )

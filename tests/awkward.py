@@ -11,7 +11,7 @@ from tests import support
 TEXTS = [
     "Café",
     "CAFE",
-    "Café",
+    "Cafe\N{COMBINING ACUTE ACCENT}",
     "Café ",
     "",
     'say "hi", {ok}: \\ 🙂',

@@ -5,10 +5,12 @@ import math
 from collections import Counter
 from contextlib import contextmanager
 from datetime import datetime
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from channelhouse.model import ENTITIES, REQUEST_SCHEMA, RESPONSE_SCHEMA, column_names
 
@@ -22,7 +24,7 @@ ARROW_TYPES = {
     "string": pa.string(),
     "int": pa.int32(),
     "bigint": pa.int64(),
-    "double": pa.float64(),
+    "boolean": pa.bool_(),
     "timestamp_ntz": pa.timestamp("us"),
     "array<string>": pa.list_(pa.string()),
 }
@@ -115,6 +117,14 @@ def many_partitions(spark):
     return settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"})
 
 
+@contextmanager
+def stopping(owner, function):
+    """Make a function stop the run, and expect the ``with`` block to reach it."""
+    with patch.object(owner, function, side_effect=InterruptedError):
+        with pytest.raises(InterruptedError):
+            yield
+
+
 # The responses below are made up for the tests.
 
 
