@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from channelhouse.functions.arithmetic import ratio, total, wide_sum
+from channelhouse.functions.arithmetic import ratio, to_nine_places, total, wide_sum
 from channelhouse.functions.text import known_author, words
 from channelhouse.functions.walltime import MICROS_PER_SECOND, micros_between, week_start
 from channelhouse.model import Tables
@@ -142,6 +142,6 @@ def channel_keywords(warehouse: Tables, count: int = 5) -> DataFrame:
     scored = lookup(uses, spread, ["word"]).withColumn(
         "score", F.col("occurrences") * F.ln(channels / F.col("channel_count"))
     )
-    # Rounding keeps scores that are equal on paper from being ordered by floating-point noise.
-    best = top_per_group(scored, ["channel_id"], [F.round("score", 9).desc(), "word"], count)
+    best_first = [to_nine_places(F.col("score")).desc(), "word"]
+    best = top_per_group(scored, ["channel_id"], best_first, count)
     return best.select("channel_id", "place", "word", "occurrences", "channel_count", "score")

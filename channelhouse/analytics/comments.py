@@ -15,6 +15,7 @@ from channelhouse.model import Tables
 from channelhouse.operators.joins import lookup
 from channelhouse.operators.ordered import median_per_group, ordered_scan
 from channelhouse.reports.links import with_video_channel
+from channelhouse.sources.scratch import staged_table
 
 
 def comment_coverage(warehouse: Tables) -> DataFrame:
@@ -91,12 +92,13 @@ def pasted_comment_campaigns(
     Most comments are unique. Counting 8-byte hashes first means that only the text of repeated
     messages is shuffled; those are then grouped by their whole text, so collisions do no harm.
     """
-    comments = warehouse.comments.withColumn("message", canonical_message(F.col("comment_text")))
-    comments = comments.withColumn("digest", F.xxhash64("message"))
-    repeated = comments.groupBy("digest").agg(
-        F.count("*").alias("copies"), F.max(F.length("message")).alias("length")
+    message = canonical_message(F.col("comment_text")).alias("message")
+    digest = F.when(F.length("message") >= min_length, F.xxhash64("message"))
+    comments = warehouse.comments.select(
+        "video_id", "comment_author", "comment_published_date", message
     )
-    repeated = repeated.where((F.col("copies") >= min_channels) & (F.col("length") >= min_length))
+    comments = staged_table(comments.withColumn("digest", digest)).where(F.isnotnull("digest"))
+    repeated = comments.groupBy("digest").count().where(F.col("count") >= min_channels)
     return (
         with_video_channel(lookup(comments, repeated, ["digest"], "left_semi"), warehouse)
         .groupBy("message")
@@ -108,5 +110,5 @@ def pasted_comment_campaigns(
             F.min("comment_published_date").alias("first_posted"),
             F.max("comment_published_date").alias("last_posted"),
         )
-        .where((F.col("channel_count") >= min_channels) & (F.length("message") >= min_length))
+        .where(F.col("channel_count") >= min_channels)
     )

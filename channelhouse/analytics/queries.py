@@ -7,6 +7,7 @@ from channelhouse.analytics import (
     channels,
     comments,
     estimates,
+    freshness,
     growth,
     suspicion,
     tags,
@@ -158,3 +159,8 @@ def approx_heavy_commenters(spark: SparkSession, data_dir: str) -> DataFrame:
 def suspicious_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Videos whose counters or comments look bought or automated, and why."""
     return suspicion.suspicious_engagement(lake_tables(spark, data_dir))
+
+
+def harvest_priorities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The order in which to harvest channels again, with the running cost in API calls."""
+    return freshness.harvest_priorities(lake_tables(spark, data_dir))

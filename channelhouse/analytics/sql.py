@@ -404,3 +404,28 @@ SELECT video_id, channel_id, len(string_split(signals, ','))::INT AS signal_coun
        * EXCLUDE (video_id, channel_id, signals)
 FROM measures WHERE signals <> ''
 """
+
+HARVEST_PRIORITIES_SQL = """
+WITH rates AS (
+    SELECT channel_id,
+           (epoch_us(max(harvested_at)) - epoch_us(min(harvested_at))) / 86400e6 AS span,
+           list(channel_views::DOUBLE ORDER BY harvested_at, record_id) AS views
+    FROM lake_channels WHERE channel_views IS NOT NULL GROUP BY channel_id HAVING span >= 1
+),
+sizes AS (
+    SELECT channel_id, count(*) AS videos FROM lake_videos GROUP BY channel_id, batch_id
+    QUALIFY batch_id = max(batch_id) OVER (PARTITION BY channel_id)
+),
+needs AS (
+    SELECT channel_id, last_harvested,
+           greatest(views[-1] - views[1], 0) / span
+               * ((epoch_us(max(last_harvested) OVER ()) - epoch_us(last_harvested)) / 86400e6)
+               AS unseen_views,
+           3 + 2 * coalesce(videos, 0) AS api_calls
+    FROM (SELECT channel_id, max(harvested_at) AS last_harvested FROM lake_channels GROUP BY ALL)
+    LEFT JOIN rates USING (channel_id) LEFT JOIN sizes USING (channel_id)
+)
+SELECT row_number() OVER queue AS place, *, (sum(api_calls) OVER queue)::BIGINT AS calls_so_far
+FROM needs
+WINDOW queue AS (ORDER BY unseen_views / api_calls DESC NULLS FIRST, last_harvested, channel_id)
+"""

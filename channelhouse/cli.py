@@ -15,7 +15,7 @@ from channelhouse.extraction import queries as extraction_queries
 from channelhouse.extraction.endpoints import MAX_COMMENTS, MAX_VIDEOS
 from channelhouse.learning import queries as learning_queries
 from channelhouse.loading import queries as loading_queries
-from channelhouse.model import COMMENT, RESPONSE_SCHEMA, VIDEO
+from channelhouse.model import COMMENT, REQUEST_SCHEMA, RESPONSE_SCHEMA, VIDEO
 from channelhouse.plans import queries as job_queries
 from channelhouse.plans.compact import compact_comments
 from channelhouse.plans.end_to_end import run_all
@@ -92,7 +92,11 @@ def _existing(store: AnyStore) -> AnyStore:
 
 
 def _landed_input(spark: SparkSession, options: Namespace) -> tuple[DataFrame, DataFrame]:
-    requests = request_table(spark, options.data)
+    if options.channels:
+        batch_id, *channel_ids = options.channels
+        requests = spark.createDataFrame([(batch_id, c) for c in channel_ids], REQUEST_SCHEMA)
+    else:
+        requests = request_table(spark, options.data)
     if options.landing:
         return requests, read_landed(spark, options.landing)
     return requests, response_table(spark, options.data)
@@ -203,6 +207,9 @@ def build_parser() -> argparse.ArgumentParser:
     """The command line: one sub-command per job."""
     parser = argparse.ArgumentParser(prog="channelhouse", description=__doc__)
     parser.add_argument("--master", help="Spark master; leave it out under spark-submit")
+    parser.add_argument(
+        "--set", action="append", default=[], metavar="NAME=VALUE", help="a Spark setting"
+    )
     commands = parser.add_subparsers(dest="command", required=True)
 
     def command(job: Callable[[SparkSession, Namespace], None], *folders: str):
@@ -249,6 +256,12 @@ def build_parser() -> argparse.ArgumentParser:
 
     for added in (harvesting, running):
         added.add_argument("--landing", help="read responses from this folder of JSON files")
+        added.add_argument(
+            "--channels",
+            nargs="+",
+            metavar=("BATCH", "CHANNEL_ID"),
+            help="a batch id and the channels to harvest as that batch, in place of the requests",
+        )
     for added in (harvesting, loading, refreshing, merging):
         added.add_argument("--batches", nargs="+", help="batch ids; all by default")
     for added in (reporting, running, querying):
@@ -260,7 +273,8 @@ def build_parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command. A refused harvest or load ends with its reason and a non-zero status."""
     options = build_parser().parse_args(arguments)
-    spark = SparkSession.getActiveSession() or build_session(options.master)
+    settings = dict(setting.split("=", 1) for setting in options.set)
+    spark = SparkSession.getActiveSession() or build_session(options.master, settings)
     try:
         options.job(spark, options)
     except (HarvestError, KeyViolationError) as refusal:

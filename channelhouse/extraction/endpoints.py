@@ -50,7 +50,7 @@ def _counter(column: str, member: str, **defaults: int) -> Field:
     return Field(column, f"statistics.{member}", parse_counter, required=False, **defaults)
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Endpoint:
     """An endpoint, the kind of id that it is asked for, and the members read from its items."""
 

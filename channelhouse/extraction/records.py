@@ -5,6 +5,8 @@ whether to stop or to set it aside. Ids of channels and videos are those asked f
 or empty call has none of its own.
 """
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,17 +34,23 @@ def flatten(pages: DataFrame, endpoint: Endpoint) -> DataFrame:
     items = pages.fillna({"status": MISSING}).select(
         "*", F.posexplode_outer("items").alias("pos", "item")
     )
-    typed = items.withColumns({field.column: _value(field) for field in endpoint.fields})
+    values, reject_reason = _expressions(endpoint)
+    return (
+        items.withColumns(values)
+        .withColumns({"pos": F.coalesce("pos", F.lit(0)), "reject_reason": reject_reason})
+        .drop("items", "item")
+    )
+
+
+@cache
+def _expressions(endpoint: Endpoint) -> tuple[dict[str, Column], Column]:
+    """An endpoint's typed columns and reject reason; built once, as streams ask again and again."""
+    values = {field.column: _value(field) for field in endpoint.fields}
     first_flaw = F.coalesce(*(flaw for field in endpoint.fields for flaw in _flaws(field)))
     problem = F.when(failed(), F.concat(F.lit("call: "), "status")).when(
         F.col("status") == OK, F.concat(F.lit("item: "), first_flaw)
     )
-    return typed.withColumns(
-        {
-            "pos": F.coalesce("pos", F.lit(0)),
-            "reject_reason": F.concat(F.lit(f"{endpoint.name} "), problem),
-        }
-    ).drop("items", "item")
+    return values, F.concat(F.lit(f"{endpoint.name} "), problem)
 
 
 def _value(field: Field) -> Column:

@@ -30,6 +30,14 @@ def exact_mean(summed: Column, count: Column) -> Column:
     return (cut / 100_000).cast("decimal(24,4)")
 
 
+def to_nine_places(score: Column) -> Column:
+    """A score without floating-point noise, so that scores that are equal on paper tie.
+
+    Spark's own rounding goes through a decimal object for every row, and is far slower.
+    """
+    return F.rint(score * 1e9) / 1e9
+
+
 def ceil_div(dividend: Column, divisor: int) -> Column:
     """Integer division of a non-negative column, rounded up."""
     return F.call_function("div", dividend.cast("bigint") + (divisor - 1), F.lit(divisor))

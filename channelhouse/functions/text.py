@@ -17,7 +17,7 @@ def tag_set(tags: Column) -> Column:
 
 def canonical_message(text: Column) -> Column:
     """Comment text in lower case, with each run of white space made one space, and trimmed."""
-    return F.trim(F.regexp_replace(F.lower(text), r"[ \t\r\n]+", " "))
+    return F.trim(F.regexp_replace(F.lower(text), r"[ \t\r\n]{2,}|[\t\r\n]", " "))
 
 
 def known_author() -> Column:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from channelhouse.analytics.audience import audience_comments
+from channelhouse.functions.arithmetic import to_nine_places
 from channelhouse.functions.walltime import midnight
 from channelhouse.model import Tables
 from channelhouse.operators.groups import top_per_group
@@ -53,8 +54,11 @@ def recommend_channels(
         by_rule.unionByName(by_popularity)
         .unionByName(known)
         .groupBy(_VISIT)
-        .agg(F.round(F.sum("score"), 12).alias("score"), F.every(F.isnotnull("score")).alias("new"))
-        .where("new")
+        .agg(
+            to_nine_places(F.sum("score")).alias("score"),
+            F.every(F.isnotnull("score")).alias("is_new"),
+        )
+        .where("is_new")
     )
     best = top_per_group(scores, ["comment_author"], [F.desc("score"), "channel_id"], count)
     return best.select("comment_author", "place", "channel_id", "score")
@@ -78,7 +82,7 @@ def _rules(visits: DataFrame, min_confidence: float) -> DataFrame:
         .agg(F.sum(1 / F.col("total_channels")).alias("votes"))
     )
     totals = links.groupBy("channel_id").agg(F.sum("votes").alias("all_votes"))
-    confidence = F.round(F.col("votes") / F.col("all_votes"), 9)
+    confidence = to_nine_places(F.col("votes") / F.col("all_votes"))
     rules = lookup(links, totals, ["channel_id"]).withColumn("confidence", confidence)
     return rules.where(F.col("confidence") >= min_confidence)
 

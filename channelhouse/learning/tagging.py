@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from channelhouse.analytics.tags import current_videos
+from channelhouse.functions.arithmetic import to_nine_places
 from channelhouse.functions.text import words
 from channelhouse.functions.walltime import midnight
 from channelhouse.operators.groups import top_per_group
@@ -51,7 +52,7 @@ def suggest_tags(
     scores = (
         by_frequency.unionByName(by_rule.select(by_frequency.columns))
         .groupBy("video_id", "tag")
-        .agg(F.round(F.sum("strength"), 12).alias("score"))
+        .agg(to_nine_places(F.sum("strength")).alias("score"))
     )
     best = top_per_group(scores, ["video_id"], [F.desc("score"), "tag"], count)
     return best.select("video_id", "place", "tag", "score")

@@ -23,7 +23,8 @@ from channelhouse.sources.scratch import checkpoint
 
 # Clusters whose centres have at least this cosine are about the same thing.
 SAME_TOPIC_COSINE = 0.5
-MIN_TOPIC_CHANNELS = 3
+# Clusters with a smaller part of the channels are taken for noise.
+MIN_TOPIC_SIZE = 0.003
 # A word belongs to the topics that account for at least this part of its use.
 MIN_WORD_PART = 0.1
 
@@ -106,7 +107,7 @@ def _merged(centres: np.ndarray, sizes: np.ndarray, at_most: int) -> np.ndarray:
     Starting from too many clusters keeps k-means from lumping two topics together, and lets the
     data decide how many topics there are.
     """
-    large_enough = sizes >= min(MIN_TOPIC_CHANNELS, sizes.max())
+    large_enough = sizes >= min(MIN_TOPIC_SIZE * sizes.sum(), sizes.max())
     centres, sizes = centres[large_enough], sizes[large_enough]
     while len(centres) > 1:
         cosines = centres @ centres.T - 2 * np.eye(len(centres))

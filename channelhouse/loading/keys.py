@@ -67,3 +67,24 @@ def foreign_key_violations(lake: Tables, warehouse: Tables) -> DataFrame:
         )
 
     return union_all(orphans(entity) for entity in MAY_BE_ORPHANED)
+
+
+def broken_links(warehouse: Tables) -> DataFrame:
+    """The loaded rows that don't reach a channel, and so are absent from reports by channel.
+
+    ``problem`` is ``null_link``, ``parent_missing``, or ``parent_cut_off`` where the parent exists
+    but the chain breaks further up.
+    """
+    parents, broken = warehouse.channels.select("channel_id", F.lit(True).alias("reaches")), []
+    for entity in ENTITIES[1:]:
+        link = entity.parent.key
+        problem = (
+            F.when(F.isnull(link), "null_link")
+            .when(F.isnull("reaches"), "parent_missing")
+            .when(~F.col("reaches"), "parent_cut_off")
+        )
+        rows = lookup(warehouse[entity], parents, [link], "left")
+        found = rows.select(F.lit(entity.name), entity.key, link, "batch_id", problem)
+        broken.append(found.toDF("entity", "id", "parent_id", "batch_id", "problem"))
+        parents = rows.select(entity.key, problem.isNull().alias("reaches"))
+    return union_all(broken).where(F.isnotnull("problem"))

@@ -48,3 +48,8 @@ def column_limit_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconcile_lake_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is missing from, or stale in, the warehouse compared with the lake."""
     return quality.reconcile(lake_tables(spark, data_dir), warehouse_tables(spark, data_dir))
+
+
+def warehouse_broken_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Warehouse rows that reach no channel, and where their chain breaks."""
+    return keys.broken_links(warehouse_tables(spark, data_dir))

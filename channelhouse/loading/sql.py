@@ -135,3 +135,24 @@ RECONCILE_LAKE_WAREHOUSE_SQL = f"""
 UNION ALL {_differences("video", VIDEO_VALUES)}
 UNION ALL {_differences("comment", COMMENT_VALUES)}
 """
+
+WAREHOUSE_BROKEN_LINKS_SQL = f"""
+WITH RECURSIVE {WAREHOUSE_ROWS},
+linked AS (
+    SELECT *, CASE entity WHEN 'playlist' THEN 'channel' WHEN 'video' THEN 'playlist'
+                          ELSE 'video' END AS parent_entity
+    FROM warehouse_rows WHERE entity <> 'channel'
+),
+reached(entity, id) AS (
+    SELECT 'channel', channel_id FROM wh_channels
+    UNION ALL
+    SELECT l.entity, l.id
+    FROM linked l JOIN reached r ON r.entity = parent_entity AND r.id = parent_id
+)
+SELECT l.entity, l.id, l.parent_id, l.batch_id,
+       CASE WHEN l.parent_id IS NULL THEN 'null_link' WHEN p.id IS NULL THEN 'parent_missing'
+            ELSE 'parent_cut_off' END AS problem
+FROM linked l
+ANTI JOIN reached r ON r.entity = l.entity AND r.id = l.id
+LEFT JOIN warehouse_rows p ON p.entity = l.parent_entity AND p.id = l.parent_id
+"""

@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from channelhouse.functions.arithmetic import ceil_div
-from channelhouse.model import union_all
 from channelhouse.operators.joins import every_lane, lookup, one_lane
 from channelhouse.sources.scratch import checkpoint, staged_table
 
@@ -71,41 +70,40 @@ def pagerank(
     size = nodes.count()
     if size == 0:
         return nodes.withColumn("rank", F.lit(0.0))
-    edges = checkpoint(edges.withColumnRenamed("source", "node"))
-    outgoing = edges.groupBy("node").agg(
-        F.sum("weight").alias("total"), ceil_div(F.count("*"), lane_size).alias("lanes")
-    )
-    nodes = checkpoint(nodes.join(outgoing, "node", "left"))
-    shares = lookup(edges, nodes, ["node"]).select(
-        "node",
-        one_lane("target", F.col("lanes")).alias("lane"),
-        "target",
-        (damping * F.col("weight") / F.col("total")).alias("share"),
-    )
-    partitions = max(edges.rdd.getNumPartitions(), 1)
-    shares = shares.repartition(partitions, "node", "lane").sortWithinPartitions("node", "lane")
-    shares.persist()
+    shares = _shares(nodes, edges, damping, lane_size)
+    shares = shares.repartition(shares.rdd.getNumPartitions(), "node", "lane")
+    shares = shares.sortWithinPartitions("node", "lane").persist()
+
+    receiver = [F.col("target").alias("node"), F.col("target_lanes").alias("lanes")]
+    inflow = F.sum(F.col("rank") * F.col("share")).alias("inflow")
+    lane = every_lane(F.col("lanes"))
+    ranks = shares.select(receiver).distinct().withColumn("rank", F.lit(1 / size))
     try:
-        ranks = nodes.select("node", "lanes", F.lit(1.0 / size).alias("rank"))
         for _ in range(iterations):
-            ranks = _next_ranks(ranks, nodes, shares, size)
+            flows = shares.join(ranks.withColumn("lane", lane), ["node", "lane"])
+            passed_on = Observation()
+            received = flows.groupBy(receiver).agg(inflow)
+            received = checkpoint(received.observe(passed_on, F.sum("inflow").alias("mass")))
+            # Ranks add up to 1, so all that did not flow along an edge is shared out evenly.
+            even_share = (1 - passed_on.get["mass"]) / size
+            ranks = received.withColumn("rank", F.col("inflow") + even_share)
     finally:
         shares.unpersist()
     return ranks.select("node", "rank")
 
 
-def _next_ranks(ranks: DataFrame, nodes: DataFrame, shares: DataFrame, size: int) -> DataFrame:
-    senders = ranks.select("node", "rank", every_lane(F.col("lanes")).alias("lane"))
-    flows = shares.join(senders, ["node", "lane"]).select(
-        F.col("target").alias("node"), (F.col("rank") * F.col("share")).alias("inflow")
-    )
-    received = (
-        union_all([flows, nodes.select("node", "lanes", F.lit(0.0).alias("inflow"))])
-        .groupBy("node")
-        .agg(F.sum("inflow").alias("inflow"), F.max("lanes").alias("lanes"))
+def _shares(nodes: DataFrame, edges: DataFrame, damping: float, lane_size: int) -> DataFrame:
+    """Each edge with the share of its source's rank that it carries, and its lane.
+
+    Every node also gets an edge to itself that carries nothing, which keeps it in the ranks.
+    """
+    loops = nodes.select("node", F.col("node").alias("target"), F.lit(0).alias("weight"))
+    edges = staged_table(edges.withColumnRenamed("source", "node").unionByName(loops))
+    sources = edges.groupBy("node").agg(
+        F.sum("weight").alias("total"), ceil_div(F.count("*"), lane_size).alias("lanes")
     )
-    passed_on = Observation()
-    received = checkpoint(received.observe(passed_on, F.sum("inflow").alias("mass")))
-    # Ranks add up to 1, so all that did not flow along an edge is shared out evenly.
-    even_share = (1.0 - passed_on.get["mass"]) / size
-    return received.select("node", "lanes", (F.col("inflow") + even_share).alias("rank"))
+    targets = sources.select("node", "lanes").toDF("target", "target_lanes")
+    share = F.coalesce(damping * F.try_divide("weight", "total"), F.lit(0.0)).alias("share")
+    lane = one_lane("target", F.col("lanes")).alias("lane")
+    linked = lookup(lookup(edges, sources, ["node"]), targets, ["target"])
+    return staged_table(linked.select("node", lane, "target", "target_lanes", share))

@@ -20,6 +20,16 @@ def lookup(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "i
     return rows.join(other.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def matching(table: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows of a large table whose key occurs in ``wanted``, a frame of key columns.
+
+    An outer or anti join from a few rows to a large table shuffles all of that table, because its
+    small side can't be broadcast. Narrowing the table first only scans it, if Spark can see that
+    ``wanted`` is small; if it is not, the join that follows reuses this shuffle.
+    """
+    return table.join(wanted.distinct(), wanted.columns, "left_semi")
+
+
 def one_lane(identity: str, lanes: Column) -> Column:
     """Salt for the side of a join that is split: a repeatable number below ``lanes``."""
     return F.pmod(F.xxhash64(identity), lanes)

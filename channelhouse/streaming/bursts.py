@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from channelhouse.functions.walltime import MICROS_PER_SECOND, epoch_micros, seconds
 from channelhouse.model import union_all
-from channelhouse.sources.scratch import checkpoint
+from channelhouse.sources.scratch import staged_table
 from channelhouse.sources.store import Store, Version
 from channelhouse.streaming.keyed_table import KeyedTable
 from channelhouse.streaming.runner import start_stream
@@ -32,7 +32,7 @@ def start_bursts(
     """
 
     def add_comments(increment: DataFrame, version: Version) -> None:
-        pieces = checkpoint(_pieces(increment, pause_secs))
+        pieces = staged_table(_pieces(increment, pause_secs))
         stored = BURSTS.read(version, among=pieces.select("video_id").distinct())
         BURSTS.upsert(version, _changes(stored, pieces, pause_secs))
 

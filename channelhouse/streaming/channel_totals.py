@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from channelhouse.functions.arithmetic import exact_mean, total, wide_sum
 from channelhouse.model import column_names, union_all
 from channelhouse.operators.groups import latest_records, recency
-from channelhouse.sources.scratch import checkpoint
+from channelhouse.sources.scratch import staged_table
 from channelhouse.sources.store import Store, Version
 from channelhouse.streaming.keyed_table import KeyedTable
 from channelhouse.streaming.runner import start_stream
@@ -43,11 +43,11 @@ def start_channel_totals(
 
 def _apply_snapshots(increment: DataFrame, version: Version) -> None:
     arrived = latest_records(increment, "video_id")
-    known = CURRENT_VIDEOS.read(version, among=arrived.select("video_id")).select(
+    known = CURRENT_VIDEOS.read(version, among=increment.select("video_id").distinct()).select(
         "video_id", F.col("channel_id").alias("former_channel"), recency().alias("former")
     )
     is_new = F.isnull("former")
-    newer = checkpoint(
+    newer = staged_table(
         arrived.join(known, "video_id", "left").where(is_new | (recency() > F.col("former")))
     )
     moved = newer.where(~is_new & ~F.col("former_channel").eqNullSafe(F.col("channel_id")))

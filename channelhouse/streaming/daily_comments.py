@@ -10,8 +10,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from channelhouse.functions.text import known_author
 from channelhouse.model import Tables
-from channelhouse.reports.links import with_video_channel
-from channelhouse.sources.scratch import checkpoint
+from channelhouse.operators.joins import lookup, matching
+from channelhouse.reports.links import with_channel
+from channelhouse.sources.scratch import checkpoint, staged_table
 from channelhouse.sources.store import Store, Version
 from channelhouse.streaming.keyed_table import KeyedTable
 from channelhouse.streaming.runner import start_stream
@@ -37,13 +38,17 @@ def start_daily_comments(
     day = list(DAILY_COMMENTS.keys)
 
     def add_comments(increment: DataFrame, version: Version) -> None:
-        visits = with_video_channel(increment, warehouse()).groupBy(*day, "author").count()
-        counted = version.read("counted_authors", _COUNTED_SCHEMA).withColumn("seen", F.lit(True))
-        visits = checkpoint(visits.join(counted, [*day, "author"], "left"))
+        tables = warehouse()
+        videos = matching(tables.videos, increment.select("video_id"))
+        owners = with_channel(videos, tables).select("video_id", "channel_id")
+        visit = [*day, "author"]
+        visits = staged_table(lookup(increment, owners, ["video_id"]).groupBy(visit).count())
+        counted = matching(version.read("counted_authors", _COUNTED_SCHEMA), visits.select(visit))
+        marked = checkpoint(visits.join(counted.withColumn("seen", F.lit(True)), visit, "left"))
         is_new = F.isnotnull("author") & F.isnull("seen")
-        version.append("counted_authors", visits.where(is_new).select(*day, "author"))
+        version.append("counted_authors", marked.where(is_new).select(visit))
 
-        gains = visits.select(
+        gains = marked.select(
             *day, F.col("count").alias("comment_total"), is_new.cast("bigint").alias("commenters")
         )
         totals = DAILY_COMMENTS.plus(version, gains, among=visits.select(day).distinct())

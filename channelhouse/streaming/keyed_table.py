@@ -27,11 +27,11 @@ class KeyedTable:
 
     def read(self, version: Version, among: DataFrame | None = None) -> DataFrame:
         """The current rows; only those that match a row of ``among``, a frame of key columns."""
-        rows = version.read(self.name, f"{self.schema}, deleted boolean, write_id string")
+        rows = version.read(self.name, f"{self.schema}, deleted boolean, change_no int")
         if among is not None:
             rows = lookup(rows, among, among.columns, "left_semi")
-        if len(version.writes.get(self.name, [])) > 1:
-            rows = first_per_group(rows, self.keys, [F.desc("write_id")])
+        if version.counters.get(self._last_change, 0) > 0:
+            rows = first_per_group(rows, self.keys, [F.desc("change_no")])
         return rows.where(~F.col("deleted").eqNullSafe(True)).select(column_names(self.schema))
 
     def plus(self, version: Version, gains: DataFrame, among: DataFrame) -> DataFrame:
@@ -41,7 +41,14 @@ class KeyedTable:
         return stored.unionByName(gains).groupBy(*self.keys).agg(*sums)
 
     def upsert(self, version: Version, changes: DataFrame) -> None:
-        """Insert or replace rows, once per commit. Rows whose ``deleted`` is true are removed."""
-        version.append(self.name, changes)
-        if len(version.writes[self.name]) > self.max_writes:
-            version.replace_all({self.name: self.read(version)})
+        """Insert or replace rows by key. Rows whose ``deleted`` is true are removed instead."""
+        number = version.counters.get(self._last_change, -1) + 1
+        version.append(self.name, changes.withColumn("change_no", F.lit(number)))
+        version.counters[self._last_change] = number
+        if number >= self.max_writes:
+            version.replace_all({self.name: self.read(version).withColumn("change_no", F.lit(0))})
+            version.counters[self._last_change] = 0
+
+    @property
+    def _last_change(self) -> str:
+        return f"last_change_of_{self.name}"

@@ -33,6 +33,8 @@ def start_stream(
         version = store.current()
         if number >= version.counters.get(applied, 0):
             apply(increment, version)
+            for table in list(version.writes):
+                merge_small_writes(version, table)
             version.counters[applied] = number + 1
             version.commit()
 
@@ -41,6 +43,30 @@ def start_stream(
     return writer.option("checkpointLocation", f"{store.root}/_streams/{name}").start()
 
 
+def merge_small_writes(
+    version: Version, table: str, count: int = 64, max_bytes: int = 16 * 2**30
+) -> None:
+    """Rewrite a table's last ``count`` writes as one, unless they hold more than ``max_bytes``.
+
+    A stream adds a write per increment, and every reader has to list every write's folder.
+    """
+    recent = version.writes[table][-count:]
+    if len(recent) < count:
+        return
+    spark, folders = version.store.spark, version.folders(table, recent)
+    files = spark.read.load(folders, "binaryFile", recursiveFileLookup=True)
+    by_batch = F.col("path").rlike("/write_id=[^/]*/batch_id=")
+    size, is_by_batch = files.agg(F.sum("length"), F.some(by_batch)).first()
+    if size and size > max_bytes:
+        return
+    if size:
+        columns = spark.read.parquet(*folders, mergeSchema=True, recursiveFileLookup=True).dtypes
+        columns += [("batch_id", "string")] if is_by_batch else []
+        schema = ", ".join(f"{name} {column_type}" for name, column_type in columns)
+        version.append(table, version.read(table, schema, recent))
+    version.retire(table, recent)
+
+
 def watch_folder(
     spark: SparkSession,
     folder: str,

@@ -3,6 +3,7 @@
 import pytest
 
 from channelhouse.cli import main
+from channelhouse.sources.lake import Lake
 from channelhouse.sources.landing import land_responses
 from channelhouse.sources.store import Store
 from channelhouse.sources.tables import response_table
@@ -62,3 +63,10 @@ def test_mistakes_end_with_a_message(run, tmp_path):
         run(f"load --lake {tmp_path}/typo --warehouse {tmp_path}/warehouse")
     with pytest.raises(SystemExit):
         run(f"report --warehouse {tmp_path} --numbers 11")
+
+
+def test_run_for_named_channels(spark, run, awkward_dir, tmp_path):
+    stores = f"--lake {tmp_path}/lake --warehouse {tmp_path}/warehouse"
+    assert "like_count" in run(f"run --data {awkward_dir} {stores} --channels b2 ch1 ch2")
+    requests = rows(Lake(spark, tmp_path / "lake").request_log(), "batch_id", "channel_id")
+    assert sorted(requests) == [("b2", "ch1"), ("b2", "ch2")]

@@ -20,7 +20,7 @@ from channelhouse.streaming.channel_totals import CHANNEL_TOTALS, start_channel_
 from channelhouse.streaming.comment_load import start_comment_load
 from channelhouse.streaming.daily_comments import DAILY_COMMENTS, start_daily_comments
 from channelhouse.streaming.keyed_table import KeyedTable
-from channelhouse.streaming.runner import watch_folder
+from channelhouse.streaming.runner import merge_small_writes, watch_folder
 from tests.support import (
     NOON,
     arrow_table,
@@ -202,3 +202,21 @@ def test_a_keyed_table_is_the_same_after_folding(spark, store):
         version.commit()
         assert bag(table.read(store.current())) == dict.fromkeys(expected.items(), 1)
         assert len(version.folders("pairs")) <= 2
+
+
+def test_merging_small_writes_keeps_every_row_and_column(spark, store):
+    narrow, wide = "id bigint, batch_id string", "id bigint, batch_id string, tags array<string>"
+    keyed = KeyedTable("pairs", "key string, value bigint", keys=("key",))
+    version = store.current()
+    for number, schema in enumerate([narrow, narrow, wide]):
+        version.append("log", frame(spark, schema, [(number, "007", ["tag"])]))
+        version.append("nothing", frame(spark, narrow, []))
+        keyed.upsert(version, frame(spark, keyed.schema, [("a", number)]))
+    before = bag(version.read("log", wide))
+    merge_small_writes(version, "log", count=2, max_bytes=1)
+    assert len(version.folders("log")) == 3
+    for table in ("log", "nothing", "pairs"):
+        merge_small_writes(version, table, count=2)
+    assert [len(version.folders(table)) for table in ("log", "nothing", "pairs")] == [2, 1, 2]
+    assert bag(version.read("log", wide)) == before
+    assert rows(keyed.read(version)) == [("a", 2)]
