@@ -4,18 +4,20 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from channelhouse.analytics import queries as analytics_queries
 from channelhouse.extraction import queries as extraction_queries
 from channelhouse.extraction.endpoints import MAX_COMMENTS, MAX_VIDEOS
 from channelhouse.learning import queries as learning_queries
 from channelhouse.loading import queries as loading_queries
-from channelhouse.model import COMMENT, REQUEST_SCHEMA, RESPONSE_SCHEMA, VIDEO
+from channelhouse.model import COMMENT, REQUEST_KEY, RESPONSE_SCHEMA, VIDEO
 from channelhouse.plans import queries as job_queries
 from channelhouse.plans.compact import compact_comments
 from channelhouse.plans.end_to_end import run_all
@@ -94,7 +96,8 @@ def _existing(store: AnyStore) -> AnyStore:
 def _landed_input(spark: SparkSession, options: Namespace) -> tuple[DataFrame, DataFrame]:
     if options.channels:
         batch_id, *channel_ids = options.channels
-        requests = spark.createDataFrame([(batch_id, c) for c in channel_ids], REQUEST_SCHEMA)
+        requests = spark.range(1).select(F.lit(batch_id), F.explode(F.lit(channel_ids)))
+        requests = requests.toDF(*REQUEST_KEY)
     else:
         requests = request_table(spark, options.data)
     if options.landing:
@@ -273,6 +276,8 @@ def build_parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command. A refused harvest or load ends with its reason and a non-zero status."""
     options = build_parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("channelhouse").setLevel(logging.INFO)
     settings = dict(setting.split("=", 1) for setting in options.set)
     spark = SparkSession.getActiveSession() or build_session(options.master, settings)
     try:

@@ -1,5 +1,7 @@
 """Extraction steps on the ``channel_requests`` and ``responses`` tables of a data folder."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from channelhouse.extraction import conversions, diagnostics, records, search
@@ -8,6 +10,8 @@ from channelhouse.sources.landing import land_responses, read_landed
 from channelhouse.sources.scratch import checkpoint, new_folder
 from channelhouse.sources.tables import request_table, response_table
 
+log = logging.getLogger(__name__)
+
 
 def read_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the responses as JSON files, read them back and give the status of each call."""
@@ -31,7 +35,9 @@ def list_channel_videos(spark: SparkSession, data_dir: str) -> DataFrame:
     """The videos that each request's search pages list. Broken searches are written aside."""
     requests, responses = request_table(spark, data_dir), response_table(spark, data_dir)
     searches = checkpoint(search.follow_search_pages(requests, responses))
-    search.failed_searches(searches).write.parquet(new_folder(spark, "failed-searches"))
+    quarantine = new_folder(spark, "failed-searches")
+    search.failed_searches(searches).write.parquet(quarantine)
+    log.info("requests whose search failed are in %s", quarantine)
     return search.listed_videos(searches)
 
 

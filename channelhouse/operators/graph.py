@@ -71,8 +71,11 @@ def pagerank(
     if size == 0:
         return nodes.withColumn("rank", F.lit(0.0))
     shares = _shares(nodes, edges, damping, lane_size)
-    shares = shares.repartition(shares.rdd.getNumPartitions(), "node", "lane")
-    shares = shares.sortWithinPartitions("node", "lane").persist()
+    if shares.rdd.getNumPartitions() > 1:
+        # A join reuses a partitioning only if it has at least the session's number of partitions.
+        partitions = int(shares.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        shares = shares.repartition(partitions, "node", "lane").sortWithinPartitions("node", "lane")
+    shares.persist()
 
     receiver = [F.col("target").alias("node"), F.col("target_lanes").alias("lanes")]
     inflow = F.sum(F.col("rank") * F.col("share")).alias("inflow")

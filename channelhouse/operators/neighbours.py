@@ -15,7 +15,7 @@ _PAIR_SIGNATURES_UP_TO = 48
 _CELL = ["signature", "other_size", "other_reach"]
 
 
-def similar_items(items: DataFrame, count: int, lane_size: int = 32) -> DataFrame:
+def similar_items(items: DataFrame, count: int, lane_size: int = 4) -> DataFrame:
     """For each item, ``count`` others with a Jaccard similarity of 1/2 or more, or all there are.
 
     ``items`` has a unique ``item_id`` and ``tokens``, a sorted array without repeats. The result
@@ -38,19 +38,25 @@ def similar_items(items: DataFrame, count: int, lane_size: int = 32) -> DataFram
     probes = checkpoint(_probes(_signatures(sets), lane_size))
     own_cell = (F.col("size") == F.col("other_size")) & (F.col("reach") == F.col("other_reach"))
     own_lane = one_lane("set_id", F.col("lanes")).alias("lane")
-    residents = probes.where(own_cell).select(*_CELL, own_lane, F.col("set_id").alias("partner"))
+    residents = probes.where(own_cell).select(
+        *_CELL, own_lane, F.col("set_id").alias("partner"), F.col("bits").alias("partner_bits")
+    )
     probes = probes.where("may_match")
 
     def matches(visits: DataFrame) -> DataFrame:
-        met = lookup(visits, residents, [*_CELL, "lane"]).select("set_id", "partner")
-        return _verified(met.where(F.col("set_id") != F.col("partner")).distinct(), sets)
+        # Each differing bit stands for a token that only one of the two sets has.
+        differing = F.bit_count(F.col("bits").bitwiseXOR(F.col("partner_bits")))
+        plausible = 3 * differing <= F.col("size") + F.col("other_size")
+        met = lookup(visits, residents, [*_CELL, "lane"])
+        met = met.where(plausible & (F.col("set_id") != F.col("partner")))
+        return _verified(met.select("set_id", "partner").distinct(), sets)
 
     twins = sets.select("set_id", "examples", F.lit(1.0).alias("similarity"))
-    found = staged_table(twins.unionByName(matches(probes.select("set_id", *_CELL, own_lane))))
+    found = staged_table(twins.unionByName(matches(probes.select("*", own_lane))))
     known = found.groupBy("set_id").agg(F.sum(F.size("examples")).alias("items"))
     short = known.where(F.col("items") <= count)
     unfinished = lookup(probes.where(F.col("lanes") > 1), short, ["set_id"], "left_semi")
-    rest = matches(unfinished.select("set_id", *_CELL, every_lane(F.col("lanes")).alias("lane")))
+    rest = matches(unfinished.withColumn("lane", every_lane(F.col("lanes"))))
     return _partners_of_items(keyed, found.unionByName(rest), count)
 
 
@@ -59,13 +65,16 @@ def _signatures(sets: DataFrame) -> DataFrame:
 
     Sets of sizes a and b match if they share at least (a + b) / 3 tokens. If a signature holds
     their rarest common tokens, they can share only those and the tokens after them. That limits
-    the size of a partner met through it to ``reach``.
+    the size of a partner met through it to ``reach``. ``bits`` is a 64-bit digest of the set.
     """
     tokens = sets.select("set_id", F.explode("tokens").alias("token"))
     frequencies = tokens.groupBy("token").agg(F.count("*").alias("frequency"))
     rarest_first = F.sort_array(F.collect_list(F.struct("frequency", "token")))["token"]
     counted = lookup(tokens, frequencies, ["token"])
-    ordered = counted.groupBy("set_id").agg(rarest_first.alias("all"), F.count("*").alias("size"))
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(F.hash("token"), F.lit(64)))
+    ordered = counted.groupBy("set_id").agg(
+        rarest_first.alias("all"), F.count("*").alias("size"), F.bit_or(bit).alias("bits")
+    )
     size, at = F.col("size"), F.col("at")
     places = ordered.select("*", F.posexplode("all").alias("at", "token"))
 
@@ -83,7 +92,8 @@ def _signatures(sets: DataFrame) -> DataFrame:
     singles = F.when(needs_singles, F.array(signature(token)))
     pairs = F.when(needs_pairs, F.transform(F.slice("all", 1, at), lambda a: signature(a, token)))
     both = F.concat(F.coalesce(singles, F.array()), F.coalesce(pairs, F.array()))
-    return places.select("set_id", "size", F.inline(both)).where(2 * F.col("reach") >= size)
+    signatures = places.select("set_id", "size", "bits", F.inline(both))
+    return signatures.where(2 * F.col("reach") >= size)
 
 
 def _probes(signatures: DataFrame, lane_size: int) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
 
@@ -17,6 +18,8 @@ from channelhouse.model import ENTITIES, Entity, Tables, union_all
 from channelhouse.sources.store import STORED, Version, waiting_batches
 from channelhouse.sources.warehouse import Warehouse, tables_of
 
+log = logging.getLogger(__name__)
+
 CONFLICT_MODES = ("error", "refuse_batch", "refuse_channel", "skip")
 
 REFUSED = "refused"
@@ -97,8 +100,11 @@ class _Run:
         if refused and must_load_all:
             example = verdicts.violations.first().asDict()
             raise KeyViolationError(f"batches {refused} break keys, for example {example}")
-        log = self._batch_log(verdicts, self._write_all(self.lake.in_batches(verdicts.accepted)))
-        self.version.append_all({"violations": verdicts.violations, "batch_log": log})
+        if refused:
+            log.warning("refusing batches %s; Warehouse.violations() says why", refused)
+        loaded = self._write_all(self.lake.in_batches(verdicts.accepted))
+        batch_log = self._batch_log(verdicts, loaded)
+        self.version.append_all({"violations": verdicts.violations, "batch_log": batch_log})
         self.version.batches.update(dict.fromkeys(refused, REFUSED))
         return verdicts.accepted
 

@@ -1,8 +1,8 @@
 """Refresh: bring the values of warehouse channels and videos up to their newest lake records.
 
 A load never changes a row, so counters would stay as first seen. A refresh updates known rows and
-inserts new ones. Each row remembers which record it last took, so neither a late record nor a
-repeated run can set it back.
+inserts new ones. A refreshed row remembers which record it took, so neither a late record nor a
+repeated run can set it back. Links are not checked here: load a batch before refreshing from it.
 """
 
 from pyspark.sql import Column, DataFrame

@@ -25,6 +25,12 @@ _NEXT_RECORD_ID = "next_record_id"
 class Lake(Store):
     """A lake folder. A channel that is harvested twice is stored twice, once in each batch."""
 
+    def current(self) -> Version:
+        """The last committed state, in which the four datasets exist even if they are empty."""
+        version = super().current()
+        version.create_tables({entity.table: entity.lake_schema for entity in ENTITIES})
+        return version
+
     def tables(self) -> Tables:
         """The four datasets as of now, with ``record_id``, ``batch_id`` and ``harvested_at``."""
         version = self.current()

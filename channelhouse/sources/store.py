@@ -14,6 +14,7 @@ A store takes one writer at a time and any number of readers.
 from __future__ import annotations
 
 import json
+import logging
 import uuid
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field
@@ -25,6 +26,8 @@ from pyspark.sql.types import StructType
 from channelhouse.model import batch_ids, column_names
 from channelhouse.session import side_by_side
 
+log = logging.getLogger(__name__)
+
 STORED = "stored"
 
 
@@ -83,16 +86,29 @@ class Store:
 class Version:
     """One state of a store. Its own reads see its writes at once, others only after ``commit``.
 
-    ``writes`` lists each table's write ids, ``batches`` says what became of each batch, and
-    ``counters`` holds progress that must move together with the data.
+    ``schemas`` has the columns of the created tables and ``writes`` each table's write ids.
+    ``batches`` says what became of each batch, and ``counters`` holds progress that must move
+    together with the data.
     """
 
     store: Store
     number: int = 0
+    schemas: dict[str, str] = field(default_factory=dict)
     writes: dict[str, list[str]] = field(default_factory=dict)
     batches: dict[str, str] = field(default_factory=dict)
     counters: dict[str, int] = field(default_factory=dict)
 
+    def create_tables(self, schemas: Mapping[str, str]) -> bool:
+        """Create the tables that are absent, and say whether any was.
+
+        A table that exists with other columns is an error, as when a lake is given for a warehouse.
+        """
+        absent = schemas.keys() - self.schemas.keys()
+        for table, schema in schemas.items():
+            if self.schemas.setdefault(table, schema) != schema:
+                raise ValueError(f"{self.store.root}/{table} has other columns than {schema}")
+        return bool(absent)
+
     def folders(self, table: str, writes: Collection[str] | None = None) -> list[str]:
         """The folders that hold a table, or some of its writes, for any Parquet reader."""
         writes = self.writes.get(table, []) if writes is None else writes
@@ -101,7 +117,7 @@ class Version:
     def read(self, table: str, schema: str, writes: Collection[str] | None = None) -> DataFrame:
         """Read a table, or some of its writes, with a declared schema.
 
-        The schema may include ``write_id string``, which sorts in commit order. A table that was
+        The schema may include ``write_id string`` to learn where each row lies. A table that was
         never written is empty.
         """
         spark, folders = self.store.spark, self.folders(table, writes)
@@ -138,9 +154,10 @@ class Version:
     def commit(self, batches: Collection[str] = ()) -> None:
         """Make all writes visible, and record ``batches`` as stored."""
         self.batches.update(dict.fromkeys(batches, STORED))
-        state = {"writes": self.writes, "batches": self.batches, "counters": self.counters}
+        state = {name: getattr(self, name) for name in ("schemas", "writes", "batches", "counters")}
         self.store.write_marker(self.number + 1, state)
         self.number += 1
+        log.info("commit %d of %s, with batches %s", self.number, self.store.root, list(batches))
 
 
 def waiting_batches(

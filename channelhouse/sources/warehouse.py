@@ -21,16 +21,22 @@ CHANNEL_LOG_SCHEMA = (
     "comments_loaded bigint, reason string"
 )
 
+_SCHEMAS = {entity.table: entity.warehouse_schema for entity in ENTITIES}
+
 
 class Warehouse(Store):
     """A warehouse folder. Parquet has no constraints, so the load job upholds the keys."""
 
+    def current(self) -> Version:
+        """The last committed state, in which the four tables exist even if they are still empty."""
+        version = super().current()
+        version.create_tables(_SCHEMAS)
+        return version
+
     def create(self) -> None:
         """Create the four tables, empty, unless they exist."""
-        version = self.current()
-        absent = [entity.table for entity in ENTITIES if entity.table not in version.writes]
-        if absent:
-            version.writes.update({table: [] for table in absent})
+        version = super().current()
+        if version.create_tables(_SCHEMAS):
             version.commit()
 
     def restore(self, tables: Tables, entities: Sequence[Entity] = ENTITIES) -> None:

@@ -74,9 +74,13 @@ def watch_folder(
     files_per_increment: int = 1000,
     file_format: str = "parquet",
 ) -> DataFrame:
-    """The files that land in a folder, as a stream with a declared schema."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_increment)
-    return reader.load(folder, format=file_format)
+    """The files that land in a folder, as a stream with a declared schema.
+
+    By default Spark would skip files that were written over a week before the newest one, and
+    would turn damaged lines into rows of nulls.
+    """
+    options = {"maxFilesPerTrigger": files_per_increment, "maxFileAge": "9999d", "mode": "FAILFAST"}
+    return spark.readStream.schema(schema).load(folder, format=file_format, **options)
 
 
 def replay(table: DataFrame, increments: int = 3) -> DataFrame:

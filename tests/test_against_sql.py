@@ -1,6 +1,9 @@
 """Every query that SQL can state gives the same rows as that SQL does in DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
+from pyspark import inheritable_thread_target
 
 from channelhouse.analytics import sql as analytics_sql
 from channelhouse.cli import named_queries
@@ -29,14 +32,32 @@ ORDERED = {
 }
 
 
+@pytest.fixture(scope="module")
+def results(spark, request):
+    """Each selected case's columns and rows. Small jobs mostly wait, so several run at once."""
+
+    def run(name, data_dir):
+        result = QUERIES[name](spark, data_dir)
+        return result.columns, rows(result)
+
+    cases = [
+        (item.callspec.params["name"], request.getfixturevalue(item.callspec.params["tables"]))
+        for item in request.session.items
+        if item.function is test_query_matches_its_sql
+    ]
+    pool = ThreadPoolExecutor(6)
+    yield {case: pool.submit(inheritable_thread_target(spark)(run), *case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
-def test_query_matches_its_sql(spark, request, name, tables):
+def test_query_matches_its_sql(results, request, name, tables):
     data_dir = request.getfixturevalue(tables)
-    columns, expected = run_sql(data_dir, STATEMENTS[name])
-    result = QUERIES[name](spark, data_dir)
-    assert result.columns == columns
-    assert_same_rows(rows(result), expected, ordered=name in ORDERED)
+    expected_columns, expected = run_sql(data_dir, STATEMENTS[name])
+    columns, found = results[name, data_dir].result()
+    assert columns == expected_columns
+    assert_same_rows(found, expected, ordered=name in ORDERED)
     assert expected or tables == "empty_dir", "these tables give the query nothing to find"
 
 

@@ -90,6 +90,12 @@ def test_a_new_warehouse_has_four_empty_tables_for_sql(spark, awkward_dir, tmp_p
         warehouse.restore(tables)
 
 
+def test_a_warehouse_is_not_mistaken_for_a_lake(spark, awkward_dir, tmp_path):
+    Warehouse(spark, tmp_path).create()
+    with pytest.raises(ValueError, match="other columns"):
+        Lake(spark, tmp_path).append(lake_tables(spark, awkward_dir))
+
+
 def session_stub(master, setting):
     context = SimpleNamespace(
         master=master, getCheckpointDir=lambda: None, setCheckpointDir=lambda folder: None

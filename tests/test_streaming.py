@@ -1,5 +1,7 @@
 """Streaming jobs under chosen arrival orders, stops and replays."""
 
+import os
+import time
 from datetime import timedelta
 from decimal import Decimal
 from unittest.mock import patch
@@ -177,6 +179,16 @@ def test_call_health_counts_each_call_once(feed, store):
     assert rows(CALL_HEALTH.read(store.current())) == [("videos", NOON, 2, 1, 1, 1, 0.5)]
 
 
+def test_a_file_that_was_written_long_ago_still_counts(feed, store):
+    responses = feed(RESPONSE_SCHEMA, start_call_health, store)
+    responses.land(call("videos", "v1"))
+    old_file, a_year_ago = responses.folder / "old.parquet", time.time() - 365 * 86_400
+    pq.write_table(arrow_table(RESPONSE_SCHEMA, with_defaults([call("videos", "v2")])), old_file)
+    os.utime(old_file, (a_year_ago, a_year_ago))
+    responses.land()
+    assert rows(CALL_HEALTH.read(store.current()), "call_count") == [(2,)]
+
+
 def test_a_late_comment_joins_two_bursts(feed, store):
     comments = feed(COMMENT.warehouse_schema, start_bursts, store)
     comments.land(comment(0), comment(3600), comment(3600), comment(5400.000001))
