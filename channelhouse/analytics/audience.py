@@ -15,7 +15,7 @@ from channelhouse.operators.groups import top_per_group
 from channelhouse.operators.joins import lookup
 from channelhouse.operators.ordered import ordered_scan
 from channelhouse.operators.overlap import overlapping_sets
-from channelhouse.reports.links import with_video_channel
+from channelhouse.reports.links import channel_comments
 
 MIN_SHARED_AUTHORS = 3
 MIN_JACCARD = Fraction(1, 10)
@@ -28,7 +28,7 @@ def signed(comments: DataFrame) -> DataFrame:
 
 def audience_comments(warehouse: Tables) -> DataFrame:
     """The comments that have an author and reach a channel, with ``channel_id``."""
-    return with_video_channel(signed(warehouse.comments), warehouse)
+    return signed(channel_comments(warehouse))
 
 
 def top_commenters_per_channel(warehouse: Tables, count: int = 5) -> DataFrame:

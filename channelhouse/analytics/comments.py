@@ -12,9 +12,9 @@ from channelhouse.functions.walltime import (
     seconds,
 )
 from channelhouse.model import Tables
-from channelhouse.operators.joins import lookup
+from channelhouse.operators.joins import lookup, salted_lookup
 from channelhouse.operators.ordered import median_per_group, ordered_scan
-from channelhouse.reports.links import with_video_channel
+from channelhouse.reports.links import video_channels
 from channelhouse.sources.scratch import staged_table
 
 
@@ -36,7 +36,8 @@ def comment_delay_per_video(warehouse: Tables) -> DataFrame:
     """How long after publication each video's comments came. Earlier ones count as negative."""
     published = warehouse.videos.select("video_id", "published_date")
     delay = micros_between(F.col("published_date"), F.col("comment_published_date"))
-    delays = lookup(warehouse.comments, published, ["video_id"]).withColumn("delay", delay)
+    linked = salted_lookup(warehouse.comments, published, "video_id", spread_by="comment_id")
+    delays = linked.withColumn("delay", delay)
     on_first_day = F.col("delay").between(0, MICROS_PER_DAY - 1)
     return median_per_group(
         delays,
@@ -99,8 +100,9 @@ def pasted_comment_campaigns(
     )
     comments = staged_table(comments.withColumn("digest", digest)).where(F.isnotnull("digest"))
     repeated = comments.groupBy("digest").count().where(F.col("count") >= min_channels)
+    pasted = lookup(comments, repeated, ["digest"], "left_semi")
     return (
-        with_video_channel(lookup(comments, repeated, ["digest"], "left_semi"), warehouse)
+        lookup(pasted, video_channels(warehouse), ["video_id"])
         .groupBy("message")
         .agg(
             F.count("*").alias("comment_total"),

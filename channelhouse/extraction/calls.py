@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
 from channelhouse.extraction.endpoints import Endpoint
-from channelhouse.model import CALL_KEY
+from channelhouse.model import CALL_COLUMNS, CALL_KEY
 
 OK = "ok"
 EMPTY = "empty"
@@ -83,7 +83,7 @@ def call_outcomes(responses: DataFrame) -> DataFrame:
     parsed = parse_bodies(responses, NO_MEMBERS).withColumn("item_count", item_count)
     outcome = ["status", "item_count", "next_page_token", "error_reason"]
     counted = parsed.groupBy(*CALL_KEY, *outcome).agg(F.count("*").alias("copies"))
-    return counted.select(*CALL_KEY, "copies", *outcome)
+    return counted.select(*CALL_COLUMNS, "copies", *outcome)
 
 
 def calls_to(responses: DataFrame, endpoint: Endpoint) -> DataFrame:
@@ -101,4 +101,4 @@ def first_pages(responses: DataFrame, endpoint: Endpoint, max_items: int = 1) ->
         "status",
         F.slice("items", 1, max_items).alias("items"),
     )
-    return pages.dropDuplicates(["batch_id", endpoint.key])
+    return pages.dropDuplicates([endpoint.key, "batch_id"])

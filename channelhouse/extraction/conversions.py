@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from channelhouse.extraction.calls import calls_to, first_pages
 from channelhouse.extraction.endpoints import CHANNELS, COMMENT_THREADS, VIDEOS, Endpoint
 from channelhouse.functions.normalize import parse_counter, parse_duration, parse_time
-from channelhouse.model import CALL_KEY, union_all
+from channelhouse.model import CALL_COLUMNS, CALL_KEY, union_all
 
 
 def normalize_counters(responses: DataFrame) -> DataFrame:
@@ -51,7 +51,7 @@ def _times(responses: DataFrame, endpoint: Endpoint) -> DataFrame:
         *CALL_KEY, F.posexplode("items").alias("pos", "item")
     )
     return items.select(
-        *CALL_KEY, "pos", time.raw().alias("raw_text"), time.value().alias("published")
+        *CALL_COLUMNS, "pos", time.raw().alias("raw_text"), time.value().alias("published")
     )
 
 

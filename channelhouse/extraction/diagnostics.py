@@ -15,13 +15,13 @@ from channelhouse.extraction.endpoints import (
     Endpoint,
 )
 from channelhouse.extraction.search import follow_search_pages
-from channelhouse.model import CALL_KEY, REQUEST_KEY, union_all
+from channelhouse.model import CALL_COLUMNS, CALL_KEY, REQUEST_KEY, union_all
 from channelhouse.operators.joins import lookup
 from channelhouse.sources.scratch import checkpoint
 
-_STRING_CONTENT = r'(?:[^"\\]++|\\.)*+'
-# In JSON text: a member name (captured), or else a string or a number.
-_NAME_OR_VALUE = rf'"({_STRING_CONTENT})"(?=\s*:)|"{_STRING_CONTENT}"|-?\d[\d.eE+-]*'
+_JSON_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+# From where the last match ended: punctuation and member names (captured), then a string or number.
+_NEXT_VALUE = rf'\G((?:[^"\d-]++|{_JSON_STRING}\s*:)*+)(?:{_JSON_STRING}|[\d.eE+-]++)'
 
 
 def call_counts(
@@ -63,7 +63,7 @@ def retry_list(
     outcomes = lookup(needed, call_outcomes(responses), CALL_KEY, "left")
     outcomes = outcomes.fillna({"status": MISSING})
     cause = F.when(F.col("status").isin(MISSING, ERROR), F.col("status")).otherwise("unreadable")
-    return outcomes.where(failed()).select(*CALL_KEY, cause.alias("cause"), "error_reason")
+    return outcomes.where(failed()).select(*CALL_COLUMNS, cause.alias("cause"), "error_reason")
 
 
 def field_coverage(responses: DataFrame) -> DataFrame:
@@ -72,7 +72,7 @@ def field_coverage(responses: DataFrame) -> DataFrame:
     Blanking an item's strings and numbers leaves its shape. Items share few shapes, so shapes
     are counted first and only they are taken apart, one level of nesting per pass.
     """
-    blanked = F.transform("items", lambda item: F.regexp_replace(item, _NAME_OR_VALUE, '"$1"'))
+    blanked = F.transform("items", lambda item: F.regexp_replace(item, _NEXT_VALUE, '$1""'))
     calls = parse_bodies(responses, StringType()).select(*CALL_KEY, blanked.alias("shapes"))
     source = ["batch_id", "endpoint"]
     shapes = checkpoint(

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from channelhouse.loading.shape import with_own_sentinel
 from channelhouse.model import COMMENT, ENTITIES, PLAYLIST, Entity, Tables, union_all
-from channelhouse.operators.joins import lookup
+from channelhouse.operators.joins import lookup, salted_lookup
+from channelhouse.sources.scratch import staged_table
 
-ENTITY_KEY = ["entity", "id"]
+ENTITY_KEY = ["id", "entity"]
 
 # A video takes its playlist from its own batch or has none, so it can't be an orphan.
 MAY_BE_ORPHANED = (PLAYLIST, COMMENT)
@@ -50,18 +51,25 @@ def primary_key_violations(lake: Tables, warehouse: Tables) -> DataFrame:
     return (
         with_warehouse_presence(counts, warehouse)
         .where(F.isnull("id") | (F.col("batch_records") > 1) | F.col("in_warehouse"))
-        .select("batch_id", *ENTITY_KEY, "batch_records", "in_warehouse")
+        .select("batch_id", "entity", "id", "batch_records", "in_warehouse")
     )
 
 
 def foreign_key_violations(lake: Tables, warehouse: Tables) -> DataFrame:
-    """The records whose parent is neither in their own batch nor in the warehouse."""
+    """The records whose parent is neither in their own batch nor in the warehouse.
+
+    Each named parent is looked for once, however many children it has. The missing ones are
+    usually few, and are staged so that Spark sees this and need not shuffle the children.
+    """
 
     def orphans(entity: Entity) -> DataFrame:
         parent = entity.parent
-        in_batch = lake[parent].select("batch_id", parent.key).distinct()
-        unresolved = lookup(lake[entity], in_batch, in_batch.columns, "left_anti")
-        unresolved = lookup(unresolved, warehouse[parent], [parent.key], "left_anti")
+        link = [parent.key, "batch_id"]
+        named = lake[entity].select(link).distinct()
+        missing = named.join(lake[parent].select(link).distinct(), link, "left_anti").join(
+            warehouse[parent], parent.key, "left_anti"
+        )
+        unresolved = lookup(lake[entity], staged_table(missing), link, "left_semi")
         return record_keys(unresolved, entity, parent.key).select(
             "entity", "record_id", "batch_id", "id", F.col(parent.key).alias("parent_id")
         )
@@ -83,7 +91,7 @@ def broken_links(warehouse: Tables) -> DataFrame:
             .when(F.isnull("reaches"), "parent_missing")
             .when(~F.col("reaches"), "parent_cut_off")
         )
-        rows = lookup(warehouse[entity], parents, [link], "left")
+        rows = salted_lookup(warehouse[entity], parents, link, entity.key, "left")
         found = rows.select(F.lit(entity.name), entity.key, link, "batch_id", problem)
         broken.append(found.toDF("entity", "id", "parent_id", "batch_id", "problem"))
         parents = rows.select(entity.key, problem.isNull().alias("reaches"))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from channelhouse.model import NO_PLAYLIST, PLAYLIST, REQUEST_KEY, VIDEO, Entity, Tables
+from channelhouse.model import CHANNEL_IN_BATCH, NO_PLAYLIST, PLAYLIST, VIDEO, Entity, Tables
 from channelhouse.operators.joins import lookup
 
 
@@ -24,10 +24,10 @@ def with_playlist(videos: DataFrame, playlists: DataFrame) -> DataFrame:
     """Stamp video records with their channel's first playlist record of the same batch, or null."""
     firsts = (
         with_own_sentinel(playlists)
-        .groupBy(REQUEST_KEY)
+        .groupBy(CHANNEL_IN_BATCH)
         .agg(F.min_by("playlist_id", "record_id").alias("playlist_id"))
     )
-    return lookup(videos, firsts, REQUEST_KEY, "left")
+    return lookup(videos, firsts, CHANNEL_IN_BATCH, "left")
 
 
 def candidates(lake: Tables) -> Tables:

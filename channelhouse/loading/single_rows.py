@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from channelhouse.loading.keys import record_keys
-from channelhouse.model import Entity, Tables
+from channelhouse.model import COMMENT, Entity, Tables
 from channelhouse.operators.groups import first_per_group
-from channelhouse.operators.joins import lookup
+from channelhouse.operators.joins import lookup, salted_lookup
 
 
 class RowVerdicts(NamedTuple):
@@ -33,7 +33,10 @@ def decide_rows(
         link = entity.parent.key
         old = warehouse[entity.parent].select(link, F.lit("").alias("parent_since"))
         new = new_parents.select(link, F.col("batch_id").alias("parent_since"))
-        rows = lookup(rows, old.unionByName(new), [link], "left")
+        if entity is COMMENT:
+            rows = salted_lookup(rows, old.unionByName(new), link, "record_id", "left")
+        else:
+            rows = lookup(rows, old.unionByName(new), [link], "left")
         has_parent = F.coalesce(F.col("parent_since") <= F.col("batch_id"), F.isnull(link))
         reason = reason.when(
             ~has_parent, F.format_string(f"{entity.parent.name} %s is not loaded", link)

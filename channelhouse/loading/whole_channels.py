@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from channelhouse.loading.keys import ENTITY_KEY, claimed_keys, primary_key_violations
-from channelhouse.model import CHANNEL, COMMENT, VIDEO, Entity, Tables, batch_ids
+from channelhouse.model import CHANNEL, COMMENT, VIDEO, VIDEO_IN_BATCH, Entity, Tables, batch_ids
 from channelhouse.operators.joins import lookup
 from channelhouse.sources.scratch import checkpoint
 
-UNIT = ["batch_id", "channel_id"]
+UNIT = ["channel_id", "batch_id"]
 
 
 class ChannelVerdicts(NamedTuple):
@@ -37,7 +37,7 @@ def decide_channels(lake: Tables, warehouse: Tables) -> ChannelVerdicts:
         "batch_id", *ENTITY_KEY, F.concat_ws(" ", "entity", fault).alias("fault")
     )
     claims = claimed_keys(owned, "channel_id")
-    claims = checkpoint(lookup(claims, faults, ["batch_id", *ENTITY_KEY], "left"))
+    claims = checkpoint(lookup(claims, faults, [*ENTITY_KEY, "batch_id"], "left"))
 
     entity = F.col("entity")
     units = checkpoint(
@@ -71,8 +71,8 @@ def _owned_comments(lake: Tables) -> DataFrame:
     If several units hold the video, all are refused for the repeated id, so one owner is enough.
     """
     videos = lookup(lake.videos, lake.channels.select(UNIT).distinct(), UNIT, "left_semi")
-    owners = videos.groupBy("batch_id", "video_id").agg(F.min("channel_id").alias("channel_id"))
-    return lookup(lake.comments, owners, ["batch_id", "video_id"], "left")
+    owners = videos.groupBy(VIDEO_IN_BATCH).agg(F.min("channel_id").alias("channel_id"))
+    return lookup(lake.comments, owners, VIDEO_IN_BATCH, "left")
 
 
 def _too_late(sound_claims: DataFrame) -> DataFrame:

@@ -19,7 +19,13 @@ RESPONSE_SCHEMA = (
     "batch_id string, endpoint string, request_key string, page_no int, body string, "
     "fetched_at timestamp_ntz"
 )
-CALL_KEY = ["batch_id", "endpoint", "request_key", "page_no"]
+CALL_COLUMNS = ["batch_id", "endpoint", "request_key", "page_no"]
+
+# Keys for joining and grouping name their most selective column first, because Spark sorts by a
+# prefix of the first column and compares whole rows only where the prefixes tie.
+CALL_KEY = ["request_key", "batch_id", "endpoint", "page_no"]
+CHANNEL_IN_BATCH = ["channel_id", "batch_id"]
+VIDEO_IN_BATCH = ["video_id", "batch_id"]
 
 STORAGE_SCHEMA = "record_id bigint, batch_id string, harvested_at timestamp_ntz"
 

@@ -20,6 +20,33 @@ def lookup(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "i
     return rows.join(other.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def salted_lookup(
+    rows: DataFrame, other: DataFrame, key: str, spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """``lookup`` for a stored table, with the rows of its hot keys dealt out by ``spread_by``.
+
+    Adaptive execution leaves a partition whole until it is both large and several times the
+    median. For the largest joins it pays not to wait for that: a sample of the key column names the
+    hot keys, their rows are salted, and only their rows in ``other`` are repeated.
+    """
+    hot = hot_keys(rows, key) if rows.rdd.getNumPartitions() > 1 else []
+    if not hot:
+        return lookup(rows, other, [key], how)
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    is_hot = F.when(F.isnull(key), None in hot).otherwise(F.col(key).isin(hot))
+    lanes = F.when(is_hot, 8 * tasks).otherwise(1)
+    salted = rows.withColumn("lane", one_lane(spread_by, lanes))
+    repeated = other.withColumn("lane", every_lane(lanes))
+    return lookup(salted, repeated, [key, "lane"], how).drop("lane")
+
+
+def hot_keys(rows: DataFrame, key: str, share: float = 0.02, sampled: float = 0.01) -> list:
+    """The keys, null included, with about ``share`` of the rows or more; at most ``1 / share``."""
+    counts = rows.select(key).sample(sampled, seed=0).groupBy(key).count()
+    threshold = share * counts.select(F.sum("count")).scalar()
+    return [row[key] for row in counts.where(F.col("count") >= threshold).collect()]
+
+
 def matching(table: DataFrame, wanted: DataFrame) -> DataFrame:
     """The rows of a large table whose key occurs in ``wanted``, a frame of key columns.
 

@@ -40,7 +40,7 @@ def ordered_scan(
     summed = ["one", *running]
     seams = _seams(sliced, group, order, previous, following, summed)
 
-    piece = Window.partitionBy("slice", *group).orderBy(*order)
+    piece = Window.partitionBy(*group, "slice").orderBy(*order)
     so_far = piece.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = piece.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
@@ -74,7 +74,7 @@ def _seams(
 ) -> DataFrame:
     """For each piece of a group that spans several slices, what the other pieces pass on to it."""
     sort_key = F.struct(*order)
-    pieces = sliced.groupBy("slice", *group).agg(
+    pieces = sliced.groupBy(*group, "slice").agg(
         *(F.sum(name).alias(f"sum_{name}") for name in summed),
         *(F.max_by(name, sort_key).alias(f"last_{name}") for name in previous),
         *(F.min_by(name, sort_key).alias(f"first_{name}") for name in following),

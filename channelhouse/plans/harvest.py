@@ -18,12 +18,14 @@ from channelhouse.extraction.endpoints import (
 )
 from channelhouse.extraction.records import channels_with_playlists, flatten
 from channelhouse.extraction.search import follow_search_pages, listed_videos
+from channelhouse.functions.arithmetic import total
 from channelhouse.model import (
     CHANNEL,
     COMMENT,
     PLAYLIST,
     REQUEST_KEY,
     VIDEO,
+    VIDEO_IN_BATCH,
     Entity,
     column_names,
     union_all,
@@ -36,7 +38,8 @@ from channelhouse.sources.store import waiting_batches
 
 ERROR_MODES = ("raise", "quarantine", "refuse_request")
 
-_VIDEO_CALL = ["batch_id", "video_id"]
+_IDENTITY = ["record_id", "video_id", "comment_id", "pos"]
+_VERDICT_COLUMNS = [*REQUEST_KEY, *_IDENTITY, "reject_reason"]
 
 
 class HarvestError(RuntimeError):
@@ -85,8 +88,8 @@ def harvest(
     waiting = F.col("batch_id").isin(batches)
     requests, responses = requests.where(waiting), responses.where(waiting)
     extracted = _extract(requests, responses, next_record_id(version), max_videos, max_comments)
-    verdicts = _verdicts(extracted)
-    rejects = verdicts.where(F.isnotnull("reject_reason"))
+    verdicts = checkpoint(_verdicts(extracted))
+    rejects = verdicts.where(F.isnotnull("reject_reason")).select(column_names(QUARANTINE_SCHEMA))
     if on_error == "raise" and (reject := rejects.first()):
         raise HarvestError(f"nothing was stored, because of rejects such as {reject.asDict()}")
 
@@ -121,13 +124,13 @@ def _extract(
 
     def pages(endpoint: Endpoint, max_items: int, name: str) -> DataFrame:
         page = F.struct("harvested_at", "status", "items").alias(name)
-        return first_pages(responses, endpoint, max_items).select(*_VIDEO_CALL, page)
+        return first_pages(responses, endpoint, max_items).select(*VIDEO_IN_BATCH, page)
 
     calls = pages(VIDEOS, 1, "video").join(
-        pages(COMMENT_THREADS, max_comments, "threads"), _VIDEO_CALL, "full"
+        pages(COMMENT_THREADS, max_comments, "threads"), VIDEO_IN_BATCH, "full"
     )
     listings = listed_videos(channels.where(F.isnull("reject_reason")), "record_id")
-    listings = lookup(listings, calls, _VIDEO_CALL, "left").select(
+    listings = lookup(listings, calls, VIDEO_IN_BATCH, "left").select(
         *REQUEST_KEY,
         "video_id",
         (F.col("record_id") + F.col("pos").cast("bigint") * max_comments).alias("record_id"),
@@ -150,14 +153,18 @@ def _extract(
 
 
 def _verdicts(extracted: _Extracted) -> DataFrame:
-    """One slim row per record, in the shape of the quarantine; sound ones have no reason."""
-    columns = column_names(QUARANTINE_SCHEMA)
-    return union_all(
-        rows.select(*(name for name in columns if name in rows.columns)).withColumn(
+    """One row per rejected record, and one that counts a request's sound ``records`` of a kind."""
+    everything = union_all(
+        rows.select(*(name for name in _VERDICT_COLUMNS if name in rows.columns)).withColumn(
             "entity", F.lit(entity.name)
         )
         for entity, rows in zip((CHANNEL, VIDEO, COMMENT), extracted)
-    ).select(columns)
+    )
+    rejected = F.isnotnull("reject_reason")
+    identity = [F.when(rejected, F.col(name)).alias(name) for name in _IDENTITY]
+    return everything.groupBy(*REQUEST_KEY, "entity", "reject_reason", *identity).agg(
+        F.count("*").alias("records")
+    )
 
 
 def _request_log(verdicts: DataFrame, whole_requests: bool) -> DataFrame:
@@ -168,7 +175,8 @@ def _request_log(verdicts: DataFrame, whole_requests: bool) -> DataFrame:
     reason = F.coalesce(*map(first_reason, fatal))
 
     def stored_count(entity: Entity) -> Column:
-        sound = F.count_if((F.col("entity") == entity.name) & F.isnull("reject_reason"))
+        is_sound = (F.col("entity") == entity.name) & F.isnull("reject_reason")
+        sound = total(F.when(is_sound, F.col("records")))
         return F.when(reason.isNull(), sound).otherwise(0).alias(f"{entity.name}_records")
 
     return verdicts.groupBy(REQUEST_KEY).agg(

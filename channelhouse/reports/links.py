@@ -5,9 +5,10 @@ none is hinted for broadcast.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from channelhouse.model import Tables
-from channelhouse.operators.joins import lookup
+from channelhouse.operators.joins import lookup, salted_lookup
 
 
 def playlist_channels(warehouse: Tables, *channel_columns: str) -> DataFrame:
@@ -26,11 +27,12 @@ def channel_videos(warehouse: Tables) -> DataFrame:
     return with_channel(warehouse.videos, warehouse)
 
 
-def with_video_channel(rows: DataFrame, warehouse: Tables) -> DataFrame:
-    """Add ``channel_id`` to rows that have a ``video_id``."""
-    return lookup(rows, channel_videos(warehouse).select("video_id", "channel_id"), ["video_id"])
+def video_channels(warehouse: Tables) -> DataFrame:
+    """``video_id, channel_id`` of the videos that reach a channel."""
+    return channel_videos(warehouse).select("video_id", "channel_id")
 
 
 def channel_comments(warehouse: Tables) -> DataFrame:
     """The comments that reach a channel, with ``channel_id``."""
-    return with_video_channel(warehouse.comments, warehouse)
+    comments = warehouse.comments.where(F.isnotnull("video_id"))
+    return salted_lookup(comments, video_channels(warehouse), "video_id", spread_by="comment_id")

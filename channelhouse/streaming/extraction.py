@@ -12,13 +12,20 @@ from pyspark.sql.streaming import StreamingQuery
 
 from channelhouse.extraction.endpoints import COMMENT_THREADS, MAX_COMMENTS, VIDEOS, Endpoint
 from channelhouse.extraction.records import THREAD_COLUMNS, comment_records, video_records
-from channelhouse.model import COMMENT, VIDEO, Entity, batch_ids, column_names, union_all
+from channelhouse.model import (
+    COMMENT,
+    VIDEO,
+    VIDEO_IN_BATCH,
+    Entity,
+    batch_ids,
+    column_names,
+    union_all,
+)
 from channelhouse.sources.lake import Lake, next_record_id, write_records
 from channelhouse.sources.scratch import checkpoint
 from channelhouse.sources.store import Version
 from channelhouse.streaming.runner import start_stream
 
-_VIDEO_CALL = ["batch_id", "video_id"]
 _VIDEO_CALL_SCHEMA = "batch_id string, video_id string"
 # ``video_name`` is null unless the call is a videos call with a sound item.
 _PAIRED_CALL_SCHEMA = f"{_VIDEO_CALL_SCHEMA}, is_video boolean, video_name string"
@@ -37,12 +44,12 @@ def start_video_extraction(
         arrived = _with_record_ids(video_records(increment), version)
         seen = version.read("seen_video_calls", _VIDEO_CALL_SCHEMA)
         seen = seen.where(F.col("batch_id").isin(batch_ids(arrived)))
-        new = arrived.join(seen, _VIDEO_CALL, "left_anti")
+        new = arrived.join(seen, VIDEO_IN_BATCH, "left_anti")
         new = new.withColumn("channel_id", F.lit(None).cast("string"))
         tables = {
             VIDEO.table: new.where(F.isnull("reject_reason")).select(VIDEO.lake_columns),
             "quarantine": _rejects(new, VIDEO, "video_id"),
-            "seen_video_calls": new.select(_VIDEO_CALL),
+            "seen_video_calls": new.select(VIDEO_IN_BATCH),
         }
         write_records(version, tables)
 
@@ -52,7 +59,7 @@ def start_video_extraction(
 
 def extracted_videos(lake: Lake) -> DataFrame:
     """The lake's videos, by batch."""
-    return lake.tables().videos.select(*_VIDEO_CALL, *VIDEO.value_columns, "tags")
+    return lake.tables().videos.select("batch_id", "video_id", *VIDEO.value_columns, "tags")
 
 
 def start_comment_extraction(
@@ -66,7 +73,7 @@ def start_comment_extraction(
 
     def store_comments(increment: DataFrame, version: Version) -> None:
         sound_name = F.when(F.isnull("reject_reason"), F.col("video_name")).alias("video_name")
-        videos = video_records(increment).select(*_VIDEO_CALL, "pos", sound_name)
+        videos = video_records(increment).select(*VIDEO_IN_BATCH, "pos", sound_name)
         threads = comment_records(increment, max_comments)
         both = union_all(
             rows.withColumn("is_video", F.lit(rows is videos)) for rows in (videos, threads)
@@ -81,19 +88,19 @@ def _release_comments(arrived: DataFrame, version: Version) -> None:
     same_batches = F.col("batch_id").isin(batch_ids(arrived))
     seen = version.read("paired_calls", _PAIRED_CALL_SCHEMA).where(same_batches)
     waiting = version.read("waiting_threads", _THREAD_SCHEMA).where(same_batches)
-    new = checkpoint(arrived.join(seen, [*_VIDEO_CALL, "is_video"], "left_anti"))
+    new = checkpoint(arrived.join(seen, [*VIDEO_IN_BATCH, "is_video"], "left_anti"))
 
     new_calls = new.where(F.col("pos") == 0).select(seen.columns)
     new_videos = new_calls.drop("is_video").dropna()
     all_videos = seen.drop("is_video").dropna().unionByName(new_videos)
     threads = new.where(~F.col("is_video"))
     sound = threads.where(F.isnull("reject_reason")).select(column_names(_THREAD_SCHEMA))
-    released = [sound.join(all_videos, _VIDEO_CALL), waiting.join(new_videos, _VIDEO_CALL)]
+    released = [sound.join(all_videos, VIDEO_IN_BATCH), waiting.join(new_videos, VIDEO_IN_BATCH)]
     tables = {
         COMMENT.table: union_all(released),
         "quarantine": _rejects(threads, COMMENT, "video_id", "comment_id", "pos"),
         "paired_calls": new_calls,
-        "waiting_threads": sound.join(all_videos, _VIDEO_CALL, "left_anti"),
+        "waiting_threads": sound.join(all_videos, VIDEO_IN_BATCH, "left_anti"),
     }
     write_records(version, tables)
 
@@ -101,7 +108,7 @@ def _release_comments(arrived: DataFrame, version: Version) -> None:
 def released_comments(lake: Lake) -> DataFrame:
     """The lake's comments, each with its place in the page and the name of its video."""
     comments = lake.current().read(COMMENT.table, f"{_THREAD_SCHEMA}, video_name string")
-    return comments.select(*_VIDEO_CALL, "pos", *THREAD_COLUMNS, "video_name")
+    return comments.select("batch_id", "video_id", "pos", *THREAD_COLUMNS, "video_name")
 
 
 def _first_pages_of(responses: DataFrame, *endpoints: Endpoint) -> DataFrame:

@@ -7,16 +7,31 @@ from fractions import Fraction
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from channelhouse.operators.graph import connected_components, pagerank
+from channelhouse.operators.joins import hot_keys, salted_lookup
 from channelhouse.operators.neighbours import similar_items
 from channelhouse.operators.ordered import median_per_group, ordered_scan
 from channelhouse.operators.overlap import overlapping_sets
-from tests.support import bag, frame, many_partitions, rows
+from tests.support import bag, frame, many_partitions, rows, settings
 
 KEYS = ["hot"] * 12 + [None] * 6 + ["", "a", "b", "y", "z"]
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
+def test_salting_spreads_a_hot_key_and_changes_no_result(spark, how):
+    key = "CASE WHEN id % 3 = 0 THEN 0 WHEN id % 7 > 0 THEN id % 500 END AS key"
+    facts = spark.range(0, 30_000, 1, 4).selectExpr(key, "id")
+    names = spark.range(400).selectExpr("id AS key", "concat('name ', id) AS name")
+    assert set(hot_keys(facts, "key")) == {0, None}
+    with many_partitions(spark), settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        salted = salted_lookup(facts, names, "key", "id", how)
+        assert bag(salted) == bag(facts.join(names, "key", how))
+        per_task = bag(salted, F.spark_partition_id())
+    assert max(per_task.values()) < 0.25 * per_task.total()
+
+
 @pytest.mark.parametrize("keys", [["key"], []])
 def test_ordered_scan_mends_groups_that_span_slices(spark, keys):
     dice = random.Random(0)
