@@ -10,11 +10,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from channelhouse.loading.keys import ENTITY_KEY, claimed_keys, primary_key_violations
-from channelhouse.model import CHANNEL, COMMENT, VIDEO, VIDEO_IN_BATCH, Entity, Tables, batch_ids
+from channelhouse.model import (
+    CHANNEL,
+    CHANNEL_IN_BATCH,
+    COMMENT,
+    VIDEO,
+    VIDEO_IN_BATCH,
+    Entity,
+    Tables,
+    batch_ids,
+)
 from channelhouse.operators.joins import lookup
 from channelhouse.sources.scratch import checkpoint
 
-UNIT = ["channel_id", "batch_id"]
+UNIT = CHANNEL_IN_BATCH
 
 
 class ChannelVerdicts(NamedTuple):

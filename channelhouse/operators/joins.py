@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from channelhouse.functions.arithmetic import total
+
 
 def lookup(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows``, in which a key may be very frequent, to ``other``. Null keys match each other.
@@ -47,14 +49,17 @@ def hot_keys(rows: DataFrame, key: str, share: float = 0.02, sampled: float = 0.
     return [row[key] for row in counts.where(F.col("count") >= threshold).collect()]
 
 
-def matching(table: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The rows of a large table whose key occurs in ``wanted``, a frame of key columns.
+def narrowed(table: DataFrame, wanted: DataFrame, max_bytes: int = 8 * 2**20) -> DataFrame:
+    """At least those rows of a large table whose key is in ``wanted``, a frame of key columns.
 
     An outer or anti join from a few rows to a large table shuffles all of that table, because its
-    small side can't be broadcast. Narrowing the table first only scans it, if Spark can see that
-    ``wanted`` is small; if it is not, the join that follows reuses this shuffle.
+    small side can't be broadcast. If the wanted keys measure at most ``max_bytes``, they are
+    broadcast to filter the table as it is scanned. Otherwise the table is returned whole.
     """
-    return table.join(wanted.distinct(), wanted.columns, "left_semi")
+    key_bytes = F.octet_length(F.concat_ws("", *wanted.columns)) + 8 * len(wanted.columns)
+    if wanted.agg(total(key_bytes)).first()[0] > max_bytes:
+        return table
+    return table.join(F.broadcast(wanted), wanted.columns, "left_semi")
 
 
 def one_lane(identity: str, lanes: Column) -> Column:

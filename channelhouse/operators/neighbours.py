@@ -52,6 +52,7 @@ def similar_items(items: DataFrame, count: int, lane_size: int = 4) -> DataFrame
         return _verified(met.select("set_id", "partner").distinct(), sets)
 
     twins = sets.select("set_id", "examples", F.lit(1.0).alias("similarity"))
+    # Not a checkpoint: Spark 4.1 fails on the constraints of one that is read twice under a union.
     found = staged_table(twins.unionByName(matches(probes.select("*", own_lane))))
     known = found.groupBy("set_id").agg(F.sum(F.size("examples")).alias("items"))
     short = known.where(F.col("items") <= count)
@@ -76,6 +77,10 @@ def _signatures(sets: DataFrame) -> DataFrame:
         rarest_first.alias("all"), F.count("*").alias("size"), F.bit_or(bit).alias("bits")
     )
     size, at = F.col("size"), F.col("at")
+    needs_singles = (size <= 2) | (3 * size > _PAIR_SIGNATURES_UP_TO)
+    needs_pairs = 3 * size <= 2 * _PAIR_SIGNATURES_UP_TO
+    # Only a short list is copied to each of its tokens.
+    ordered = ordered.withColumn("short", F.when(needs_pairs, F.col("all")))
     places = ordered.select("*", F.posexplode("all").alias("at", "token"))
 
     def signature(*parts: Column) -> Column:
@@ -87,10 +92,8 @@ def _signatures(sets: DataFrame) -> DataFrame:
         )
 
     token = F.col("token")
-    needs_singles = (size <= 2) | (3 * size > _PAIR_SIGNATURES_UP_TO)
-    needs_pairs = 3 * size <= 2 * _PAIR_SIGNATURES_UP_TO
     singles = F.when(needs_singles, F.array(signature(token)))
-    pairs = F.when(needs_pairs, F.transform(F.slice("all", 1, at), lambda a: signature(a, token)))
+    pairs = F.transform(F.slice("short", 1, at), lambda rarer: signature(rarer, token))
     both = F.concat(F.coalesce(singles, F.array()), F.coalesce(pairs, F.array()))
     signatures = places.select("set_id", "size", "bits", F.inline(both))
     return signatures.where(2 * F.col("reach") >= size)

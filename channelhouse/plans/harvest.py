@@ -38,6 +38,7 @@ from channelhouse.sources.store import waiting_batches
 
 ERROR_MODES = ("raise", "quarantine", "refuse_request")
 
+# What tells one rejected record of a request from another.
 _IDENTITY = ["record_id", "video_id", "comment_id", "pos"]
 _VERDICT_COLUMNS = [*REQUEST_KEY, *_IDENTITY, "reject_reason"]
 
@@ -168,6 +169,8 @@ def _verdicts(extracted: _Extracted) -> DataFrame:
 
 
 def _request_log(verdicts: DataFrame, whole_requests: bool) -> DataFrame:
+    """Per request: what it stores, or the reject that keeps it from storing anything."""
+
     def first_reason(entity: Entity) -> Column:
         return F.min(F.when(F.col("entity") == entity.name, F.col("reject_reason")))
 

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from channelhouse.loading.keys import record_keys
 from channelhouse.model import COMMENT, VIDEO, column_names
 from channelhouse.operators.groups import first_per_group
-from channelhouse.operators.joins import lookup, matching
+from channelhouse.operators.joins import narrowed, salted_lookup
 from channelhouse.sources.scratch import checkpoint, staged_table
 from channelhouse.sources.store import Version
 from channelhouse.sources.warehouse import Warehouse
@@ -34,16 +34,17 @@ def start_comment_load(
 
 def _load_comments(increment: DataFrame, version: Version) -> None:
     arrived = staged_table(increment)
-    videos = matching(version.read(VIDEO.table, "video_id string"), arrived.select("video_id"))
+    videos = narrowed(version.read(VIDEO.table, "video_id string"), arrived.select("video_id"))
     reason = F.when(F.isnull("comment_id"), "id is null").when(
         F.isnull("has_video"), F.format_string("video %s is not loaded", "video_id")
     )
-    linked = lookup(arrived, videos.withColumn("has_video", F.lit(True)), ["video_id"], "left")
+    videos = videos.withColumn("has_video", F.lit(True))
+    linked = salted_lookup(arrived, videos, "video_id", "record_id", "left")
     checked = linked.withColumn("reason", reason)
 
     turn = ["batch_id", "record_id"]
     stored = version.read(COMMENT.table, f"{_SCHEMA}, write_id string")
-    rivals = matching(stored, arrived.select("comment_id")).select(
+    rivals = narrowed(stored, arrived.select("comment_id")).select(
         "comment_id", "write_id", F.struct(turn).alias("rival")
     )
     comes_first = F.isnotnull("rival.record_id") & (F.struct(turn) < F.col("rival"))

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from channelhouse.functions.text import known_author
-from channelhouse.model import Tables
-from channelhouse.operators.joins import lookup, matching
+from channelhouse.model import Tables, union_all
+from channelhouse.operators.joins import narrowed, salted_lookup
 from channelhouse.reports.links import with_channel
-from channelhouse.sources.scratch import checkpoint, staged_table
+from channelhouse.sources.scratch import staged_table
 from channelhouse.sources.store import Store, Version
 from channelhouse.streaming.keyed_table import KeyedTable
 from channelhouse.streaming.runner import start_stream
@@ -39,23 +39,24 @@ def start_daily_comments(
 
     def add_comments(increment: DataFrame, version: Version) -> None:
         tables = warehouse()
-        videos = matching(tables.videos, increment.select("video_id"))
+        videos = narrowed(tables.videos, increment.select("video_id"))
         owners = with_channel(videos, tables).select("video_id", "channel_id")
+        linked = salted_lookup(increment, owners, "video_id", spread_by="time")
         visit = [*day, "author"]
-        visits = staged_table(lookup(increment, owners, ["video_id"]).groupBy(visit).count())
-        counted = matching(version.read("counted_authors", _COUNTED_SCHEMA), visits.select(visit))
-        marked = checkpoint(visits.join(counted.withColumn("seen", F.lit(True)), visit, "left"))
-        is_new = F.isnotnull("author") & F.isnull("seen")
-        version.append("counted_authors", marked.where(is_new).select(visit))
-
-        gains = marked.select(
-            *day, F.col("count").alias("comment_total"), is_new.cast("bigint").alias("commenters")
-        )
+        visits = staged_table(linked.groupBy(visit).agg(F.count("*").alias("comment_total")))
+
+        authors = visits.select(visit).dropna()
+        counted = narrowed(version.read("counted_authors", _COUNTED_SCHEMA), authors)
+        write = version.append("counted_authors", authors.join(counted, visit, "left_anti"))
+        newcomers = version.read("counted_authors", _COUNTED_SCHEMA, [write])
+        gains = union_all([visits, newcomers.withColumn("commenters", F.lit(1))])
+        gains = gains.drop("author").fillna(0)
         totals = DAILY_COMMENTS.plus(version, gains, among=visits.select(day).distinct())
         DAILY_COMMENTS.upsert(version, totals)
 
     dated = comments.where(F.isnotnull("comment_published_date")).select(
         "video_id",
+        F.col("comment_published_date").alias("time"),
         F.col("comment_published_date").cast("date").alias("comment_day"),
         known_author().alias("author"),
     )

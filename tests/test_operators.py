@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from channelhouse.operators.graph import connected_components, pagerank
-from channelhouse.operators.joins import hot_keys, salted_lookup
+from channelhouse.operators.joins import hot_keys, narrowed, salted_lookup
 from channelhouse.operators.neighbours import similar_items
 from channelhouse.operators.ordered import median_per_group, ordered_scan
 from channelhouse.operators.overlap import overlapping_sets
@@ -32,6 +32,12 @@ def test_salting_spreads_a_hot_key_and_changes_no_result(spark, how):
     assert max(per_task.values()) < 0.25 * per_task.total()
 
 
+def test_keys_are_broadcast_only_while_they_are_few(spark):
+    table, wanted = spark.range(100), spark.range(10).selectExpr("id % 5 AS id")
+    assert sorted(rows(narrowed(table, wanted))) == [(n,) for n in range(5)]
+    assert narrowed(table, wanted, max_bytes=50) is table
+
+
 @pytest.mark.parametrize("keys", [["key"], []])
 def test_ordered_scan_mends_groups_that_span_slices(spark, keys):
     dice = random.Random(0)
