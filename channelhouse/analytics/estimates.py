@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from channelhouse.analytics.audience import audience_comments, signed
 from channelhouse.model import Tables
+from channelhouse.sources.scratch import checkpoint
 
 # 2^14 HyperLogLog registers give a standard error of 0.8% in at most 16 KiB.
 HLL_BITS = 14
@@ -86,7 +87,7 @@ def heavy_commenters(comments: DataFrame, share: float = 0.002) -> DataFrame:
     candidates = authors.freqItems(["comment_author"], share / 2).first()[0]
     author = F.col("comment_author")
     counts = authors.groupBy(F.when(author.isin(candidates), author).alias("comment_author"))
-    counts = counts.agg(F.count("*").alias("comment_total"))
+    counts = checkpoint(counts.agg(F.count("*").alias("comment_total")))
     counted = counts.withColumn("all_comments", counts.select(F.sum("comment_total")).scalar())
     return counted.where(
         author.isNotNull() & (F.col("comment_total") / F.col("all_comments") >= share)

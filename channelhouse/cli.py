@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-import argparse
 import inspect
 import logging
-from argparse import Namespace
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 from typing import TypeVar
 
@@ -19,10 +18,10 @@ from channelhouse.learning import queries as learning_queries
 from channelhouse.loading import queries as loading_queries
 from channelhouse.model import COMMENT, REQUEST_KEY, RESPONSE_SCHEMA, VIDEO
 from channelhouse.plans import queries as job_queries
-from channelhouse.plans.compact import compact_comments
+from channelhouse.plans.compact import compact_comments, read_compacted
 from channelhouse.plans.end_to_end import run_all
 from channelhouse.plans.harvest import ERROR_MODES, HarvestError, harvest
-from channelhouse.plans.history import merge_history
+from channelhouse.plans.history import merge_history, read_history
 from channelhouse.plans.load import CONFLICT_MODES, KeyViolationError, load
 from channelhouse.plans.publish import publish_reports
 from channelhouse.plans.refresh import refresh_channels, refresh_videos
@@ -35,12 +34,13 @@ from channelhouse.sources.store import Store
 from channelhouse.sources.tables import lake_tables, request_table, response_table, warehouse_tables
 from channelhouse.sources.warehouse import Warehouse
 from channelhouse.streaming import queries as streaming_queries
-from channelhouse.streaming.bursts import start_bursts
-from channelhouse.streaming.call_health import start_call_health
-from channelhouse.streaming.channel_totals import start_channel_totals
+from channelhouse.streaming.bursts import BURSTS, start_bursts
+from channelhouse.streaming.call_health import CALL_HEALTH, start_call_health
+from channelhouse.streaming.channel_totals import CHANNEL_TOTALS, start_channel_totals
 from channelhouse.streaming.comment_load import start_comment_load
-from channelhouse.streaming.daily_comments import start_daily_comments
+from channelhouse.streaming.daily_comments import DAILY_COMMENTS, start_daily_comments
 from channelhouse.streaming.extraction import start_comment_extraction, start_video_extraction
+from channelhouse.streaming.keyed_table import KeyedTable
 from channelhouse.streaming.runner import watch_folder
 
 AnyStore = TypeVar("AnyStore", bound=Store)
@@ -66,6 +66,27 @@ STREAMS = {
     "discussion_bursts": (start_bursts, COMMENT.warehouse_schema, Store),
 }
 
+
+def _current_rows(table: KeyedTable) -> Callable[[Store], DataFrame]:
+    return lambda store: table.read(store.current())
+
+
+# What the jobs write besides the four tables: the kind of store and how to read it from there.
+OUTPUTS = {
+    "harvest_quarantine": (Lake, Lake.quarantine),
+    "request_log": (Lake, Lake.request_log),
+    "load_quarantine": (Warehouse, Warehouse.quarantine),
+    "violations": (Warehouse, Warehouse.violations),
+    "batch_log": (Warehouse, Warehouse.batch_log),
+    "channel_log": (Warehouse, Warehouse.channel_log),
+    "channel_history": (Store, read_history),
+    "compacted_comments": (Store, read_compacted),
+    "call_health": (Store, _current_rows(CALL_HEALTH)),
+    "channel_totals": (Store, _current_rows(CHANNEL_TOTALS)),
+    "daily_comments": (Store, _current_rows(DAILY_COMMENTS)),
+    "discussion_bursts": (Store, _current_rows(BURSTS)),
+}
+
 FOLDER_HELP = {
     "data": "data folder with one <table>.parquet per table",
     "lake": "lake folder",
@@ -182,7 +203,16 @@ def _adopt(spark: SparkSession, options: Namespace) -> None:
 
 def _query(spark: SparkSession, options: Namespace) -> None:
     """Run a report, audit, analysis or model by name, and show or save its result."""
-    result = named_queries()[options.name](spark, options.data)
+    _deliver(named_queries()[options.name](spark, options.data), options)
+
+
+def _show(spark: SparkSession, options: Namespace) -> None:
+    """Show or save a quarantine, a log, or a table that a job keeps."""
+    kind, read = OUTPUTS[options.name]
+    _deliver(read(_existing(kind(spark, options.store))), options)
+
+
+def _deliver(result: DataFrame, options: Namespace) -> None:
     if options.out:
         result.write.parquet(options.out)
     else:
@@ -206,16 +236,16 @@ def _unused(spark: SparkSession, options: Namespace) -> None:
         print(folder)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser() -> ArgumentParser:
     """The command line: one sub-command per job."""
-    parser = argparse.ArgumentParser(prog="channelhouse", description=__doc__)
+    parser = ArgumentParser(prog="channelhouse", description=__doc__)
     parser.add_argument("--master", help="Spark master; leave it out under spark-submit")
     parser.add_argument(
         "--set", action="append", default=[], metavar="NAME=VALUE", help="a Spark setting"
     )
     commands = parser.add_subparsers(dest="command", required=True)
 
-    def command(job: Callable[[SparkSession, Namespace], None], *folders: str):
+    def command(job: Callable[[SparkSession, Namespace], None], *folders: str) -> ArgumentParser:
         added = commands.add_parser(job.__name__[1:], help=job.__doc__, description=job.__doc__)
         added.set_defaults(job=job)
         for folder in folders:
@@ -243,7 +273,7 @@ def build_parser() -> argparse.ArgumentParser:
     queries = named_queries()
     querying = command(_query, "data")
     querying.add_argument("name", choices=queries, metavar="NAME", help="one of the names below")
-    querying.formatter_class = argparse.RawDescriptionHelpFormatter
+    querying.formatter_class = RawDescriptionHelpFormatter
     querying.epilog = "\n".join(
         f"{name:32}{query.__doc__.splitlines()[0]}" for name, query in queries.items()
     )
@@ -255,6 +285,8 @@ def build_parser() -> argparse.ArgumentParser:
     streaming.add_argument("--every", help="keep polling at this interval, such as '5 minutes'")
     streaming.add_argument("--warehouse", help="warehouse folder, for daily_comments")
 
+    showing = command(_show, "store")
+    showing.add_argument("name", choices=OUTPUTS)
     command(_unused, "store")
 
     for added in (harvesting, running):
@@ -267,7 +299,7 @@ def build_parser() -> argparse.ArgumentParser:
         )
     for added in (harvesting, loading, refreshing, merging):
         added.add_argument("--batches", nargs="+", help="batch ids; all by default")
-    for added in (reporting, running, querying):
+    for added in (reporting, running, querying, showing):
         added.add_argument("--out", help=FOLDER_HELP["out"])
         added.add_argument("--rows", type=int, default=20, help="how many rows to show")
     return parser

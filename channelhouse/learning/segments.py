@@ -55,8 +55,9 @@ def segment_channels(warehouse: Tables, segments: int = 5, starts: int = 3) -> D
     points = assembler.transform(profiles.withColumns(scaled))
 
     def fit(seed: int) -> KMeansModel:
-        kmeans = KMeans(k=segments, seed=seed, maxIter=40, tol=0.01, predictionCol="segment")
-        return kmeans.fit(points)
+        # The default block solver fails when there are fewer distinct points than segments.
+        kmeans = KMeans(k=segments, seed=seed, maxIter=40, tol=0.01, solver="row")
+        return kmeans.setPredictionCol("segment").fit(points)
 
     models = side_by_side(profiles.sparkSession, fit, range(starts))
     best = min(models, key=lambda model: model.summary.trainingCost)

@@ -95,8 +95,8 @@ def _clusters(uses: DataFrame, idf: dict[str, float], count: int) -> tuple[np.nd
     counter = CountVectorizerModel.from_vocabulary(list(idf), "words", "counts")
     scaler = ElementwiseProduct(scalingVec=list(idf.values()), inputCol="counts", outputCol="tfidf")
     vectors = scaler.transform(counter.transform(documents.where(F.size("words") >= usual_length)))
-    kmeans = KMeans(featuresCol="tfidf", k=count, distanceMeasure="cosine", maxIter=10, seed=0)
-    model = kmeans.fit(vectors)
+    kmeans = KMeans(k=count, distanceMeasure="cosine", maxIter=10, seed=0, solver="row")
+    model = kmeans.setFeaturesCol("tfidf").fit(vectors)
     centres = np.array(model.clusterCenters())
     return centres, np.array(model.summary.clusterSizes[: len(centres)])
 

@@ -18,7 +18,11 @@ def playlist_channels(warehouse: Tables, *channel_columns: str) -> DataFrame:
 
 
 def with_channel(rows: DataFrame, warehouse: Tables) -> DataFrame:
-    """Add ``channel_id`` and ``channel_name`` to rows that have a ``playlist_id``."""
+    """Add ``channel_id`` and ``channel_name`` to rows that have a ``playlist_id``.
+
+    A plain join suits both kinds of caller. Rows summed up per playlist keep their partitioning.
+    Single videos come straight from a shuffle, so adaptive execution splits a huge playlist.
+    """
     return rows.join(playlist_channels(warehouse), "playlist_id")
 
 

@@ -5,9 +5,7 @@ import pytest
 from channelhouse.cli import main
 from channelhouse.sources.lake import Lake
 from channelhouse.sources.landing import land_responses
-from channelhouse.sources.store import Store
 from channelhouse.sources.tables import response_table
-from channelhouse.streaming.call_health import CALL_HEALTH
 from channelhouse.streaming.sql import STREAM_CALL_HEALTH_SQL
 from tests.support import assert_same_rows, rows, run_sql
 
@@ -31,6 +29,7 @@ def test_harvest_load_and_report(spark, run, awkward_dir, landing, tmp_path):
     lake, warehouse = f"--lake {tmp_path}/lake", f"--warehouse {tmp_path}/warehouse"
     harvest = f"harvest --data {awkward_dir} --landing {landing} {lake} --batches b2 b4"
     assert "harvested: b2, b4" in run(f"{harvest} --on-error quarantine --max-videos 5")
+    assert " call: " in run(f"show harvest_quarantine --store {tmp_path}/lake --rows 1000")
     with pytest.raises(SystemExit, match="break keys"):
         run(f"load {lake} {warehouse}")
     assert "loaded: b2, b4" in run(f"load {lake} {warehouse} --on-conflict skip")
@@ -55,7 +54,8 @@ def test_adopt_and_maintain(run, awkward_dir, tmp_path):
 def test_stream_from_landed_json(spark, run, awkward_dir, landing, tmp_path):
     run(f"stream call_health --input {landing} --format json --files 8 --store {tmp_path}/health")
     _, expected = run_sql(awkward_dir, STREAM_CALL_HEALTH_SQL)
-    assert_same_rows(rows(CALL_HEALTH.read(Store(spark, tmp_path / "health").current())), expected)
+    run(f"show call_health --store {tmp_path}/health --out {tmp_path}/export")
+    assert_same_rows(rows(spark.read.parquet(f"{tmp_path}/export")), expected)
 
 
 def test_mistakes_end_with_a_message(run, tmp_path):

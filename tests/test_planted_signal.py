@@ -3,6 +3,8 @@
 import math
 from datetime import datetime
 
+import pytest
+
 from channelhouse.learning import queries
 from tests.support import rows, write_tables
 
@@ -58,6 +60,23 @@ def test_five_clear_groups_become_the_five_segments(spark, tmp_path):
     assert len({(int(channel_id) % 5, segment) for channel_id, segment in segments}) == 5
 
 
+@pytest.mark.parametrize("kinds", [1, 2])
+def test_fewer_kinds_of_channel_than_clusters(spark, tmp_path, kinds):
+    ids = ["channel_id", "playlist_id", "video_id", "comment_id"]
+    counters = ["view_count", "like_count", "duration_secs"]
+    given = [
+        {
+            **dict.fromkeys(ids, str(n)),
+            **dict.fromkeys(counters, 1 + n % kinds),
+            "comment_text": f"word{n % kinds}",
+        }
+        for n in range(2 * kinds)
+    ]
+    data_dir = data_folder(tmp_path, given, wh_videos=given, wh_comments=given)
+    assert len(set(rows(queries.segment_channels(spark, data_dir), "segment"))) == kinds
+    assert len(set(rows(queries.comment_topics(spark, data_dir), "topic_words"))) == kinds
+
+
 def test_a_circles_missing_channel_is_recommended_first(spark, tmp_path):
     names = [f"{circle}{n}" for circle in "abc" for n in range(3)]
     missing = {f"@{n}": names[n % 9] for n in range(45)}
