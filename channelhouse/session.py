@@ -42,3 +42,8 @@ def side_by_side(
     with ThreadPoolExecutor(max(len(items), 1)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
     return [job.result() for job in running]
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks into which the session deals a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

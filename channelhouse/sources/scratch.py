@@ -30,13 +30,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def staged_table(rows: DataFrame) -> DataFrame:
-    """Like ``checkpoint``, but through Parquet.
+def staged_table(rows: DataFrame, by: str | None = None) -> DataFrame:
+    """Like ``checkpoint``, but through Parquet, with a folder for each value of a column ``by``.
 
     Readers can then skip columns, and the optimizer sees the true size instead of an inherited
     estimate, which in a loop of joins grows without bound.
     """
     spark = rows.sparkSession
     folder = new_folder(spark, "staged")
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, partitionBy=by)
     return spark.read.schema(rows.schema).parquet(folder)

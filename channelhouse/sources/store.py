@@ -129,12 +129,17 @@ class Version:
         # A partition folder can't tell '' from null, and batch ids are never null.
         return rows.fillna({"batch_id": ""}) if "batch_id" in rows.columns else rows
 
+    def new_write(self, table: str) -> str:
+        """Add a write to a table and return its id. The caller fills its folder before reading."""
+        write = f"{self.number + 1:08d}-{uuid.uuid4().hex[:8]}"
+        self.writes.setdefault(table, []).append(write)
+        return write
+
     def append(self, table: str, rows: DataFrame) -> str:
         """Add rows to a table, partitioned by batch if they have one. Returns the write id."""
-        write = f"{self.number + 1:08d}-{uuid.uuid4().hex[:8]}"
+        write = self.new_write(table)
         partitions = ["batch_id"] if "batch_id" in rows.columns else []
         rows.write.partitionBy(partitions).parquet(*self.folders(table, [write]))
-        self.writes.setdefault(table, []).append(write)
         return write
 
     def append_all(self, tables: Mapping[str, DataFrame]) -> dict[str, str]:
