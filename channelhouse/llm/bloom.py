@@ -1,0 +1,85 @@
+"""A Bloom filter made of DataFrame operations, to keep most rows out of a shuffle.
+
+The filter is a table of its non-zero 64-bit words. A hash picks one word and three bits in it, so
+a test is one broadcast join. The filter never has more than ``max_words`` words: with more keys
+than fit, more rows pass as false positives, which costs time but changes no result.
+"""
+
+from __future__ import annotations
+
+import math
+from dataclasses import dataclass
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from channelhouse.sources.scratch import staged_table
+
+PROBES = 3
+KEYS_PER_WORD = 4
+MAX_WORDS = 2**21
+
+
+@dataclass(frozen=True)
+class BloomFilter:
+    """``words`` has ``filter_word``, a unique number below ``size``, and its ``filter_bits``."""
+
+    words: DataFrame
+    size: int
+
+    @classmethod
+    def of_keys(cls, rows: DataFrame, hashed: Column, max_words: int = MAX_WORDS) -> BloomFilter:
+        """A filter that holds the 64-bit hash of every row."""
+        size = _size_for(rows.count(), max_words)
+        return cls._of_cells(_cells(rows, hashed, size), size)
+
+    @classmethod
+    def of_repeats(cls, rows: DataFrame, hashed: Column, max_words: int = MAX_WORDS) -> BloomFilter:
+        """A filter that holds every hash that more than one row has, and few others.
+
+        The rows are first counted into a counting filter with a word per row, which stays spread
+        over the cluster. The cells that were hit twice are then folded into the small filter.
+        """
+        count = rows.count()
+        size = _size_for(count, max_words)
+        counters = _cells(rows, hashed, size * (count // size + 1)).groupBy("cell").count()
+        return cls._of_cells(counters.where(F.col("count") > 1), size)
+
+    @classmethod
+    def _of_cells(cls, cells: DataFrame, size: int) -> BloomFilter:
+        word = (F.shiftrightunsigned("cell", 6) % size).alias("filter_word")
+        bits = F.bit_or(_one_bit(F.col("cell") % 64)).alias("filter_bits")
+        return cls(staged_table(cells.groupBy(word).agg(bits)), size)
+
+    def split(self, rows: DataFrame, hashed: Column) -> tuple[DataFrame, DataFrame]:
+        """The rows whose hash may be in the filter, and those whose hash is not. None is moved."""
+        word = _word(hashed, self.size) == F.col("filter_word")
+        tested = rows.join(F.broadcast(self.words), word, "left")
+        mask = reduce(lambda a, b: a.bitwiseOR(b), map(_one_bit, _probes(hashed)))
+        passes = F.col("filter_bits").bitwiseAND(mask).eqNullSafe(mask)
+        return tested.where(passes).select(rows.columns), tested.where(~passes).select(rows.columns)
+
+
+def _size_for(keys: int, max_words: int) -> int:
+    return max(1, min(max_words, math.ceil(keys / KEYS_PER_WORD)))
+
+
+def _cells(rows: DataFrame, hashed: Column, size: int) -> DataFrame:
+    """The distinct bit positions that each row sets in a filter of ``size`` words."""
+    value = F.col("hashed")
+    cells = F.array(*(_word(value, size) * 64 + probe for probe in _probes(value)))
+    hashes = rows.select(hashed.alias("hashed"))
+    return hashes.select(F.explode(F.array_distinct(cells)).alias("cell"))
+
+
+def _word(hashed: Column, size: int) -> Column:
+    return F.shiftrightunsigned(hashed, 6 * PROBES) % size
+
+
+def _probes(hashed: Column) -> list[Column]:
+    return [F.shiftrightunsigned(hashed, 6 * probe).bitwiseAND(63) for probe in range(PROBES)]
+
+
+def _one_bit(position: Column) -> Column:
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), position.cast("int"))
