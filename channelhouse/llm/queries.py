@@ -9,11 +9,16 @@ from channelhouse.llm import tables
 from channelhouse.llm.columns import text_or_empty, word_count
 from channelhouse.llm.decontamination import find_contamination
 from channelhouse.llm.exact_dedup import find_exact_duplicates
+from channelhouse.llm.jaccard_join import jaccard_join
 from channelhouse.llm.line_dedup import dedup_lines
 from channelhouse.llm.mixing import mix_sources, repeating_weights
+from channelhouse.llm.quality import fit_quality, score_quality
 from channelhouse.llm.substring_dedup import dedup_substrings
 from channelhouse.llm.token_counts import count_tokens
-from channelhouse.sources.scratch import staged_table
+from channelhouse.llm.toxicity import fit_toxicity_from_labels, score_toxicity
+from channelhouse.llm.training import held_out, training_labels
+from channelhouse.llm.warc import fetch_records, write_archive
+from channelhouse.sources.scratch import new_folder, staged_table
 
 SOURCE_WEIGHTS = (5, 2, 1)
 TOKENIZER = "byte_bpe_50k.json"
@@ -42,6 +47,13 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixed.select("doc_id", "size", "source_size", "target", taken.alias("taken"), "copies")
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality, by a model that has not seen the labels of the held-out fifth."""
+    docs = tables.documents(spark, data_dir)
+    model = fit_quality(docs, training_labels(tables.labels(spark, data_dir), "quality"))
+    return _with_fold(score_quality(docs, model))
+
+
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the 13-word windows that an earlier one has."""
     kept_words = F.trim(F.regexp_replace("kept_text", r"[\x09-\x0D]\s*| \s+", " "))
@@ -65,9 +77,34 @@ def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, by a model that has not seen the labels of the held-out fifth."""
+    docs = tables.documents(spark, data_dir)
+    model = fit_toxicity_from_labels(docs, training_labels(tables.labels(spark, data_dir), "toxic"))
+    return _with_fold(score_toxicity(docs, model))
+
+
 def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's bytes and tokens. The tokenizer's folder defaults to ``$TOKENIZER_DIR``."""
     tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER)
     return count_tokens(tables.documents(spark, data_dir), tokenizer_file).select(
         "doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit")
     )
+
+
+def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all pages in the scratch folder, then fetch each one's record through the index."""
+    pages, root = tables.pages(spark, data_dir), new_folder(spark, "archive")
+    write_archive(pages, root)
+    return fetch_records(pages, root).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
+    )
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class and links, at a Jaccard similarity of 0.8 over five-word shingles."""
+    return jaccard_join(tables.documents(spark, data_dir))
+
+
+def _with_fold(scored: DataFrame) -> DataFrame:
+    return scored.select("doc_id", held_out().alias("held_out"), "score", "predicted")
