@@ -12,13 +12,13 @@ also where ids tie or whole rows repeat.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from channelhouse.llm.bloom import MAX_WORDS, BloomFilter
 from channelhouse.llm.columns import ascii_lower, text_or_empty, unwrapped, wrapped
+from channelhouse.operators.bloom import WORDS, BloomFilter, cells
 from channelhouse.operators.joins import lookup
 from channelhouse.sources.scratch import staged_table
 
 
-def find_exact_duplicates(docs: DataFrame, max_filter_words: int = MAX_WORDS) -> DataFrame:
+def find_exact_duplicates(docs: DataFrame, filter_words: int = WORDS) -> DataFrame:
     """``doc_id, keep_id, group_size, kept, text_sha256`` for every row, and no other column.
 
     The texts are read once; both passes run over their digests.
@@ -26,7 +26,7 @@ def find_exact_duplicates(docs: DataFrame, max_filter_words: int = MAX_WORDS) ->
     digests = staged_table(
         docs.select("doc_id", _digest().alias("digest"), F.monotonically_increasing_id().alias("at"))
     )
-    suspects, unique = _split(digests, max_filter_words)
+    suspects, unique = _split(digests, filter_words)
     groups = suspects.groupBy("digest").agg(
         F.max(F.struct("doc_id", "at")).alias("keeper"), F.count("*").alias("group_size")
     )
@@ -41,21 +41,31 @@ def find_exact_duplicates(docs: DataFrame, max_filter_words: int = MAX_WORDS) ->
     )
 
 
-def drop_exact_duplicates(docs: DataFrame, max_filter_words: int = MAX_WORDS) -> DataFrame:
+def drop_exact_duplicates(docs: DataFrame, filter_words: int = WORDS) -> DataFrame:
     """The rows that stay, with all their columns unchanged.
 
     Each task sends on only its best row of a group, so a text with many copies is no hot key.
     """
     rows = wrapped(docs, digest=_digest(), order=F.struct("doc_id", F.xxhash64("text")))
-    suspects, unique = _split(rows, max_filter_words)
+    suspects, unique = _split(rows, filter_words)
     keepers = suspects.groupBy("digest").agg(F.max_by("row", "order").alias("row"))
     return unwrapped(keepers).union(unwrapped(unique))
 
 
+def repeat_filter(rows: DataFrame, hashed: Column, size: int = WORDS) -> BloomFilter:
+    """A filter of ``size`` words that holds every hash that several rows have, and few others.
+
+    The rows are counted into a counting Bloom filter with at least a word per row, which stays
+    spread over the cluster. The cells that were hit twice are folded into the small filter.
+    """
+    counters = cells(rows, hashed, size * (rows.count() // size + 1)).groupBy("cell").count()
+    return BloomFilter.of_cells(counters.where(F.col("count") > 1), size)
+
+
 def _digest() -> Column:
     return F.sha2(ascii_lower(text_or_empty()), 256)
 
 
-def _split(rows: DataFrame, max_filter_words: int) -> tuple[DataFrame, DataFrame]:
+def _split(rows: DataFrame, filter_words: int) -> tuple[DataFrame, DataFrame]:
     hashed = F.xxhash64("digest")
-    return BloomFilter.of_repeats(rows, hashed, max_filter_words).split(rows, hashed)
+    return repeat_filter(rows, hashed, filter_words).split(rows, hashed)

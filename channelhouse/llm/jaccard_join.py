@@ -21,12 +21,12 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from channelhouse.llm.bloom import BloomFilter
 from channelhouse.llm.columns import id_rank, text_or_empty, unwrapped, wrapped
 from channelhouse.llm.fingerprints import window_hashes, word_hashes
 from channelhouse.llm.lsh_forest import Forest
 from channelhouse.llm.tiles import merge_labels, tiled
 from channelhouse.llm.workers import map_rows, per_text
+from channelhouse.operators.bloom import BloomFilter
 from channelhouse.operators.graph import connected_components
 from channelhouse.operators.joins import lookup
 from channelhouse.session import shuffle_partitions

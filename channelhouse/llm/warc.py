@@ -21,7 +21,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from channelhouse.llm.archive_files import new_name, open_file, read_member, write_members
-from channelhouse.llm.bloom import BloomFilter
 from channelhouse.llm.capture_index import (
     CAPTURE_SCHEMA,
     build_index,
@@ -31,6 +30,7 @@ from channelhouse.llm.capture_index import (
 )
 from channelhouse.llm.columns import id_rank, text_or_empty
 from channelhouse.llm.workers import map_rows
+from channelhouse.operators.bloom import BloomFilter
 from channelhouse.operators.joins import lookup
 from channelhouse.session import shuffle_partitions
 from channelhouse.sources.scratch import staged_table

@@ -3,8 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from channelhouse.llm.bloom import BloomFilter
-from channelhouse.llm.exact_dedup import drop_exact_duplicates, find_exact_duplicates
+from channelhouse.llm.exact_dedup import drop_exact_duplicates, find_exact_duplicates, repeat_filter
 from tests.llm.corpus import PYTHON_NODES, assert_clashes_kept, documents, plan_of, with_clashes
 from tests.support import bag, rows
 
@@ -15,9 +14,9 @@ ODD_ROWS = [
 ]
 
 
-@pytest.mark.parametrize("max_filter_words", [1, 1000])
-def test_groups_of_odd_rows(spark, max_filter_words):
-    found = find_exact_duplicates(documents(spark, ODD_ROWS), max_filter_words)
+@pytest.mark.parametrize("filter_words", [1, 1000])
+def test_groups_of_odd_rows(spark, filter_words):
+    found = find_exact_duplicates(documents(spark, ODD_ROWS), filter_words)
     assert set(bag(found, "doc_id", "keep_id", "group_size", "kept")) == {
         *[(1, 2, 3, False), (2, 2, 3, True), (None, 2, 3, False), (3, 3, 1, True), (4, 4, 1, True)],
         *[(5, 6, 2, False), (6, 6, 2, True), (7, 7, 2, True), (7, 7, 2, False)],
@@ -42,7 +41,7 @@ def test_empty_table(spark):
 def test_filter_holds_all_repeats_and_few_others(spark):
     values = spark.range(30_000).withColumn("value", F.greatest(F.col("id") % 29_000, F.lit(100)))
     hashed = F.xxhash64("value")
-    suspects, unique = BloomFilter.of_repeats(values, hashed).split(values, hashed)
+    suspects, unique = repeat_filter(values, hashed, 2000).split(values, hashed)
     assert suspects.where("value < 1000").count() == 2000
     assert 27_500 < unique.count() == 30_000 - suspects.count()
     assert "hashpartitioning" not in plan_of(unique)
