@@ -27,5 +27,5 @@ def suggest_video_tags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def comment_topics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ten comment topics and their share in each channel."""
+    """Up to thirty comment topics and their share in each channel."""
     return topics.comment_topics(warehouse_tables(spark, data_dir))

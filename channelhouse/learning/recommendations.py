@@ -4,29 +4,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from channelhouse.analytics.audience import audience_comments
-from channelhouse.functions.arithmetic import to_nine_places
 from channelhouse.functions.walltime import midnight
 from channelhouse.model import Tables
 from channelhouse.operators.groups import top_per_group
 from channelhouse.operators.joins import lookup
 from channelhouse.operators.ordered import ordered_scan
-from channelhouse.sources.scratch import checkpoint
+from channelhouse.sources.scratch import staged_table
 
 _VISIT = ["comment_author", "channel_id"]
+# Against chance meetings: each channel counts as if it had this many more votes for no other.
+PRIOR_VOTES = 10
 
 
 def recommend_channels(
-    warehouse: Tables,
-    train_before: str = "2023-07-01",
-    count: int = 5,
-    min_confidence: float = 0.02,
+    warehouse: Tables, train_before: str = "2023-07-01", count: int = 5
 ) -> DataFrame:
     """``count`` channels for each author that they had not commented on before ``train_before``.
 
-    Two channels are associated when authors discovered one right after the other. Using only such
-    neighbours keeps the work linear for an author who is everywhere. A channel scores the summed
-    confidence of the rules that lead to it from the author's channels. Popularity breaks ties and
-    ranks all remaining channels, so an author gets fewer only if there are no more.
+    A channel scores the confidence of the strongest rule that leads to it from one of the author's
+    channels. Channels to which no rule leads follow by popularity, with scores below 0, so an author
+    gets fewer only if there are no more.
+
+    No rule is too weak to count. Each channel's rules are read from the strongest down, in growing
+    portions, for as long as the next could still enter the author's list.
     """
     comments = audience_comments(warehouse)
     firsts = (
@@ -34,57 +34,48 @@ def recommend_channels(
         .groupBy(_VISIT)
         .agg(F.min("comment_published_date").alias("since"), F.lit(1).alias("channels"))
     )
-    visits = ordered_scan(
-        firsts,
-        ["comment_author"],
-        ["since", "channel_id"],
-        previous=["channel_id"],
-        running=["channels"],
-    )
-    visits = checkpoint(visits.select(*_VISIT, "position", "previous_channel_id", "total_channels"))
+    visits = ordered_scan(firsts, ["comment_author"], ["since", "channel_id"], running=["channels"])
+    visits = staged_table(visits.select(*_VISIT, "position", "total_channels"))
+    rules = staged_table(_ranked_rules(visits))
 
-    by_rule = lookup(visits, _rules(visits, min_confidence), ["channel_id"]).select(
-        "comment_author", F.col("suggested").alias("channel_id"), F.col("confidence").alias("score")
-    )
-    by_popularity = _popular_channels(visits, count).select(
-        *_VISIT, (min_confidence / (F.col("rank") + 1)).alias("score")
-    )
-    known = visits.select(*_VISIT, F.lit(None).alias("score"))
-    scores = (
-        by_rule.unionByName(by_popularity)
-        .unionByName(known)
-        .groupBy(_VISIT)
-        .agg(
-            to_nine_places(F.sum("score")).alias("score"),
-            F.every(F.isnotnull("score")).alias("is_new"),
+    best, open_visits, read = _popular_channels(visits, count), visits.select(_VISIT), 0
+    while True:
+        ranks = F.sequence(F.lit(read + 1), F.lit(read := max(2 * count, 6 * read)))
+        wanted = open_visits.withColumn("rank", F.explode(ranks))
+        proposed = lookup(wanted, rules, ["channel_id", "rank"]).select(
+            "comment_author", F.col("suggested").alias("channel_id"), "score"
         )
-        .where("is_new")
-    )
-    best = top_per_group(scores, ["comment_author"], [F.desc("score"), "channel_id"], count)
-    return best.select("comment_author", "place", "channel_id", "score")
+        best = staged_table(_best_new(best.select(proposed.columns).union(proposed), visits, count))
+        open_visits = staged_table(_still_open(open_visits, rules, read + 1, best, count))
+        if open_visits.isEmpty():
+            return best.select("comment_author", "place", "channel_id", "score")
 
 
-def _rules(visits: DataFrame, min_confidence: float) -> DataFrame:
-    """``channel_id, suggested, confidence``: the part of a channel's links that go to another.
+def _ranked_rules(visits: DataFrame) -> DataFrame:
+    """``channel_id, suggested, score, rank``: the part of a channel's votes that go to another.
 
-    Each author has one vote to spread, so bots count little. A channel's confidences add up to 1,
-    so it has at most ``1 / min_confidence`` rules.
+    An author votes for the pairs of channels that they discovered 1, 2, 4, 8, ... turns apart, so
+    one who is everywhere costs n log n pairs. The more channels they have, the less a vote weighs.
     """
-    directions = [("previous_channel_id", "channel_id"), ("channel_id", "previous_channel_id")]
+    turn, channels = F.col("position"), F.col("total_channels")
+    steps = F.explode(F.sequence(F.lit(0), F.length(F.bin(channels - turn)) - 1))
+    earlier = visits.where(turn < channels).withColumn("step", steps)
+    earlier = earlier.withColumn("position", turn + F.pow(2, "step").cast("bigint"))
+    later = visits.select("comment_author", "position", F.col("channel_id").alias("later"))
     both_ways = [
         F.struct(F.col(here).alias("channel_id"), F.col(there).alias("suggested"))
-        for here, there in directions
+        for here, there in [("channel_id", "later"), ("later", "channel_id")]
     ]
     links = (
-        visits.where(F.isnotnull("previous_channel_id"))
-        .select(F.inline(F.array(*both_ways)), "total_channels")
+        earlier.join(later, ["comment_author", "position"])
+        .select(F.inline(F.array(*both_ways)), channels)
         .groupBy("channel_id", "suggested")
-        .agg(F.sum(1 / F.col("total_channels")).alias("votes"))
+        .agg(F.sum((1 / F.sqrt(channels)).cast("decimal(8,7)")).alias("votes"))
+        .withColumn("most_first", -F.col("votes"))
     )
-    totals = links.groupBy("channel_id").agg(F.sum("votes").alias("all_votes"))
-    confidence = to_nine_places(F.col("votes") / F.col("all_votes"))
-    rules = lookup(links, totals, ["channel_id"]).withColumn("confidence", confidence)
-    return rules.where(F.col("confidence") >= min_confidence)
+    ranked = ordered_scan(links, ["channel_id"], ["most_first", "suggested"], running=["votes"])
+    confidence = F.col("votes").cast("double") / (F.col("total_votes") + PRIOR_VOTES)
+    return ranked.select("channel_id", "suggested", confidence.alias("score"), turn.alias("rank"))
 
 
 def _popular_channels(visits: DataFrame, count: int) -> DataFrame:
@@ -95,6 +86,23 @@ def _popular_channels(visits: DataFrame, count: int) -> DataFrame:
     wanted = F.sequence(F.when(turn == 1, turn).otherwise(turn + count), turn + count)
     return lookup(
         visits.select("comment_author", F.explode(wanted).alias("rank")),
-        ranks.select(turn.alias("rank"), "channel_id"),
+        ranks.select(turn.alias("rank"), "channel_id", (1 / (turn + 1) - 1).alias("score")),
         ["rank"],
     )
+
+
+def _best_new(scored: DataFrame, visits: DataFrame, count: int) -> DataFrame:
+    known = visits.select(*_VISIT, F.lit(None).alias("score"))
+    scores = scored.unionByName(known).groupBy(_VISIT)
+    scores = scores.agg(F.max("score").alias("score"), F.every(F.isnotnull("score")).alias("is_new"))
+    order = [F.desc("score"), "channel_id"]
+    return top_per_group(scores.where("is_new"), ["comment_author"], order, count)
+
+
+def _still_open(
+    visits: DataFrame, rules: DataFrame, rank: int, best: DataFrame, count: int
+) -> DataFrame:
+    """The visits whose channel's rule of this ``rank`` is stronger than the author's last choice."""
+    last = best.where(F.col("place") == count).select("comment_author", F.col("score").alias("bar"))
+    following = lookup(visits, rules.where(F.col("rank") == rank), ["channel_id"])
+    return lookup(following, last, ["comment_author"]).where("score > bar").select(_VISIT)

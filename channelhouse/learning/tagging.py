@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from channelhouse.analytics.tags import current_videos
-from channelhouse.functions.arithmetic import to_nine_places
 from channelhouse.functions.text import words
 from channelhouse.functions.walltime import midnight
 from channelhouse.operators.groups import top_per_group
@@ -18,16 +17,14 @@ PRIOR_VIDEOS = 10
 
 
 def suggest_tags(
-    video_records: DataFrame,
-    train_before: str = "2023-01-01",
-    count: int = 3,
-    min_strength: float = 0.02,
+    video_records: DataFrame, train_before: str = "2023-01-01", count: int = 3
 ) -> DataFrame:
     """``count`` tags for each video published since ``train_before``, from its text alone.
 
     A rule's strength is how much likelier a tag is on videos with a word than on any video. A tag
-    scores the summed strength of the rules from a video's words. The most common tags fill up the
-    list where the rules give too few.
+    scores the strongest rule that leads to it from the video's words, however weak that is. So a
+    video's best tags are always among the ``count`` best of each of its words, and only those are
+    joined. The most common tags fill up the list, with scores below 0.
     """
     text = F.concat_ws(" ", "video_name", "video_description")
     videos = checkpoint(
@@ -43,16 +40,18 @@ def suggest_tags(
     tag_counts = _videos_with(training, "tags", "tag")
 
     scored_words = scored.select("video_id", F.explode("words").alias("word"))
-    by_rule = lookup(scored_words, _rules(training, tag_counts, min_strength), ["word"])
+    order = [F.desc("strength"), "tag"]
+    rules = top_per_group(_rules(training, tag_counts), ["word"], order, count)
+    by_rule = lookup(scored_words, rules, ["word"])
     common = tag_counts.orderBy(F.desc("tag_videos"), "tag").limit(count).collect()
     common_tags = F.lit([row.tag for row in common]).cast("array<string>")
     by_frequency = scored.select("video_id", F.posexplode(common_tags).alias("rank", "tag")).select(
-        "video_id", "tag", (min_strength / (F.col("rank") + 2)).alias("strength")
+        "video_id", "tag", (1 / (F.col("rank") + 2) - 1).alias("strength")
     )
     scores = (
         by_frequency.unionByName(by_rule.select(by_frequency.columns))
         .groupBy("video_id", "tag")
-        .agg(to_nine_places(F.sum("strength")).alias("score"))
+        .agg(F.max("strength").alias("score"))
     )
     best = top_per_group(scores, ["video_id"], [F.desc("score"), "tag"], count)
     return best.select("video_id", "place", "tag", "score")
@@ -63,20 +62,17 @@ def _videos_with(training: DataFrame, array: str, name: str) -> DataFrame:
     return members.groupBy(name).agg(F.count("*").alias(f"{name}_videos"))
 
 
-def _rules(training: DataFrame, tag_counts: DataFrame, min_strength: float) -> DataFrame:
-    """``word, tag, strength``. Words that are everywhere say nothing, and so have no rules."""
+def _rules(training: DataFrame, tag_counts: DataFrame) -> DataFrame:
+    """``word, tag, strength`` for every tag that a word makes likelier than chance."""
     together = (
         training.select("tags", F.explode("words").alias("word"))
         .select("word", F.explode("tags").alias("tag"))
         .groupBy("word", "tag")
         .agg((F.count("*") - DISCOUNT).alias("sightings"))
     )
-    uses = F.col("word_videos") + PRIOR_VIDEOS
-    likely = lookup(together, _videos_with(training, "words", "word"), ["word"])
-    likely = likely.where(F.col("sightings") / uses >= min_strength)
+    counted = lookup(together, _videos_with(training, "words", "word"), ["word"])
     all_videos = training.select(F.count("*")).scalar()
     by_chance = F.col("word_videos") * (F.col("tag_videos") / all_videos)
-    rules = lookup(likely, tag_counts, ["tag"]).select(
-        "word", "tag", ((F.col("sightings") - by_chance) / uses).alias("strength")
-    )
-    return rules.where(F.col("strength") >= min_strength)
+    strength = (F.col("sightings") - by_chance) / (F.col("word_videos") + PRIOR_VIDEOS)
+    rules = lookup(counted, tag_counts, ["tag"]).select("word", "tag", strength.alias("strength"))
+    return rules.where(F.col("strength") > 0)

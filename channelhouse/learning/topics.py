@@ -1,142 +1,168 @@
 """Find the topics that comments talk about, and each channel's mix of them.
 
-Single comments are too short to show a topic, so a channel's comments form one document. Documents
-are clustered by the direction of their tf-idf vectors, and a topic is what sets a cluster's words
-apart from the others'. Word counts enter on a log scale, so a pasted message or a viral video can't
-take a topic for itself, and the vocabulary bounds the size of a document.
-"""
+Single comments are too short to show a topic, so a channel's comments form one document. All
+documents are clustered by the direction of their tf-idf vectors, and a topic is what sets a cluster's
+words apart from the others'. Word counts enter on a log scale, so a pasted message or a viral video
+can't take a topic for itself.
 
-import math
+Every word takes part. For clustering, words are hashed into vectors of a fixed length; their weights
+in the topics stay in a DataFrame.
+"""
 
 import numpy as np
-import pyarrow as pa
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from channelhouse.functions.arithmetic import total
 from channelhouse.functions.text import words
 from channelhouse.model import Tables
+from channelhouse.operators.groups import top_per_group
+from channelhouse.operators.joins import lookup
 from channelhouse.reports.links import channel_comments
-from channelhouse.sources.scratch import checkpoint
+from channelhouse.sources.scratch import new_folder, staged_table
 
+DIMENSIONS = 2**14
 # Clusters whose centres have at least this cosine are about the same thing.
 SAME_TOPIC_COSINE = 0.5
-# Clusters with a smaller part of the channels are taken for noise.
-MIN_TOPIC_SIZE = 0.003
-# A word belongs to the topics that account for at least this part of its use.
-MIN_WORD_PART = 0.1
-
-
-def comment_topics(
-    warehouse: Tables,
-    topics: int = 30,
-    vocabulary_size: int = 20_000,
-    max_word_spread: float = 0.5,
-    words_shown: int = 8,
-) -> DataFrame:
-    """One row per channel with comments and topic, of which at most ``topics`` are found.
-
-    ``topic`` counts from 0 for the topic of the most channels, and ``topic_words`` describes it.
+# A document of this many distinct words pulls on a cluster half as hard as a very long one.
+HALF_WEIGHT_WORDS = 100
+
+
+def comment_topics(warehouse: Tables, topics: int = 30, words_shown: int = 8) -> DataFrame:
+    """One row per channel and topic in it; at most ``topics`` topics are found.
+
+    ``topic`` counts from 0 for the topic of the most text, and ``topic_words`` describes it.
     ``share`` is the topic's part of the channel's topical words, and ``modelled_words`` their
-    number; without any the shares are even. Words used under more than ``max_word_spread`` of the
-    channels are treated as stop words, in whatever language.
+    number. A channel without such words has no rows.
     """
-    used = channel_comments(warehouse).select(
-        "channel_id", F.explode_outer(words(F.col("comment_text"))).alias("word")
+    uses = _word_uses(warehouse)
+    documents = _documents(uses)
+    parts = staged_table(_word_parts(uses, *_main_topics(documents, topics)))
+
+    shown = top_per_group(parts, ["topic"], [F.desc("distinctive"), "word"], words_shown)
+    in_order = F.sort_array(F.collect_list(F.struct("place", "word")))["word"]
+    labels = shown.groupBy("topic").agg(F.array_join(in_order, ", ").alias("topic_words"))
+    weights = (
+        lookup(uses, parts, ["word"])
+        .groupBy("channel_id", "topic")
+        .agg(
+            F.sum(F.col("damped") * F.col("part")).alias("weight"),
+            F.sum(F.when(F.col("is_first_part"), F.col("uses"))).alias("words"),
+        )
     )
-    uses = checkpoint(used.groupBy("channel_id", "word").agg(F.count("*").alias("uses")))
-    idf = _vocabulary(uses, vocabulary_size, max_word_spread)
-    centres = _merged(*_clusters(uses, idf, 2 * topics), topics) if idf else np.zeros((1, 0))
-
-    background = np.quantile(centres, 0.5, axis=0, method="lower") if len(centres) > 1 else 0
-    distinctive = np.maximum(centres - 2 * background, 0)
-    vocabulary = np.array(list(idf), dtype=object)
-    labels = [
-        ", ".join(vocabulary[at] for at in np.argsort(-weights)[:words_shown] if weights[at] > 0)
-        for weights in distinctive
-    ]
-    parts = distinctive / np.maximum(centres.sum(axis=0), 1e-12)
-    topic, at = np.nonzero(parts >= MIN_WORD_PART)
-    word_topics = pa.table(
-        {"word": pa.array(vocabulary[at], pa.string()), "topic": topic, "part": parts[topic, at]}
+    channel = Window.partitionBy("channel_id")
+    return lookup(weights, labels, ["topic"]).select(
+        "channel_id",
+        "topic",
+        "topic_words",
+        (F.col("weight") / F.sum("weight").over(channel)).alias("share"),
+        F.sum("words").over(channel).alias("modelled_words"),
     )
-    return _shares(uses, uses.sparkSession.createDataFrame(word_topics), labels)
-
 
-def _damped_uses() -> Column:
-    """1 for a single use of a word, and 1 more for every doubling."""
-    return F.floor(F.log2("uses")).cast("int") + 1
 
+def _word_uses(warehouse: Tables) -> DataFrame:
+    """``channel_id, word, uses, damped, tfidf``. A word of one channel links none, and weighs 0."""
+    used = channel_comments(warehouse).select(
+        "channel_id", F.explode(words(F.col("comment_text"))).alias("word")
+    )
+    uses = staged_table(used.groupBy("channel_id", "word").agg(F.count("*").alias("uses")))
+    channels, spread = uses.select("channel_id").distinct().count(), F.count("*")
+    idf = (1 - 1 / spread) * F.log((channels + 1) / spread)
+    weighted = lookup(uses, uses.groupBy("word").agg(idf.alias("idf")), ["word"])
+    damped = 1 + F.log2("uses")
+    return staged_table(weighted.withColumns({"damped": damped, "tfidf": damped * F.col("idf")}))
 
-def _vocabulary(uses: DataFrame, size: int, max_spread: float) -> dict[str, float]:
-    """The idf of the ``size`` most widespread words that several, but not most, channels have."""
-    channels = uses.select("channel_id").distinct().count()
-    spread = uses.where(F.isnotnull("word")).groupBy("word").agg(F.count("*").alias("channels"))
-    telling = spread.where(F.col("channels").between(2, max(2, max_spread * channels)))
-    chosen = telling.orderBy(F.desc("channels"), "word").limit(size).collect()
-    return {row.word: math.log((channels + 1) / row.channels) for row in chosen}
 
+def _documents(uses: DataFrame) -> DataFrame:
+    """``channel_id, pull, length, features``: each channel's hashed vector and its weight.
 
-def _clusters(uses: DataFrame, idf: dict[str, float], count: int) -> tuple[np.ndarray, np.ndarray]:
-    """The centres and sizes of up to ``count`` clusters of channels, by spherical k-means.
+    No built-in function makes a sparse vector, so its fields are written and read back as one.
+    """
+    hashed = F.xxhash64("word")
+    signed = F.sum(F.when(hashed < 0, -1).otherwise(1) * F.col("tfidf")).alias("value")
+    index = F.pmod(hashed, F.lit(DIMENSIONS)).cast("int").alias("index")
+    entries = uses.groupBy("channel_id", index).agg(signed).where(F.abs("value") > 1e-9)
+    in_order = F.sort_array(F.collect_list(F.struct("index", "value")))
+    sparse = F.struct(F.lit(0), F.lit(DIMENSIONS), in_order["index"], in_order["value"])
+    fields = "struct<type tinyint, size int, indices array<int>, values array<double>>"
+    folder = new_folder(uses.sparkSession, "documents")
+    entries.groupBy("channel_id").agg(
+        (F.count("*") / (F.count("*") + HALF_WEIGHT_WORDS)).alias("pull"),
+        F.sqrt(F.sum(F.col("value") ** 2)).alias("length"),
+        sparse.cast(fields).alias("features"),
+    ).write.parquet(folder)
+    schema = StructType.fromDDL("channel_id string, pull double, length double")
+    return uses.sparkSession.read.schema(schema.add("features", VectorUDT())).parquet(folder)
+
+
+def _main_topics(documents: DataFrame, at_most: int) -> tuple[DataFrame, int]:
+    """The documents with the ``topic`` of their cluster, by spherical k-means, and how many there are.
 
-    Only the longer half of the documents shapes the clusters. A channel with one or two comments
-    would cluster with those that have the same stock phrase, whatever it is about.
+    Starting from too many clusters keeps k-means from lumping two topics together, and lets the
+    data decide how many topics there are.
     """
-    known = uses.sparkSession.createDataFrame(pa.table({"word": list(idf)}))
-    documents = checkpoint(
-        uses.join(F.broadcast(known), "word")
-        .groupBy("channel_id")
-        .agg(F.flatten(F.collect_list(F.array_repeat("word", _damped_uses()))).alias("words"))
-    )
-    usual_length = documents.select(F.percentile_approx(F.size("words"), 0.5)).first()[0]
-    counter = CountVectorizerModel.from_vocabulary(list(idf), "words", "counts")
-    scaler = ElementwiseProduct(scalingVec=list(idf.values()), inputCol="counts", outputCol="tfidf")
-    vectors = scaler.transform(counter.transform(documents.where(F.size("words") >= usual_length)))
-    kmeans = KMeans(k=count, distanceMeasure="cosine", maxIter=10, seed=0, solver="row")
-    model = kmeans.setFeaturesCol("tfidf").fit(vectors)
+    if documents.isEmpty():
+        return documents.drop("features").withColumn("topic", F.lit(0)), 1
+    kmeans = KMeans(k=3 * at_most, distanceMeasure="cosine", maxIter=10, seed=0, solver="row")
+    model = kmeans.setWeightCol("pull").fit(documents)
+    clustered = staged_table(model.transform(documents).drop("features"))
     centres = np.array(model.clusterCenters())
-    return centres, np.array(model.summary.clusterSizes[: len(centres)])
+    sizes = np.zeros(len(centres))
+    for cluster, size in clustered.groupBy("prediction").sum("pull").collect():
+        sizes[cluster] = size
+    topic_of = _merged(centres, sizes, at_most)
+    return clustered.withColumn("topic", F.get(F.lit(topic_of), "prediction")), max(topic_of) + 1
 
 
-def _merged(centres: np.ndarray, sizes: np.ndarray, at_most: int) -> np.ndarray:
-    """Merge the closest clusters until all are distinct and few enough; the largest comes first.
+def _merged(centres: np.ndarray, sizes: np.ndarray, at_most: int) -> list[int]:
+    """The topic of each cluster, after merging until all are distinct and few enough.
 
-    Starting from too many clusters keeps k-means from lumping two topics together, and lets the
-    data decide how many topics there are.
+    Where only their number forces a merge, the one that loses least is taken (Ward's criterion), so
+    that small clusters join their nearest neighbour before any two large ones are joined.
     """
-    large_enough = sizes >= min(MIN_TOPIC_SIZE * sizes.sum(), sizes.max())
-    centres, sizes = centres[large_enough], sizes[large_enough]
-    while len(centres) > 1:
-        cosines = centres @ centres.T - 2 * np.eye(len(centres))
-        kept, absorbed = np.unravel_index(cosines.argmax(), cosines.shape)
-        if len(centres) <= at_most and cosines.max() < SAME_TOPIC_COSINE:
+    groups = [[cluster] for cluster in np.flatnonzero(sizes)]
+    topic_of, (centres, sizes) = [0] * len(sizes), (centres[sizes > 0], sizes[sizes > 0])
+    while len(groups) > 1:
+        cosines = centres @ centres.T
+        np.fill_diagonal(cosines, -np.inf)
+        if cosines.max() >= SAME_TOPIC_COSINE:
+            losses = -cosines
+        elif len(groups) > at_most:
+            losses = (1 - cosines) * np.outer(sizes, sizes) / np.add.outer(sizes, sizes)
+        else:
             break
+        kept, absorbed = sorted(np.unravel_index(losses.argmin(), losses.shape))
         joint = sizes[kept] * centres[kept] + sizes[absorbed] * centres[absorbed]
         centres[kept], sizes[kept] = joint / np.linalg.norm(joint), sizes[kept] + sizes[absorbed]
         centres, sizes = np.delete(centres, absorbed, axis=0), np.delete(sizes, absorbed)
-    return centres[np.argsort(-sizes, kind="stable")]
+        groups[kept] += groups.pop(absorbed)
+    for topic, at in enumerate(np.argsort(-sizes, kind="stable")):
+        for cluster in groups[at]:
+            topic_of[cluster] = topic
+    return topic_of
 
 
-def _shares(uses: DataFrame, word_topics: DataFrame, labels: list[str]) -> DataFrame:
-    """Split each channel's words among the topics. The vocabulary's size bounds the broadcast."""
-    parts = F.map_from_entries(F.collect_list(F.struct("topic", "part"))).alias("parts")
-    weights = [total(_damped_uses() * F.col("parts")[topic]) for topic in range(len(labels))]
-    channels = (
-        uses.join(F.broadcast(word_topics.groupBy("word").agg(parts)), "word", "left")
-        .groupBy("channel_id")
-        .agg(
-            F.array(*weights).alias("weights"),
-            total(F.when(F.isnotnull("parts"), F.col("uses"))).alias("modelled_words"),
-        )
-        .withColumn("all_weight", F.aggregate("weights", F.lit(0.0), lambda a, b: a + b))
+def _word_parts(uses: DataFrame, documents: DataFrame, topics: int) -> DataFrame:
+    """``word, topic, distinctive, part``, where a word weighs more than twice its median in a topic.
+
+    A word has at most one row per topic, so the windows are small.
+    """
+    sizes = documents.groupBy("topic").agg(F.sum("pull").alias("size"))
+    sums = (
+        lookup(uses.where(F.col("tfidf") > 0), documents, ["channel_id"])
+        .groupBy("word", "topic")
+        .agg(F.sum(F.col("pull") * F.col("tfidf") / F.col("length")).alias("summed"))
     )
-    return channels.select("*", F.posexplode("weights").alias("topic", "weight")).select(
-        "channel_id",
+    weight, word = F.col("summed") / F.col("size"), Window.partitionBy("word")
+    highest_first = F.sort_array(F.collect_list(weight).over(word), asc=False)
+    median = F.coalesce(F.get(highest_first, max(topics // 2, 1)), F.lit(0.0))
+    parts = lookup(sums, sizes, ["topic"]).select(
+        "word",
         "topic",
-        F.get(F.lit(labels), "topic").alias("topic_words"),
-        F.coalesce(F.try_divide("weight", "all_weight"), F.lit(1 / len(labels))).alias("share"),
-        "modelled_words",
+        (weight - 2 * median).alias("distinctive"),
+        ((weight - 2 * median) / F.sum(weight).over(word)).alias("part"),
     )
+    parts = parts.where(F.col("distinctive") > 0)
+    return parts.withColumn("is_first_part", F.col("topic") == F.min("topic").over(word))

@@ -10,13 +10,15 @@ from pyspark.sql import functions as F
 
 from channelhouse.analytics.sql import CHANNEL_COMMENTS, VIDEO_TAGS
 from channelhouse.learning import queries
+from channelhouse.learning.recommendations import recommend_channels
+from channelhouse.learning.tagging import suggest_tags
 from channelhouse.learning.topics import comment_topics
 from channelhouse.learning.views import predict_views
 from channelhouse.loading.sql import latest
 from channelhouse.model import Tables
 from channelhouse.reports.sql import CHANNEL_VIDEOS
-from channelhouse.sources.tables import warehouse_tables
-from tests.support import assert_same_rows, rows, run_sql, write_tables
+from channelhouse.sources.tables import lake_tables, warehouse_tables
+from tests.support import assert_same_rows, rows, run_sql
 
 
 @pytest.fixture(params=["sf0.1", "awkward"])
@@ -141,25 +143,78 @@ def test_suggested_tags_beat_the_most_common(spark, data_dir, has_signal):
         assert hits >= 2.5 * sum(bool(tags & set(common[:3])) for tags in scored.values())
 
 
-def test_planted_topics_are_found(spark, tmp_path):
+def chained(comments):
+    """Warehouse tables around comments, in which each video is the only one of its channel."""
+    parents = comments.select("video_id").distinct()
+    parents = parents.withColumns(
+        dict.fromkeys(["playlist_id", "channel_id", "channel_name"], F.col("video_id"))
+    )
+    return Tables.of(
+        channels=parents, playlists=parents, videos=parents["video_id", "playlist_id"], comments=comments
+    )
+
+
+def test_recommendations_find_circles_of_two_hundred_channels(spark):
+    """Each of 60,000 authors comments ten times before the cut, and once after, in their circle."""
+    comments = spark.range(660_000).selectExpr(
+        "string(id) AS comment_id",
+        "string(id div 11) AS comment_author",
+        "string(id div 11 % 10 * 200 + pmod(xxhash64(id), 200)) AS video_id",
+        "make_timestamp_ntz(if(id % 11 < 10, 2022, 2024), 1, int(id % 11) + 1, 0, 0, 0)"
+        " AS comment_published_date",
+    )
+    later = comments.where(F.year("comment_published_date") == 2024)
+    visits = later.select("comment_author", F.col("video_id").alias("channel_id"))
+    hits = recommend_channels(chained(comments)).join(visits, visits.columns).count()
+    # Five channels picked by popularity alone lie in an author's circle one time in ten.
+    assert hits > 8 * 60_000 * 5 / 2000
+
+
+def test_rules_are_read_as_deep_as_an_author_needs(spark):
+    """The author "all" knows every channel to which the hub's first hundred rules lead."""
+    visits = [(f"fan {n} {copy}", c) for n in range(100) for copy in "ab" for c in ("hub", f"c{n}")]
+    visits += [("one", "hub"), ("one", "rare"), *((f"loner {n}", "popular") for n in range(9))]
+    visits += [("all", channel) for channel in ("hub", *(f"c{n}" for n in range(100)))]
+    comments = spark.createDataFrame(visits, "comment_author string, video_id string").withColumns(
+        {"comment_id": F.lit(""), "comment_published_date": F.expr("timestamp_ntz '2022-01-01'")}
+    )
+    chosen = recommend_channels(chained(comments), count=1).where("comment_author = 'all'")
+    assert rows(chosen, "channel_id") == [("rare",)]
+
+
+def test_tags_are_suggested_where_each_title_word_owns_three_hundred(spark, empty_dir):
+    videos = spark.range(40_000).selectExpr(
+        "string(id) AS video_id",
+        "concat('word', id % 20) AS video_name",
+        "transform(array(0, 1, 2), n -> concat(id % 20, '/', pmod(xxhash64(id, n), 300))) AS tags",
+        "make_timestamp_ntz(if(id < 20000, 2022, 2023), 1, 1, 0, 0, 0) AS published_date",
+    )
+    records = lake_tables(spark, empty_dir).videos.unionByName(videos, allowMissingColumns=True)
+    hits = suggest_tags(records).join(videos, "video_id").where("array_contains(tags, tag)")
+    # The three commonest of the 6,000 tags meet one of a video's three about this often.
+    assert hits.select("video_id").distinct().count() > 10 * 20_000 * 9 / 6000
+
+
+def test_planted_topics_are_found_however_little_is_said_about_them(spark):
     dice = random.Random(0)
-    themes = [[f"{theme}{n}" for n in range(12)] for theme in ("cook", "game", "trip")]
-    ids = ["channel_id", "playlist_id", "video_id"]
-    channels = [dict.fromkeys(ids, str(number)) for number in range(61)]
-    # Made-up comments: a stop word, then words of the channel's theme. Channel 60 has no words.
-    texts = [(n % 60, " ".join(["the", *dice.choices(themes[n % 3], k=5)])) for n in range(360)]
-    comments = [
-        {"comment_id": str(n), "video_id": str(video), "comment_text": text}
-        for n, (video, text) in enumerate([*texts, (60, None), (60, "🙂")])
+    themes = [[f"{theme}{n}" for n in range(12)] for theme in ("cook", "game", "trip", "knit")]
+    # Made-up comments: a stop word, then words of the channel's theme. The fourth theme has few.
+    texts = [
+        (str(channel), " ".join(["the", *dice.choices(themes[channel % 4], k=5)]))
+        for channel in range(80)
+        for _ in range(2 if channel % 4 == 3 else 12)
     ]
-    parents = dict.fromkeys(["wh_channels", "wh_playlists", "wh_videos"], channels)
-    tables = warehouse_tables(spark, write_tables(tmp_path, **parents, wh_comments=comments))
+    # More than 20,000 words that are all more widespread than those of the themes.
+    texts += [(f"wordy {n}", " ".join(f"w{word}" for word in range(21_000))) for n in range(22)]
+    texts += [("mute", None), ("mute", "🙂"), ("vague", "the")]
+    comments = spark.createDataFrame(texts, "video_id string, comment_text string")
     mixes = defaultdict(dict)
-    for channel_id, _, words, share, _ in rows(comment_topics(tables, topics=3)):
-        mixes[int(channel_id)][words] = share
-    assert list(mixes.pop(60).values()) == pytest.approx([1 / 3] * 3)
-    assert len(mixes) == 60
-    for number, mix in mixes.items():
+    tables = chained(comments.withColumn("comment_id", F.lit("")))
+    for channel_id, _, words, share, _ in rows(comment_topics(tables, topics=5)):
+        mixes[channel_id][words] = share
+    assert "mute" not in mixes and len({words for mix in mixes.values() for words in mix}) == 5
+    for number in range(80):
+        mix = mixes[str(number)]
         main_topic = max(mix, key=mix.get)
         assert sum(mix.values()) == pytest.approx(1) and mix[main_topic] > 0.8
-        assert set(main_topic.split(", ")) <= set(themes[number % 3])
+        assert set(main_topic.split(", ")) <= set(themes[number % 4])
