@@ -14,7 +14,7 @@ from channelhouse.operators.graph import connected_components, pagerank
 from channelhouse.operators.groups import top_per_group
 from channelhouse.operators.joins import lookup
 from channelhouse.operators.ordered import ordered_scan
-from channelhouse.operators.overlap import overlapping_sets
+from channelhouse.operators.overlap import overlapping_sets, spanning_links
 from channelhouse.reports.links import channel_comments
 
 MIN_SHARED_AUTHORS = 3
@@ -72,10 +72,7 @@ def audience_overlap(
     warehouse: Tables, min_shared: int = MIN_SHARED_AUTHORS, min_jaccard: Fraction = MIN_JACCARD
 ) -> DataFrame:
     """The pairs of channels that share enough commenters, in number and as a part of all theirs."""
-    memberships = audience_comments(warehouse).select(
-        F.col("channel_id").alias("set_id"), F.col("comment_author").alias("member")
-    )
-    pairs = overlapping_sets(memberships.distinct(), min_shared, min_jaccard).toDF(
+    pairs = overlapping_sets(_audiences(warehouse), min_shared, min_jaccard).toDF(
         "channel_a", "channel_b", "shared_authors", "audience_a", "audience_b"
     )
     union = F.col("audience_a") + F.col("audience_b") - F.col("shared_authors")
@@ -86,8 +83,7 @@ def audience_communities(
     warehouse: Tables, min_shared: int = MIN_SHARED_AUTHORS, min_jaccard: Fraction = MIN_JACCARD
 ) -> DataFrame:
     """Group the channels that chains of overlapping audiences join, named by their least id."""
-    links = audience_overlap(warehouse, min_shared, min_jaccard)
-    components = connected_components(links.select("channel_a", "channel_b").toDF("a", "b"))
+    components = connected_components(spanning_links(_audiences(warehouse), min_shared, min_jaccard))
     sizes = components.groupBy("component").agg(F.count("*").alias("size"))
     linked = lookup(components, sizes, ["component"]).withColumnRenamed("node", "channel_id")
     return warehouse.channels.join(linked, "channel_id", "left").select(
@@ -97,6 +93,11 @@ def audience_communities(
     )
 
 
+def _audiences(warehouse: Tables) -> DataFrame:
+    memberships = audience_comments(warehouse).select("channel_id", "comment_author")
+    return memberships.distinct().toDF("set_id", "member")
+
+
 def channel_moves(comments: DataFrame) -> DataFrame:
     """``source, target, weight``: how often an author's next comment was on another channel."""
     order = ["comment_published_date", "comment_id"]

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from channelhouse.extraction.endpoints import MAX_VIDEOS
 from channelhouse.functions.arithmetic import ratio
 from channelhouse.functions.walltime import MICROS_PER_DAY, micros_between
 from channelhouse.model import Tables
@@ -14,13 +15,14 @@ CALLS_PER_CHANNEL = 3
 CALLS_PER_VIDEO = 2
 
 
-def harvest_priorities(lake: Tables) -> DataFrame:
+def harvest_priorities(lake: Tables, max_videos: int = MAX_VIDEOS) -> DataFrame:
     """All channels in the order in which to harvest them again; cut it at ``calls_so_far``.
 
     ``unseen_views`` extends a channel's observed daily gain over the days since it was last
     fetched, counted up to the newest fetch of any channel. Channels are ordered by unseen views
     per API call. Those observed for less than a day have no rate yet and come first, the stalest
-    leading. ``api_calls`` assumes as many videos as in the channel's last batch with videos.
+    leading. ``api_calls`` assumes as many videos as in the channel's last batch with videos, up
+    to the ``max_videos`` that a harvest lists.
     """
     fetched, views = F.col("harvested_at"), F.col("channel_views").cast("double")
     counted_at, counted_order = (F.when(views.isNotNull(), value) for value in (fetched, recency()))
@@ -34,7 +36,7 @@ def harvest_priorities(lake: Tables) -> DataFrame:
         lake.videos.groupBy("channel_id", "batch_id")
         .count()
         .groupBy("channel_id")
-        .agg(F.max_by("count", "batch_id").alias("videos"))
+        .agg(F.least(F.max_by("count", "batch_id"), F.lit(max_videos)).alias("videos"))
     )
     now = lake.channels.select(F.max(fetched)).scalar()
     stale_days = micros_between(F.col("last_harvested"), now) / MICROS_PER_DAY

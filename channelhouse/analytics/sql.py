@@ -360,18 +360,20 @@ GROUP BY comment_author QUALIFY 500 * comment_total >= all_comments
 
 SUSPICIOUS_ENGAGEMENT_SQL = rf"""
 WITH steps AS (
-    SELECT video_id,
-           greatest(view_count, 500) / greatest(lag(view_count) OVER in_time, 500) AS views,
-           CASE WHEN like_count > 0 AND lag(like_count) OVER in_time > 0
-                THEN greatest(like_count, 20) / greatest(lag(like_count) OVER in_time, 20)
-           END AS likes
+    SELECT video_id, (lag(view_count) OVER in_time)::DOUBLE AS old_views,
+           (lag(like_count) OVER in_time)::DOUBLE AS old_likes,
+           view_count - old_views AS views, like_count - old_likes AS likes,
+           CASE WHEN like_count > 0 AND old_likes > 0 AND old_views > 0
+                THEN sqrt(old_likes) END AS root,
+           views * (root - 1) ** 2 / old_views AS fewest, views * (root + 1) ** 2 / old_views AS most
     FROM {latest(_COUNTED_VIDEOS, "video_id, harvested_at")}
     WINDOW in_time AS (PARTITION BY video_id ORDER BY harvested_at)
     QUALIFY row_number() OVER in_time > 1
 ),
 counters AS (
-    SELECT video_id, greatest(1 - min(views), 0) AS view_loss,
-           max(views / likes) AS view_lead, max(likes / views) AS like_lead
+    SELECT video_id, greatest(0, max(-views / old_views) FILTER (old_views >= 500)) AS view_loss,
+           max(fewest / greatest(likes, 1)) FILTER (views >= 500 AND fewest >= 20) AS view_lead,
+           max(likes / greatest(most, 1)) FILTER (likes >= 20 AND most IS NOT NULL) AS like_lead
     FROM steps GROUP BY video_id
 ),
 messages AS (
@@ -421,7 +423,7 @@ needs AS (
            greatest(views[-1] - views[1], 0) / span
                * ((epoch_us(max(last_harvested) OVER ()) - epoch_us(last_harvested)) / 86400e6)
                AS unseen_views,
-           3 + 2 * coalesce(videos, 0) AS api_calls
+           3 + 2 * least(coalesce(videos, 0), 50) AS api_calls
     FROM (SELECT channel_id, max(harvested_at) AS last_harvested FROM lake_channels GROUP BY ALL)
     LEFT JOIN rates USING (channel_id) LEFT JOIN sizes USING (channel_id)
 )

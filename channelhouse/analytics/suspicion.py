@@ -15,6 +15,8 @@ from channelhouse.operators.groups import latest_records
 from channelhouse.operators.joins import lookup
 from channelhouse.sources.scratch import checkpoint
 
+_COUNTERS = ("view_count", "like_count")
+
 
 @dataclass(frozen=True)
 class Thresholds:
@@ -34,8 +36,8 @@ def suspicious_engagement(lake: Tables, limits: Thresholds = Thresholds()) -> Da
     """One row per video that shows any of these ``signals``, with the measures behind them.
 
     * ``views_removed``: its views fell between harvests, as when the platform strikes fake ones;
-    * ``views_without_likes``: its views grew by a far greater factor than its likes;
-    * ``likes_without_views``: the reverse;
+    * ``views_without_likes``: it gained far fewer likes than its new views bring at its earlier rate;
+    * ``likes_without_views``: it gained far more;
     * ``more_reactions_than_views``: it has more likes, or more comments, than views;
     * ``pasted_comments``: many of its comments also stand under several other videos;
     * ``dominant_author``: one author wrote many of its comments.
@@ -69,23 +71,26 @@ def suspicious_engagement(lake: Tables, limits: Thresholds = Thresholds()) -> Da
 
 
 def _counter_measures(video_records: DataFrame, limits: Thresholds) -> DataFrame:
-    """Per video, the most extreme step between two harvests on each measure."""
-
-    def growth(counter: str, floor: int) -> Column:
-        before = F.greatest(f"previous_{counter}", F.lit(floor))
-        return ratio(F.greatest(counter, F.lit(floor)), before)
+    """Per video, the most extreme step between two harvests on each measure.
 
-    views = growth("view_count", limits.min_views)
+    The earlier likes are a count with chance in it, so each lead takes them at the end of their
+    likely range that speaks for the video. The minimum sizes only decide whether a step is judged.
+    """
+    old_views, old_likes = (F.col(f"previous_{name}").cast("double") for name in _COUNTERS)
+    views, likes = (F.col(name).cast("double") - F.col(f"previous_{name}") for name in _COUNTERS)
     # A like count of 0 is also what a video with hidden likes reports.
-    shows_likes = (F.col("like_count") > 0) & (F.col("previous_like_count") > 0)
-    likes = F.when(shows_likes, growth("like_count", limits.min_likes))
+    has_rate = (F.col("like_count") > 0) & (old_likes > 0) & (old_views > 0)
+    fewest, most = (ratio(views * (F.sqrt(old_likes) + side) ** 2, old_views) for side in (-1, 1))
+    owes_likes = has_rate & (views >= limits.min_views) & (fewest >= limits.min_likes)
+    gains_likes = has_rate & (likes >= limits.min_likes)
+    loss = F.when(old_views >= limits.min_views, ratio(-views, old_views))
     return (
         snapshot_steps(video_records)
         .groupBy("video_id")
         .agg(
-            F.greatest(1 - F.min(views), F.lit(0.0)).alias("view_loss"),
-            F.max(ratio(views, likes)).alias("view_lead"),
-            F.max(ratio(likes, views)).alias("like_lead"),
+            F.greatest(F.lit(0.0), F.max(loss)).alias("view_loss"),
+            F.max(F.when(owes_likes, fewest / F.greatest(likes, F.lit(1)))).alias("view_lead"),
+            F.max(F.when(gains_likes, likes / F.greatest(most, F.lit(1)))).alias("like_lead"),
         )
     )
 

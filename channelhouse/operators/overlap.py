@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from channelhouse.functions.arithmetic import ceil_div
+from channelhouse.operators.groups import first_per_group
 from channelhouse.operators.joins import every_lane, lookup, one_lane
 from channelhouse.operators.ordered import ordered_scan
 from channelhouse.sources.scratch import checkpoint
@@ -35,6 +36,64 @@ def overlapping_sets(
     ``popular_above`` changes the cost, never the result.
     """
     entries = checkpoint(_entries(memberships, min_shared, popular_above))
+    pairs = _qualifying_pairs(entries, entries, min_shared, min_jaccard, popular_above)
+    small = F.struct(F.col("small").alias("id"), F.col("small_size").alias("size"))
+    large = F.struct(F.col("large").alias("id"), F.col("large_size").alias("size"))
+    first, second = F.least(small, large), F.greatest(small, large)
+    return pairs.select(
+        first["id"].alias("set_a"),
+        second["id"].alias("set_b"),
+        "shared",
+        first["size"].alias("size_a"),
+        second["size"].alias("size_b"),
+    )
+
+
+def spanning_links(
+    memberships: DataFrame,
+    min_shared: int,
+    min_jaccard: Fraction = Fraction(0),
+    popular_above: int = 64,
+) -> DataFrame:
+    """Enough pairs ``a, b`` of ``overlapping_sets`` to connect all that its pairs connect.
+
+    A few bots can link all small sets with each other. So sets with the same popular members form
+    a *family*, headed by its smallest set. Whatever qualifies with a member by popular members alone
+    also qualifies with its head. Popular members therefore propose pairs among heads only, and every
+    other set needs one link at most: to the head with which its family qualifies most easily.
+    """
+    entries = checkpoint(_entries(memberships, min_shared, popular_above))
+    fingerprint = F.array(*(F.bit_xor(F.xxhash64(F.lit(seed), "member")) for seed in (0, 1)))
+    sets = entries.where(F.col("frequency") > popular_above).groupBy("set_id", "size", "popular")
+    sets = checkpoint(sets.agg(fingerprint.alias("family")))
+    heads = checkpoint(first_per_group(sets, ["family"], ["size", "set_id"]))
+    proposers = lookup(entries, heads.select("set_id"), ["set_id"], "left_semi")
+    pairs = checkpoint(_qualifying_pairs(entries, proposers, min_shared, min_jaccard, popular_above))
+
+    offers = (
+        heads.select("set_id", "set_id", "size", "popular")
+        .union(pairs.select("small", "large", "large_size", "shared_popular"))
+        .union(pairs.select("large", "small", "small_size", "shared_popular"))
+        .toDF("set_id", "partner", "partner_size", "shared")
+        .where(F.col("shared") >= min_shared)
+    )
+    p, q = min_jaccard.as_integer_ratio()
+    room = (F.col("shared") * (p + q) - F.col("partner_size") * p).alias("room")
+    offers = lookup(offers, heads.select("set_id", "family"), ["set_id"])
+    easiest = offers.groupBy("family").agg(F.max(F.struct(room, "partner")).alias("best"))
+    joining = lookup(sets, easiest, ["family"]).where(F.col("size") * p <= F.col("best.room"))
+    links = pairs.select("small", "large").union(joining.select("set_id", "best.partner"))
+    return links.toDF("a", "b").where(F.col("a") != F.col("b"))
+
+
+def _qualifying_pairs(
+    entries: DataFrame,
+    proposers: DataFrame,
+    min_shared: int,
+    min_jaccard: Fraction,
+    popular_above: int,
+) -> DataFrame:
+    """The qualifying pairs that share an ordinary member, or of which both are ``proposers``."""
     is_popular = F.col("frequency") > popular_above
     ordinary, popular = entries.where(~is_popular), entries.where(is_popular)
 
@@ -46,7 +105,9 @@ def overlapping_sets(
 
     meetings = lookup(_side(ordinary, "small"), _side(ordinary, "large"), ["member"])
     meetings = meetings.where(_in_order() & (F.col("small_size") >= needed))
-    proposals = _popular_proposals(popular, needed, min_shared, min_jaccard, popular_above)
+    proposals = _popular_proposals(
+        proposers.where(is_popular), needed, min_shared, min_jaccard, popular_above
+    )
     at_best = F.col("shared") + F.least("small_popular", "large_popular")
     candidates = checkpoint(
         meetings.select(*_PAIR, F.lit(1).alias("shared"))
@@ -55,23 +116,13 @@ def overlapping_sets(
         .agg(F.sum("shared").alias("shared"))
         .where(at_best >= needed)
     )
-
-    pairs = (
-        candidates.unionByName(_shared_popular_members(candidates, popular))
+    in_both = _shared_popular_members(candidates, popular).withColumn("is_popular", F.lit(True))
+    return (
+        candidates.unionByName(in_both, allowMissingColumns=True)
         .groupBy(_PAIR)
-        .agg(F.sum("shared").alias("shared"))
+        .agg(F.sum("shared").alias("shared"), F.count("is_popular").alias("shared_popular"))
         .where(F.col("shared") >= needed)
     )
-    small = F.struct(F.col("small").alias("id"), F.col("small_size").alias("size"))
-    large = F.struct(F.col("large").alias("id"), F.col("large_size").alias("size"))
-    first, second = F.least(small, large), F.greatest(small, large)
-    return pairs.select(
-        first["id"].alias("set_a"),
-        second["id"].alias("set_b"),
-        "shared",
-        first["size"].alias("size_a"),
-        second["size"].alias("size_b"),
-    )
 
 
 def _entries(memberships: DataFrame, min_shared: int, popular_above: int) -> DataFrame:

@@ -9,6 +9,9 @@ from tests.support import NOON, rows, write_tables
 HISTORIES = {
     "steady": [(1000, 50), (1100, 55)],
     "viral": [(1000, 50), (90_000, 4400)],
+    "viral from few likes": [(600, 6), (60_000, 600)],
+    "viral from few views": [(200, 20), (2000, 200)],
+    "viral from nothing": [(10, 1), (10**9, 10**8)],
     "tiny": [(2, 1), (40, 1)],
     "hidden likes": [(1000, 0), (90_000, 0)],
     "purged": [(10_000, 400), (8000, 400)],
