@@ -13,33 +13,50 @@ from pyspark.sql import functions as F
 
 from channelhouse.analytics import queries as analytics_queries
 from channelhouse.extraction import queries as extraction_queries
+from channelhouse.extraction.calls import with_retries
+from channelhouse.extraction.diagnostics import retry_list
 from channelhouse.extraction.endpoints import MAX_COMMENTS, MAX_VIDEOS
 from channelhouse.learning import queries as learning_queries
 from channelhouse.loading import queries as loading_queries
-from channelhouse.model import COMMENT, REQUEST_KEY, RESPONSE_SCHEMA, VIDEO
+from channelhouse.model import COMMENT, REQUEST_KEY, REQUEST_SCHEMA, RESPONSE_SCHEMA, VIDEO
 from channelhouse.plans import queries as job_queries
 from channelhouse.plans.compact import compact_comments, read_compacted
 from channelhouse.plans.end_to_end import run_all
 from channelhouse.plans.harvest import ERROR_MODES, HarvestError, harvest
 from channelhouse.plans.history import merge_history, read_history
-from channelhouse.plans.load import CONFLICT_MODES, KeyViolationError, load
+from channelhouse.plans.load import (
+    CONFLICT_MODES,
+    KeyViolationError,
+    load,
+    load_chosen_channels,
+    load_tally,
+)
 from channelhouse.plans.publish import publish_reports
-from channelhouse.plans.refresh import refresh_channels, refresh_videos
+from channelhouse.plans.purge import purge, purge_log
+from channelhouse.plans.refresh import refresh
 from channelhouse.reports import queries as report_queries
 from channelhouse.reports.menu import MENU, report_by_number
+from channelhouse.reports.standard import FOLDED
 from channelhouse.session import build_session
 from channelhouse.sources.lake import Lake
 from channelhouse.sources.landing import read_landed
 from channelhouse.sources.store import Store
-from channelhouse.sources.tables import lake_tables, request_table, response_table, warehouse_tables
+from channelhouse.sources.tables import (
+    lake_tables,
+    request_table,
+    response_table,
+    retry_table,
+    warehouse_tables,
+)
 from channelhouse.sources.warehouse import Warehouse
 from channelhouse.streaming import queries as streaming_queries
-from channelhouse.streaming.bursts import BURSTS, start_bursts
+from channelhouse.streaming.bursts import read_bursts, start_bursts
 from channelhouse.streaming.call_health import CALL_HEALTH, start_call_health
 from channelhouse.streaming.channel_totals import CHANNEL_TOTALS, start_channel_totals
 from channelhouse.streaming.comment_load import start_comment_load
 from channelhouse.streaming.daily_comments import DAILY_COMMENTS, start_daily_comments
 from channelhouse.streaming.extraction import start_comment_extraction, start_video_extraction
+from channelhouse.streaming.harvest import start_harvest, waiting_comments
 from channelhouse.streaming.keyed_table import KeyedTable
 from channelhouse.streaming.runner import watch_folder
 
@@ -76,6 +93,10 @@ OUTPUTS = {
     "harvest_quarantine": (Lake, Lake.quarantine),
     "request_log": (Lake, Lake.request_log),
     "load_quarantine": (Warehouse, Warehouse.quarantine),
+    "load_tally": (Warehouse, load_tally),
+    "unknown_channels": (Warehouse, Warehouse.unknown_channels),
+    "waiting_comments": (Warehouse, waiting_comments),
+    "purge_log": (Store, purge_log),
     "violations": (Warehouse, Warehouse.violations),
     "batch_log": (Warehouse, Warehouse.batch_log),
     "channel_log": (Warehouse, Warehouse.channel_log),
@@ -84,9 +105,11 @@ OUTPUTS = {
     "call_health": (Store, _current_rows(CALL_HEALTH)),
     "channel_totals": (Store, _current_rows(CHANNEL_TOTALS)),
     "daily_comments": (Store, _current_rows(DAILY_COMMENTS)),
-    "discussion_bursts": (Store, _current_rows(BURSTS)),
+    "discussion_bursts": (Store, read_bursts),
 }
 
+NAME_COLLATIONS = {"exact": None, "folded": FOLDED}
+
 FOLDER_HELP = {
     "data": "data folder with one <table>.parquet per table",
     "lake": "lake folder",
@@ -126,24 +149,44 @@ def _landed_input(spark: SparkSession, options: Namespace) -> tuple[DataFrame, D
     return requests, response_table(spark, options.data)
 
 
+def _chosen_channels(spark: SparkSession, options: Namespace) -> DataFrame | None:
+    if options.channel_table:
+        return spark.read.parquet(options.channel_table).select("channel_id")
+    if options.channel_ids:
+        return spark.range(1).select(F.explode(F.lit(options.channel_ids)).alias("channel_id"))
+    return None
+
+
 def _harvest(spark: SparkSession, options: Namespace) -> None:
-    """Turn landed responses into lake records."""
+    """Turn landed responses into lake records, or complete stored batches."""
+    requests, responses = _landed_input(spark, options)
+    retries = retry_table(spark, options.data) if options.retries else None
     batches = harvest(
-        *_landed_input(spark, options),
+        requests,
+        responses,
         Lake(spark, options.lake),
         options.batches,
+        retries=retries,
         on_error=options.on_error,
         max_videos=options.max_videos,
         max_comments=options.max_comments,
     )
     print("harvested:", ", ".join(batches) or "nothing new")
+    if options.retries:
+        print("calls that still fail:")
+        requests = requests.where(F.col("batch_id").isin(options.batches or batches))
+        _deliver(retry_list(requests, with_retries(responses, retries), options.max_videos), options)
 
 
 def _load(spark: SparkSession, options: Namespace) -> None:
-    """Load waiting lake batches into the warehouse."""
+    """Load waiting lake records into the warehouse."""
+    lake, warehouse = _existing(Lake(spark, options.lake)), Warehouse(spark, options.warehouse)
+    if (chosen := _chosen_channels(spark, options)) is not None:
+        load_chosen_channels(lake.tables(), warehouse, chosen, options.batches)
+        return
     batches = load(
-        _existing(Lake(spark, options.lake)).tables(),
-        Warehouse(spark, options.warehouse),
+        lake.tables(),
+        warehouse,
         options.batches,
         on_conflict=options.on_conflict,
         on_table_written=lambda entity: print("wrote", entity.table),
@@ -157,13 +200,13 @@ def _report(spark: SparkSession, options: Namespace) -> None:
     reports = [report_by_number(number) for number in options.numbers]
     if options.out:
         store = Store(spark, options.out)
-        publish_reports(tables, store, options.numbers)
+        publish_reports(tables, store, options.numbers, NAME_COLLATIONS[options.names])
         for report in reports:
             print(*store.current().folders(report.name))
         return
     for report in reports:
         print(f"{report.number}. {inspect.getdoc(report.compute)}")
-        report.labelled(tables).show(options.rows, truncate=60)
+        report.labelled(tables, NAME_COLLATIONS[options.names]).show(options.rows, truncate=60)
 
 
 def _run(spark: SparkSession, options: Namespace) -> None:
@@ -176,10 +219,16 @@ def _run(spark: SparkSession, options: Namespace) -> None:
 def _refresh(spark: SparkSession, options: Namespace) -> None:
     """After a load, update channels and videos to their newest lake records."""
     lake = _existing(Lake(spark, options.lake)).tables()
-    lake = lake.in_batches(options.batches) if options.batches else lake
-    warehouse = _existing(Warehouse(spark, options.warehouse))
-    refresh_channels(lake, warehouse)
-    refresh_videos(lake, warehouse)
+    refresh(lake, _existing(Warehouse(spark, options.warehouse)), options.batches)
+
+
+def _purge(spark: SparkSession, options: Namespace) -> None:
+    """Erase the private channels, or the given ones, from the warehouse and the lake."""
+    stores = _existing(Lake(spark, options.lake)), _existing(Warehouse(spark, options.warehouse))
+    purge(*stores, _chosen_channels(spark, options))
+    print("to finish the erasure, remove these paths while no job is running:")
+    for store in stores:
+        print(*store.unused_paths(), sep="\n")
 
 
 def _history(spark: SparkSession, options: Namespace) -> None:
@@ -230,10 +279,20 @@ def _stream(spark: SparkSession, options: Namespace) -> None:
     start(*inputs, kind(spark, options.store), every=options.every).awaitTermination()
 
 
+def _follow(spark: SparkSession, options: Namespace) -> None:
+    """Harvest and load continuously, as files land in channel_requests/ and responses/."""
+    requests, responses = (
+        watch_folder(spark, f"{options.input}/{table}", schema, options.files, options.format)
+        for table, schema in [("channel_requests", REQUEST_SCHEMA), ("responses", RESPONSE_SCHEMA)]
+    )
+    lake, warehouse = Lake(spark, options.lake), Warehouse(spark, options.warehouse)
+    start_harvest(requests, responses, lake, warehouse, options.every).awaitTermination()
+
+
 def _unused(spark: SparkSession, options: Namespace) -> None:
-    """List the folders of replaced and unfinished writes, which no reader needs."""
-    for folder in _existing(Store(spark, options.store)).unused_folders():
-        print(folder)
+    """List the replaced and unfinished folders and files, which no reader needs."""
+    for path in _existing(Store(spark, options.store)).unused_paths():
+        print(path)
 
 
 def build_parser() -> ArgumentParser:
@@ -256,6 +315,9 @@ def build_parser() -> ArgumentParser:
     harvesting.add_argument("--on-error", choices=ERROR_MODES, default="raise")
     harvesting.add_argument("--max-videos", type=int, default=MAX_VIDEOS, help="per channel")
     harvesting.add_argument("--max-comments", type=int, default=MAX_COMMENTS, help="per video")
+    harvesting.add_argument(
+        "--retries", action="store_true", help="also use retry_responses; list what still fails"
+    )
 
     loading = command(_load, "lake", "warehouse")
     loading.add_argument("--on-conflict", choices=CONFLICT_MODES, default="error")
@@ -263,9 +325,13 @@ def build_parser() -> ArgumentParser:
     numbers = [report.number for report in MENU]
     reporting = command(_report, "warehouse")
     reporting.add_argument("--numbers", type=int, nargs="+", choices=numbers, default=numbers)
+    reporting.add_argument(
+        "--names", choices=NAME_COLLATIONS, default="exact", help="folded ignores case and accents"
+    )
 
     running = command(_run, "data", "lake", "warehouse")
     refreshing = command(_refresh, "lake", "warehouse")
+    purging = command(_purge, "lake", "warehouse")
     merging = command(_history, "lake", "out")
     command(_compact, "lake", "out")
     command(_adopt, "data", "lake", "warehouse")
@@ -280,10 +346,8 @@ def build_parser() -> ArgumentParser:
 
     streaming = command(_stream, "input", "store")
     streaming.add_argument("name", choices=STREAMS)
-    streaming.add_argument("--format", choices=["parquet", "json"], default="parquet")
-    streaming.add_argument("--files", type=int, default=1000, help="most files per increment")
-    streaming.add_argument("--every", help="keep polling at this interval, such as '5 minutes'")
     streaming.add_argument("--warehouse", help="warehouse folder, for daily_comments")
+    following = command(_follow, "input", "lake", "warehouse")
 
     showing = command(_show, "store")
     showing.add_argument("name", choices=OUTPUTS)
@@ -297,9 +361,17 @@ def build_parser() -> ArgumentParser:
             metavar=("BATCH", "CHANNEL_ID"),
             help="a batch id and the channels to harvest as that batch, in place of the requests",
         )
+    for added in (loading, purging):
+        chosen = added.add_mutually_exclusive_group()
+        chosen.add_argument("--channel-ids", nargs="+", help="only these channels, each as a whole")
+        chosen.add_argument("--channel-table", help="the same, from a Parquet table's channel_id")
+    for added in (streaming, following):
+        added.add_argument("--format", choices=["parquet", "json"], default="parquet")
+        added.add_argument("--files", type=int, default=1000, help="most files per increment")
+        added.add_argument("--every", help="keep polling at this interval, such as '5 minutes'")
     for added in (harvesting, loading, refreshing, merging):
         added.add_argument("--batches", nargs="+", help="batch ids; all by default")
-    for added in (reporting, running, querying, showing):
+    for added in (harvesting, reporting, running, querying, showing):
         added.add_argument("--out", help=FOLDER_HELP["out"])
         added.add_argument("--rows", type=int, default=20, help="how many rows to show")
     return parser

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from channelhouse.loading.shape import with_own_sentinel
 from channelhouse.model import COMMENT, ENTITIES, PLAYLIST, Entity, Tables, union_all
-from channelhouse.operators.joins import lookup, salted_lookup
+from channelhouse.operators.joins import lookup, narrowed, salted_lookup
 from channelhouse.sources.scratch import staged_table
 
 ENTITY_KEY = ["id", "entity"]
@@ -37,19 +37,22 @@ def claimed_keys(lake: Tables, *keep: str) -> DataFrame:
     )
 
 
-def with_warehouse_presence(keys: DataFrame, warehouse: Tables) -> DataFrame:
-    """Add ``in_warehouse`` to a frame that has at most one row per ``entity, id`` and batch."""
-    loaded = warehouse.inventory().select(*ENTITY_KEY, F.lit(True).alias("in_warehouse"))
+def with_warehouse_presence(keys: DataFrame, warehouse: Tables, named: DataFrame) -> DataFrame:
+    """Add ``in_warehouse`` to a frame that has at most one row per ``entity, id`` and batch.
+
+    ``named`` has the same ids, with any repeats. The warehouse's other keys are not shuffled.
+    """
+    loaded = narrowed(warehouse.inventory(), named.select("id"))
+    loaded = loaded.select(*ENTITY_KEY, F.lit(True).alias("in_warehouse"))
     return keys.join(loaded, ENTITY_KEY, "left").fillna({"in_warehouse": False})
 
 
 def primary_key_violations(lake: Tables, warehouse: Tables) -> DataFrame:
     """The ids of each batch that are null, repeated within the batch or loaded already."""
-    counts = (
-        claimed_keys(lake).groupBy("batch_id", *ENTITY_KEY).agg(F.count("*").alias("batch_records"))
-    )
+    claims = claimed_keys(lake)
+    counts = claims.groupBy("batch_id", *ENTITY_KEY).agg(F.count("*").alias("batch_records"))
     return (
-        with_warehouse_presence(counts, warehouse)
+        with_warehouse_presence(counts, warehouse, claims)
         .where(F.isnull("id") | (F.col("batch_records") > 1) | F.col("in_warehouse"))
         .select("batch_id", "entity", "id", "batch_records", "in_warehouse")
     )

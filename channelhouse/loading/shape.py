@@ -30,14 +30,17 @@ def with_playlist(videos: DataFrame, playlists: DataFrame) -> DataFrame:
     return lookup(videos, firsts, CHANNEL_IN_BATCH, "left")
 
 
-def candidates(lake: Tables) -> Tables:
-    """Lake records with all warehouse columns, and still with their storage columns."""
+def candidates(lake: Tables, playlists: DataFrame | None = None) -> Tables:
+    """Lake records with all warehouse columns, and still with their storage columns.
+
+    Videos are stamped from the records in ``playlists``, which by default are those of ``lake``.
+    """
 
     def shaped(entity: Entity) -> DataFrame:
         if entity is PLAYLIST:
             return with_own_sentinel(lake.playlists)
         if entity is VIDEO:
-            return with_playlist(lake.videos, lake.playlists)
+            return with_playlist(lake.videos, lake.playlists if playlists is None else playlists)
         return lake[entity]
 
     return Tables(shaped)

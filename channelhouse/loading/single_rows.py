@@ -8,14 +8,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from channelhouse.loading.keys import record_keys
-from channelhouse.model import COMMENT, Entity, Tables
+from channelhouse.model import COMMENT, Entity, Tables, union_all
 from channelhouse.operators.groups import first_per_group
-from channelhouse.operators.joins import lookup, salted_lookup
+from channelhouse.operators.joins import lookup, narrowed, salted_lookup
+from channelhouse.sources.scratch import staged_table
 
 
 class RowVerdicts(NamedTuple):
-    """The rows to load, and the keys of the records set aside. All other records are skipped."""
+    """The rows that have an id and a parent, those of them to load, and the keys of all others."""
 
+    eligible: DataFrame
     accepted: DataFrame
     set_aside: DataFrame
 
@@ -25,26 +27,36 @@ def decide_rows(
 ) -> RowVerdicts:
     """Check one entity's rows from any number of batches as if they loaded one batch at a time.
 
-    ``new_parents`` are the parent rows that the same run has accepted. Such a parent exists from
-    its batch on, so comparing batch ids replaces a pass over the warehouse for every batch.
+    ``new_parents`` are the eligible parent rows of the same run. Such a parent exists from its
+    batch on, so comparing batch ids replaces a pass over the warehouse for every batch. A row that
+    is ``retried`` was set aside before, and no parent from a later batch helps it.
+
+    Of the warehouse, only the keys that the rows may name are shuffled.
     """
     reason = F.when(F.isnull(entity.key), "id is null")
     if entity.parent:
         link = entity.parent.key
-        old = warehouse[entity.parent].select(link, F.lit("").alias("parent_since"))
-        new = new_parents.select(link, F.col("batch_id").alias("parent_since"))
+        old = narrowed(warehouse[entity.parent], rows.select(link))
+        old = old.select(link, "batch_id", F.lit(True).alias("is_old"))
+        parents = union_all([old, new_parents.select(link, "batch_id")]).groupBy(link)
+        parents = parents.agg(F.min("batch_id").alias("since"), F.some("is_old").alias("is_old"))
         if entity is COMMENT:
-            rows = salted_lookup(rows, old.unionByName(new), link, "record_id", "left")
+            rows = salted_lookup(rows, parents, link, "record_id", "left")
         else:
-            rows = lookup(rows, old.unionByName(new), [link], "left")
-        has_parent = F.coalesce(F.col("parent_since") <= F.col("batch_id"), F.isnull(link))
+            rows = lookup(rows, parents, [link], "left")
+        in_time = (F.col("since") <= F.col("batch_id")) | (F.col("is_old") & ~F.col("retried"))
         reason = reason.when(
-            ~has_parent, F.format_string(f"{entity.parent.name} %s is not loaded", link)
+            ~F.coalesce(in_time, F.isnull(link)),
+            F.format_string(f"{entity.parent.name} %s is not loaded", link),
         )
-    rows = rows.withColumn("reason", reason)
+        rows = staged_table(rows.select("record_id", *entity.warehouse_columns, reason.alias("reason")))
+    else:
+        rows = rows.withColumn("reason", reason)
     eligible = rows.where(F.isnull("reason"))
     firsts = first_per_group(eligible, [entity.key], ["batch_id", "record_id"])
+    known = narrowed(warehouse[entity].select(entity.key), eligible.select(entity.key))
     return RowVerdicts(
-        accepted=firsts.join(warehouse[entity].select(entity.key), entity.key, "left_anti"),
+        eligible,
+        accepted=firsts.join(known, entity.key, "left_anti"),
         set_aside=record_keys(rows.where(F.isnotnull("reason")), entity, "reason"),
     )

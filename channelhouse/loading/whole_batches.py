@@ -49,19 +49,15 @@ def _doubtful_ids(lake: Tables, warehouse: Tables) -> DataFrame:
         )
         for entity in MAY_BE_ORPHANED
     )
-    uses = (
-        union_all([owners, union_all(children).where(F.isnotnull("id"))])
-        .groupBy("batch_id", *ENTITY_KEY)
-        .agg(
-            F.count_if("is_owner").alias("records"),
-            F.count_if(~F.col("is_owner")).alias("children"),
-        )
+    named = union_all([owners, union_all(children).where(F.isnotnull("id"))])
+    uses = named.groupBy("batch_id", *ENTITY_KEY).agg(
+        F.count_if("is_owner").alias("records"), F.count_if(~F.col("is_owner")).alias("children")
     )
     # An id has one row per batch here, so this window is small.
     before = Window.partitionBy(ENTITY_KEY).orderBy("batch_id")
     before = before.rowsBetween(Window.unboundedPreceding, -1)
     holders = F.collect_list(F.when(F.col("records") > 0, F.col("batch_id"))).over(before)
-    uses = with_warehouse_presence(uses.withColumn("earlier_holders", holders), warehouse)
+    uses = with_warehouse_presence(uses.withColumn("earlier_holders", holders), warehouse, named)
     return uses.where(
         F.isnull("id")
         | (F.col("records") != 1)

@@ -20,68 +20,81 @@ from channelhouse.model import (
     Tables,
     batch_ids,
 )
-from channelhouse.operators.joins import lookup
-from channelhouse.sources.scratch import checkpoint
+from channelhouse.operators.joins import lookup, matching
+from channelhouse.sources.scratch import checkpoint, staged_table
 
 UNIT = CHANNEL_IN_BATCH
 
 
 class ChannelVerdicts(NamedTuple):
-    """The verdict per unit, the lake records that may load, and the keys of those that may not."""
+    """The verdict per unit, the records that may load, their keys, and the keys of the others."""
 
     units: DataFrame
     accepted: Tables
+    loaded: DataFrame
     set_aside: DataFrame
 
 
-def decide_channels(lake: Tables, warehouse: Tables) -> ChannelVerdicts:
-    """Check each unit against the warehouse plus the units accepted from earlier batches."""
-    owned = Tables(lambda entity: _owned_comments(lake) if entity is COMMENT else lake[entity])
+def decide_channels(
+    records: Tables, lake: Tables, warehouse: Tables, chosen: DataFrame | None = None
+) -> ChannelVerdicts:
+    """Check each unit against the warehouse plus the units accepted from earlier batches.
+
+    ``records`` are those that wait, and ``lake`` has all records of their batches. If ``chosen``
+    names distinct channels, only those form units, and the records that they don't own are ignored.
+    """
+    known = lake.channels.select(UNIT).distinct()
+    if chosen is not None:
+        known = known.join(chosen, "channel_id", "left_semi")
+    known = checkpoint(known)
+
+    def with_owner(entity: Entity) -> DataFrame:
+        rows = records[entity]
+        if entity is COMMENT:
+            rows = lookup(rows, _video_owners(lake.videos, known), VIDEO_IN_BATCH, "left")
+        return rows if chosen is None else staged_table(matching(rows, known))
+
+    owned = Tables(with_owner)
     fault = (
         F.when(F.isnull("id"), "id is null")
         .when(F.col("in_warehouse"), "id is loaded already")
         .otherwise("id is repeated in the batch")
     )
-    faults = primary_key_violations(lake, warehouse).select(
+    faults = primary_key_violations(records if chosen is None else owned, warehouse).select(
         "batch_id", *ENTITY_KEY, F.concat_ws(" ", "entity", fault).alias("fault")
     )
     claims = claimed_keys(owned, "channel_id")
     claims = checkpoint(lookup(claims, faults, [*ENTITY_KEY, "batch_id"], "left"))
 
     entity = F.col("entity")
-    units = checkpoint(
-        claims.groupBy(UNIT)
-        .agg(
-            F.some(entity == CHANNEL.name).alias("has_channel"),
-            F.count_if(entity == VIDEO.name).alias("videos"),
-            F.count_if(entity == COMMENT.name).alias("comments"),
-            F.min("fault").alias("fault"),
-        )
-        .where("has_channel")
+    units = claims.groupBy(UNIT).agg(
+        F.count_if(entity == VIDEO.name).alias("videos"),
+        F.count_if(entity == COMMENT.name).alias("comments"),
+        F.min("fault").alias("fault"),
     )
+    units = checkpoint(units.join(known, UNIT, "left_semi"))
     sound_claims = lookup(claims, units.where(F.isnull("fault")), UNIT, "left_semi")
     units = checkpoint(_verdicts(units, _too_late(sound_claims)))
 
     def accepted(entity: Entity) -> DataFrame:
         return lookup(owned[entity], units.where("loaded"), UNIT, "left_semi")
 
-    set_aside = lookup(claims, units, UNIT, "left").fillna(
+    judged = lookup(claims, units, UNIT, "left").fillna(
         {"loaded": False, "reason": "belongs to no channel record of its batch"}
     )
-    set_aside = set_aside.where(~F.col("loaded")).select(
-        "batch_id", "entity", "record_id", "id", "reason"
-    )
-    return ChannelVerdicts(units, Tables(accepted), set_aside)
+    keys = ["batch_id", "entity", "record_id", "id"]
+    loaded = judged.where("loaded").select(*keys, "channel_id")
+    set_aside = judged.where(~F.col("loaded")).select(*keys, "reason")
+    return ChannelVerdicts(units, Tables(accepted), loaded, set_aside)
 
 
-def _owned_comments(lake: Tables) -> DataFrame:
-    """Comments with the ``channel_id`` of a unit that owns their video, or null.
+def _video_owners(videos: DataFrame, units: DataFrame) -> DataFrame:
+    """For each video of a batch, the ``channel_id`` of a unit that owns it.
 
     If several units hold the video, all are refused for the repeated id, so one owner is enough.
     """
-    videos = lookup(lake.videos, lake.channels.select(UNIT).distinct(), UNIT, "left_semi")
-    owners = videos.groupBy(VIDEO_IN_BATCH).agg(F.min("channel_id").alias("channel_id"))
-    return lookup(lake.comments, owners, VIDEO_IN_BATCH, "left")
+    owned = lookup(videos, units, UNIT, "left_semi")
+    return owned.groupBy(VIDEO_IN_BATCH).agg(F.min("channel_id").alias("channel_id"))
 
 
 def _too_late(sound_claims: DataFrame) -> DataFrame:

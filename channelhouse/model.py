@@ -19,6 +19,7 @@ RESPONSE_SCHEMA = (
     "batch_id string, endpoint string, request_key string, page_no int, body string, "
     "fetched_at timestamp_ntz"
 )
+RETRY_SCHEMA = f"{RESPONSE_SCHEMA}, attempt int"
 CALL_COLUMNS = ["batch_id", "endpoint", "request_key", "page_no"]
 
 # Keys for joining and grouping name their most selective column first, because Spark sorts by a

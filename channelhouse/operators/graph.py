@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from channelhouse.functions.arithmetic import ceil_div
 from channelhouse.operators.joins import every_lane, lookup, one_lane
+from channelhouse.session import shuffle_partitions
 from channelhouse.sources.scratch import checkpoint, staged_table
 
 
@@ -73,7 +74,7 @@ def pagerank(
     shares = _shares(nodes, edges, damping, lane_size)
     if shares.rdd.getNumPartitions() > 1:
         # A join reuses a partitioning only if it has at least the session's number of partitions.
-        partitions = int(shares.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        partitions = shuffle_partitions(shares.sparkSession)
         shares = shares.repartition(partitions, "node", "lane").sortWithinPartitions("node", "lane")
     shares.persist()
 

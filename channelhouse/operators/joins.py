@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from channelhouse.functions.arithmetic import total
+from channelhouse.operators.bloom import BloomFilter
+from channelhouse.session import shuffle_partitions
 
 
 def lookup(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -34,7 +35,7 @@ def salted_lookup(
     hot = hot_keys(rows, key) if rows.rdd.getNumPartitions() > 1 else []
     if not hot:
         return lookup(rows, other, [key], how)
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_partitions(rows.sparkSession)
     is_hot = F.when(F.isnull(key), None in hot).otherwise(F.col(key).isin(hot))
     lanes = F.when(is_hot, 8 * tasks).otherwise(1)
     salted = rows.withColumn("lane", one_lane(spread_by, lanes))
@@ -49,17 +50,19 @@ def hot_keys(rows: DataFrame, key: str, share: float = 0.02, sampled: float = 0.
     return [row[key] for row in counts.where(F.col("count") >= threshold).collect()]
 
 
-def narrowed(table: DataFrame, wanted: DataFrame, max_bytes: int = 8 * 2**20) -> DataFrame:
-    """At least those rows of a large table whose key is in ``wanted``, a frame of key columns.
+def narrowed(table: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows of a large table whose key is in ``wanted``, a frame of key columns, and few others.
 
-    An outer or anti join from a few rows to a large table shuffles all of that table, because its
-    small side can't be broadcast. If the wanted keys measure at most ``max_bytes``, they are
-    broadcast to filter the table as it is scanned. Otherwise the table is returned whole.
+    A join from a few rows to a large table would shuffle all of that table. A Bloom filter of the
+    wanted keys, which has a bounded size, thins the table out as it is scanned.
     """
-    key_bytes = F.octet_length(F.concat_ws("", *wanted.columns)) + 8 * len(wanted.columns)
-    if wanted.agg(total(key_bytes)).first()[0] > max_bytes:
-        return table
-    return table.join(F.broadcast(wanted), wanted.columns, "left_semi")
+    hashed = F.xxhash64(*wanted.columns)
+    return BloomFilter.of_keys(wanted, hashed).suspects(table, hashed)
+
+
+def matching(table: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Exactly those rows of a large table whose key is in ``wanted``. Null keys match each other."""
+    return lookup(narrowed(table, wanted), wanted.distinct(), wanted.columns, "left_semi")
 
 
 def one_lane(identity: str, lanes: Column) -> Column:

@@ -3,69 +3,67 @@
 from __future__ import annotations
 
 from collections.abc import Collection
-from typing import NamedTuple
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from channelhouse.extraction.calls import EMPTY, first_pages
-from channelhouse.extraction.endpoints import (
-    COMMENT_THREADS,
-    MAX_COMMENTS,
-    MAX_VIDEOS,
-    VIDEOS,
-    Endpoint,
-)
-from channelhouse.extraction.records import channels_with_playlists, flatten
-from channelhouse.extraction.search import follow_search_pages, listed_videos
+from channelhouse.extraction.calls import with_retries
+from channelhouse.extraction.endpoints import MAX_COMMENTS, MAX_VIDEOS
+from channelhouse.extraction.requests import Extracted, extract_requests
 from channelhouse.functions.arithmetic import total
 from channelhouse.model import (
+    CALL_KEY,
     CHANNEL,
     COMMENT,
     PLAYLIST,
     REQUEST_KEY,
     VIDEO,
-    VIDEO_IN_BATCH,
     Entity,
     column_names,
     union_all,
 )
-from channelhouse.operators.joins import lookup
+from channelhouse.operators.joins import lookup, matching, narrowed
 from channelhouse.operators.ordered import ordered_scan
-from channelhouse.sources.lake import QUARANTINE_SCHEMA, Lake, next_record_id, write_records
+from channelhouse.sources.lake import (
+    QUARANTINE_SCHEMA,
+    REQUEST_LOG_SCHEMA,
+    Lake,
+    next_record_id,
+    reserve_record_ids,
+    write_records,
+)
+from channelhouse.sources.rewrite import remove_rows
 from channelhouse.sources.scratch import checkpoint
-from channelhouse.sources.store import waiting_batches
+from channelhouse.sources.store import Version, waiting_batches
 
 ERROR_MODES = ("raise", "quarantine", "refuse_request")
 
+_KINDS = (CHANNEL, VIDEO, COMMENT)
 # What tells one rejected record of a request from another.
 _IDENTITY = ["record_id", "video_id", "comment_id", "pos"]
 _VERDICT_COLUMNS = [*REQUEST_KEY, *_IDENTITY, "reject_reason"]
+_REJECT_SCHEMA = f"{QUARANTINE_SCHEMA}, record_id bigint"
+# The log also keeps where a request's block of storage ids starts, and the caps that lay it out.
+_LOG_SCHEMA = f"{REQUEST_LOG_SCHEMA}, record_id bigint, caps string"
 
 
 class HarvestError(RuntimeError):
     """A needed call failed or an item is bad. Nothing was stored."""
 
 
-class _Extracted(NamedTuple):
-    """All records of a harvest, sound or not. A channel row also holds its playlist."""
-
-    channels: DataFrame
-    videos: DataFrame
-    comments: DataFrame
-
-
 def harvest(
     requests: DataFrame,
     responses: DataFrame,
     lake: Lake,
     batches: Collection[str] | None = None,
     *,
+    retries: DataFrame | None = None,
     on_error: str = "raise",
     max_videos: int = MAX_VIDEOS,
     max_comments: int = MAX_COMMENTS,
 ) -> list[str]:
-    """Harvest the given batches, or all, into the lake, and return those that were new to it.
+    """Harvest the given batches, or all, into the lake, and return those that had new input.
 
     Each distinct request gives one channel and one playlist record, up to ``max_videos`` videos
     and up to ``max_comments`` comments per video. ``on_error`` says what a failed call or a bad
@@ -75,85 +73,128 @@ def harvest(
     * ``quarantine``: that record and those below it;
     * ``refuse_request``: everything of that request.
 
-    The lake's quarantine and request log say what was left out and why.
+    The lake's quarantine and request log say what is left out and why. A stored batch is completed
+    when requests or responses reach it late, or when ``retries`` answer calls that had failed: only
+    the missing records are added. A request is completed under the caps of its first harvest only.
     """
     if on_error not in ERROR_MODES:
         raise ValueError(f"on_error must be one of {ERROR_MODES}, not {on_error!r}")
     if min(max_videos, max_comments) < 1:
         raise ValueError("max_videos and max_comments must be at least 1")
     version = lake.current()
-    batches = waiting_batches(requests, version.batches, batches)
-    if not batches:
+    run = HarvestRun(version, on_error, max_videos, max_comments)
+    inputs = [requests.select(REQUEST_KEY), responses.select(CALL_KEY)]
+    inputs += [] if retries is None else [retries.select(*CALL_KEY, "attempt")]
+    keys = union_all(inputs).withColumn("caps", F.lit(run.caps))
+    waiting = waiting_batches(keys, version.inputs, batches)
+    if not waiting:
         return []
 
-    waiting = F.col("batch_id").isin(batches)
-    requests, responses = requests.where(waiting), responses.where(waiting)
-    extracted = _extract(requests, responses, next_record_id(version), max_videos, max_comments)
-    verdicts = checkpoint(_verdicts(extracted))
-    rejects = verdicts.where(F.isnotnull("reject_reason")).select(column_names(QUARANTINE_SCHEMA))
-    if on_error == "raise" and (reject := rejects.first()):
-        raise HarvestError(f"nothing was stored, because of rejects such as {reject.asDict()}")
-
-    log = _request_log(verdicts, whole_requests=on_error == "refuse_request")
-    if on_error == "refuse_request":
-        log = checkpoint(log)
-        sound = (lookup(rows, log.where("stored"), REQUEST_KEY, "left_semi") for rows in extracted)
-    else:
-        sound = (rows.where(F.isnull("reject_reason")) for rows in extracted)
-    records = _lake_records(_Extracted(*sound))
-    write_records(version, {**records, "quarantine": rejects, "request_log": log})
-    version.commit(batches)
-    return batches
-
-
-def _extract(
-    requests: DataFrame, responses: DataFrame, first_id: int, max_videos: int, max_comments: int
-) -> _Extracted:
-    """Parse every body once and link the calls.
-
-    Storage ids follow batch, channel and arrival order, so that "the first record" of a repeated
-    id is the same however the data was partitioned. Each request gets a block of ids for that.
-    """
-    blocks = ordered_scan(requests.select(REQUEST_KEY).distinct(), [], REQUEST_KEY)
-    block_start = first_id + (F.col("position") - 1) * (max_videos * max_comments)
-    channels = checkpoint(
-        channels_with_playlists(requests, responses)
-        .join(follow_search_pages(requests, responses, max_videos), REQUEST_KEY)
-        .join(blocks.select(*REQUEST_KEY, block_start.alias("record_id")), REQUEST_KEY)
-        .withColumn("reject_reason", F.coalesce("reject_reason", "search_problem"))
-    )
+    is_waiting = F.col("batch_id").isin(*waiting)
+    responses = responses.where(is_waiting)
+    if retries is not None:
+        responses = with_retries(responses, retries.where(is_waiting))
+    run.store(requests.where(is_waiting), responses, waiting)
+    version.inputs.update(waiting)
+    version.commit(waiting)
+    return list(waiting)
 
-    def pages(endpoint: Endpoint, max_items: int, name: str) -> DataFrame:
-        page = F.struct("harvested_at", "status", "items").alias(name)
-        return first_pages(responses, endpoint, max_items).select(*VIDEO_IN_BATCH, page)
 
-    calls = pages(VIDEOS, 1, "video").join(
-        pages(COMMENT_THREADS, max_comments, "threads"), VIDEO_IN_BATCH, "full"
-    )
-    listings = listed_videos(channels.where(F.isnull("reject_reason")), "record_id")
-    listings = lookup(listings, calls, VIDEO_IN_BATCH, "left").select(
-        *REQUEST_KEY,
-        "video_id",
-        (F.col("record_id") + F.col("pos").cast("bigint") * max_comments).alias("record_id"),
-        "video.*",
-        "threads",
-    )
-    listed = checkpoint(flatten(listings, VIDEOS))
-
-    # A video that the API no longer knows gives no record, but its threads still count.
-    inherited = F.when(F.isnotnull("reject_reason"), "its video was rejected").alias("inherited")
-    threads = listed.select(*REQUEST_KEY, "video_id", "record_id", inherited, "threads.*")
-    comments = flatten(threads, COMMENT_THREADS).withColumns(
-        {
-            "record_id": F.col("record_id") + F.col("pos"),
-            "reject_reason": F.coalesce("reject_reason", "inherited"),
-        }
-    )
-    has_record = F.col("status") != EMPTY
-    return _Extracted(channels, listed.where(has_record).drop("pos"), comments.where(has_record))
+@dataclass(frozen=True)
+class HarvestRun:
+    """The writes of one harvest to a version of the lake, which the caller commits.
 
+    Storage ids follow batch, channel and arrival order, so that "the first record" of a repeated id
+    is the same however the data was partitioned. Each request keeps a block of ids for that, so a
+    record also gets the same id whenever its request is harvested again.
+    """
 
-def _verdicts(extracted: _Extracted) -> DataFrame:
+    version: Version
+    on_error: str = "quarantine"
+    max_videos: int = MAX_VIDEOS
+    max_comments: int = MAX_COMMENTS
+
+    @property
+    def caps(self) -> str:
+        return f"{self.max_videos} videos, {self.max_comments} comments"
+
+    def store(self, requests: DataFrame, responses: DataFrame, batches: Collection[str]) -> None:
+        """Harvest the requests that are new, and complete those that have rejects."""
+        requests = requests.select(REQUEST_KEY).distinct()
+        if self.version.batches.keys().isdisjoint(batches):
+            blocks = self._with_new_blocks(requests)
+            extracted = extract_requests(blocks, responses, self.max_videos, self.max_comments)
+            extracted = Extracted(*(rows.withColumn("is_missing", F.lit(True)) for rows in extracted))
+            verdicts = checkpoint(_verdicts(extracted))
+        else:
+            extracted, verdicts = self._missing_records(requests, responses, batches)
+
+        rejects = _rejects(verdicts)
+        if self.on_error == "raise" and (reject := rejects.first()):
+            raise HarvestError(f"nothing was stored, because of rejects such as {reject.asDict()}")
+        blocks = extracted.channels.select(*REQUEST_KEY, "record_id", F.lit(self.caps).alias("caps"))
+        log = _request_log(verdicts, self.on_error == "refuse_request").join(blocks, REQUEST_KEY)
+        if self.on_error == "refuse_request":
+            log = checkpoint(log)
+            whole = log.where("stored").select(REQUEST_KEY)
+            sound = (lookup(rows, whole, REQUEST_KEY, "left_semi") for rows in extracted)
+        else:
+            sound = (rows.where(F.isnull("reject_reason")) for rows in extracted)
+        records = _lake_records(Extracted(*(rows.where("is_missing") for rows in sound)))
+        write_records(self.version, {**records, "quarantine": rejects, "request_log": log})
+        if (last_block := blocks.agg(F.max("record_id")).first()[0]) is not None:
+            reserve_record_ids(self.version, last_block + self.max_videos * self.max_comments)
+
+    def _with_new_blocks(self, requests: DataFrame) -> DataFrame:
+        offset = (F.col("position") - 1) * (self.max_videos * self.max_comments)
+        start = (next_record_id(self.version) + offset).alias("record_id")
+        return ordered_scan(requests, [], REQUEST_KEY).select(*REQUEST_KEY, start)
+
+    def _missing_records(
+        self, requests: DataFrame, responses: DataFrame, batches: Collection[str]
+    ) -> tuple[Extracted, DataFrame]:
+        """The records and verdicts of the requests that get further than before.
+
+        Their old rejects and log entries are removed. A request of which a stored record would now
+        be rejected was given less input than before, and is left as it is.
+        """
+
+        def stored(table: str, schema: str) -> DataFrame:
+            return self.version.read(table, schema).where(F.col("batch_id").isin(*batches))
+
+        requests = checkpoint(requests)
+        log = narrowed(stored("request_log", _LOG_SCHEMA), requests)
+        old_rejects = checkpoint(matching(stored("quarantine", _REJECT_SCHEMA), requests))
+        unfinished = old_rejects.select(REQUEST_KEY).distinct()
+        reopened = log.where(F.col("caps") == self.caps).join(unfinished, REQUEST_KEY)
+        new = self._with_new_blocks(requests.join(log, REQUEST_KEY, "left_anti"))
+        blocks = checkpoint(new.union(reopened.select(new.columns)))
+        extracted = extract_requests(blocks, responses, self.max_videos, self.max_comments, few=True)
+        verdicts = checkpoint(_verdicts(extracted))
+
+        def marked(entity: Entity, rows: DataFrame) -> DataFrame:
+            held = stored(entity.table, "batch_id string, record_id bigint").drop("batch_id")
+            held = narrowed(held, rows.select("record_id")).withColumn("is_missing", F.lit(False))
+            return checkpoint(rows.join(held, "record_id", "left").fillna({"is_missing": True}))
+
+        extracted = Extracted(*map(marked, _KINDS, extracted))
+        is_setback = F.isnotnull("reject_reason") & ~F.col("is_missing")
+        setbacks = union_all(rows.where(is_setback).select(REQUEST_KEY) for rows in extracted)
+        both = old_rejects.union(_rejects(verdicts)).groupBy(old_rejects.columns).count()
+        differing = both.where(F.col("count") == 1).select(REQUEST_KEY).union(new.select(REQUEST_KEY))
+        advanced = blocks.join(differing, REQUEST_KEY, "left_semi").select(REQUEST_KEY)
+        advanced = checkpoint(advanced.join(setbacks, REQUEST_KEY, "left_anti"))
+        for table in ("quarantine", "request_log"):
+            remove_rows(self.version, table, advanced, batches)
+        *records, verdicts = (r.join(advanced, REQUEST_KEY, "semi") for r in (*extracted, verdicts))
+        return Extracted(*records), verdicts
+
+
+def _rejects(verdicts: DataFrame) -> DataFrame:
+    return verdicts.where(F.isnotnull("reject_reason")).select(column_names(_REJECT_SCHEMA))
+
+
+def _verdicts(extracted: Extracted) -> DataFrame:
     """One row per rejected record, and one that counts a request's sound ``records`` of a kind."""
     everything = union_all(
         rows.select(*(name for name in _VERDICT_COLUMNS if name in rows.columns)).withColumn(
@@ -190,7 +231,7 @@ def _request_log(verdicts: DataFrame, whole_requests: bool) -> DataFrame:
     )
 
 
-def _lake_records(sound: _Extracted) -> dict[str, DataFrame]:
+def _lake_records(sound: Extracted) -> dict[str, DataFrame]:
     playlists = sound.channels.withColumn("harvested_at", F.col("playlist_harvested_at"))
     frames = {
         CHANNEL: sound.channels,

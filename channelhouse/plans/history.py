@@ -46,18 +46,20 @@ def merge_history(
 ) -> list[str]:
     """Merge the given batches of the lake's channel records, or all new ones, into the history.
 
-    A late record can split or move a version that is written already. So the channels in the new
-    batches are rebuilt from all their merged records, and the others are carried over.
+    A late record can split or move a version that is written already. So the channels of batches
+    that are new or have grown are rebuilt from all their merged records, and the others carried over.
     """
     version = store.current()
-    batches = waiting_batches(records, version.batches, batches)
-    if not batches:
+    waiting = waiting_batches(records.select("batch_id", "record_id"), version.inputs, batches)
+    if not waiting:
         return []
+    batches = list(waiting)
     touched = records.where(F.col("batch_id").isin(batches)).select("channel_id").distinct()
     merged = records.where(F.col("batch_id").isin(*version.batches, *batches))
     rebuilt = channel_versions(lookup(merged, touched, ["channel_id"], "left_semi"))
     untouched = lookup(version.read(_TABLE, _SCHEMA), touched, ["channel_id"], "left_anti")
     version.replace_all({_TABLE: untouched.unionByName(rebuilt)})
+    version.inputs.update(waiting)
     version.commit(batches)
     return batches
 

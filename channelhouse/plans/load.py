@@ -1,4 +1,4 @@
-"""Load: move waiting lake batches into the warehouse without breaking its keys."""
+"""Load: move waiting lake records into the warehouse without breaking its keys."""
 
 from __future__ import annotations
 
@@ -9,20 +9,25 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from channelhouse.loading.keys import claimed_keys
+from channelhouse.loading.keys import claimed_keys, record_keys
 from channelhouse.loading.shape import candidates
 from channelhouse.loading.single_rows import decide_rows
 from channelhouse.loading.whole_batches import BatchVerdicts, decide_batches
-from channelhouse.loading.whole_channels import decide_channels
+from channelhouse.loading.whole_channels import UNIT, decide_channels
 from channelhouse.model import ENTITIES, Entity, Tables, union_all
-from channelhouse.sources.store import STORED, Version, waiting_batches
-from channelhouse.sources.warehouse import Warehouse, tables_of
+from channelhouse.operators.joins import lookup, matching
+from channelhouse.sources.rewrite import remove_rows
+from channelhouse.sources.store import Version, waiting_batches
+from channelhouse.sources.warehouse import LOAD_LOG_SCHEMA, Warehouse, tables_of
 
 log = logging.getLogger(__name__)
 
 CONFLICT_MODES = ("error", "refuse_batch", "refuse_channel", "skip")
 
-REFUSED = "refused"
+# What became of a batch, if it was not stored.
+REFUSED, PARTLY_LOADED = "refused", "partly loaded"
+# What became of a record, if it was not set aside.
+LOADED, SKIPPED = "loaded", "skipped"
 
 
 class KeyViolationError(RuntimeError):
@@ -37,7 +42,7 @@ def load(
     on_conflict: str = "error",
     on_table_written: Callable[[Entity], None] = lambda entity: None,
 ) -> list[str]:
-    """Load the given lake batches, or all that are waiting, and return those that were loaded.
+    """Load the waiting records of the given lake batches, or of all; return the batches loaded.
 
     The result is that of loading them one by one in batch order, but each table is read and
     written once. Existing rows never change. ``on_conflict`` says what a null, repeated or already
@@ -48,6 +53,9 @@ def load(
     * ``refuse_channel``: everything that its channel has in that batch;
     * ``skip``: only that record.
 
+    Records that reach a loaded batch late are loaded by the next run, under the same rules. In the
+    last two modes they also bring in the records that were set aside for want of them.
+
     ``on_table_written`` is called for progress after each table, parents first. All tables become
     visible in one commit at the end, so a run that stops halfway is repaired by running it again.
     """
@@ -55,63 +63,143 @@ def load(
         raise ValueError(f"on_conflict must be one of {CONFLICT_MODES}, not {on_conflict!r}")
     warehouse.create()
     version = warehouse.current()
-    settled = (STORED, REFUSED) if on_conflict == "refuse_batch" else (STORED,)
-    done = [batch_id for batch_id, state in version.batches.items() if state in settled]
-    batches = waiting_batches(claimed_keys(lake), done, batches)
-    if not batches:
+    done = {
+        batch_id: fingerprint
+        for batch_id, fingerprint in version.inputs.items()
+        if on_conflict == "refuse_batch" or version.batches[batch_id] != REFUSED
+    }
+    waiting = waiting_batches(_record_ids(lake), done, batches)
+    if not waiting:
         return []
 
-    run = _Run(lake.in_batches(batches), tables_of(version), version, on_table_written)
+    loaded = list(waiting)
+    run = _Run(lake, loaded, tables_of(version), version, on_table_written)
     if on_conflict == "skip":
         run.load_new_rows()
     elif on_conflict == "refuse_channel":
         run.load_whole_channels()
     else:
-        batches = run.load_whole_batches(batches, must_load_all=on_conflict == "error")
-    version.commit(batches)
-    return batches
+        loaded = run.load_whole_batches(must_load_all=on_conflict == "error")
+    version.inputs.update(waiting)
+    version.commit(loaded)
+    return loaded
+
+
+def load_chosen_channels(
+    lake: Tables, warehouse: Warehouse, chosen: DataFrame, batches: Collection[str] | None = None
+) -> None:
+    """Load each ``chosen`` ``channel_id`` of each waiting batch whole or not at all.
+
+    The records of other channels affect nothing, and keep waiting for a later load of any kind.
+    ``Warehouse.channel_log`` and ``Warehouse.unknown_channels`` say what did not load and why.
+    """
+    warehouse.create()
+    version = warehouse.current()
+    done = {b: mark for b, mark in version.inputs.items() if version.batches[b] != REFUSED}
+    waiting = list(waiting_batches(_record_ids(lake), done, batches))
+    chosen = chosen.select("channel_id").distinct()
+    _Run(lake, waiting, tables_of(version), version).load_whole_channels(chosen)
+
+    known = (lake if batches is None else lake.in_batches(batches)).channels.select("channel_id")
+    unknown = lookup(chosen, known.distinct(), ["channel_id"], "left_anti")
+    reason = F.lit("the lake has no record of this channel")
+    version.replace_all({"unknown_channels": unknown.withColumn("reason", reason)})
+    for batch_id in waiting:
+        version.batches[batch_id] = PARTLY_LOADED
+        version.inputs.pop(batch_id, None)
+    version.commit()
 
 
 @dataclass(frozen=True)
 class _Run:
-    """One load: the waiting records, the warehouse before it, and the version being built."""
+    """One load: the lake, its waiting batches, the warehouse before, and the version being built."""
 
     lake: Tables
+    batches: list[str]
     before: Tables
     version: Version
-    on_table_written: Callable[[Entity], None]
+    on_table_written: Callable[[Entity], None] = lambda entity: None
 
     def load_new_rows(self) -> None:
-        rows, parents, set_aside = candidates(self.lake), None, []
+        # A late parent may be what records of its own and of all later batches were waiting for.
+        records = self._waiting(retry=[b for b in self._begun() if b >= self.batches[0]])
+        rows, parents, outcomes, set_aside = self._shaped(records), None, [], []
         for entity in ENTITIES:
             verdicts = decide_rows(rows[entity], entity, self.before, parents)
-            parents = self._write(entity, verdicts.accepted)
+            loaded = self._write(entity, verdicts.accepted).select("record_id", "outcome")
+            outcomes.append(record_keys(verdicts.eligible, entity).join(loaded, "record_id", "left"))
             set_aside.append(verdicts.set_aside)
-        self.version.append("quarantine", union_all(set_aside))
-
-    def load_whole_channels(self) -> None:
-        verdicts = decide_channels(self.lake, self.before)
+            parents = verdicts.eligible
+        load_log = union_all(outcomes).fillna({"outcome": SKIPPED})
+        self.version.append_all({"load_log": load_log, "quarantine": union_all(set_aside)})
+
+    def load_whole_channels(self, chosen: DataFrame | None = None) -> None:
+        begun = [batch_id for batch_id in self._begun() if batch_id in self.batches]
+        records = self._waiting(retry=begun, clear_quarantine=False)
+        verdicts = decide_channels(records, self.lake.in_batches(self.batches), self.before, chosen)
+        if begun:
+            judged = union_all([verdicts.loaded, verdicts.set_aside])
+            remove_rows(self.version, "quarantine", judged.select("entity", "record_id"), begun)
+            refusals = verdicts.units.select(*UNIT, F.lit(False).alias("loaded"))
+            remove_rows(self.version, "channel_log", refusals, begun)
         self._write_all(verdicts.accepted)
-        self.version.append_all({"quarantine": verdicts.set_aside, "channel_log": verdicts.units})
-
-    def load_whole_batches(self, batches: list[str], must_load_all: bool) -> list[str]:
-        verdicts = decide_batches(self.lake, self.before, batches)
-        refused = [batch_id for batch_id in batches if batch_id not in verdicts.accepted]
+        logs = {
+            "load_log": verdicts.loaded.withColumn("outcome", F.lit(LOADED)),
+            "quarantine": verdicts.set_aside,
+            "channel_log": verdicts.units,
+        }
+        self.version.append_all(logs)
+
+    def load_whole_batches(self, must_load_all: bool) -> list[str]:
+        records = self._waiting(retry=[])
+        verdicts = decide_batches(records, self.before, self.batches)
+        refused = [batch_id for batch_id in self.batches if batch_id not in verdicts.accepted]
         if refused and must_load_all:
             example = verdicts.violations.first().asDict()
             raise KeyViolationError(f"batches {refused} break keys, for example {example}")
         if refused:
             log.warning("refusing batches %s; Warehouse.violations() says why", refused)
-        loaded = self._write_all(self.lake.in_batches(verdicts.accepted))
-        batch_log = self._batch_log(verdicts, loaded)
-        self.version.append_all({"violations": verdicts.violations, "batch_log": batch_log})
+        loaded = self._write_all(records.in_batches(verdicts.accepted))
+        logs = {
+            "load_log": loaded,
+            "violations": verdicts.violations,
+            "batch_log": self._batch_log(verdicts, loaded),
+        }
+        self.version.append_all(logs)
         self.version.batches.update(dict.fromkeys(refused, REFUSED))
         return verdicts.accepted
 
+    def _begun(self) -> list[str]:
+        """The batches that an earlier run has seen."""
+        return list(self.version.batches)
+
+    def _waiting(self, retry: list[str], clear_quarantine: bool = True) -> Tables:
+        """The records that no run has dealt with, and as ``retried`` those set aside in ``retry``."""
+        logged, set_aside = (self.version.read(t, LOAD_LOG_SCHEMA) for t in ("load_log", "quarantine"))
+        reopened = [batch_id for batch_id in self._begun() if batch_id in self.batches]
+        dealt_with = logged.union(set_aside).where(F.col("batch_id").isin(reopened))
+        set_aside = set_aside.where(F.col("batch_id").isin(retry))
+        if retry and clear_quarantine:
+            offered = matching(_record_ids(self.lake), set_aside.select("entity", "record_id"))
+            remove_rows(self.version, "quarantine", offered.where(F.col("batch_id").isin(retry)), retry)
+
+        def waiting(entity: Entity) -> DataFrame:
+            own = F.col("entity") == entity.name
+            rows = self.lake.in_batches(self.batches)[entity].withColumn("retried", F.lit(False))
+            if reopened:
+                rows = rows.join(dealt_with.where(own), "record_id", "left_anti")
+            if retry:
+                again = set_aside.where(own).select("record_id")
+                again = matching(self.lake.in_batches(retry)[entity], again)
+                rows = rows.unionByName(again.withColumn("retried", F.lit(True)))
+            return rows
+
+        return Tables(waiting)
+
     @staticmethod
-    def _batch_log(verdicts: BatchVerdicts, loaded: Tables) -> DataFrame:
+    def _batch_log(verdicts: BatchVerdicts, loaded: DataFrame) -> DataFrame:
         """A batch has either violations or loaded rows, so the two together name every batch."""
-        rows = loaded.inventory().select("batch_id", F.lit(1).alias("rows"))
+        rows = loaded.select("batch_id", F.lit(1).alias("rows"))
         figures = union_all([verdicts.violations, rows]).fillna(0)
         return figures.groupBy("batch_id").agg(
             F.sum("key_violations").alias("key_violations"),
@@ -120,36 +208,34 @@ class _Run:
             F.sum("rows").alias("rows_loaded"),
         )
 
-    def _write_all(self, records: Tables) -> Tables:
-        rows = candidates(records)
-        return Tables.of(**{entity.table: self._write(entity, rows[entity]) for entity in ENTITIES})
+    def _shaped(self, records: Tables) -> Tables:
+        """A late video takes its playlist from a record that may have been loaded long ago."""
+        since = F.col("batch_id") >= min(self.batches, default="")
+        return candidates(records, self.lake.playlists.where(since))
+
+    def _write_all(self, records: Tables) -> DataFrame:
+        rows = self._shaped(records)
+        return union_all([self._write(entity, rows[entity]) for entity in ENTITIES])
 
     def _write(self, entity: Entity, rows: DataFrame) -> DataFrame:
-        """Append rows to an entity's table and return them as written."""
-        write = self.version.append(entity.table, rows.select(entity.warehouse_columns))
+        """Append rows to an entity's table, and return their entries for the load log."""
+        source = F.col("record_id").alias("source_record")
+        write = self.version.append(entity.table, rows.select(*entity.warehouse_columns, source))
         self.on_table_written(entity)
-        return self.version.read(entity.table, entity.warehouse_schema, [write])
+        schema = f"{entity.warehouse_schema}, source_record bigint"
+        written = self.version.read(entity.table, schema, [write])
+        written = written.withColumns({"record_id": F.col("source_record"), "outcome": F.lit(LOADED)})
+        return record_keys(written, entity, "outcome")
+
+
+def load_tally(warehouse: Warehouse) -> DataFrame:
+    """How many lake records of each batch and entity were loaded, skipped and set aside."""
+    outcomes = union_all([warehouse.load_log(), warehouse.quarantine()])
+    return outcomes.groupBy("batch_id", "entity").agg(
+        *(F.count_if(F.col("outcome") == outcome).alias(outcome) for outcome in (LOADED, SKIPPED)),
+        F.count("reason").alias("set_aside"),
+    )
 
 
-def load_tally(lake: Tables, warehouse: Warehouse) -> DataFrame:
-    """Account for the lake's records per batch and entity: loaded, skipped or set aside."""
-    sources = {
-        "lake": claimed_keys(lake),
-        "loaded": warehouse.tables().inventory(),
-        "set_aside": warehouse.quarantine(),
-    }
-    rows = union_all(
-        frame.select("batch_id", "entity", F.lit(name).alias("source"))
-        for name, frame in sources.items()
-    )
-    records, loaded, set_aside = (F.count_if(F.col("source") == name) for name in sources)
-    stored = [batch for batch, state in warehouse.current().batches.items() if state == STORED]
-    return (
-        rows.where(F.col("batch_id").isin(stored))
-        .groupBy("batch_id", "entity")
-        .agg(
-            loaded.alias("loaded"),
-            (records - loaded - set_aside).alias("skipped"),
-            set_aside.alias("set_aside"),
-        )
-    )
+def _record_ids(lake: Tables) -> DataFrame:
+    return claimed_keys(lake).select("batch_id", "entity", "record_id")

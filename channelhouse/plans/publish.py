@@ -13,15 +13,19 @@ from channelhouse.sources.store import Store, Version
 
 
 def publish_reports(
-    warehouse: Tables, store: Store, numbers: Collection[int] | None = None
+    warehouse: Tables,
+    store: Store,
+    numbers: Collection[int] | None = None,
+    name_collation: str | None = None,
 ) -> None:
     """Write the reports with the given menu numbers, or all ten, in place of their last edition.
 
-    Readers switch to the new editions together, and keep the old ones if the run stops.
+    Channel names compare exactly, or by ``name_collation``. Readers switch to the new editions
+    together, and keep the old ones if the run stops.
     """
     reports = MENU if numbers is None else [report_by_number(number) for number in numbers]
     version = store.current()
-    version.replace_all({report.name: report.labelled(warehouse) for report in reports})
+    version.replace_all({r.name: r.labelled(warehouse, name_collation) for r in reports})
     version.commit()
 
 

@@ -10,16 +10,26 @@ from contextlib import suppress
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from channelhouse.loading.keys import claimed_keys
-from channelhouse.model import CHANNEL, ENTITIES, VIDEO, Entity, batch_ids
+from channelhouse.extraction.requests import losses_by_reason
+from channelhouse.loading.keys import ENTITY_KEY, claimed_keys
+from channelhouse.model import CHANNEL, ENTITIES, VIDEO, Entity, Tables, batch_ids, union_all
 from channelhouse.plans import compact, history, publish, refresh
 from channelhouse.plans.end_to_end import run_all
 from channelhouse.plans.harvest import harvest
-from channelhouse.plans.load import load, load_tally
+from channelhouse.plans.load import load, load_chosen_channels, load_tally
+from channelhouse.plans.purge import purge, row_keys
+from channelhouse.reports.menu import MENU
+from channelhouse.reports.standard import FOLDED
 from channelhouse.sources.lake import Lake
 from channelhouse.sources.scratch import new_folder
 from channelhouse.sources.store import Store
-from channelhouse.sources.tables import lake_tables, request_table, response_table, warehouse_tables
+from channelhouse.sources.tables import (
+    lake_tables,
+    request_table,
+    response_table,
+    retry_table,
+    warehouse_tables,
+)
 from channelhouse.sources.warehouse import Warehouse
 
 
@@ -60,12 +70,19 @@ def lake_after_strict_harvest(spark: SparkSession, data_dir: str) -> DataFrame:
     return _harvested(spark, data_dir, "refuse_request").inventory()
 
 
+def harvest_after_retry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Harvest, then complete the lake with the calls fetched again; one row per stored record."""
+    lake = _harvested(spark, data_dir, "quarantine")
+    first, first_commit = lake.inventory(), lake.current().number
+    requests, responses = request_table(spark, data_dir), response_table(spark, data_dir)
+    harvest(requests, responses, lake, retries=retry_table(spark, data_dir), on_error="quarantine")
+    recovered = lake.inventory(after_commit=first_commit).withColumn("recovered", F.lit(True))
+    return first.withColumn("recovered", F.lit(False)).union(recovered)
+
+
 def harvest_reject_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Harvest with bad records quarantined; how many records and channels each reason has cost."""
-    rejects = _harvested(spark, data_dir, "quarantine").quarantine()
-    return rejects.groupBy("batch_id", "entity", "reject_reason").agg(
-        F.count("*").alias("records"), F.count_distinct("channel_id").alias("channel_count")
-    )
+    """How many records and channels each reject reason costs a harvest, dependants included."""
+    return losses_by_reason(request_table(spark, data_dir), response_table(spark, data_dir))
 
 
 def lake_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,6 +107,15 @@ def migrate_per_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     return _loaded(spark, data_dir, "refuse_channel").channel_log().drop("reason")
 
 
+def migrate_chosen_channels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load only the requested channels, each whole or not at all; one row per added row."""
+    warehouse = warehouse_copy(spark, data_dir)
+    load_chosen_channels(lake_tables(spark, data_dir), warehouse, request_table(spark, data_dir))
+    owners = warehouse.load_log().select(*ENTITY_KEY, "channel_id")
+    added = warehouse.tables().inventory().join(owners, ENTITY_KEY)
+    return added.select("entity", "id", "parent_id", "name", "channel_id", "batch_id")
+
+
 def migrate_skip_existing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load whatever is new and has a parent; one row per row of the warehouse afterwards."""
     return _loaded(spark, data_dir, "skip").tables().inventory()
@@ -112,20 +138,20 @@ def migrate_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
         load(lake, Warehouse(spark, folder), on_conflict="skip", on_table_written=stop_after_videos)
     restarted = Warehouse(spark, folder)
     load(lake, restarted, on_conflict="skip")
-    return load_tally(lake, restarted)
+    return load_tally(restarted)
 
 
 def upsert_channels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the channels from the lake; every channel with what happened to it."""
     warehouse = warehouse_copy(spark, data_dir, [CHANNEL])
-    refresh.refresh_channels(lake_tables(spark, data_dir), warehouse)
+    refresh.upsert(lake_tables(spark, data_dir), warehouse, CHANNEL)
     return refresh.refresh_outcomes(warehouse, CHANNEL)
 
 
 def upsert_videos(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the videos from the lake; every video with what happened to it."""
     warehouse = warehouse_copy(spark, data_dir, [VIDEO])
-    refresh.refresh_videos(lake_tables(spark, data_dir), warehouse)
+    refresh.upsert(lake_tables(spark, data_dir), warehouse, VIDEO)
     return refresh.refresh_outcomes(warehouse, VIDEO)
 
 
@@ -146,6 +172,41 @@ def compact_lake_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     return compact.read_compacted(store)
 
 
+def purge_private_channels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Erase the private channels from a copy of both layers; one row per row that is gone."""
+
+    def keys_of(records: Tables, rows: Tables) -> DataFrame:
+        layers = {"lake": records, "wh": rows}
+        return union_all(row_keys(layers[name][e], name, e) for name in layers for e in ENTITIES)
+
+    records, lake = lake_tables(spark, data_dir), Lake(spark, new_folder(spark, "lake"))
+    lake.append(records, batch_by_batch=False)
+    warehouse = warehouse_copy(spark, data_dir)
+    purge(lake, warehouse)
+    before = keys_of(records, warehouse_tables(spark, data_dir))
+    after = keys_of(lake.tables(), warehouse.tables())
+    return before.join(after, ["table_name", "row_key"], "left_anti")
+
+
+def publish_folded_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the four reports by channel name, ignoring case and accents; all their rows."""
+    store = Store(spark, new_folder(spark, "reports"))
+    numbers = [report.number for report in MENU if report.by_name]
+    publish.publish_reports(warehouse_tables(spark, data_dir), store, numbers, FOLDED)
+
+    def written(number: int) -> DataFrame:
+        rows = publish.read_report(store, number)
+        channel_name, *video_name, figure = rows.columns
+        return rows.select(
+            F.lit(number).alias("report_no"),
+            F.col(channel_name).alias("channel_name"),
+            (F.col(*video_name) if video_name else F.lit(None).cast("string")).alias("video_name"),
+            F.col(figure).cast("decimal(24,4)").alias("figure"),
+        )
+
+    return union_all(map(written, numbers))
+
+
 def publish_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish all ten reports; one row per report."""
     store = Store(spark, new_folder(spark, "reports"))

@@ -1,30 +1,41 @@
 """Refresh: bring the values of warehouse channels and videos up to their newest lake records.
 
-A load never changes a row, so counters would stay as first seen. A refresh updates known rows and
-inserts new ones. A refreshed row remembers which record it took, so neither a late record nor a
-repeated run can set it back. Links are not checked here: load a batch before refreshing from it.
+A load never changes a row, so counters would stay as first seen. A refreshed row remembers which
+record it took, so neither a late record nor a repeated run can set it back.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from channelhouse.loading.shape import with_playlist
 from channelhouse.model import CHANNEL, VIDEO, Entity, Tables, column_names
 from channelhouse.operators.groups import latest_records
+from channelhouse.sources.store import STORED, Version
 from channelhouse.sources.warehouse import Warehouse
 
 _PROVENANCE = "harvested_at timestamp_ntz, record_id bigint"
 
 
-def refresh_channels(lake: Tables, warehouse: Warehouse) -> None:
-    """Merge each channel's newest record into the warehouse."""
-    _merge(latest_records(lake.channels, CHANNEL.key), CHANNEL, warehouse)
+def refresh(lake: Tables, warehouse: Warehouse, batches: Collection[str] | None = None) -> None:
+    """Update channels and videos, in one commit, from the given batches or else the loaded ones.
+
+    No row is added and no link changes, so the keys stay whole.
+    """
+    version = warehouse.current()
+    if batches is None:
+        batches = [batch_id for batch_id, state in version.batches.items() if state == STORED]
+    for entity in (CHANNEL, VIDEO):
+        _merge(lake.in_batches(batches), entity, version, how="left")
+    version.commit()
 
 
-def refresh_videos(lake: Tables, warehouse: Warehouse) -> None:
-    """Merge each video's newest record into the warehouse. A known video keeps its playlist."""
-    latest = latest_records(lake.videos, VIDEO.key)
-    _merge(with_playlist(latest, lake.playlists), VIDEO, warehouse)
+def upsert(lake: Tables, warehouse: Warehouse, entity: Entity) -> None:
+    """Update the channels or the videos, and insert the new ones without checking their links."""
+    version = warehouse.current()
+    _merge(lake, entity, version, how="full")
+    version.commit()
 
 
 def refresh_outcomes(warehouse: Warehouse, entity: Entity) -> DataFrame:
@@ -33,8 +44,11 @@ def refresh_outcomes(warehouse: Warehouse, entity: Entity) -> DataFrame:
     return rows.fillna({"outcome": "unchanged"})
 
 
-def _merge(latest: DataFrame, entity: Entity, warehouse: Warehouse) -> None:
-    version = warehouse.current()
+def _merge(lake: Tables, entity: Entity, version: Version, how: str) -> None:
+    """Merge each id's newest record into its table. A known video keeps its playlist."""
+    latest = latest_records(lake[entity], entity.key)
+    if entity is VIDEO:
+        latest = with_playlist(latest, lake.playlists)
     schema = f"{entity.warehouse_schema}, {_PROVENANCE}"
     stored = version.read(entity.table, f"{schema}, outcome string")
     columns = column_names(schema)[1:]
@@ -42,7 +56,7 @@ def _merge(latest: DataFrame, entity: Entity, warehouse: Warehouse) -> None:
 
     old, new = F.col("old"), F.col("new")
     both = stored.select(entity.key, "outcome", F.struct(columns).alias("old")).join(
-        latest.select(entity.key, F.struct(columns).alias("new")), entity.key, "full"
+        latest.select(entity.key, F.struct(columns).alias("new")), entity.key, how
     )
     # Inside structs, nulls are equal to each other and less than any value.
     is_newer = _members(new, column_names(_PROVENANCE)) > _members(old, column_names(_PROVENANCE))
@@ -60,7 +74,6 @@ def _merge(latest: DataFrame, entity: Entity, warehouse: Warehouse) -> None:
         for name in columns
     ]
     version.replace_all({entity.table: both.select(entity.key, *merged, outcome.alias("outcome"))})
-    version.commit()
 
 
 def _members(row: Column, names: list[str]) -> Column:

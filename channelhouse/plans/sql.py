@@ -17,7 +17,7 @@ from channelhouse.loading.sql import (
 )
 from channelhouse.reports import sql as reports
 
-_HARVEST = f"""
+HARVEST = f"""
 WITH RECURSIVE {CALLS}, {CHANNEL_RECORDS}, {SEARCHES}, {VIDEO_RECORDS}, {COMMENT_RECORDS},
 asked AS (
     SELECT batch_id, channel_id, channel_name, p.playlist_id, playlist_name,
@@ -73,12 +73,12 @@ harvested(batch_id, channel_id, entity, id, parent_id, name, reason) AS (
 )"""
 
 HARVEST_TO_LAKE_SQL = f"""
-{_HARVEST}
+{HARVEST}
 SELECT batch_id, entity, id, parent_id, name FROM harvested WHERE reason IS NULL
 """
 
 HARVEST_ALL_OR_NOTHING_SQL = f"""
-{_HARVEST}
+{HARVEST}
 SELECT batch_id, channel_id, count(reason) = 0 AS stored,
        if(stored, count(*) FILTER (entity = 'video'), 0) AS video_records,
        if(stored, count(*) FILTER (entity = 'comment'), 0) AS comment_records,
@@ -88,20 +88,58 @@ FROM harvested GROUP BY batch_id, channel_id
 """
 
 LAKE_AFTER_STRICT_HARVEST_SQL = f"""
-{_HARVEST}
+{HARVEST}
 SELECT batch_id, entity, id, parent_id, name
 FROM harvested QUALIFY count(reason) OVER (PARTITION BY batch_id, channel_id) = 0
 """
 
+HARVEST_AFTER_RETRY_SQL = f"""
+WITH attempts AS (
+    SELECT *, CASE WHEN json_valid(body) THEN body ELSE 'null' END AS parsed
+    FROM (SELECT *, NULL AS attempt FROM responses UNION ALL BY NAME FROM retry_responses)
+),
+answers AS (
+    SELECT * FROM attempts
+    WHERE json_type(parsed) = 'OBJECT' AND coalesce(json_type(parsed, '$.error'), 'NULL') = 'NULL'
+    QUALIFY row_number() OVER (
+        PARTITION BY batch_id, endpoint, request_key, page_no ORDER BY attempt NULLS FIRST) = 1
+),
+first_harvest AS ({HARVEST_TO_LAKE_SQL}),
+completed AS (WITH responses AS (FROM answers) FROM ({HARVEST_TO_LAKE_SQL}))
+SELECT *, false AS recovered FROM first_harvest
+UNION ALL
+SELECT *, true FROM (FROM completed EXCEPT ALL FROM first_harvest)
+"""
+
 HARVEST_REJECT_SUMMARY_SQL = f"""
-{_HARVEST}
+{HARVEST},
+judged AS (
+    SELECT batch_id, channel_id, video_id, c.status,
+           coalesce(asked.reason, v.reject_reason, if(c.status IS NULL, 'videos call: missing', NULL))
+               AS cause
+    FROM listings JOIN asked USING (batch_id, channel_id)
+    LEFT JOIN video_records v USING (batch_id, video_id)
+    LEFT JOIN (SELECT batch_id, request_key AS video_id, status FROM calls
+               WHERE endpoint = 'videos' AND page_no = 0) c USING (batch_id, video_id)
+)
 SELECT batch_id, entity, reason AS reject_reason, count(*) AS records,
        count(DISTINCT channel_id) AS channel_count
-FROM harvested WHERE reason IS NOT NULL GROUP BY ALL
+FROM (
+    SELECT batch_id, channel_id, unnest(['channel', 'playlist']) AS entity, reason FROM asked
+    UNION ALL
+    SELECT batch_id, channel_id, 'video', cause FROM judged WHERE status IS DISTINCT FROM 'empty'
+    UNION ALL
+    SELECT batch_id, channel_id, 'comment', cause
+    FROM judged JOIN comment_records USING (batch_id, video_id)
+    WHERE coalesce(reject_reason, '') NOT LIKE '% call: %'
+    UNION ALL
+    SELECT batch_id, channel_id, 'comment', reason FROM listed_comments WHERE inherited IS NULL
+)
+WHERE reason IS NOT NULL GROUP BY ALL
 """
 
 RESPONSES_TO_REPORT_SQL = f"""
-{_HARVEST},
+{HARVEST},
 sound AS (
     SELECT * REPLACE (if(playlist_id = 'No Playlist Found', playlist_id || ':' || channel_id,
                          playlist_id) AS playlist_id)
@@ -181,8 +219,7 @@ SELECT entity, id, parent_id, name, batch_id
 FROM lake_rows JOIN verdicts USING (batch_id) WHERE loaded
 """
 
-MIGRATE_PER_CHANNEL_SQL = f"""
-WITH RECURSIVE {CANDIDATES}, {WAREHOUSE_ROWS}, {_BATCHES},
+_OWNERS = """
 owners(entity, record_id, channel_id) AS (
     SELECT DISTINCT * FROM (
         SELECT 'channel', record_id, channel_id FROM lake_channels
@@ -192,12 +229,9 @@ owners(entity, record_id, channel_id) AS (
         SELECT 'comment', c.record_id, channel_id
         FROM lake_comments c JOIN lake_videos USING (batch_id, video_id)
     )
-),
-owned AS (
-    SELECT turn, batch_id, channel_id, entity, id, clash
-    FROM marked JOIN owners USING (entity, record_id)
-    SEMI JOIN lake_channels USING (batch_id, channel_id)
-),
+)"""
+
+_LOADED_BY_CHANNEL = """
 loaded_by(turn, batch_id, channel_id, entity, id) AS (
     SELECT 0::BIGINT, NULL::VARCHAR, NULL::VARCHAR, NULL::VARCHAR, NULL::VARCHAR
     UNION ALL (
@@ -209,15 +243,38 @@ loaded_by(turn, batch_id, channel_id, entity, id) AS (
         WHERE o.turn = (SELECT max(turn) + 1 FROM loaded_by)
         QUALIFY NOT bool_or(clash OR l.id IS NOT NULL) OVER (PARTITION BY o.channel_id)
     )
-)
+),
+added AS (FROM loaded_by WHERE turn = (SELECT max(turn) FROM batches))"""
+
+MIGRATE_PER_CHANNEL_SQL = f"""
+WITH RECURSIVE {CANDIDATES}, {WAREHOUSE_ROWS}, {_BATCHES}, {_OWNERS},
+owned AS (
+    SELECT turn, batch_id, channel_id, entity, id, clash
+    FROM marked JOIN owners USING (entity, record_id)
+    SEMI JOIN lake_channels USING (batch_id, channel_id)
+), {_LOADED_BY_CHANNEL}
 SELECT batch_id, channel_id, count(id) > 0 AS loaded,
        count(*) FILTER (entity = 'video') AS videos_loaded,
        count(*) FILTER (entity = 'comment') AS comments_loaded
 FROM (SELECT DISTINCT batch_id, channel_id FROM lake_channels)
-LEFT JOIN (FROM loaded_by WHERE turn = (SELECT max(turn) FROM batches)) USING (batch_id, channel_id)
+LEFT JOIN added USING (batch_id, channel_id)
 GROUP BY batch_id, channel_id
 """
 
+MIGRATE_CHOSEN_CHANNELS_SQL = f"""
+WITH RECURSIVE {CANDIDATES}, {WAREHOUSE_ROWS}, {_BATCHES}, {_OWNERS},
+owned AS (
+    SELECT turn, batch_id, channel_id, entity, id, parent_id, name,
+           id IS NULL OR count(*) OVER (PARTITION BY batch_id, entity, id) > 1
+               OR EXISTS (FROM warehouse_rows w WHERE w.entity = m.entity AND w.id = m.id) AS clash
+    FROM marked m JOIN owners USING (entity, record_id)
+    SEMI JOIN lake_channels USING (batch_id, channel_id)
+    SEMI JOIN channel_requests USING (channel_id)
+), {_LOADED_BY_CHANNEL}
+SELECT entity, id, parent_id, name, channel_id, batch_id
+FROM owned SEMI JOIN added USING (batch_id, channel_id)
+"""
+
 
 def _skipping(entity: str, before: str) -> str:
     """Two tables: the eligible records of an entity, and the warehouse after loading them."""
@@ -334,3 +391,48 @@ SELECT * FROM (VALUES
      (SELECT count(*) FROM ({reports.MOST_COMMENTED_PER_CHANNEL_SQL})))
 ) AS published(report_no, report_name, labels, row_count)
 """
+
+PUBLISH_FOLDED_REPORTS_SQL = f"""
+WITH {reports.CHANNEL_VIDEOS},
+folded AS (SELECT *, lower(strip_accents(channel_name)) AS name_key FROM channel_videos)
+SELECT 2 AS report_no, min(channel_name) AS channel_name, NULL AS video_name,
+       count(*)::DECIMAL(24, 4) AS figure
+FROM folded GROUP BY name_key
+UNION ALL
+SELECT 9, min(channel_name), NULL, {reports.MEAN_DURATION} FROM folded GROUP BY name_key
+UNION ALL
+SELECT report_no, channel_name, video_name, counter
+FROM (SELECT *, unnest([5, 10]) AS report_no, unnest([like_count, comment_count]) AS counter
+      FROM folded WHERE channel_name IS NOT NULL)
+QUALIFY counter = max(counter) OVER (PARTITION BY report_no, name_key)
+"""
+
+PURGE_PRIVATE_CHANNELS_SQL = f"""
+WITH private AS (
+    SELECT channel_id FROM {latest("lake_channels", "channel_id")} WHERE channel_status = 'private'
+    UNION ALL
+    SELECT channel_id FROM wh_channels ANTI JOIN lake_channels USING (channel_id)
+    WHERE channel_status = 'private'
+),
+playlists AS (FROM wh_playlists SEMI JOIN private USING (channel_id)),
+videos AS (FROM wh_videos SEMI JOIN playlists USING (playlist_id)),
+video_records AS (FROM lake_videos SEMI JOIN private USING (channel_id)),
+vanished AS (
+    (SELECT video_id FROM videos UNION SELECT video_id FROM video_records)
+    EXCEPT SELECT video_id FROM wh_videos ANTI JOIN playlists USING (playlist_id)
+    EXCEPT SELECT video_id FROM lake_videos ANTI JOIN private USING (channel_id)
+)
+SELECT 'wh_channels' AS table_name, channel_id AS row_key, batch_id
+FROM wh_channels SEMI JOIN private USING (channel_id)
+UNION ALL SELECT 'wh_playlists', playlist_id, batch_id FROM playlists
+UNION ALL SELECT 'wh_videos', video_id, batch_id FROM videos
+UNION ALL
+SELECT 'wh_comments', comment_id, batch_id FROM wh_comments SEMI JOIN videos USING (video_id)
+UNION ALL
+SELECT 'lake_channels', record_id, batch_id FROM lake_channels SEMI JOIN private USING (channel_id)
+UNION ALL
+SELECT 'lake_playlists', record_id, batch_id FROM lake_playlists SEMI JOIN private USING (channel_id)
+UNION ALL SELECT 'lake_videos', record_id, batch_id FROM video_records
+UNION ALL
+SELECT 'lake_comments', record_id, batch_id FROM lake_comments SEMI JOIN vanished USING (video_id)
+"""

@@ -13,26 +13,32 @@ from channelhouse.reports import standard
 
 @dataclass(frozen=True)
 class Report:
-    """A menu entry. ``ordered`` says whether the order of its rows is part of the answer."""
+    """A menu entry.
+
+    ``ordered`` says whether the order of its rows is part of the answer, and ``by_name`` whether it
+    groups by channel name.
+    """
 
     number: int
-    compute: Callable[[Tables], DataFrame]
+    compute: Callable[..., DataFrame]
     labels: tuple[str, ...]
     ordered: bool = False
+    by_name: bool = False
 
     @property
     def name(self) -> str:
         return self.compute.__name__
 
-    def labelled(self, warehouse: Tables) -> DataFrame:
-        """The report under its display labels."""
-        return self.compute(warehouse).toDF(*self.labels)
+    def labelled(self, warehouse: Tables, name_collation: str | None = None) -> DataFrame:
+        """The report under its display labels. Names compare exactly, or by ``name_collation``."""
+        options = {"name_collation": name_collation} if self.by_name else {}
+        return self.compute(warehouse, **options).toDF(*self.labels)
 
 
 # Each report's menu number and the display labels of its columns.
 MENU = (
     Report(1, standard.videos_with_channels, ("Video Names", "Channel Names")),
-    Report(2, standard.video_count_per_channel, ("Channel name", "Video Count")),
+    Report(2, standard.video_count_per_channel, ("Channel name", "Video Count"), by_name=True),
     Report(3, standard.top_viewed_videos, ("Video Name", "View Count"), ordered=True),
     Report(4, standard.comments_per_video, ("Video Name", "Num of Comments"), ordered=True),
     Report(
@@ -40,12 +46,20 @@ MENU = (
         standard.most_liked_per_channel,
         ("Channel Name", "Video Name", "Highest Likes"),
         ordered=True,
+        by_name=True,
     ),
     Report(6, standard.likes_dislikes_per_video, ("Video Name", "Likes", "Dislikes"), ordered=True),
     Report(7, standard.views_per_channel, ("Channel Name", "Total Views")),
     Report(8, standard.published_in_year, ("Channel Name", "Video Name")),
-    Report(9, standard.avg_duration_per_channel, ("Channel Name", "Average Duration")),
-    Report(10, standard.most_commented_per_channel, ("Channel Name", "Video Name", "Comments")),
+    Report(
+        9, standard.avg_duration_per_channel, ("Channel Name", "Average Duration"), by_name=True
+    ),
+    Report(
+        10,
+        standard.most_commented_per_channel,
+        ("Channel Name", "Video Name", "Comments"),
+        by_name=True,
+    ),
 )
 
 

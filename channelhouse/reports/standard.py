@@ -86,7 +86,8 @@ def most_liked_per_channel(warehouse: Tables, name_collation: str | None = None)
 
 def most_liked_videos(warehouse: Tables, name_collation: str | None = None) -> DataFrame:
     """``most_liked_per_channel`` with the id of each video."""
-    return _highest_first(best_per_channel(warehouse, "like_count", name_collation), "like_count")
+    best = best_per_channel(warehouse, "like_count", ["video_id", "video_name"], name_collation)
+    return _highest_first(best, "like_count")
 
 
 def likes_dislikes_per_video(warehouse: Tables) -> DataFrame:
@@ -120,7 +121,7 @@ def avg_duration_per_channel(warehouse: Tables, name_collation: str | None = Non
 
 def most_commented_per_channel(warehouse: Tables, name_collation: str | None = None) -> DataFrame:
     """Each channel name's most commented videos, ties included."""
-    return best_per_channel(warehouse, "comment_count", name_collation).drop("video_id")
+    return best_per_channel(warehouse, "comment_count", ["video_name"], name_collation)
 
 
 def figures_per_name(warehouse: Tables, name_collation: str | None = None) -> DataFrame:
@@ -143,20 +144,23 @@ def figures_per_name(warehouse: Tables, name_collation: str | None = None) -> Da
 
 
 def best_per_channel(
-    warehouse: Tables, metric: str, name_collation: str | None = None
+    warehouse: Tables, metric: str, shown: list[str], name_collation: str | None = None
 ) -> DataFrame:
-    """The videos that hold their channel name's highest ``metric``. Null names have no winner.
+    """The channel name and ``shown`` columns of the videos with their name's highest ``metric``.
 
-    The maximum is joined back instead of ranking in a window, which would send all tied videos
-    of a name to one task.
+    Null names have no winner. Each task first trims its videos to the best of each playlist, so few
+    are shuffled and ties stay spread. The maximum of a name is then joined back, because a window
+    would send all its ties to one task. Taken over whole rows, it reuses their scan and shuffle.
     """
-    videos = warehouse.videos.where(F.col(metric).isNotNull())
-    peaks = with_channel(videos.groupBy("playlist_id").agg(F.max(metric).alias(metric)), warehouse)
-    peaks = _with_group_name(peaks.where(F.col("channel_name").isNotNull()), name_collation)
-    records = peaks.groupBy("channel_name").agg(F.max(metric).alias(metric))
-    leaders = lookup(peaks, records, ["channel_name", metric], "left_semi")
-    winners = lookup(videos, leaders, ["playlist_id", metric])
-    return winners.select("channel_name", "video_id", "video_name", metric)
+    videos = warehouse.videos.where(F.isnotnull(metric) & F.isnotnull("playlist_id"))
+    videos = videos.select("playlist_id", *shown, metric, F.spark_partition_id().alias("task"))
+    place = F.rank().over(Window.partitionBy("playlist_id", "task").orderBy(F.desc(metric)))
+    leaders = with_channel(videos.withColumn("place", place).where("place = 1"), warehouse)
+    name = F.collate("channel_name", name_collation) if name_collation else F.col("channel_name")
+    leaders = leaders.where(F.isnotnull("channel_name")).withColumn("name_key", name)
+    best = F.max(F.struct(metric, *shown))[metric]
+    records = leaders.groupBy("name_key").agg(best.alias(metric))
+    return lookup(leaders, records, ["name_key", metric]).select("channel_name", *shown, metric)
 
 
 def _with_group_name(rows: DataFrame, name_collation: str | None) -> DataFrame:

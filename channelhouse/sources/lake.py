@@ -31,45 +31,59 @@ class Lake(Store):
         version.create_tables({entity.table: entity.lake_schema for entity in ENTITIES})
         return version
 
-    def tables(self) -> Tables:
-        """The four datasets as of now, with ``record_id``, ``batch_id`` and ``harvested_at``."""
+    def tables(self, after_commit: int = 0) -> Tables:
+        """The four datasets as of now, with ``record_id``, ``batch_id`` and ``harvested_at``.
+
+        With ``after_commit``, only the records that later commits have added.
+        """
         version = self.current()
-        return Tables(lambda entity: version.read(entity.table, entity.lake_schema))
+
+        def records(entity: Entity) -> DataFrame:
+            rows = version.read(entity.table, f"{entity.lake_schema}, commit_no int")
+            rows = rows.where(F.col("commit_no") > after_commit) if after_commit else rows
+            return rows.drop("commit_no")
+
+        return Tables(records)
 
     def read(self, entity: Entity, batch_id: str | None = None) -> DataFrame:
         """One dataset, or one batch of it, without the storage columns."""
         tables = self.tables() if batch_id is None else self.tables().in_batches([batch_id])
         return tables[entity].select(column_names(entity.lake_fields))
 
-    def inventory(self) -> DataFrame:
+    def inventory(self, after_commit: int = 0) -> DataFrame:
         """Every record as ``batch_id, entity, id, parent_id, name``.
 
         In the lake a video's parent is its channel; the playlist comes between them at load time.
         """
-        rows = self.tables().inventory(video_parent="channel_id")
+        rows = self.tables(after_commit).inventory(video_parent="channel_id")
         return rows.select("batch_id", "entity", "id", "parent_id", "name")
 
     def quarantine(self) -> DataFrame:
-        """The requests, videos and comments that harvests set aside, each with its reason."""
+        """The requests, videos and comments that are still rejected, each with its reason."""
         return self.current().read("quarantine", QUARANTINE_SCHEMA)
 
     def request_log(self) -> DataFrame:
         """For each harvested request, how much it stored or why it stored nothing."""
         return self.current().read("request_log", REQUEST_LOG_SCHEMA)
 
-    def append(self, records: Tables) -> list[str]:
-        """Append ready-made records with one commit per batch, and return the batches added.
+    def append(self, records: Tables, batch_by_batch: bool = True) -> list[str]:
+        """Append ready-made records, with one commit per batch or for all; return their batches.
 
-        Batches that the lake holds already are skipped.
+        Records that their batch holds already, by ``record_id``, are skipped.
         """
         version = self.current()
-        everything = union_all(records[entity].select("batch_id") for entity in ENTITIES)
-        batches = waiting_batches(everything, version.batches)
-        for batch_id in batches:
-            batch = records.in_batches([batch_id])
-            write_records(version, {e.table: batch[e].select(e.lake_columns) for e in ENTITIES})
-            version.commit([batch_id])
-        return batches
+        keys = union_all(records[entity].select("batch_id", "record_id") for entity in ENTITIES)
+        waiting = waiting_batches(keys, version.inputs)
+        commits = [[batch_id] for batch_id in waiting] if batch_by_batch else [list(waiting)]
+        for batches in filter(None, commits):
+            given, stored = records.in_batches(batches), self.tables().in_batches(batches)
+            new = {entity: given[entity].select(entity.lake_columns) for entity in ENTITIES}
+            if not version.batches.keys().isdisjoint(batches):
+                new = {e: rows.join(stored[e], "record_id", "left_anti") for e, rows in new.items()}
+            write_records(version, {entity.table: rows for entity, rows in new.items()})
+            version.inputs.update({batch_id: waiting[batch_id] for batch_id in batches})
+            version.commit(batches)
+        return list(waiting)
 
 
 def next_record_id(version: Version) -> int:
@@ -77,9 +91,19 @@ def next_record_id(version: Version) -> int:
     return version.counters.get(_NEXT_RECORD_ID, 0)
 
 
+def reserve_record_ids(version: Version, below: int) -> None:
+    """Keep later writes from using the storage ids under ``below``."""
+    version.counters[_NEXT_RECORD_ID] = max(next_record_id(version), below)
+
+
 def write_records(version: Version, tables: Mapping[str, DataFrame]) -> None:
-    """Append to lake datasets and logs, and move ``next_record_id`` past the new records."""
-    writes = version.append_all(tables)
+    """Append to lake datasets and logs, and move ``next_record_id`` past the new records.
+
+    Each row also stores its ``commit_no``, by which a follower of the lake finds the new ones.
+    """
+    number = F.lit(version.number + 1)
+    stamped = {name: rows.withColumn("commit_no", number) for name, rows in tables.items()}
+    writes = version.append_all(stamped)
     new_ids = union_all(
         version.read(entity.table, "record_id bigint", [writes[entity.table]])
         for entity in ENTITIES
@@ -87,4 +111,4 @@ def write_records(version: Version, tables: Mapping[str, DataFrame]) -> None:
     )
     highest = new_ids.agg(F.max("record_id")).first()[0]
     if highest is not None:
-        version.counters[_NEXT_RECORD_ID] = max(next_record_id(version), highest + 1)
+        reserve_record_ids(version, highest + 1)

@@ -7,7 +7,7 @@ goes to a new folder, and a small JSON marker, written last, names the folders t
     <root>/_commits/00000002.json
 
 A run that stops before its marker has changed nothing that a reader sees, and can simply be run
-again. Nothing is overwritten or deleted; ``Store.unused_folders`` lists what may be cleaned up.
+again. Nothing is overwritten or deleted; ``Store.unused_paths`` lists what may be cleaned up.
 A store takes one writer at a time and any number of readers.
 """
 
@@ -18,17 +18,21 @@ import logging
 import uuid
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from channelhouse.model import batch_ids, column_names
+from channelhouse.functions.arithmetic import wide_sum
+from channelhouse.model import column_names
 from channelhouse.session import side_by_side
 
 log = logging.getLogger(__name__)
 
 STORED = "stored"
+# The columns by which a table is partitioned if it has them, with their types.
+PARTITION_COLUMNS = {"batch_id": "string", "section": "int"}
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -58,13 +62,28 @@ class Store:
         finally:
             stream.close()
 
-    def unused_folders(self) -> list[str]:
-        """Folders of replaced or unfinished writes. They may be removed while no job is running."""
-        writes = self.current().writes
-        used = {(table, f"write_id={write}") for table in writes for write in writes[table]}
-        found = [status.getPath() for status in self._files.globStatus(self._path("*/write_id=*"))]
-        names = {(path.getParent().getName(), path.getName()) for path in found}
-        return [f"{self.root}/{table}/{folder}" for table, folder in sorted(names - used)]
+    def unused_paths(self) -> list[str]:
+        """Replaced and unfinished folders and files. They may be removed while no job is running."""
+        version, unused = self.current(), []
+        for status in self._files.globStatus(self._path("*/write_id=*")):
+            table = status.getPath().getParent().getName()
+            write = status.getPath().getName().removeprefix("write_id=")
+            parts = version.parts_by_write(table).get(write)
+            if not parts:
+                unused += version.folders(table, [write])
+            elif parts != [write]:
+                unused += version.folders(table, set(self.files_of(table, write)) - set(parts))
+        return sorted(unused)
+
+    def files_of(self, table: str, write: str) -> list[str]:
+        """The data files of a write, each named from its write id on."""
+        reader = self.spark.read.schema("write_id string").option("recursiveFileLookup", True)
+        files = reader.parquet(f"{self.root}/{table}/write_id={write}").inputFiles()
+        return sorted(map(part_name, files))
+
+    def bytes_of(self, table: str, write: str) -> int:
+        """The size of a write's folder."""
+        return self._files.getContentSummary(self._path(f"{table}/write_id={write}")).getLength()
 
     def write_marker(self, number: int, state: Mapping[str, object]) -> None:
         """Publish a commit. The rename keeps readers from seeing half a marker."""
@@ -86,9 +105,10 @@ class Store:
 class Version:
     """One state of a store. Its own reads see its writes at once, others only after ``commit``.
 
-    ``schemas`` has the columns of the created tables and ``writes`` each table's write ids.
-    ``batches`` says what became of each batch, and ``counters`` holds progress that must move
-    together with the data.
+    ``schemas`` has the columns of the created tables and ``writes`` each table's write ids; a write
+    that has lost rows is listed by its remaining files. ``batches`` says what became of each batch,
+    and ``inputs`` has the fingerprint of its input at that time. ``counters`` holds progress that
+    must move together with the data.
     """
 
     store: Store
@@ -96,6 +116,7 @@ class Version:
     schemas: dict[str, str] = field(default_factory=dict)
     writes: dict[str, list[str]] = field(default_factory=dict)
     batches: dict[str, str] = field(default_factory=dict)
+    inputs: dict[str, str] = field(default_factory=dict)
     counters: dict[str, int] = field(default_factory=dict)
 
     def create_tables(self, schemas: Mapping[str, str]) -> bool:
@@ -114,18 +135,28 @@ class Version:
         writes = self.writes.get(table, []) if writes is None else writes
         return [f"{self.store.root}/{table}/write_id={write}" for write in writes]
 
+    def parts_by_write(self, table: str) -> dict[str, list[str]]:
+        """For each write of a table, its entries in ``writes``: itself, or some of its files."""
+        parts = {}
+        for part in self.writes.get(table, []):
+            parts.setdefault(part.partition("/")[0], []).append(part)
+        return parts
+
     def read(self, table: str, schema: str, writes: Collection[str] | None = None) -> DataFrame:
         """Read a table, or some of its writes, with a declared schema.
 
-        The schema may include ``write_id string`` to learn where each row lies. A table that was
-        never written is empty.
+        The schema may include ``stored_in string`` to learn each row's file. A table that was never
+        written is empty.
         """
         spark, folders = self.store.spark, self.folders(table, writes)
         if not folders:
             nulls = [F.lit(None).cast(f.dataType).alias(f.name) for f in StructType.fromDDL(schema)]
             return spark.range(1).select(nulls).limit(0)
         reader = spark.read.schema(schema).option("basePath", f"{self.store.root}/{table}")
-        rows = reader.parquet(*folders).select(column_names(schema))
+        rows = reader.parquet(*folders)
+        if "stored_in" in rows.columns:
+            rows = rows.withColumn("stored_in", F.col("_metadata.file_path"))
+        rows = rows.select(column_names(schema))
         # A partition folder can't tell '' from null, and batch ids are never null.
         return rows.fillna({"batch_id": ""}) if "batch_id" in rows.columns else rows
 
@@ -136,9 +167,9 @@ class Version:
         return write
 
     def append(self, table: str, rows: DataFrame) -> str:
-        """Add rows to a table, partitioned by batch if they have one. Returns the write id."""
+        """Add rows to a table, partitioned by any ``PARTITION_COLUMNS``. Returns the write id."""
         write = self.new_write(table)
-        partitions = ["batch_id"] if "batch_id" in rows.columns else []
+        partitions = [name for name in PARTITION_COLUMNS if name in rows.columns]
         rows.write.partitionBy(partitions).parquet(*self.folders(table, [write]))
         return write
 
@@ -154,23 +185,33 @@ class Version:
 
     def retire(self, table: str, writes: Collection[str]) -> None:
         """Take the rows of the given writes out of a table."""
-        self.writes[table] = [write for write in self.writes[table] if write not in writes]
+        retired = set(writes)
+        self.writes[table] = [write for write in self.writes[table] if write not in retired]
 
     def commit(self, batches: Collection[str] = ()) -> None:
         """Make all writes visible, and record ``batches`` as stored."""
         self.batches.update(dict.fromkeys(batches, STORED))
-        state = {name: getattr(self, name) for name in ("schemas", "writes", "batches", "counters")}
+        saved = ("schemas", "writes", "batches", "inputs", "counters")
+        state = {name: getattr(self, name) for name in saved}
         self.store.write_marker(self.number + 1, state)
         self.number += 1
         log.info("commit %d of %s, with batches %s", self.number, self.store.root, list(batches))
 
 
+def part_name(file_uri: str) -> str:
+    """A data file's name as ``Version.writes`` lists it."""
+    return unquote(file_uri).rpartition("/write_id=")[2]
+
+
 def waiting_batches(
-    rows: DataFrame, done: Collection[str], wanted: Collection[str] | None = None
-) -> list[str]:
-    """The batches of ``rows`` that are not done yet, in order; only the ``wanted`` ones if given.
+    keys: DataFrame, done: Mapping[str, str], wanted: Collection[str] | None = None
+) -> dict[str, str]:
+    """The batches, in order and with a fingerprint of their ``keys``, that are new or have changed.
 
-    A wanted batch without rows is left out, so that it is not marked as done before it arrives.
+    ``done`` has the fingerprints as of the last run, so a row that reaches a finished batch makes
+    it wait again. Only the ``wanted`` batches are looked at, if given; one without rows is left out.
     """
-    waiting = rows.where(~F.col("batch_id").isin(*done))
-    return batch_ids(waiting if wanted is None else waiting.where(F.col("batch_id").isin(*wanted)))
+    if wanted is not None:
+        keys = keys.where(F.col("batch_id").isin(*wanted))
+    sums = keys.groupBy("batch_id").agg(wide_sum(F.xxhash64(*keys.columns)).cast("string"))
+    return {batch_id: mark for batch_id, mark in sorted(sums.collect()) if done.get(batch_id) != mark}

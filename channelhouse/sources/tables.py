@@ -6,7 +6,7 @@ Schemas are declared, so opening a table starts no job and a drifting file can't
 
 from pyspark.sql import DataFrame, SparkSession
 
-from channelhouse.model import REQUEST_SCHEMA, RESPONSE_SCHEMA, Tables
+from channelhouse.model import REQUEST_SCHEMA, RESPONSE_SCHEMA, RETRY_SCHEMA, Tables
 from channelhouse.sources.lake import Lake
 from channelhouse.sources.warehouse import Warehouse
 
@@ -25,6 +25,11 @@ def response_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read(spark, data_dir, "responses", RESPONSE_SCHEMA)
 
 
+def retry_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``retry_responses``: one row per attempt to fetch a call again."""
+    return _read(spark, data_dir, "retry_responses", RETRY_SCHEMA)
+
+
 def lake_tables(spark: SparkSession, data_dir: str) -> Tables:
     """The lake in ``lake/``, or else ``lake_channels``, ``lake_playlists`` and so on."""
     lake = Lake(spark, f"{data_dir}/lake")

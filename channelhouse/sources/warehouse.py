@@ -10,6 +10,10 @@ from channelhouse.model import ENTITIES, Entity, Tables
 from channelhouse.sources.store import Store, Version
 
 QUARANTINE_SCHEMA = "batch_id string, entity string, record_id bigint, id string, reason string"
+LOAD_LOG_SCHEMA = (
+    "batch_id string, entity string, record_id bigint, id string, channel_id string, outcome string"
+)
+UNKNOWN_CHANNEL_SCHEMA = "channel_id string, reason string"
 VIOLATION_SCHEMA = (
     "batch_id string, entity string, id string, key_violations bigint, orphans bigint"
 )
@@ -61,6 +65,17 @@ class Warehouse(Store):
         """The lake records that loads set aside, by storage id, each with its reason."""
         return self.current().read("quarantine", QUARANTINE_SCHEMA)
 
+    def load_log(self) -> DataFrame:
+        """The lake records that were ``loaded`` or ``skipped``.
+
+        ``channel_id`` names a record's owner where it was loaded channel by channel.
+        """
+        return self.current().read("load_log", LOAD_LOG_SCHEMA)
+
+    def unknown_channels(self) -> DataFrame:
+        """The ids for which the last load of chosen channels found no channel record."""
+        return self.current().read("unknown_channels", UNKNOWN_CHANNEL_SCHEMA)
+
     def violations(self) -> DataFrame:
         """The ids for which whole batches were refused: records that clash, children that wait."""
         return self.current().read("violations", VIOLATION_SCHEMA)

@@ -3,7 +3,7 @@
 Calls land days late and harvests bring comments that are years old, so no job has a watermark and
 none drops a late row. Arrival order and the size of increments never change a final result.
 
-What a job must remember is kept in tables of its store and committed with its output. Without a
-watermark Spark's state store would grow for ever, would send all copies of a call to one task, and
-would switch off the adaptive execution that splits hot keys.
+What a job must look up by more than one key is kept in tables of its store and committed with its
+output. An increment opens only the sections of such a table that it touches, and shuffles only the
+rows that it asks for, however large the table has grown.
 """

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -10,36 +10,55 @@ from channelhouse.functions.walltime import MICROS_PER_SECOND, epoch_micros, sec
 from channelhouse.model import union_all
 from channelhouse.sources.scratch import staged_table
 from channelhouse.sources.store import Store, Version
-from channelhouse.streaming.keyed_table import KeyedTable
+from channelhouse.streaming.keyed_table import KeyedTable, quarter_number
 from channelhouse.streaming.runner import start_stream
 
-BURSTS = KeyedTable(
+# A burst is stored under each quarter that it touches, so that it is found from any of its times.
+_BURSTS = KeyedTable(
     "discussion_bursts",
-    "video_id string, burst_start timestamp_ntz, burst_end timestamp_ntz, comment_total bigint",
-    keys=("video_id", "burst_start"),
+    "video_id string, burst_start timestamp_ntz, burst_end timestamp_ntz, comment_total bigint, "
+    "quarter int",
+    keys=("video_id", "burst_start", "quarter"),
+    section=lambda: F.col("quarter"),
 )
 
 
 def start_bursts(
     comments: DataFrame, store: Store, every: str | None = None, pause_secs: int = 1800
 ) -> StreamingQuery:
-    """Maintain ``BURSTS``: runs of comments without a pause of more than ``pause_secs``.
+    """Maintain the bursts: runs of comments without a pause of more than ``pause_secs``.
 
     Spark's session windows need a watermark, which would drop late comments, and sort all comments
     of a video in one task. Here an increment is reduced to one piece per video and time slot of
     the pause's length, as no pause fits into a slot. Stored bursts are at least as far apart. So
-    the calendar, not the number of comments, bounds the pieces that one video has to merge.
+    the calendar, not the number of comments, bounds the pieces that one video has to merge, and
+    only the bursts of the quarters next to them are read.
     """
 
     def add_comments(increment: DataFrame, version: Version) -> None:
         pieces = staged_table(_pieces(increment, pause_secs))
-        stored = BURSTS.read(version, among=pieces.select("video_id").distinct())
-        BURSTS.upsert(version, _changes(stored, pieces, pause_secs))
+        near = pieces.select("video_id", _quarters(margin_secs=pause_secs))
+        stored = _BURSTS.read(version, among=near).drop("quarter").distinct()
+        changes = _changes(stored, pieces, pause_secs)
+        _BURSTS.upsert(version, changes.select("*", _quarters(margin_secs=0)))
 
     timed = comments.select("video_id", F.col("comment_published_date").alias("time")).dropna()
     return start_stream(timed, store, "discussion_bursts", add_comments, every)
 
 
+def read_bursts(store: Store) -> DataFrame:
+    """The bursts as of the last increment."""
+    stored = _BURSTS.read(store.current())
+    return stored.where(F.col("quarter") == quarter_number("burst_start")).drop("quarter")
+
+
+def _quarters(margin_secs: int) -> Column:
+    """One row for each ``quarter`` within a margin of a burst."""
+    first = quarter_number(F.col("burst_start") - seconds(margin_secs))
+    last = quarter_number(F.col("burst_end") + seconds(margin_secs))
+    return F.explode(F.sequence(first, last)).alias("quarter")
+
+
 def _pieces(comments: DataFrame, pause_secs: int) -> DataFrame:
     micros = epoch_micros(F.col("time"))
     slot = micros - F.pmod(micros, F.lit(pause_secs * MICROS_PER_SECOND))

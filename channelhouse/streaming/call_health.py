@@ -9,9 +9,10 @@ from pyspark.sql.streaming import StreamingQuery
 from channelhouse.extraction.calls import EMPTY, NO_MEMBERS, failed, parse_bodies
 from channelhouse.functions.walltime import hour_start
 from channelhouse.model import CALL_KEY, batch_ids
+from channelhouse.operators.joins import narrowed
 from channelhouse.sources.scratch import checkpoint
 from channelhouse.sources.store import Store, Version
-from channelhouse.streaming.keyed_table import KeyedTable
+from channelhouse.streaming.keyed_table import KeyedTable, quarter_number
 from channelhouse.streaming.runner import start_stream
 
 # The reason that the API gives when the day's quota is used up.
@@ -22,6 +23,7 @@ CALL_HEALTH = KeyedTable(
     "endpoint string, hour_start timestamp_ntz, call_count bigint, failed_calls bigint, "
     "empty_calls bigint, quota_errors bigint, failure_rate double",
     keys=("endpoint", "hour_start"),
+    section=lambda: quarter_number("hour_start"),
 )
 
 _CALL_SCHEMA = "batch_id string, endpoint string, request_key string, page_no int"
@@ -41,7 +43,7 @@ def _count_calls(increment: DataFrame, version: Version) -> None:
     arrived = checkpoint(increment.distinct())
     counted = version.read("counted_calls", _CALL_SCHEMA)
     counted = counted.where(F.col("batch_id").isin(batch_ids(arrived)))
-    new = arrived.join(counted, CALL_KEY, "left_anti")
+    new = checkpoint(arrived.join(narrowed(counted, arrived.select(CALL_KEY)), CALL_KEY, "anti"))
     version.append("counted_calls", new.select(CALL_KEY))
 
     tests = {

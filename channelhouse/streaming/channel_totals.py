@@ -7,19 +7,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from channelhouse.functions.arithmetic import exact_mean, total, wide_sum
-from channelhouse.model import column_names, union_all
-from channelhouse.operators.groups import latest_records, recency
-from channelhouse.sources.scratch import staged_table
 from channelhouse.sources.store import Store, Version
-from channelhouse.streaming.keyed_table import KeyedTable
+from channelhouse.streaming.keyed_table import KeyedTable, hash_section
 from channelhouse.streaming.runner import start_stream
 
-# Keyed by channel as well as video, so that it can be looked up by either.
+_COUNTERS = ["view_count", "like_count", "duration_secs"]
+SNAPSHOT_COLUMNS = ["harvested_at", "record_id", "channel_id", *_COUNTERS]
+
 CURRENT_VIDEOS = KeyedTable(
     "current_videos",
-    "channel_id string, video_id string, harvested_at timestamp_ntz, record_id bigint, "
-    "view_count bigint, like_count bigint, duration_secs bigint",
+    "channel_id string, video_id string, view_count bigint, like_count bigint, duration_secs bigint",
     keys=("channel_id", "video_id"),
+    section=lambda: hash_section("channel_id"),
 )
 CHANNEL_TOTALS = KeyedTable(
     "channel_totals",
@@ -34,30 +33,27 @@ def start_channel_totals(
 ) -> StreamingQuery:
     """Maintain ``CHANNEL_TOTALS`` over the newest snapshot of each video.
 
-    A new snapshot may lower a maximum or move a video to another channel, so totals can't be
-    adjusted by differences. They are recomputed, but only for the channels that changed.
+    A streaming aggregation keeps that snapshot, and the few channels that the video has been under,
+    and passes on only the videos of the increment. A new snapshot may lower a maximum or move a
+    video, so totals can't be adjusted by differences: those of the touched channels are recomputed.
     """
-    snapshots = video_records.select(column_names(CURRENT_VIDEOS.schema))
-    return start_stream(snapshots, store, "channel_totals", _apply_snapshots, every)
+    videos = video_records.groupBy("video_id").agg(
+        F.max(F.struct(SNAPSHOT_COLUMNS)).alias("latest"), F.collect_set("channel_id").alias("homes")
+    )
+    return start_stream(videos, store, "channel_totals", _apply_snapshots, every)
 
 
-def _apply_snapshots(increment: DataFrame, version: Version) -> None:
-    arrived = latest_records(increment, "video_id")
-    known = CURRENT_VIDEOS.read(version, among=increment.select("video_id").distinct()).select(
-        "video_id", F.col("channel_id").alias("former_channel"), recency().alias("former")
-    )
-    is_new = F.isnull("former")
-    newer = staged_table(
-        arrived.join(known, "video_id", "left").where(is_new | (recency() > F.col("former")))
-    )
-    moved = newer.where(~is_new & ~F.col("former_channel").eqNullSafe(F.col("channel_id")))
-    departures = moved.select(
-        F.col("former_channel").alias("channel_id"), "video_id", F.lit(True).alias("deleted")
+def _apply_snapshots(videos: DataFrame, version: Version) -> None:
+    changes = videos.select("*", F.explode("homes").alias("channel_id")).select(
+        "channel_id",
+        "video_id",
+        *(f"latest.{name}" for name in _COUNTERS),
+        (~F.col("channel_id").eqNullSafe(F.col("latest.channel_id"))).alias("deleted"),
     )
-    changes = union_all([newer.select(increment.columns), departures])
     CURRENT_VIDEOS.upsert(version, changes)
 
-    touched = changes.select("channel_id").dropna().distinct()
+    touched = changes.select("channel_id").distinct()
+    mean_duration = exact_mean(wide_sum(F.col("duration_secs")), F.count("duration_secs"))
     totals = (
         CURRENT_VIDEOS.read(version, among=touched)
         .groupBy("channel_id")
@@ -65,9 +61,7 @@ def _apply_snapshots(increment: DataFrame, version: Version) -> None:
             F.count("*").alias("video_count"),
             total("view_count").alias("total_views"),
             F.max("like_count").alias("max_likes"),
-            exact_mean(wide_sum(F.col("duration_secs")), F.count("duration_secs")).alias(
-                "avg_duration_secs"
-            ),
+            mean_duration.alias("avg_duration_secs"),
         )
     )
     totals = touched.join(totals, "channel_id", "left")

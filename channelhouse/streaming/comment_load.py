@@ -7,17 +7,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from channelhouse.loading.keys import record_keys
-from channelhouse.model import COMMENT, VIDEO, column_names
-from channelhouse.operators.groups import first_per_group
+from channelhouse.model import COMMENT, VIDEO
 from channelhouse.operators.joins import narrowed, salted_lookup
-from channelhouse.sources.scratch import checkpoint, staged_table
+from channelhouse.sources.scratch import staged_table
 from channelhouse.sources.store import Version
 from channelhouse.sources.warehouse import Warehouse
+from channelhouse.streaming.first_rows import TURN_FIELDS, keep_first
 from channelhouse.streaming.runner import start_stream
 
-# Rows from this stream also store their record's id. It is null in rows that a batch job loaded.
-_SCHEMA = f"{COMMENT.warehouse_schema}, record_id bigint"
-
 
 def start_comment_load(
     records: DataFrame, warehouse: Warehouse, every: str | None = None
@@ -25,50 +22,24 @@ def start_comment_load(
     """Add each new comment whose video is loaded, and quarantine records that have no id or video.
 
     ``comment_id`` is unique in the stored table after every increment. As in a batch load, a
-    comment comes from its record with the least batch and storage id. If that record arrives after
-    another, the files that hold the other are rewritten without it; records that arrive in order
-    are only appended. Rows that a batch job loaded never change.
+    comment comes from its record with the least batch and storage id, even if that arrives last.
     """
     return start_stream(records, warehouse, "comment_load", _load_comments, every)
 
 
 def _load_comments(increment: DataFrame, version: Version) -> None:
-    arrived = staged_table(increment)
-    videos = narrowed(version.read(VIDEO.table, "video_id string"), arrived.select("video_id"))
+    videos = narrowed(version.read(VIDEO.table, "video_id string"), increment.select("video_id"))
     reason = F.when(F.isnull("comment_id"), "id is null").when(
         F.isnull("has_video"), F.format_string("video %s is not loaded", "video_id")
     )
     videos = videos.withColumn("has_video", F.lit(True))
-    linked = salted_lookup(arrived, videos, "video_id", "record_id", "left")
-    checked = linked.withColumn("reason", reason)
-
-    turn = ["batch_id", "record_id"]
-    stored = version.read(COMMENT.table, f"{_SCHEMA}, write_id string")
-    rivals = narrowed(stored, arrived.select("comment_id")).select(
-        "comment_id", "write_id", F.struct(turn).alias("rival")
-    )
-    comes_first = F.isnotnull("rival.record_id") & (F.struct(turn) < F.col("rival"))
-    winners = checkpoint(
-        first_per_group(checked.where(F.isnull("reason")), ["comment_id"], turn)
-        .join(rivals, "comment_id", "left")
-        .where(F.isnull("rival") | comes_first)
-    )
-
-    displaced = winners.where(F.isnotnull("rival"))
-    outdated = [row.write_id for row in displaced.select("write_id").distinct().collect()]
-    if outdated:
-        rows = version.read(COMMENT.table, _SCHEMA, outdated)
-        version.append(COMMENT.table, rows.join(displaced, "comment_id", "left_anti"))
-        version.retire(COMMENT.table, outdated)
-    version.append_all(
-        {
-            COMMENT.table: winners.select(column_names(_SCHEMA)),
-            "quarantine": record_keys(checked.where(F.isnotnull("reason")), COMMENT, "reason"),
-        }
-    )
+    linked = salted_lookup(increment, videos, "video_id", "record_id", "left")
+    checked = staged_table(linked.withColumn("reason", reason))
+    keep_first(version, COMMENT, checked.where(F.isnull("reason")))
+    version.append("quarantine", record_keys(checked.where(F.isnotnull("reason")), COMMENT, "reason"))
 
 
 def streamed_comments(warehouse: Warehouse) -> DataFrame:
-    """The warehouse comments that this stream has added."""
-    comments = warehouse.current().read(COMMENT.table, _SCHEMA)
-    return comments.where(F.isnotnull("record_id")).drop("record_id")
+    """The warehouse comments that streams have added."""
+    comments = warehouse.current().read(COMMENT.table, f"{COMMENT.warehouse_schema}, {TURN_FIELDS}")
+    return comments.where(F.isnotnull("turn_key")).select(COMMENT.warehouse_columns)

@@ -11,19 +11,24 @@ from pyspark.sql.streaming import StreamingQuery
 from channelhouse.functions.text import known_author
 from channelhouse.model import Tables, union_all
 from channelhouse.operators.joins import narrowed, salted_lookup
-from channelhouse.reports.links import with_channel
-from channelhouse.sources.scratch import staged_table
+from channelhouse.reports.links import video_channels
+from channelhouse.sources.scratch import checkpoint
 from channelhouse.sources.store import Store, Version
-from channelhouse.streaming.keyed_table import KeyedTable
+from channelhouse.streaming.keyed_table import KeyedTable, quarter_number
 from channelhouse.streaming.runner import start_stream
 
 DAILY_COMMENTS = KeyedTable(
     "daily_comments",
     "channel_id string, comment_day date, comment_total bigint, commenters bigint",
     keys=("channel_id", "comment_day"),
+    section=lambda: quarter_number("comment_day"),
+)
+_COUNTED_AUTHORS = KeyedTable(
+    "counted_authors",
+    "channel_id string, comment_day date, author string",
+    keys=(*DAILY_COMMENTS.keys, "author"),
+    section=DAILY_COMMENTS.section,
 )
-
-_COUNTED_SCHEMA = "channel_id string, comment_day date, author string"
 
 
 def start_daily_comments(
@@ -35,29 +40,33 @@ def start_daily_comments(
     loaded while the stream runs are found. The authors already counted are rows of a table, not a
     set inside each day's row, so a day with millions of commenters is spread over all tasks.
     """
-    day = list(DAILY_COMMENTS.keys)
+    day, visit = list(DAILY_COMMENTS.keys), list(_COUNTED_AUTHORS.keys)
 
     def add_comments(increment: DataFrame, version: Version) -> None:
-        tables = warehouse()
-        videos = narrowed(tables.videos, increment.select("video_id"))
-        owners = with_channel(videos, tables).select("video_id", "channel_id")
-        linked = salted_lookup(increment, owners, "video_id", spread_by="time")
-        visit = [*day, "author"]
-        visits = staged_table(linked.groupBy(visit).agg(F.count("*").alias("comment_total")))
+        owners = _channels_of(increment.select("video_id"), warehouse())
+        linked = salted_lookup(increment, owners, "video_id", spread_by="comment_id")
+        visits = checkpoint(linked.groupBy(visit).agg(F.count("*").alias("comment_total")))
 
         authors = visits.select(visit).dropna()
-        counted = narrowed(version.read("counted_authors", _COUNTED_SCHEMA), authors)
-        write = version.append("counted_authors", authors.join(counted, visit, "left_anti"))
-        newcomers = version.read("counted_authors", _COUNTED_SCHEMA, [write])
+        counted = _COUNTED_AUTHORS.read(version, among=authors)
+        newcomers = checkpoint(authors.join(counted, visit, "left_anti"))
+        _COUNTED_AUTHORS.upsert(version, newcomers)
         gains = union_all([visits, newcomers.withColumn("commenters", F.lit(1))])
-        gains = gains.drop("author").fillna(0)
-        totals = DAILY_COMMENTS.plus(version, gains, among=visits.select(day).distinct())
+        totals = DAILY_COMMENTS.plus(version, gains.drop("author").fillna(0), visits.select(day))
         DAILY_COMMENTS.upsert(version, totals)
 
     dated = comments.where(F.isnotnull("comment_published_date")).select(
+        "comment_id",
         "video_id",
-        F.col("comment_published_date").alias("time"),
         F.col("comment_published_date").cast("date").alias("comment_day"),
         known_author().alias("author"),
     )
     return start_stream(dated, store, "daily_comments", add_comments, every)
+
+
+def _channels_of(video_ids: DataFrame, warehouse: Tables) -> DataFrame:
+    """``video_id, channel_id`` of at least these videos, joining only the rows on their chains."""
+    videos = checkpoint(narrowed(warehouse.videos.select("video_id", "playlist_id"), video_ids))
+    playlists = narrowed(warehouse.playlists, videos.select("playlist_id"))
+    channels = narrowed(warehouse.channels, playlists.select("channel_id"))
+    return video_channels(Tables.of(videos=videos, playlists=playlists, channels=channels))

@@ -38,6 +38,7 @@ def start_video_extraction(
     """Append each sound video to the lake and quarantine the others.
 
     A videos call doesn't say which channel listed it, so these records have no ``channel_id``.
+    To get videos that reach their channel in the warehouse, use ``streaming.harvest`` instead.
     """
 
     def store_videos(increment: DataFrame, version: Version) -> None:

@@ -1,15 +1,17 @@
-"""A table with one row per key that a stream can change without rewriting all of it."""
+"""A table with one row per key that a stream can read and change in part."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from channelhouse.model import column_names
 from channelhouse.operators.groups import first_per_group
-from channelhouse.operators.joins import lookup
+from channelhouse.operators.joins import matching
+from channelhouse.sources.rewrite import merge_writes
 from channelhouse.sources.store import Version
 
 
@@ -17,22 +19,24 @@ from channelhouse.sources.store import Version
 class KeyedTable:
     """Each increment appends only the rows that it changes, and a key's last row counts.
 
-    Once there are more than ``max_writes`` such appends, they are folded into one.
+    ``section`` gives a number, from the keys, of which there is a limited range, such as their month.
+    Each section is a folder, and a lookup opens only those of its keys. Of their rows, it shuffles
+    only the wanted ones. Appends are folded together whenever ``fanout`` are of like size.
     """
 
     name: str
     schema: str
     keys: tuple[str, ...]
-    max_writes: int = 32
+    section: Callable[[], Column] = lambda: F.lit(0)
+    fanout: int = 16
 
     def read(self, version: Version, among: DataFrame | None = None) -> DataFrame:
         """The current rows; only those that match a row of ``among``, a frame of key columns."""
-        rows = version.read(self.name, f"{self.schema}, deleted boolean, change_no int")
-        if among is not None:
-            rows = lookup(rows, among, among.columns, "left_semi")
-        if version.counters.get(self._last_change, 0) > 0:
-            rows = first_per_group(rows, self.keys, [F.desc("change_no")])
-        return rows.where(~F.col("deleted").eqNullSafe(True)).select(column_names(self.schema))
+        rows = version.read(self.name, f"{self.schema}, deleted boolean, change_no int, section int")
+        if among is not None and self.name in version.writes:
+            sections = [row[0] for row in among.select(self.section()).distinct().collect()]
+            rows = matching(rows.where(F.col("section").isin(sections)), among)
+        return self._latest(rows, drop_deleted=True).select(column_names(self.schema))
 
     def plus(self, version: Version, gains: DataFrame, among: DataFrame) -> DataFrame:
         """For the keys in ``among``, the stored counts plus ``gains``, which may repeat a key."""
@@ -41,14 +45,23 @@ class KeyedTable:
         return stored.unionByName(gains).groupBy(*self.keys).agg(*sums)
 
     def upsert(self, version: Version, changes: DataFrame) -> None:
-        """Insert or replace rows by key. Rows whose ``deleted`` is true are removed instead."""
-        number = version.counters.get(self._last_change, -1) + 1
-        version.append(self.name, changes.withColumn("change_no", F.lit(number)))
-        version.counters[self._last_change] = number
-        if number >= self.max_writes:
-            version.replace_all({self.name: self.read(version).withColumn("change_no", F.lit(0))})
-            version.counters[self._last_change] = 0
-
-    @property
-    def _last_change(self) -> str:
-        return f"last_change_of_{self.name}"
+        """Insert or replace rows by key, once per commit. Those marked ``deleted`` are removed."""
+        stamps = {"change_no": F.lit(version.number + 1), "section": self.section()}
+        stamps |= {} if "deleted" in changes.columns else {"deleted": F.lit(False)}
+        version.append(self.name, changes.withColumns(stamps).hint("rebalance", "section"))
+        merge_writes(version, self.name, self.fanout, self._latest)
+
+    def _latest(self, rows: DataFrame, drop_deleted: bool) -> DataFrame:
+        latest = first_per_group(rows, self.keys, [F.desc("change_no")])
+        return latest.where(~F.col("deleted")) if drop_deleted else latest
+
+
+def quarter_number(time: Column | str) -> Column:
+    """A section by time: the quarters since the year 0."""
+    day = F.to_date(time)
+    return F.year(day) * 4 + F.quarter(day) - 1
+
+
+def hash_section(key: str, sections: int = 32) -> Column:
+    """A section by a key's hash."""
+    return F.pmod(F.hash(key), F.lit(sections))

@@ -5,22 +5,24 @@ The data folder is only read. Each run writes to new folders under ``spark.check
 
 from pyspark.sql import DataFrame, SparkSession
 
-from channelhouse.model import COMMENT, VIDEO, column_names
+from channelhouse.model import COMMENT, VIDEO
 from channelhouse.plans.queries import warehouse_copy
 from channelhouse.sources.lake import Lake
 from channelhouse.sources.scratch import new_folder
 from channelhouse.sources.store import Store
-from channelhouse.sources.tables import lake_tables, response_table, warehouse_tables
+from channelhouse.sources.tables import lake_tables, request_table, response_table, warehouse_tables
+from channelhouse.sources.warehouse import Warehouse
 from channelhouse.streaming import extraction
-from channelhouse.streaming.bursts import BURSTS, start_bursts
+from channelhouse.streaming.bursts import read_bursts, start_bursts
 from channelhouse.streaming.call_health import CALL_HEALTH, start_call_health
 from channelhouse.streaming.channel_totals import (
     CHANNEL_TOTALS,
-    CURRENT_VIDEOS,
+    SNAPSHOT_COLUMNS,
     start_channel_totals,
 )
 from channelhouse.streaming.comment_load import start_comment_load, streamed_comments
 from channelhouse.streaming.daily_comments import DAILY_COMMENTS, start_daily_comments
+from channelhouse.streaming.harvest import start_harvest
 from channelhouse.streaming.runner import replay
 
 
@@ -40,6 +42,15 @@ def stream_comment_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
     return extraction.released_comments(lake)
 
 
+def stream_harvest_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of a new warehouse after all requests and responses have streamed in."""
+    lake = Lake(spark, new_folder(spark, "lake"))
+    warehouse = Warehouse(spark, new_folder(spark, "warehouse"))
+    requests, responses = request_table(spark, data_dir), response_table(spark, data_dir)
+    start_harvest(replay(requests), replay(responses), lake, warehouse).awaitTermination()
+    return warehouse.tables().inventory()
+
+
 def stream_comment_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The comments added to the warehouse after all lake comments have streamed in."""
     warehouse = warehouse_copy(spark, data_dir, [VIDEO, COMMENT])
@@ -50,7 +61,7 @@ def stream_comment_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_channel_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each channel's figures after all video snapshots have streamed in."""
     store = Store(spark, new_folder(spark, "summaries"))
-    snapshots = lake_tables(spark, data_dir).videos.select(column_names(CURRENT_VIDEOS.schema))
+    snapshots = lake_tables(spark, data_dir).videos.select("video_id", *SNAPSHOT_COLUMNS)
     start_channel_totals(replay(snapshots), store).awaitTermination()
     return CHANNEL_TOTALS.read(store.current())
 
@@ -59,7 +70,7 @@ def stream_daily_channel_comments(spark: SparkSession, data_dir: str) -> DataFra
     """Comments and commenters per channel and day after all comments have streamed in."""
     store = Store(spark, new_folder(spark, "summaries"))
     warehouse = warehouse_tables(spark, data_dir)
-    comments = warehouse.comments.select("video_id", "comment_author", "comment_published_date")
+    comments = warehouse.comments.drop("comment_text", "batch_id")
     start_daily_comments(replay(comments), lambda: warehouse, store).awaitTermination()
     return DAILY_COMMENTS.read(store.current())
 
@@ -77,4 +88,4 @@ def stream_discussion_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     comments = warehouse_tables(spark, data_dir).comments
     times = comments.select("video_id", "comment_published_date")
     start_bursts(replay(times), store).awaitTermination()
-    return BURSTS.read(store.current())
+    return read_bursts(store)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from channelhouse.sources.rewrite import merge_writes
 from channelhouse.sources.scratch import new_folder
 from channelhouse.sources.store import Store, Version
 
@@ -20,53 +21,36 @@ def start_stream(
     name: str,
     apply: Callable[[DataFrame, Version], None],
     every: str | None = None,
+    after_commit: Callable[[], None] = lambda: None,
 ) -> StreamingQuery:
     """Start a stream that hands each increment to ``apply`` and commits what that wrote.
 
     The stream works off what has landed and ends, or polls ``every`` interval, such as
     ``"5 minutes"``. Its checkpoint lies in the store, so starting it again resumes it. The number
-    of the increment is part of each commit, so one that Spark replays is not applied twice.
+    of the increment is part of each commit, so one that Spark replays is not applied twice;
+    ``after_commit`` is called for it again.
+
+    Each increment is staged and reread in the store's own session. So it is computed once, and
+    ``apply`` has the adaptive execution that a stateful stream turns off.
     """
     applied = f"increments_of_{name}"
 
     def apply_once(increment: DataFrame, number: int) -> None:
-        version = store.current()
+        folder, version = new_folder(store.spark, "increment"), store.current()
+        increment.write.parquet(folder)
         if number >= version.counters.get(applied, 0):
-            apply(increment, version)
+            apply(store.spark.read.schema(increment.schema).parquet(folder), version)
             for table in list(version.writes):
-                merge_small_writes(version, table)
+                merge_writes(version, table)
             version.counters[applied] = number + 1
             version.commit()
+        after_commit()
 
-    writer = rows.writeStream.foreachBatch(apply_once)
+    writer = rows.writeStream.outputMode("update").foreachBatch(apply_once)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     return writer.option("checkpointLocation", f"{store.root}/_streams/{name}").start()
 
 
-def merge_small_writes(
-    version: Version, table: str, count: int = 64, max_bytes: int = 16 * 2**30
-) -> None:
-    """Rewrite a table's last ``count`` writes as one, unless they hold more than ``max_bytes``.
-
-    A stream adds a write per increment, and every reader has to list every write's folder.
-    """
-    recent = version.writes[table][-count:]
-    if len(recent) < count:
-        return
-    spark, folders = version.store.spark, version.folders(table, recent)
-    files = spark.read.load(folders, "binaryFile", recursiveFileLookup=True)
-    by_batch = F.col("path").rlike("/write_id=[^/]*/batch_id=")
-    size, is_by_batch = files.agg(F.sum("length"), F.some(by_batch)).first()
-    if size and size > max_bytes:
-        return
-    if size:
-        columns = spark.read.parquet(*folders, mergeSchema=True, recursiveFileLookup=True).dtypes
-        columns += [("batch_id", "string")] if is_by_batch else []
-        schema = ", ".join(f"{name} {column_type}" for name, column_type in columns)
-        version.append(table, version.read(table, schema, recent))
-    version.retire(table, recent)
-
-
 def watch_folder(
     spark: SparkSession,
     folder: str,

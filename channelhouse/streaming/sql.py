@@ -3,6 +3,7 @@
 from channelhouse.analytics.sql import CHANNEL_COMMENTS, total
 from channelhouse.extraction.sql import CALLS, COMMENT_RECORDS, VIDEO_RECORDS
 from channelhouse.loading.sql import COMMENT_VALUES, latest
+from channelhouse.plans.sql import HARVEST
 from channelhouse.reports.sql import MEAN_DURATION
 
 STREAM_VIDEO_EXTRACTION_SQL = f"""
@@ -61,3 +62,29 @@ numbered AS (
 SELECT video_id, min(posted) AS burst_start, max(posted) AS burst_end, count(*) AS comment_total
 FROM numbered GROUP BY video_id, burst
 """
+
+STREAM_HARVEST_TO_WAREHOUSE_SQL = f"""
+{HARVEST},
+sound AS (
+    SELECT * REPLACE (if(playlist_id = 'No Playlist Found', playlist_id || ':' || channel_id,
+                         playlist_id) AS playlist_id)
+    FROM asked WHERE reason IS NULL
+),
+videos AS (FROM listed_videos WHERE reason IS NULL)
+SELECT entity, id, parent_id, name, batch_id FROM (
+    SELECT 'channel' AS entity, channel_id AS id, NULL AS parent_id, channel_name AS name, batch_id,
+           channel_id AS turn, 0 AS pos
+    FROM sound
+    UNION ALL
+    SELECT 'playlist', playlist_id, channel_id, playlist_name, batch_id, channel_id, 0 FROM sound
+    UNION ALL
+    SELECT 'video', video_id, playlist_id, video_name, batch_id, channel_id, 0
+    FROM videos JOIN sound USING (batch_id, channel_id)
+    UNION ALL
+    SELECT 'comment', comment_id, video_id, comment_text, batch_id, video_id, pos
+    FROM (FROM comment_records WHERE reject_reason IS NULL)
+    SEMI JOIN (FROM listed_comments WHERE reason IS NULL) USING (batch_id, video_id)
+    SEMI JOIN videos USING (video_id)
+)
+QUALIFY row_number() OVER (PARTITION BY entity, id ORDER BY batch_id, turn, pos) = 1
+"""

@@ -202,7 +202,20 @@ def _landed(dice):
     return {"channel_requests": requests, "responses": responses}
 
 
+def _retries(dice):
+    for batch_id in BATCHES[::2]:
+        for attempt in (4, 1):
+            for call in _calls(dice, [*_ids("ch", 14), " ch1", ""], _ids("v", 22)):
+                call.update(batch_id=batch_id, attempt=attempt, fetched_at=dice.fetch_time())
+                if dice.random() < 0.3:
+                    call["body"] = dice.choice(BROKEN_BODIES)
+                yield from [call] * dice.choice([0, 1, 2])
+
+
 def awkward_tables(seed):
-    """The rows of all ten tables."""
+    """The rows of all eleven tables."""
     dice = _Dice(seed)
-    return {**_warehouse(dice), **_lake(dice), **_landed(dice)}
+    tables = {**_warehouse(dice), **_lake(dice), **_landed(dice)}
+    for channel in [*tables["wh_channels"][::3], *tables["lake_channels"][::3]]:
+        channel["channel_status"] = "private"
+    return {**tables, "retry_responses": list(_retries(dice))}

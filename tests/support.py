@@ -12,11 +12,12 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from channelhouse.model import ENTITIES, REQUEST_SCHEMA, RESPONSE_SCHEMA, column_names
+from channelhouse.model import ENTITIES, REQUEST_SCHEMA, RESPONSE_SCHEMA, RETRY_SCHEMA, column_names
 
 SCHEMAS = {
     "channel_requests": REQUEST_SCHEMA,
     "responses": RESPONSE_SCHEMA,
+    "retry_responses": RETRY_SCHEMA,
     **{f"lake_{entity.table}": entity.lake_schema for entity in ENTITIES},
     **{f"wh_{entity.table}": entity.warehouse_schema for entity in ENTITIES},
 }
@@ -112,6 +113,19 @@ def settings(spark, values):
             spark.conf.set(name, value)
 
 
+def rows_moved(spark):
+    """How many rows the session's stages have shuffled so far, by stage."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+    stages = context.statusStore().stageList(None, False, False, no_quantiles, None).iterator()
+    moved = {}
+    while stages.hasNext():
+        stage = stages.next()
+        moved[stage.stageId()] = stage.shuffleWriteRecords()
+    return moved
+
+
 def many_partitions(spark):
     """Keep all shuffle partitions, so that a few rows are spread like a great many."""
     return settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"})

@@ -29,11 +29,12 @@ def test_harvest_load_and_report(spark, run, awkward_dir, landing, tmp_path):
     lake, warehouse = f"--lake {tmp_path}/lake", f"--warehouse {tmp_path}/warehouse"
     harvest = f"harvest --data {awkward_dir} --landing {landing} {lake} --batches b2 b4"
     assert "harvested: b2, b4" in run(f"{harvest} --on-error quarantine --max-videos 5")
+    assert "still fail" in run(f"{harvest} --on-error quarantine --max-videos 5 --retries")
     assert " call: " in run(f"show harvest_quarantine --store {tmp_path}/lake --rows 1000")
     with pytest.raises(SystemExit, match="break keys"):
         run(f"load {lake} {warehouse}")
     assert "loaded: b2, b4" in run(f"load {lake} {warehouse} --on-conflict skip")
-    assert "Highest Likes" in run(f"report {warehouse} --numbers 5")
+    assert "Highest Likes" in run(f"report {warehouse} --numbers 5 7 --names folded")
     folder = run(f"report {warehouse} --numbers 7 --out {tmp_path}/reports").strip()
     run(f"query views_per_channel --data {tmp_path} --out {tmp_path}/views")
     published = rows(spark.read.parquet(folder))
@@ -44,13 +45,22 @@ def test_harvest_load_and_report(spark, run, awkward_dir, landing, tmp_path):
 def test_adopt_and_maintain(run, awkward_dir, tmp_path):
     lake, warehouse = f"--lake {tmp_path}/lake", f"--warehouse {tmp_path}/warehouse"
     run(f"adopt --data {awkward_dir} {lake} {warehouse}")
-    run(f"refresh {lake} {warehouse}")
+    run(f"refresh {lake} {warehouse} --batches b1 b2")
     run(f"compact {lake} --out {tmp_path}/compacted")
     assert "merged: b1" in run(f"history {lake} --out {tmp_path}/history --batches b1")
     unused = run(f"unused --store {tmp_path}/warehouse").split()
     assert [folder.split("/")[-2] for folder in unused] == ["channels", "videos"]
 
 
+def test_load_chosen_channels_and_purge(run, awkward_dir, tmp_path):
+    stores = f"--lake {tmp_path}/lake --warehouse {tmp_path}/warehouse"
+    run(f"adopt --data {awkward_dir} {stores}")
+    run(f"load {stores} --channel-ids ch20 nobody")
+    assert "nobody" in run(f"show unknown_channels --store {tmp_path}/warehouse")
+    assert f"{tmp_path}/warehouse/channels/" in run(f"purge {stores} --channel-ids ch1")
+    assert "ch1" in run(f"show purge_log --store {tmp_path}/warehouse --rows 1000")
+
+
 def test_stream_from_landed_json(spark, run, awkward_dir, landing, tmp_path):
     run(f"stream call_health --input {landing} --format json --files 8 --store {tmp_path}/health")
     _, expected = run_sql(awkward_dir, STREAM_CALL_HEALTH_SQL)

@@ -4,7 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from channelhouse.extraction.records import extract_videos
-from channelhouse.model import ENTITIES, REQUEST_SCHEMA, RESPONSE_SCHEMA, VIDEO
+from channelhouse.extraction.requests import losses_by_reason
+from channelhouse.model import ENTITIES, REQUEST_SCHEMA, RESPONSE_SCHEMA, RETRY_SCHEMA, VIDEO
 from channelhouse.plans import end_to_end
 from channelhouse.plans.harvest import HarvestError, harvest
 from channelhouse.plans.publish import read_report
@@ -122,6 +123,60 @@ def test_a_stopped_harvest_is_completed_once(requests, responses, lake):
         assert max(bag(lake.tables()[entity], "record_id").values()) == 1
 
 
+def test_late_requests_and_calls_complete_a_stored_batch(spark, requests, responses, lake, tmp_path):
+    whole = Lake(spark, tmp_path / "whole")
+    harvest(requests, responses, whole, ["b1"], on_error="quarantine")
+    early = requests.where("channel_id <> 'flawed'"), responses.where("request_key <> 'v1'")
+    harvest(*early, lake, ["b1"], on_error="quarantine")
+    first = bag(lake.tables().comments)
+    assert harvest(requests, responses, lake, ["b1"], on_error="quarantine") == ["b1"]
+    commits = lake.current().number
+    assert harvest(requests, responses, lake, ["b1"], on_error="quarantine") == []
+    assert lake.current().number == commits
+    # Less input than before takes nothing back.
+    harvest(*early, lake, ["b1"], on_error="quarantine")
+    for read in (Lake.inventory, Lake.quarantine, Lake.request_log):
+        assert bag(read(lake)) == bag(read(whole))
+    assert first and first < bag(lake.tables().comments)
+    assert max(bag(lake.tables().comments, "record_id").values()) == 1
+
+
+def test_retries_mend_failed_calls_by_their_first_sound_attempt(spark, requests, responses, lake):
+    attempts = [
+        call("commentThreads", "closed", body="{", attempt=1),
+        call("commentThreads", "closed", thread_item("third try"), attempt=3),
+        call("commentThreads", "closed", thread_item("ninth try"), attempt=9),
+        call("videos", "bad", video_item("A bad item is not replaced"), attempt=1),
+        call("videos", "gone", video_item("Nor is an empty answer"), attempt=1),
+        search_page("unlisted", ["v1", "never fetched"], attempt=2),
+    ]
+    retries = frame(spark, RETRY_SCHEMA, with_defaults(attempts * 2))
+    harvest(requests, responses, lake, ["b1"], on_error="quarantine")
+    with stopping(Version, "commit"):
+        harvest(requests, responses, lake, ["b1"], retries=retries, on_error="quarantine")
+    harvest(requests, responses, lake, ["b1"], retries=retries, on_error="quarantine")
+    assert sorted(rows(lake.inventory(after_commit=1), "entity", "id")) == [
+        ("channel", "unlisted"),
+        *[("comment", "c1"), ("comment", "c2"), ("comment", "third try")],
+        *[("playlist", "No Playlist Found"), ("video", "v1")],
+    ]
+    assert bag(lake.quarantine(), "video_id") == {("bad",): 2, ("never fetched",): 2}
+
+
+def test_a_refused_request_costs_all_its_records_under_its_own_reason(requests, responses):
+    without_channel = responses.where("NOT (endpoint = 'channels' AND request_key = 'sound')")
+    losses = losses_by_reason(requests.where("batch_id = 'b1'"), without_channel)
+    missing, malformed = "channels call: missing", "videos item: contentDetails.duration is malformed"
+    assert sorted(rows(losses, "reject_reason", "entity", "records")) == [
+        *[(missing, "channel", 1), (missing, "comment", 5)],
+        *[(missing, "playlist", 1), (missing, "video", 2)],
+        ("commentThreads call: error", "comment", 1),
+        ("search call for page 0: missing", "channel", 1),
+        ("search call for page 0: missing", "playlist", 1),
+        *[(malformed, "comment", 1), (malformed, "video", 1)],
+    ]
+
+
 def test_unknown_modes_are_refused(requests, responses, lake):
     with pytest.raises(ValueError, match="on_error"):
         harvest(requests, responses, lake, on_error="ignore")

@@ -5,8 +5,10 @@ from collections import Counter
 
 import pytest
 
-from channelhouse.model import CHANNEL, COMMENT, ENTITIES, PLAYLIST, VIDEO
-from channelhouse.plans.load import KeyViolationError, load, load_tally
+from channelhouse.loading.keys import broken_links
+from channelhouse.model import CHANNEL, COMMENT, ENTITIES, PLAYLIST, VIDEO, Tables
+from channelhouse.plans.load import KeyViolationError, load, load_chosen_channels, load_tally
+from channelhouse.plans.refresh import refresh
 from channelhouse.sources.tables import lake_tables
 from channelhouse.sources.warehouse import Warehouse
 from tests.support import bag, rows, with_defaults, write_tables
@@ -142,7 +144,7 @@ def test_a_refused_batch_is_explained_and_can_be_loaded_another_way(small_lake,
         (1, "video gone is not loaded"),
         (2, "id is null"),
     ]
-    assert sorted(rows(load_tally(small_lake, warehouse)))[3:] == [
+    assert sorted(rows(load_tally(warehouse)))[3:] == [
         ("b2", "channel", 0, 1, 0),
         ("b2", "comment", 1, 0, 2),
         ("b2", "video", 1, 0, 0),
@@ -172,7 +174,70 @@ def test_a_stop_between_tables_shows_nothing_and_is_repaired(small_lake, warehou
     assert not content(warehouse)
     assert load(small_lake, warehouse, on_conflict="skip") == ["b1", "b2"]
     assert list(content(warehouse).values()) == [1] * 5
-    assert len(warehouse.unused_folders()) == len(written)
+    assert len(warehouse.unused_paths()) == len(written)
+
+
+@pytest.fixture(scope="module")
+def three_channels(spark, tmp_path_factory):
+    """One batch in which the channels a, b and c each have a playlist, a video and a comment."""
+    chains = [{entity.key: name for entity in ENTITIES} for name in "abc"]
+    return open_lake(spark, tmp_path_factory.mktemp("lake"), dict.fromkeys(ENTITIES, chains))
+
+
+def whole_chains(names):
+    return Counter((e.name, name, e.parent and name, "b1") for e in ENTITIES for name in names)
+
+
+@pytest.mark.parametrize(
+    "mode, late",
+    [
+        ("skip", {VIDEO: "a", COMMENT: "b"}),
+        ("refuse_channel", {CHANNEL: "c", VIDEO: "a", COMMENT: "b"}),
+        ("error", {VIDEO: "a", COMMENT: "ab"}),
+    ],
+)
+def test_late_records_load_as_if_they_had_been_there(three_channels, warehouse, mode, late):
+    def in_time(entity):
+        records = three_channels[entity]
+        return records.where(~records[entity.key].isin(*late.get(entity, "")))
+
+    load(Tables(in_time), warehouse, on_conflict=mode)
+    assert load(three_channels, warehouse, on_conflict=mode) == ["b1"]
+    assert load(three_channels, warehouse, on_conflict=mode) == []
+    assert content(warehouse) == whole_chains("abc")
+    assert bag(load_tally(warehouse), "loaded", "skipped", "set_aside") == {(3, 0, 0): 4}
+
+
+def test_a_parent_from_a_later_batch_releases_no_orphan(spark, tmp_path, warehouse):
+    records = {
+        VIDEO: [{"video_id": "v", "batch_id": "b2"}],
+        COMMENT: [{"comment_id": "early", "video_id": "v"}],
+    }
+    load(open_lake(spark, tmp_path / "before", records), warehouse, on_conflict="skip")
+    records[CHANNEL] = [{"channel_id": "late"}]
+    load(open_lake(spark, tmp_path / "after", records), warehouse, on_conflict="skip")
+    assert rows(warehouse.quarantine(), "id") == [("early",)]
+    assert {row[1] for row in content(warehouse)} == {"late", "v"}
+
+
+def test_channels_that_were_not_chosen_keep_waiting(spark, three_channels, warehouse):
+    chosen = spark.createDataFrame([("a",), ("a",), ("b ",)], "channel_id string")
+    for _ in range(2):
+        load_chosen_channels(three_channels, warehouse, chosen)
+        assert content(warehouse) == whole_chains("a")
+    assert rows(warehouse.channel_log(), "channel_id", "loaded") == [("a", True)]
+    assert rows(warehouse.unknown_channels(), "channel_id") == [("b ",)]
+    assert load(three_channels, warehouse) == ["b1"]
+    assert content(warehouse) == whole_chains("abc")
+
+
+def test_a_refresh_after_a_refused_load_breaks_no_link(small_lake, warehouse):
+    load(small_lake, warehouse, on_conflict="refuse_batch")
+    loaded, commits = content(warehouse), warehouse.current().number
+    refresh(small_lake, warehouse)
+    assert warehouse.current().number == commits + 1
+    refresh(small_lake, warehouse, ["b2"])
+    assert content(warehouse) == loaded and rows(broken_links(warehouse.tables())) == []
 
 
 def test_unknown_modes_are_refused(small_lake, warehouse):

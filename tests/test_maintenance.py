@@ -1,11 +1,15 @@
 """Refresh, history and compaction: repeated runs, late records and stops."""
 
 from datetime import datetime
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
-from channelhouse.model import CHANNEL, VIDEO
+from channelhouse.model import CHANNEL, ENTITIES, VIDEO
 from channelhouse.plans import compact, history, refresh
+from channelhouse.plans.purge import purge, purge_log
+from channelhouse.sources.lake import Lake
 from channelhouse.sources.store import Store, Version
 from channelhouse.sources.tables import lake_tables, warehouse_tables
 from channelhouse.sources.warehouse import Warehouse
@@ -31,18 +35,18 @@ def test_a_refresh_can_stop_and_can_be_repeated(spark, awkward_dir, tmp_path):
     warehouse = Warehouse(spark, tmp_path)
     warehouse.restore(tables, [VIDEO])
     with stopping(Version, "commit"):
-        refresh.refresh_videos(lake, warehouse)
+        refresh.upsert(lake, warehouse, VIDEO)
     assert bag(warehouse.tables().videos) == bag(tables.videos)
-    refresh.refresh_videos(lake, warehouse)
+    refresh.upsert(lake, warehouse, VIDEO)
     once = bag(refresh.refresh_outcomes(warehouse, VIDEO))
-    refresh.refresh_videos(lake, warehouse)
+    refresh.upsert(lake, warehouse, VIDEO)
     assert bag(refresh.refresh_outcomes(warehouse, VIDEO)) == once
 
 
 def test_a_late_record_does_not_undo_an_earlier_refresh(spark, sightings, tmp_path):
     warehouse = Warehouse(spark, tmp_path / "warehouse")
     for batch_id in ("b1", "b2"):
-        refresh.refresh_channels(sightings.in_batches([batch_id]), warehouse)
+        refresh.upsert(sightings.in_batches([batch_id]), warehouse, CHANNEL)
     outcomes = refresh.refresh_outcomes(warehouse, CHANNEL)
     assert rows(outcomes, "channel_name", "outcome") == [("usual", "inserted")]
 
@@ -60,6 +64,44 @@ def test_a_late_record_splits_a_written_version(spark, sightings, tmp_path):
     ]
 
 
+def test_a_record_that_reaches_a_merged_batch_is_merged_too(spark, sightings, tmp_path):
+    store = Store(spark, tmp_path / "out")
+    history.merge_history(sightings.channels.where("record_id > 0"), store)
+    assert history.merge_history(sightings.channels, store) == ["b1"]
+    assert bag(history.read_history(store)) == bag(history.channel_versions(sightings.channels))
+
+
+def test_a_stopped_purge_is_completed_and_leaves_no_text_in_use(spark, tmp_path):
+    def row(channel, video, comment, **values):
+        ids = {"channel_id": channel, "playlist_id": channel, "video_id": video}
+        return {**ids, "comment_id": comment, "comment_text": f"text of {comment}", **values}
+
+    private = {"channel_status": "private"}
+    loaded = [row("gone", "v1", "c1", **private), row("reopened", "v2", "c2", **private)]
+    records = [row("reopened", "moved", "c3"), row("hidden", "moved", "c4", **private)]
+    tables = {f"wh_{e.table}": loaded for e in ENTITIES} | {f"lake_{e.table}": records for e in ENTITIES}
+    tables["lake_comments"] = [*records, row(None, "v1", "c1"), row(None, "unknown", "c5")]
+    data_dir = write_tables(tmp_path / "in", **tables)
+    lake, warehouse = Lake(spark, tmp_path / "lake"), Warehouse(spark, tmp_path / "warehouse")
+    lake.append(lake_tables(spark, data_dir))
+    warehouse.restore(warehouse_tables(spark, data_dir))
+
+    with stopping(Lake, "write_marker"):
+        purge(lake, warehouse)
+    assert bag(warehouse.tables().inventory(), "id") == {("reopened",): 2, ("v2",): 1, ("c2",): 1}
+    purge(lake, warehouse)
+    assert set(rows(lake.inventory(), "id")) == {("reopened",), ("moved",), ("c3",), ("c4",), ("c5",)}
+    assert (purge_log(warehouse).count(), purge_log(lake).count()) == (4, 4)
+
+    commits = lake.current().number, warehouse.current().number
+    purge(lake, warehouse)
+    assert (lake.current().number, warehouse.current().number) == commits
+    for store in (lake, warehouse):
+        files = Path(store.root).rglob("*.parquet")
+        holding = [str(file) for file in files if "text of c1" in str(pq.read_table(file).to_pylist())]
+        assert holding and all(file.startswith(tuple(store.unused_paths())) for file in holding)
+
+
 def test_compaction_accounts_for_every_record(spark, awkward_dir, tmp_path):
     records, store = lake_tables(spark, awkward_dir).comments, Store(spark, tmp_path)
     compact.compact_comments(records, store)

@@ -10,10 +10,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from channelhouse.operators.graph import connected_components, pagerank
-from channelhouse.operators.joins import hot_keys, narrowed, salted_lookup
+from channelhouse.operators.joins import hot_keys, matching, narrowed, salted_lookup
 from channelhouse.operators.neighbours import similar_items
 from channelhouse.operators.ordered import median_per_group, ordered_scan
-from channelhouse.operators.overlap import overlapping_sets
+from channelhouse.operators.overlap import overlapping_sets, spanning_links
 from tests.support import bag, frame, many_partitions, rows, settings
 
 KEYS = ["hot"] * 12 + [None] * 6 + ["", "a", "b", "y", "z"]
@@ -32,10 +32,10 @@ def test_salting_spreads_a_hot_key_and_changes_no_result(spark, how):
     assert max(per_task.values()) < 0.25 * per_task.total()
 
 
-def test_keys_are_broadcast_only_while_they_are_few(spark):
-    table, wanted = spark.range(100), spark.range(10).selectExpr("id % 5 AS id")
-    assert sorted(rows(narrowed(table, wanted))) == [(n,) for n in range(5)]
-    assert narrowed(table, wanted, max_bytes=50) is table
+def test_a_table_is_narrowed_however_often_the_wanted_keys_repeat(spark):
+    table = spark.range(100_000).selectExpr("nullif(id, 7) AS id")
+    wanted = spark.range(1_000_000).selectExpr("nullif(id % 1000, 7) AS id")
+    assert 1000 == matching(table, wanted).count() <= narrowed(table, wanted).count() < 1010
 
 
 @pytest.mark.parametrize("keys", [["key"], []])
@@ -105,6 +105,43 @@ def test_overlapping_sets_misses_no_pair(spark, min_shared, similarity, popular_
     assert 0 < len(expected) < 80 * 79 / 2
 
 
+def groups_joined_by(pairs):
+    group_of = {}
+    for a, b in pairs:
+        joined = group_of.get(a, frozenset([a])) | group_of.get(b, frozenset([b]))
+        group_of.update(dict.fromkeys(joined, joined))
+    return set(group_of.values())
+
+
+@pytest.mark.parametrize("min_shared, similarity", [(3, "1/5"), (2, "1/4")])
+def test_spanning_links_connect_what_all_pairs_connect(spark, min_shared, similarity):
+    dice, min_jaccard = random.Random(4), Fraction(similarity)
+    sets = {
+        f"s{number:03d}": {
+            *(number % 4 * 5 + bot for bot in dice.sample(range(5), dice.randint(1, 4))),
+            *dice.sample(range(100, 900), dice.randint(2, 14)),
+        }
+        for number in range(300)
+    }
+    expected = {
+        (a, b)
+        for a, b in combinations(sets, 2)
+        if (shared := len(sets[a] & sets[b])) >= min_shared
+        and Fraction(shared, len(sets[a] | sets[b])) >= min_jaccard
+    }
+    data = [(set_id, member) for set_id, members in sets.items() for member in members]
+    memberships = frame(spark, "set_id string, member int", data)
+    links = {tuple(sorted(p)) for p in rows(spanning_links(memberships, min_shared, min_jaccard, 15))}
+    assert links < expected and groups_joined_by(links) == groups_joined_by(expected)
+
+
+def test_three_bots_join_a_hundred_thousand_small_sets_by_one_link_each(spark):
+    members = "explode(concat(array(-1, -2, -3), sequence(id * 5, id * 5 + 4))) AS member"
+    memberships = spark.range(100_000).selectExpr("id AS set_id", members)
+    links = spanning_links(memberships, 3, Fraction(1, 10))
+    assert rows(links.groupBy("b").count()) == [(0, 99_999)]
+
+
 def test_members_of_every_set_do_not_pair_all_sets(spark):
     """Pairing through the three shared members would take over ten billion comparisons."""
     members = "explode(concat(array(-1, -2, -3), sequence(id * 20, id * 20 + 19))) AS member"

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from channelhouse.analytics import queries as analytics
 from channelhouse.extraction import queries as extraction
+from channelhouse.loading.keys import primary_key_violations
 from channelhouse.operators.joins import lookup
 from channelhouse.reports import queries as reports
 from channelhouse.sources.lake import Lake
-from channelhouse.sources.tables import lake_tables
-from tests.support import settings
+from channelhouse.sources.tables import lake_tables, warehouse_tables
+from tests.support import rows_moved, settings
 
 
 @pytest.fixture
@@ -40,6 +41,22 @@ def test_counting_videos_reads_only_their_link(spark, sample_dir, plan_of):
     assert "ReadSchema: struct<playlist_id:string>" in plan
 
 
+def test_best_videos_are_scanned_once_and_trimmed_before_the_shuffle(spark, sample_dir, plan_of):
+    at_scale = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    with settings(spark, at_scale):
+        plan = plan_of(reports.most_commented_per_channel(spark, sample_dir))
+    assert "1, Partial" in plan and plan.count("wh_videos.parquet") == 1
+
+
+def test_a_small_batch_does_not_shuffle_the_keys_of_a_large_warehouse(spark, samples, awkward_dir):
+    warehouse = warehouse_tables(spark, f"{samples}/sf0.1")
+    stored = warehouse.inventory().count()
+    earlier = max(rows_moved(spark))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        primary_key_violations(lake_tables(spark, awkward_dir), warehouse).collect()
+    assert sum(n for stage, n in rows_moved(spark).items() if stage > earlier) < stored / 20
+
+
 def test_a_body_is_parsed_once_even_under_a_filter(spark, sample_dir, plan_of):
     plan = plan_of(extraction.extract_videos(spark, sample_dir).where("NOT rejected"))
     assert plan.count("from_json(") == 1

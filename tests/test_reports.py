@@ -94,7 +94,7 @@ def test_names_fold_only_on_request(spark, tmp_path):
     assert dict(rows(folded)) == {"CAFE": 3, "cafe ": 1}
     assert rows(standard.most_liked_per_channel(tables, standard.FOLDED)) == [
         ("cafe ", "video 3", 3),
-        ("CAFE", "video 2", 2),
+        (names[2], "video 2", 2),
     ]
 
 

@@ -6,7 +6,9 @@ import pytest
 
 from channelhouse.model import COMMENT, ENTITIES, VIDEO, column_names
 from channelhouse.sources import scratch
+from channelhouse.sources.bucketed import read_bucketed, write_bucketed
 from channelhouse.sources.lake import Lake
+from channelhouse.sources.rewrite import merge_writes, remove_rows
 from channelhouse.sources.store import ConcurrentWriteError, Store
 from channelhouse.sources.tables import lake_tables, warehouse_tables
 from channelhouse.sources.warehouse import Warehouse
@@ -36,7 +38,7 @@ def test_a_reader_keeps_its_version_while_a_table_is_replaced(spark, tmp_path):
     version.commit()
     assert rows(old_rows) == [(1, "b1")]
     assert rows(store.current().read("numbers", SCHEMA)) == [(2, "b1")]
-    assert store.unused_folders() == old_folders
+    assert store.unused_paths() == old_folders
 
 
 def test_the_second_of_two_writers_is_refused(spark, tmp_path):
@@ -107,3 +109,38 @@ def test_a_cluster_must_name_its_shared_folder():
     assert scratch.shared_folder(session_stub("yarn", "hdfs:///work/")) == "hdfs:///work"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.shared_folder(session_stub("yarn", None))
+
+
+def test_removing_rows_rewrites_only_their_files(spark, tmp_path):
+    store = Store(spark, tmp_path)
+    version = store.current()
+    version.append("log", spark.range(0, 400, 1, 4).selectExpr("id", "'b ü/=' AS batch_id"))
+    version.commit()
+    for number in (7, 8, 399, 1000):
+        remove_rows(version, "log", spark.range(number, number + 1))
+        version.commit()
+    assert bag(version.read("log", SCHEMA)) == {(n, "b ü/="): 1 for n in {*range(399)} - {7, 8}}
+    assert len(version.folders("log")) == 4 and len(store.unused_paths()) == 3
+
+
+def test_writes_of_like_size_are_merged_with_every_row_and_column(spark, tmp_path):
+    wide = f"{SCHEMA}, tags array<string>"
+    version = Store(spark, tmp_path).current()
+    large = version.append("log", spark.range(3 * 10**6).selectExpr("xxhash64(id) id", "'b' batch_id"))
+    for number, schema in enumerate([SCHEMA, SCHEMA, wide]):
+        version.append("log", frame(spark, schema, [(number, "007", ["tag"])]))
+        version.append("nothing", frame(spark, SCHEMA, []))
+    for table in ("log", "nothing"):
+        merge_writes(version, table, fanout=3)
+    assert version.writes["nothing"] == [] and version.writes["log"][:-1] == [large]
+    merged = version.read("log", wide).where("batch_id = '007'")
+    assert sorted(rows(merged, "id", "tags")) == [(0, None), (1, None), (2, ["tag"])]
+
+
+def test_a_bucketed_folder_is_joined_in_place_and_leaves_no_table(spark, tmp_path):
+    folder = str(tmp_path / "it's bucketed")
+    write_bucketed(spark.range(1000), folder, "id", 3)
+    stored = read_bucketed(spark, folder, "id bigint", "id", 3)
+    joined = stored.hint("merge").join(spark.range(500).selectExpr("id * 3 AS id"), "id")
+    assert joined._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert joined.count() == 334 and not spark.catalog.listTables(pattern="bucketed*")

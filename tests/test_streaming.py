@@ -2,35 +2,44 @@
 
 import os
 import time
-from datetime import timedelta
+from datetime import datetime, timedelta
 from decimal import Decimal
 from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from channelhouse.model import COMMENT, RESPONSE_SCHEMA, VIDEO
+from channelhouse.loading.keys import broken_links
+from channelhouse.model import COMMENT, REQUEST_KEY, RESPONSE_SCHEMA, VIDEO, Tables
 from channelhouse.sources.lake import Lake
 from channelhouse.sources.store import Store, Version
 from channelhouse.sources.tables import warehouse_tables
 from channelhouse.sources.warehouse import Warehouse
 from channelhouse.streaming import extraction
-from channelhouse.streaming.bursts import BURSTS, start_bursts
+from channelhouse.streaming.bursts import read_bursts, start_bursts
 from channelhouse.streaming.call_health import CALL_HEALTH, start_call_health
 from channelhouse.streaming.channel_totals import CHANNEL_TOTALS, start_channel_totals
 from channelhouse.streaming.comment_load import start_comment_load
 from channelhouse.streaming.daily_comments import DAILY_COMMENTS, start_daily_comments
+from channelhouse.streaming.harvest import start_harvest, waiting_comments
 from channelhouse.streaming.keyed_table import KeyedTable
-from channelhouse.streaming.runner import merge_small_writes, watch_folder
+from channelhouse.streaming.runner import watch_folder
 from tests.support import (
     NOON,
+    SCHEMAS,
     arrow_table,
     bag,
     call,
+    channel_item,
     error_body,
     frame,
+    playlist_item,
     rows,
+    rows_moved,
+    search_page,
     thread_item,
     video_item,
     with_defaults,
@@ -192,16 +201,86 @@ def test_a_file_that_was_written_long_ago_still_counts(feed, store):
 def test_a_late_comment_joins_two_bursts(feed, store):
     comments = feed(COMMENT.warehouse_schema, start_bursts, store)
     comments.land(comment(0), comment(3600), comment(3600), comment(5400.000001))
-    assert BURSTS.read(store.current()).count() == 3
+    assert read_bursts(store).count() == 3
     comments.land(comment(1800), comment(-60), crash="before")
-    assert sorted(rows(BURSTS.read(store.current()))) == [
+    assert sorted(rows(read_bursts(store))) == [
         ("v", at(-60), at(3600), 5),
         ("v", at(5400.000001), at(5400.000001), 1),
     ]
 
 
+def test_a_burst_is_found_from_either_side_of_a_quarter_end(feed, store):
+    midnight = (datetime(2024, 4, 1) - NOON).total_seconds()
+    comments = feed(COMMENT.warehouse_schema, start_bursts, store)
+    comments.land(*(comment(midnight + offset) for offset in (-3000, -1500, 0, 1500, 3000)))
+    comments.land(comment(midnight + 4500))
+    comments.land(comment(midnight - 4500))
+    assert rows(read_bursts(store)) == [("v", at(midnight - 4500), at(midnight + 4500), 7)]
+
+
+def test_harvest_stream_links_all_rows_whatever_lands_last(spark, tmp_path, feed):
+    def start(landed):
+        requests = landed.where("endpoint IS NULL").select(REQUEST_KEY)
+        responses = landed.where("endpoint IS NOT NULL").drop("channel_id")
+        return start_harvest(requests, responses, lake, warehouse)
+
+    def channel(name, batch_id):
+        calls = [call("channels", name, channel_item(name)), search_page(name, ["v"])]
+        calls += [call("playlists", name, playlist_item(f"of {name}")), {"channel_id": name}]
+        return [{**row, "batch_id": batch_id} for row in calls]
+
+    lake, warehouse = Lake(spark, tmp_path / "lake"), Warehouse(spark, tmp_path / "warehouse")
+    landing = feed(f"{RESPONSE_SCHEMA}, channel_id string", start)
+    *calls_of_a, request_for_a = channel("a", "b2")
+    unknown_video = [call("videos", "v"), call("commentThreads", "v", thread_item("c"))]
+    landing.land(*channel("z", "b1"), *unknown_video, *channel("b", "b2"), *calls_of_a, crash="after")
+    assert rows(waiting_comments(warehouse), "video_id") == [("v",)]
+    assert bag(lake.quarantine(), "channel_id") == {("b",): 2}
+
+    landing.land(call("videos", "v", video_item("V"), batch_id="b2"), *channel("z", "b1"))
+    assert rows(warehouse.tables().videos, "playlist_id") == [("of b",)]
+    assert rows(warehouse.tables().comments, "comment_id", "batch_id") == [("c", "b1")]
+    landing.land(request_for_a)
+    assert rows(warehouse.tables().videos, "playlist_id") == [("of a",)]
+    assert rows(broken_links(warehouse.tables())) == rows(waiting_comments(warehouse)) == []
+    assert list(bag(lake.inventory()).values()) == [1] * 9
+
+
+@pytest.mark.parametrize("job", ["bursts", "daily_comments", "channel_totals", "comment_load"])
+def test_an_increment_shuffles_no_more_against_ten_times_the_state(spark, tmp_path, job):
+    def records(first, stop):
+        columns = {
+            **dict.fromkeys(["channel_id", "playlist_id", "video_id"], "string(id % 100000)"),
+            **dict.fromkeys(["comment_id", "comment_author"], "string(id)"),
+            **{"record_id": "id", "batch_id": "'b1'"},
+            "comment_published_date": "timestamp_ntz '2020-01-01' + make_dt_interval(id % 1000)",
+        }
+        types = StructType.fromDDL(", ".join(SCHEMAS.values()))
+        values = {f.name: F.expr(columns.get(f.name, "NULL")).cast(f.dataType) for f in types}
+        return spark.range(first, stop, 1, 1).withColumns(values)
+
+    def shuffled_by_one_increment(state):
+        folder, stored = str(tmp_path / f"in{state}"), records(0, state)
+        warehouse = Warehouse(spark, tmp_path / f"warehouse{state}")
+        warehouse.restore(Tables(lambda entity: stored))
+        store = Store(spark, tmp_path / f"out{state}")
+        start, *arguments = {
+            "bursts": (start_bursts, store),
+            "daily_comments": (start_daily_comments, warehouse.tables, store),
+            "channel_totals": (start_channel_totals, store),
+            "comment_load": (start_comment_load, warehouse),
+        }[job]
+        for increment in (stored, records(100_000, 100_080)):
+            increment.write.parquet(folder, mode="append")
+            earlier = max(rows_moved(spark))
+            start(watch_folder(spark, folder, stored.schema), *arguments).awaitTermination()
+        return sum(shuffled for stage, shuffled in rows_moved(spark).items() if stage > earlier)
+
+    assert 0 < shuffled_by_one_increment(20_000) < 1.1 * shuffled_by_one_increment(2000)
+
+
 def test_a_keyed_table_is_the_same_after_folding(spark, store):
-    table = KeyedTable("pairs", "key string, value bigint", keys=("key",), max_writes=2)
+    table = KeyedTable("pairs", "key string, value bigint", keys=("key",), fanout=3)
     steps = [
         ([("a", 1, False), (None, 1, False), ("c", 1, True)], {"a": 1, None: 1}),
         ([("a", None, True), ("b", 2, False)], {"b": 2, None: 1}),
@@ -214,21 +293,3 @@ def test_a_keyed_table_is_the_same_after_folding(spark, store):
         version.commit()
         assert bag(table.read(store.current())) == dict.fromkeys(expected.items(), 1)
         assert len(version.folders("pairs")) <= 2
-
-
-def test_merging_small_writes_keeps_every_row_and_column(spark, store):
-    narrow, wide = "id bigint, batch_id string", "id bigint, batch_id string, tags array<string>"
-    keyed = KeyedTable("pairs", "key string, value bigint", keys=("key",))
-    version = store.current()
-    for number, schema in enumerate([narrow, narrow, wide]):
-        version.append("log", frame(spark, schema, [(number, "007", ["tag"])]))
-        version.append("nothing", frame(spark, narrow, []))
-        keyed.upsert(version, frame(spark, keyed.schema, [("a", number)]))
-    before = bag(version.read("log", wide))
-    merge_small_writes(version, "log", count=2, max_bytes=1)
-    assert len(version.folders("log")) == 3
-    for table in ("log", "nothing", "pairs"):
-        merge_small_writes(version, table, count=2)
-    assert [len(version.folders(table)) for table in ("log", "nothing", "pairs")] == [2, 1, 2]
-    assert bag(version.read("log", wide)) == before
-    assert rows(keyed.read(version)) == [("a", 2)]
