@@ -1,5 +1,6 @@
 """Follow each request through all its calls: channel, playlist, search, videos and comments."""
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -18,7 +19,7 @@ from channelhouse.model import (
     VIDEO_IN_BATCH,
     union_all,
 )
-from channelhouse.operators.joins import lookup, narrowed
+from channelhouse.operators.joins import hot_keys, lookup, narrowed
 from channelhouse.sources.scratch import checkpoint
 
 
@@ -68,11 +69,7 @@ def extract_requests(
         F.col("reject_reason").alias("cause"),
     )
 
-    calls, page = calls_for(listings, "video_id"), F.struct("harvested_at", "status", "items")
-    videos = first_pages(calls, VIDEOS).select(*VIDEO_IN_BATCH, page.alias("video"))
-    threads = first_pages(calls, COMMENT_THREADS, max_comments)
-    pages = videos.join(threads.select(*VIDEO_IN_BATCH, page.alias("threads")), VIDEO_IN_BATCH, "full")
-    answered = lookup(listings, pages, VIDEO_IN_BATCH, "left")
+    answered = with_pages(listings, calls_for(listings, "video_id"), max_comments)
     listed = checkpoint(flatten(answered.select(*listings.columns, "video.*", "threads"), VIDEOS))
 
     # A video that the API no longer knows gives no record, but its threads still count.
@@ -88,6 +85,31 @@ def extract_requests(
     return Extracted(channels, listed.where(has_record).drop("pos"), comments.where(has_record))
 
 
+def with_pages(listings: DataFrame, responses: DataFrame, max_comments: int) -> DataFrame:
+    """Give each listing the parsed pages ``video`` and ``threads`` of its video, or nulls.
+
+    The pages are shuffled once, to drop copies, and the slim listings come to them. Only the pages
+    of the few videos that very many requests list go through a join that can be split.
+    """
+    needed = [("video", VIDEOS, 1), ("threads", COMMENT_THREADS, max_comments)]
+
+    def answered(rows: DataFrame, calls: DataFrame, join: Callable[..., DataFrame]) -> DataFrame:
+        for name, endpoint, items in needed:
+            page = F.struct("harvested_at", "status", "items").alias(name)
+            pages = first_pages(calls, endpoint, items).select(*VIDEO_IN_BATCH, page)
+            rows = join(rows, pages, VIDEO_IN_BATCH, "left")
+        return rows
+
+    hot = hot_keys(listings, "video_id", share=0.001)
+    usual = answered(listings.where(~F.col("video_id").isin(hot)), responses, DataFrame.join)
+    if not hot:
+        return usual
+    hot_calls = responses.where(F.col("request_key").isin(hot))
+    return usual.unionByName(
+        answered(listings.where(F.col("video_id").isin(hot)), hot_calls, lookup)
+    )
+
+
 def losses_by_reason(requests: DataFrame, responses: DataFrame) -> DataFrame:
     """How many ``records`` of each entity, in how many channels, each reject reason costs a batch.
 

@@ -34,7 +34,7 @@ class BloomFilter:
 
     @classmethod
     def of_cells(cls, set_cells: DataFrame, size: int) -> BloomFilter:
-        """A filter with the ``cells`` of one whose size is a multiple of ``size`` folded into it."""
+        """Fold the ``cells`` of a filter whose size is a multiple of ``size`` into that size."""
         word = (F.shiftrightunsigned("cell", 6) % size).alias("filter_word")
         bits = F.bit_or(_one_bit(F.col("cell") % 64)).alias("filter_bits")
         return cls(set_cells.groupBy(word).agg(bits), size)

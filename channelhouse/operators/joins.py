@@ -32,7 +32,7 @@ def salted_lookup(
     median. For the largest joins it pays not to wait for that: a sample of the key column names the
     hot keys, their rows are salted, and only their rows in ``other`` are repeated.
     """
-    hot = hot_keys(rows, key) if rows.rdd.getNumPartitions() > 1 else []
+    hot = hot_keys(rows, key)
     if not hot:
         return lookup(rows, other, [key], how)
     tasks = shuffle_partitions(rows.sparkSession)
@@ -44,9 +44,14 @@ def salted_lookup(
 
 
 def hot_keys(rows: DataFrame, key: str, share: float = 0.02, sampled: float = 0.01) -> list:
-    """The keys, null included, with about ``share`` of the rows or more; at most ``1 / share``."""
+    """The keys, null included, with about ``share`` of the rows or more; at most ``1 / share``.
+
+    No key is hot in a table that one task reads, or if the sample has it only a few times.
+    """
+    if rows.rdd.getNumPartitions() <= 1:
+        return []
     counts = rows.select(key).sample(sampled, seed=0).groupBy(key).count()
-    threshold = share * counts.select(F.sum("count")).scalar()
+    threshold = F.greatest(share * counts.select(F.sum("count")).scalar(), F.lit(10))
     return [row[key] for row in counts.where(F.col("count") >= threshold).collect()]
 
 
@@ -61,7 +66,7 @@ def narrowed(table: DataFrame, wanted: DataFrame) -> DataFrame:
 
 
 def matching(table: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Exactly those rows of a large table whose key is in ``wanted``. Null keys match each other."""
+    """Just the rows of a large table whose key is in ``wanted``. Null keys match each other."""
     return lookup(narrowed(table, wanted), wanted.distinct(), wanted.columns, "left_semi")
 
 

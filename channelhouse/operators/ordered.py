@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from channelhouse.operators.joins import lookup
-from channelhouse.sources.scratch import checkpoint
+from channelhouse.sources.bucketed import staged_buckets
 
 
 def ordered_scan(
@@ -29,13 +29,11 @@ def ordered_scan(
     A plain window would sort a whole group in one task. Here range partitioning cuts the sorted
     rows into slices of even size, windows run inside a slice, and the groups that cross a cut are
     mended from a summary. At most one group crosses each cut, so that summary has fewer than two
-    rows per slice and is safe to broadcast. The checkpoint pins the sampled cuts.
+    rows per slice and is safe to broadcast. Staging pins the sampled cuts, and keeps each slice
+    together, so the rows are shuffled only once.
     """
-    sliced = checkpoint(
-        rows.repartitionByRange(*keys, *order).withColumns(
-            {"slice": F.spark_partition_id(), "one": F.lit(1)}
-        )
-    )
+    marks = {"slice": F.spark_partition_id(), "one": F.lit(1)}
+    sliced = staged_buckets(rows.repartitionByRange(*keys, *order).withColumns(marks), "slice")
     group = list(keys) or ["one"]
     summed = ["one", *running]
     seams = _seams(sliced, group, order, previous, following, summed)

@@ -57,10 +57,10 @@ def spanning_links(
 ) -> DataFrame:
     """Enough pairs ``a, b`` of ``overlapping_sets`` to connect all that its pairs connect.
 
-    A few bots can link all small sets with each other. So sets with the same popular members form
-    a *family*, headed by its smallest set. Whatever qualifies with a member by popular members alone
-    also qualifies with its head. Popular members therefore propose pairs among heads only, and every
-    other set needs one link at most: to the head with which its family qualifies most easily.
+    A few bots can link all small sets with each other. So sets with the same popular members form a
+    *family*, headed by its smallest set. Whatever qualifies with a member by popular members alone
+    also qualifies with its head. Popular members therefore propose pairs among heads only, and
+    every other set needs one link at most: to the head with which its family qualifies most easily.
     """
     entries = checkpoint(_entries(memberships, min_shared, popular_above))
     fingerprint = F.array(*(F.bit_xor(F.xxhash64(F.lit(seed), "member")) for seed in (0, 1)))
@@ -68,7 +68,9 @@ def spanning_links(
     sets = checkpoint(sets.agg(fingerprint.alias("family")))
     heads = checkpoint(first_per_group(sets, ["family"], ["size", "set_id"]))
     proposers = lookup(entries, heads.select("set_id"), ["set_id"], "left_semi")
-    pairs = checkpoint(_qualifying_pairs(entries, proposers, min_shared, min_jaccard, popular_above))
+    pairs = checkpoint(
+        _qualifying_pairs(entries, proposers, min_shared, min_jaccard, popular_above)
+    )
 
     offers = (
         heads.select("set_id", "set_id", "size", "popular")

@@ -10,6 +10,9 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from channelhouse.session import shuffle_partitions
+from channelhouse.sources.scratch import new_folder
+
 
 def write_bucketed(rows: DataFrame, folder: str, key: str, buckets: int) -> None:
     """Write a new folder. Each task writes one file for each bucket that it has rows of."""
@@ -32,6 +35,14 @@ def read_bucketed(
         return spark.table(name).select("*")
 
 
+def staged_buckets(rows: DataFrame, key: str) -> DataFrame:
+    """Like ``staged_table``, but a later join, grouping or window by ``key`` needs no shuffle."""
+    spark = rows.sparkSession
+    folder, buckets = new_folder(spark, "staged"), shuffle_partitions(spark)
+    write_bucketed(rows, folder, key, buckets)
+    return read_bucketed(spark, folder, rows.schema.toNullable().toDDL(), key, buckets)
+
+
 @contextmanager
 def _passing_table(spark: SparkSession) -> Iterator[str]:
     name = f"bucketed_{uuid.uuid4().hex}"

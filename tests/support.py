@@ -5,6 +5,7 @@ import math
 from collections import Counter
 from contextlib import contextmanager
 from datetime import datetime
+from itertools import takewhile
 from unittest.mock import patch
 
 import duckdb
@@ -113,17 +114,21 @@ def settings(spark, values):
             spark.conf.set(name, value)
 
 
-def rows_moved(spark):
-    """How many rows the session's stages have shuffled so far, by stage."""
+def rows_shuffled_by(spark, action):
+    """How many rows all the stages that ``action`` runs write to a shuffle."""
     context = spark.sparkContext._jsc.sc()
-    context.listenerBus().waitUntilEmpty()
     no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
-    stages = context.statusStore().stageList(None, False, False, no_quantiles, None).iterator()
-    moved = {}
-    while stages.hasNext():
-        stage = stages.next()
-        moved[stage.stageId()] = stage.shuffleWriteRecords()
-    return moved
+
+    def newest_first():
+        context.listenerBus().waitUntilEmpty()
+        stages = context.statusStore().stageList(None, False, False, no_quantiles, None).iterator()
+        while stages.hasNext():
+            yield stages.next()
+
+    earlier = next((stage.stageId() for stage in newest_first()), -1)
+    action()
+    stages = takewhile(lambda stage: stage.stageId() > earlier, newest_first())
+    return sum(stage.shuffleWriteRecords() for stage in stages)
 
 
 def many_partitions(spark):

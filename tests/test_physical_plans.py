@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 
 from channelhouse.analytics import queries as analytics
 from channelhouse.extraction import queries as extraction
+from channelhouse.extraction.requests import with_pages
 from channelhouse.loading.keys import primary_key_violations
 from channelhouse.operators.joins import lookup
+from channelhouse.operators.ordered import ordered_scan
 from channelhouse.reports import queries as reports
 from channelhouse.sources.lake import Lake
-from channelhouse.sources.tables import lake_tables, warehouse_tables
-from tests.support import rows_moved, settings
+from channelhouse.sources.tables import lake_tables, response_table, warehouse_tables
+from tests.support import many_partitions, rows_shuffled_by, settings
 
 
 @pytest.fixture
@@ -50,11 +52,29 @@ def test_best_videos_are_scanned_once_and_trimmed_before_the_shuffle(spark, samp
 
 def test_a_small_batch_does_not_shuffle_the_keys_of_a_large_warehouse(spark, samples, awkward_dir):
     warehouse = warehouse_tables(spark, f"{samples}/sf0.1")
-    stored = warehouse.inventory().count()
-    earlier = max(rows_moved(spark))
+    audit = primary_key_violations(lake_tables(spark, awkward_dir), warehouse)
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        primary_key_violations(lake_tables(spark, awkward_dir), warehouse).collect()
-    assert sum(n for stage, n in rows_moved(spark).items() if stage > earlier) < stored / 20
+        assert 0 < rows_shuffled_by(spark, audit.collect) < warehouse.inventory().count() / 20
+
+
+def test_an_ordered_scan_does_not_shuffle_its_rows_again_for_the_window(spark):
+    numbers = spark.range(0, 50_000, 1, 4).selectExpr("id % 3 AS key", "id")
+    with many_partitions(spark):
+        shuffled = rows_shuffled_by(spark, lambda: ordered_scan(numbers, ["key"], ["id"]).toArrow())
+    assert 50_000 <= shuffled < 50_100
+
+
+def test_pages_are_shuffled_once_and_a_hot_video_is_answered_too(spark, sample_dir, plan_of):
+    responses = response_table(spark, sample_dir)
+    calls = responses.where("endpoint = 'videos' AND page_no = 0")
+    listings = calls.selectExpr("batch_id", "request_key AS video_id")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert plan_of(with_pages(listings, responses, 10)).count("hashpartitioning") == 3
+    batch_id, video_id = map(F.lit, listings.first())
+    listings = listings.union(spark.range(0, 5000, 1, 4).select(batch_id, video_id))
+    answered = with_pages(listings, responses, 10)
+    assert "looked_up_video_id" in plan_of(answered)
+    assert answered.where("video IS NOT NULL").count() == listings.count()
 
 
 def test_a_body_is_parsed_once_even_under_a_filter(spark, sample_dir, plan_of):

@@ -38,7 +38,7 @@ from tests.support import (
     frame,
     playlist_item,
     rows,
-    rows_moved,
+    rows_shuffled_by,
     search_page,
     thread_item,
     video_item,
@@ -233,7 +233,9 @@ def test_harvest_stream_links_all_rows_whatever_lands_last(spark, tmp_path, feed
     landing = feed(f"{RESPONSE_SCHEMA}, channel_id string", start)
     *calls_of_a, request_for_a = channel("a", "b2")
     unknown_video = [call("videos", "v"), call("commentThreads", "v", thread_item("c"))]
-    landing.land(*channel("z", "b1"), *unknown_video, *channel("b", "b2"), *calls_of_a, crash="after")
+    landing.land(
+        *channel("z", "b1"), *unknown_video, *channel("b", "b2"), *calls_of_a, crash="after"
+    )
     assert rows(waiting_comments(warehouse), "video_id") == [("v",)]
     assert bag(lake.quarantine(), "channel_id") == {("b",): 2}
 
@@ -270,11 +272,13 @@ def test_an_increment_shuffles_no_more_against_ten_times_the_state(spark, tmp_pa
             "channel_totals": (start_channel_totals, store),
             "comment_load": (start_comment_load, warehouse),
         }[job]
-        for increment in (stored, records(100_000, 100_080)):
+
+        def land(increment):
             increment.write.parquet(folder, mode="append")
-            earlier = max(rows_moved(spark))
             start(watch_folder(spark, folder, stored.schema), *arguments).awaitTermination()
-        return sum(shuffled for stage, shuffled in rows_moved(spark).items() if stage > earlier)
+
+        land(stored)
+        return rows_shuffled_by(spark, lambda: land(records(100_000, 100_080)))
 
     assert 0 < shuffled_by_one_increment(20_000) < 1.1 * shuffled_by_one_increment(2000)
 
