@@ -83,7 +83,9 @@ def audience_communities(
     warehouse: Tables, min_shared: int = MIN_SHARED_AUTHORS, min_jaccard: Fraction = MIN_JACCARD
 ) -> DataFrame:
     """Group the channels that chains of overlapping audiences join, named by their least id."""
-    components = connected_components(spanning_links(_audiences(warehouse), min_shared, min_jaccard))
+    components = connected_components(
+        spanning_links(_audiences(warehouse), min_shared, min_jaccard)
+    )
     sizes = components.groupBy("component").agg(F.count("*").alias("size"))
     linked = lookup(components, sizes, ["component"]).withColumnRenamed("node", "channel_id")
     return warehouse.channels.join(linked, "channel_id", "left").select(

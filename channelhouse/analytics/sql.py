@@ -365,7 +365,8 @@ WITH steps AS (
            view_count - old_views AS views, like_count - old_likes AS likes,
            CASE WHEN like_count > 0 AND old_likes > 0 AND old_views > 0
                 THEN sqrt(old_likes) END AS root,
-           views * (root - 1) ** 2 / old_views AS fewest, views * (root + 1) ** 2 / old_views AS most
+           views * (root - 1) ** 2 / old_views AS fewest,
+           views * (root + 1) ** 2 / old_views AS most
     FROM {latest(_COUNTED_VIDEOS, "video_id, harvested_at")}
     WINDOW in_time AS (PARTITION BY video_id ORDER BY harvested_at)
     QUALIFY row_number() OVER in_time > 1
@@ -373,7 +374,7 @@ WITH steps AS (
 counters AS (
     SELECT video_id, greatest(0, max(-views / old_views) FILTER (old_views >= 500)) AS view_loss,
            max(fewest / greatest(likes, 1)) FILTER (views >= 500 AND fewest >= 20) AS view_lead,
-           max(likes / greatest(most, 1)) FILTER (likes >= 20 AND most IS NOT NULL) AS like_lead
+           max(likes / greatest(most, 1)) FILTER (likes >= 20 AND most >= 0) AS like_lead
     FROM steps GROUP BY video_id
 ),
 messages AS (

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from channelhouse.analytics.growth import snapshot_steps
@@ -36,7 +36,7 @@ def suspicious_engagement(lake: Tables, limits: Thresholds = Thresholds()) -> Da
     """One row per video that shows any of these ``signals``, with the measures behind them.
 
     * ``views_removed``: its views fell between harvests, as when the platform strikes fake ones;
-    * ``views_without_likes``: it gained far fewer likes than its new views bring at its earlier rate;
+    * ``views_without_likes``: it gained far fewer likes than its earlier rate promised;
     * ``likes_without_views``: it gained far more;
     * ``more_reactions_than_views``: it has more likes, or more comments, than views;
     * ``pasted_comments``: many of its comments also stand under several other videos;
@@ -82,7 +82,7 @@ def _counter_measures(video_records: DataFrame, limits: Thresholds) -> DataFrame
     has_rate = (F.col("like_count") > 0) & (old_likes > 0) & (old_views > 0)
     fewest, most = (ratio(views * (F.sqrt(old_likes) + side) ** 2, old_views) for side in (-1, 1))
     owes_likes = has_rate & (views >= limits.min_views) & (fewest >= limits.min_likes)
-    gains_likes = has_rate & (likes >= limits.min_likes)
+    gains_likes = has_rate & (views >= 0) & (likes >= limits.min_likes)
     loss = F.when(old_views >= limits.min_views, ratio(-views, old_views))
     return (
         snapshot_steps(video_records)

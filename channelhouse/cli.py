@@ -175,7 +175,9 @@ def _harvest(spark: SparkSession, options: Namespace) -> None:
     if options.retries:
         print("calls that still fail:")
         requests = requests.where(F.col("batch_id").isin(options.batches or batches))
-        _deliver(retry_list(requests, with_retries(responses, retries), options.max_videos), options)
+        _deliver(
+            retry_list(requests, with_retries(responses, retries), options.max_videos), options
+        )
 
 
 def _load(spark: SparkSession, options: Namespace) -> None:

@@ -22,8 +22,8 @@ def recommend_channels(
     """``count`` channels for each author that they had not commented on before ``train_before``.
 
     A channel scores the confidence of the strongest rule that leads to it from one of the author's
-    channels. Channels to which no rule leads follow by popularity, with scores below 0, so an author
-    gets fewer only if there are no more.
+    channels. Channels to which no rule leads follow by popularity, with scores below 0, so an
+    author gets fewer only if there are no more.
 
     No rule is too weak to count. Each channel's rules are read from the strongest down, in growing
     portions, for as long as the next could still enter the author's list.
@@ -94,7 +94,9 @@ def _popular_channels(visits: DataFrame, count: int) -> DataFrame:
 def _best_new(scored: DataFrame, visits: DataFrame, count: int) -> DataFrame:
     known = visits.select(*_VISIT, F.lit(None).alias("score"))
     scores = scored.unionByName(known).groupBy(_VISIT)
-    scores = scores.agg(F.max("score").alias("score"), F.every(F.isnotnull("score")).alias("is_new"))
+    scores = scores.agg(
+        F.max("score").alias("score"), F.every(F.isnotnull("score")).alias("is_new")
+    )
     order = [F.desc("score"), "channel_id"]
     return top_per_group(scores.where("is_new"), ["comment_author"], order, count)
 
@@ -102,7 +104,7 @@ def _best_new(scored: DataFrame, visits: DataFrame, count: int) -> DataFrame:
 def _still_open(
     visits: DataFrame, rules: DataFrame, rank: int, best: DataFrame, count: int
 ) -> DataFrame:
-    """The visits whose channel's rule of this ``rank`` is stronger than the author's last choice."""
+    """The visits whose channel's rule of this ``rank`` beats the author's last choice."""
     last = best.where(F.col("place") == count).select("comment_author", F.col("score").alias("bar"))
     following = lookup(visits, rules.where(F.col("rank") == rank), ["channel_id"])
     return lookup(following, last, ["comment_author"]).where("score > bar").select(_VISIT)

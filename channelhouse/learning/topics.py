@@ -1,12 +1,12 @@
 """Find the topics that comments talk about, and each channel's mix of them.
 
 Single comments are too short to show a topic, so a channel's comments form one document. All
-documents are clustered by the direction of their tf-idf vectors, and a topic is what sets a cluster's
-words apart from the others'. Word counts enter on a log scale, so a pasted message or a viral video
-can't take a topic for itself.
+documents are clustered by the direction of their tf-idf vectors, and a topic is what sets a
+cluster's words apart from the others'. Word counts enter on a log scale, so a pasted message or a
+viral video can't take a topic for itself.
 
-Every word takes part. For clustering, words are hashed into vectors of a fixed length; their weights
-in the topics stay in a DataFrame.
+Every word takes part. For clustering, words are hashed into vectors of a fixed length; their
+weights in the topics stay in a DataFrame.
 """
 
 import numpy as np
@@ -98,7 +98,7 @@ def _documents(uses: DataFrame) -> DataFrame:
 
 
 def _main_topics(documents: DataFrame, at_most: int) -> tuple[DataFrame, int]:
-    """The documents with the ``topic`` of their cluster, by spherical k-means, and how many there are.
+    """The documents with the ``topic`` of their k-means cluster, and the number of topics.
 
     Starting from too many clusters keeps k-means from lumping two topics together, and lets the
     data decide how many topics there are.
@@ -145,7 +145,7 @@ def _merged(centres: np.ndarray, sizes: np.ndarray, at_most: int) -> list[int]:
 
 
 def _word_parts(uses: DataFrame, documents: DataFrame, topics: int) -> DataFrame:
-    """``word, topic, distinctive, part``, where a word weighs more than twice its median in a topic.
+    """``word, topic, distinctive, part``, where a word weighs over twice its median.
 
     A word has at most one row per topic, so the windows are small.
     """

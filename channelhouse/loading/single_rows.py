@@ -49,7 +49,9 @@ def decide_rows(
             ~F.coalesce(in_time, F.isnull(link)),
             F.format_string(f"{entity.parent.name} %s is not loaded", link),
         )
-        rows = staged_table(rows.select("record_id", *entity.warehouse_columns, reason.alias("reason")))
+        rows = staged_table(
+            rows.select("record_id", *entity.warehouse_columns, reason.alias("reason"))
+        )
     else:
         rows = rows.withColumn("reason", reason)
     eligible = rows.where(F.isnull("reason"))

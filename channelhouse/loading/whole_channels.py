@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from channelhouse.loading.keys import ENTITY_KEY, claimed_keys, primary_key_violations
 from channelhouse.model import (
-    CHANNEL,
     CHANNEL_IN_BATCH,
     COMMENT,
     VIDEO,

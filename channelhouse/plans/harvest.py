@@ -124,7 +124,9 @@ class HarvestRun:
         if self.version.batches.keys().isdisjoint(batches):
             blocks = self._with_new_blocks(requests)
             extracted = extract_requests(blocks, responses, self.max_videos, self.max_comments)
-            extracted = Extracted(*(rows.withColumn("is_missing", F.lit(True)) for rows in extracted))
+            extracted = Extracted(
+                *(rows.withColumn("is_missing", F.lit(True)) for rows in extracted)
+            )
             verdicts = checkpoint(_verdicts(extracted))
         else:
             extracted, verdicts = self._missing_records(requests, responses, batches)
@@ -132,7 +134,9 @@ class HarvestRun:
         rejects = _rejects(verdicts)
         if self.on_error == "raise" and (reject := rejects.first()):
             raise HarvestError(f"nothing was stored, because of rejects such as {reject.asDict()}")
-        blocks = extracted.channels.select(*REQUEST_KEY, "record_id", F.lit(self.caps).alias("caps"))
+        blocks = extracted.channels.select(
+            *REQUEST_KEY, "record_id", F.lit(self.caps).alias("caps")
+        )
         log = _request_log(verdicts, self.on_error == "refuse_request").join(blocks, REQUEST_KEY)
         if self.on_error == "refuse_request":
             log = checkpoint(log)
@@ -169,7 +173,9 @@ class HarvestRun:
         reopened = log.where(F.col("caps") == self.caps).join(unfinished, REQUEST_KEY)
         new = self._with_new_blocks(requests.join(log, REQUEST_KEY, "left_anti"))
         blocks = checkpoint(new.union(reopened.select(new.columns)))
-        extracted = extract_requests(blocks, responses, self.max_videos, self.max_comments, few=True)
+        extracted = extract_requests(
+            blocks, responses, self.max_videos, self.max_comments, few=True
+        )
         verdicts = checkpoint(_verdicts(extracted))
 
         def marked(entity: Entity, rows: DataFrame) -> DataFrame:
@@ -181,7 +187,7 @@ class HarvestRun:
         is_setback = F.isnotnull("reject_reason") & ~F.col("is_missing")
         setbacks = union_all(rows.where(is_setback).select(REQUEST_KEY) for rows in extracted)
         both = old_rejects.union(_rejects(verdicts)).groupBy(old_rejects.columns).count()
-        differing = both.where(F.col("count") == 1).select(REQUEST_KEY).union(new.select(REQUEST_KEY))
+        differing = union_all([both.where(F.col("count") == 1), new]).select(REQUEST_KEY)
         advanced = blocks.join(differing, REQUEST_KEY, "left_semi").select(REQUEST_KEY)
         advanced = checkpoint(advanced.join(setbacks, REQUEST_KEY, "left_anti"))
         for table in ("quarantine", "request_log"):

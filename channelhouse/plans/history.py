@@ -47,7 +47,8 @@ def merge_history(
     """Merge the given batches of the lake's channel records, or all new ones, into the history.
 
     A late record can split or move a version that is written already. So the channels of batches
-    that are new or have grown are rebuilt from all their merged records, and the others carried over.
+    that are new or have grown are rebuilt from all their merged records, and the others carried
+    over.
     """
     version = store.current()
     waiting = waiting_batches(records.select("batch_id", "record_id"), version.inputs, batches)

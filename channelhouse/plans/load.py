@@ -112,7 +112,7 @@ def load_chosen_channels(
 
 @dataclass(frozen=True)
 class _Run:
-    """One load: the lake, its waiting batches, the warehouse before, and the version being built."""
+    """One load: the lake, its waiting batches, the warehouse before, and the new version."""
 
     lake: Tables
     batches: list[str]
@@ -122,20 +122,26 @@ class _Run:
 
     def load_new_rows(self) -> None:
         # A late parent may be what records of its own and of all later batches were waiting for.
-        records = self._waiting(retry=[b for b in self._begun() if b >= self.batches[0]])
+        retry = [batch_id for batch_id in self.version.batches if batch_id >= self.batches[0]]
+        records = self._waiting(retry)
+        if retry:
+            retried = claimed_keys(records, "retried").where("retried")
+            remove_rows(self.version, "quarantine", retried.select("entity", "record_id"), retry)
         rows, parents, outcomes, set_aside = self._shaped(records), None, [], []
         for entity in ENTITIES:
             verdicts = decide_rows(rows[entity], entity, self.before, parents)
             loaded = self._write(entity, verdicts.accepted).select("record_id", "outcome")
-            outcomes.append(record_keys(verdicts.eligible, entity).join(loaded, "record_id", "left"))
+            outcomes.append(
+                record_keys(verdicts.eligible, entity).join(loaded, "record_id", "left")
+            )
             set_aside.append(verdicts.set_aside)
             parents = verdicts.eligible
         load_log = union_all(outcomes).fillna({"outcome": SKIPPED})
         self.version.append_all({"load_log": load_log, "quarantine": union_all(set_aside)})
 
     def load_whole_channels(self, chosen: DataFrame | None = None) -> None:
-        begun = [batch_id for batch_id in self._begun() if batch_id in self.batches]
-        records = self._waiting(retry=begun, clear_quarantine=False)
+        begun = self._begun()
+        records = self._waiting(retry=begun)
         verdicts = decide_channels(records, self.lake.in_batches(self.batches), self.before, chosen)
         if begun:
             judged = union_all([verdicts.loaded, verdicts.set_aside])
@@ -170,18 +176,15 @@ class _Run:
         return verdicts.accepted
 
     def _begun(self) -> list[str]:
-        """The batches that an earlier run has seen."""
-        return list(self.version.batches)
+        """Those of the batches that an earlier run has seen."""
+        return [batch_id for batch_id in self.batches if batch_id in self.version.batches]
 
-    def _waiting(self, retry: list[str], clear_quarantine: bool = True) -> Tables:
-        """The records that no run has dealt with, and as ``retried`` those set aside in ``retry``."""
-        logged, set_aside = (self.version.read(t, LOAD_LOG_SCHEMA) for t in ("load_log", "quarantine"))
-        reopened = [batch_id for batch_id in self._begun() if batch_id in self.batches]
+    def _waiting(self, retry: list[str]) -> Tables:
+        """The records not yet dealt with, and as ``retried`` those set aside in ``retry``."""
+        logged, reopened = self.version.read("load_log", LOAD_LOG_SCHEMA), self._begun()
+        set_aside = self.version.read("quarantine", LOAD_LOG_SCHEMA)
         dealt_with = logged.union(set_aside).where(F.col("batch_id").isin(reopened))
         set_aside = set_aside.where(F.col("batch_id").isin(retry))
-        if retry and clear_quarantine:
-            offered = matching(_record_ids(self.lake), set_aside.select("entity", "record_id"))
-            remove_rows(self.version, "quarantine", offered.where(F.col("batch_id").isin(retry)), retry)
 
         def waiting(entity: Entity) -> DataFrame:
             own = F.col("entity") == entity.name
@@ -224,7 +227,9 @@ class _Run:
         self.on_table_written(entity)
         schema = f"{entity.warehouse_schema}, source_record bigint"
         written = self.version.read(entity.table, schema, [write])
-        written = written.withColumns({"record_id": F.col("source_record"), "outcome": F.lit(LOADED)})
+        written = written.withColumns(
+            {"record_id": F.col("source_record"), "outcome": F.lit(LOADED)}
+        )
         return record_keys(written, entity, "outcome")
 
 

@@ -115,8 +115,8 @@ HARVEST_REJECT_SUMMARY_SQL = f"""
 {HARVEST},
 judged AS (
     SELECT batch_id, channel_id, video_id, c.status,
-           coalesce(asked.reason, v.reject_reason, if(c.status IS NULL, 'videos call: missing', NULL))
-               AS cause
+           coalesce(asked.reason, v.reject_reason,
+                    if(c.status IS NULL, 'videos call: missing', NULL)) AS cause
     FROM listings JOIN asked USING (batch_id, channel_id)
     LEFT JOIN video_records v USING (batch_id, video_id)
     LEFT JOIN (SELECT batch_id, request_key AS video_id, status FROM calls
@@ -431,7 +431,8 @@ SELECT 'wh_comments', comment_id, batch_id FROM wh_comments SEMI JOIN videos USI
 UNION ALL
 SELECT 'lake_channels', record_id, batch_id FROM lake_channels SEMI JOIN private USING (channel_id)
 UNION ALL
-SELECT 'lake_playlists', record_id, batch_id FROM lake_playlists SEMI JOIN private USING (channel_id)
+SELECT 'lake_playlists', record_id, batch_id
+FROM lake_playlists SEMI JOIN private USING (channel_id)
 UNION ALL SELECT 'lake_videos', record_id, batch_id FROM video_records
 UNION ALL
 SELECT 'lake_comments', record_id, batch_id FROM lake_comments SEMI JOIN vanished USING (video_id)

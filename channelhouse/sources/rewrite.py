@@ -1,4 +1,4 @@
-"""Change a table of a store by writing parts of it anew. The old files stay, but no longer count."""
+"""Change a stored table by writing parts of it anew. The old files stay, but no longer count."""
 
 from __future__ import annotations
 

@@ -63,7 +63,7 @@ class Store:
             stream.close()
 
     def unused_paths(self) -> list[str]:
-        """Replaced and unfinished folders and files. They may be removed while no job is running."""
+        """Replaced and unfinished folders and files, which may be removed while no job runs."""
         version, unused = self.current(), []
         for status in self._files.globStatus(self._path("*/write_id=*")):
             table = status.getPath().getParent().getName()
@@ -209,9 +209,12 @@ def waiting_batches(
     """The batches, in order and with a fingerprint of their ``keys``, that are new or have changed.
 
     ``done`` has the fingerprints as of the last run, so a row that reaches a finished batch makes
-    it wait again. Only the ``wanted`` batches are looked at, if given; one without rows is left out.
+    it wait again. Only the ``wanted`` batches are looked at, if given; one without rows is left
+    out.
     """
     if wanted is not None:
         keys = keys.where(F.col("batch_id").isin(*wanted))
     sums = keys.groupBy("batch_id").agg(wide_sum(F.xxhash64(*keys.columns)).cast("string"))
-    return {batch_id: mark for batch_id, mark in sorted(sums.collect()) if done.get(batch_id) != mark}
+    return {
+        batch_id: mark for batch_id, mark in sorted(sums.collect()) if done.get(batch_id) != mark
+    }

@@ -16,7 +16,8 @@ SNAPSHOT_COLUMNS = ["harvested_at", "record_id", "channel_id", *_COUNTERS]
 
 CURRENT_VIDEOS = KeyedTable(
     "current_videos",
-    "channel_id string, video_id string, view_count bigint, like_count bigint, duration_secs bigint",
+    "channel_id string, video_id string, view_count bigint, like_count bigint, "
+    "duration_secs bigint",
     keys=("channel_id", "video_id"),
     section=lambda: hash_section("channel_id"),
 )
@@ -38,7 +39,8 @@ def start_channel_totals(
     video, so totals can't be adjusted by differences: those of the touched channels are recomputed.
     """
     videos = video_records.groupBy("video_id").agg(
-        F.max(F.struct(SNAPSHOT_COLUMNS)).alias("latest"), F.collect_set("channel_id").alias("homes")
+        F.max(F.struct(SNAPSHOT_COLUMNS)).alias("latest"),
+        F.collect_set("channel_id").alias("homes"),
     )
     return start_stream(videos, store, "channel_totals", _apply_snapshots, every)
 

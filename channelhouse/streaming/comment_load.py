@@ -36,7 +36,9 @@ def _load_comments(increment: DataFrame, version: Version) -> None:
     linked = salted_lookup(increment, videos, "video_id", "record_id", "left")
     checked = staged_table(linked.withColumn("reason", reason))
     keep_first(version, COMMENT, checked.where(F.isnull("reason")))
-    version.append("quarantine", record_keys(checked.where(F.isnotnull("reason")), COMMENT, "reason"))
+    version.append(
+        "quarantine", record_keys(checked.where(F.isnotnull("reason")), COMMENT, "reason")
+    )
 
 
 def streamed_comments(warehouse: Warehouse) -> DataFrame:

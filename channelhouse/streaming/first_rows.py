@@ -27,7 +27,8 @@ def keep_first(
     turn = ["batch_id", "turn_key", "record_id"]
     rows = rows.withColumn("turn_key", F.col(order) if order else F.lit(""))
     stored = version.read(entity.table, f"{entity.warehouse_schema}, {TURN_FIELDS}")
-    rivals = narrowed(stored, rows.select(entity.key)).select(entity.key, F.struct(turn).alias("rival"))
+    rivals = narrowed(stored, rows.select(entity.key))
+    rivals = rivals.select(entity.key, F.struct(turn).alias("rival"))
     comes_first = F.isnotnull("rival.turn_key") & (F.struct(turn) < F.col("rival"))
     winners = checkpoint(
         first_per_group(rows.select(*entity.warehouse_columns, *turn[1:]), [entity.key], turn)

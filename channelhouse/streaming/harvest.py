@@ -1,8 +1,8 @@
 """Harvest and load continuously, as requests and responses land in any order.
 
 Each increment is one commit to the lake and one to the warehouse. The lake keeps the landed calls,
-since their request may come later. A request that lacks a call is quarantined as in a batch harvest,
-and is taken up again by the increment that brings that call.
+since their request may come later. A request that lacks a call is quarantined as in a batch
+harvest, and is taken up again by the increment that brings that call.
 """
 
 from __future__ import annotations
@@ -50,8 +50,8 @@ def start_harvest(
     """Keep the lake equal to a harvest of all that has landed, and the warehouse loaded from it.
 
     Each id's row comes from its record with the least batch, then requested channel (for comments:
-    video, then place), even if that arrives last. A comment waits until its video has a record. Keys
-    are whole after every increment, and every row reaches a channel.
+    video, then place), even if that arrives last. A comment waits until its video has a record.
+    Keys are whole after every increment, and every row reaches a channel.
     """
 
     def harvest(increment: DataFrame, version: Version) -> None:

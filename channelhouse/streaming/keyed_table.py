@@ -19,7 +19,7 @@ from channelhouse.sources.store import Version
 class KeyedTable:
     """Each increment appends only the rows that it changes, and a key's last row counts.
 
-    ``section`` gives a number, from the keys, of which there is a limited range, such as their month.
+    ``section`` derives a number of limited range from the keys, such as their quarter.
     Each section is a folder, and a lookup opens only those of its keys. Of their rows, it shuffles
     only the wanted ones. Appends are folded together whenever ``fanout`` are of like size.
     """
@@ -32,7 +32,9 @@ class KeyedTable:
 
     def read(self, version: Version, among: DataFrame | None = None) -> DataFrame:
         """The current rows; only those that match a row of ``among``, a frame of key columns."""
-        rows = version.read(self.name, f"{self.schema}, deleted boolean, change_no int, section int")
+        rows = version.read(
+            self.name, f"{self.schema}, deleted boolean, change_no int, section int"
+        )
         if among is not None and self.name in version.writes:
             sections = [row[0] for row in among.select(self.section()).distinct().collect()]
             rows = matching(rows.where(F.col("section").isin(sections)), among)

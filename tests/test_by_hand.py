@@ -17,7 +17,7 @@ MONDAY = NOON.date()
 
 @pytest.fixture
 def expect(spark, tmp_path):
-    """Check a query. Unless given, channels a, b and c each have a playlist and a video so named."""
+    """Check a query. By default, channels a, b and c each have a playlist and a video so named."""
 
     def check(query, expected, **tables):
         chains = [dict.fromkeys(["channel_id", "playlist_id", "video_id"], name) for name in "abc"]
@@ -180,7 +180,8 @@ def test_trending_needs_a_hundred_views_and_spreads_growth_over_the_weeks(expect
         lake_videos=table(
             "video_id harvested_at view_count",
             *[("x", after(days=6), 100), ("x", after(days=14), 300)],
-            *[("y", NOON, 99), ("y", after(days=7), 9000), ("z", NOON, 500), ("z", after(days=7), 500)],
+            *[("y", NOON, 99), ("y", after(days=7), 9000)],
+            *[("z", NOON, 500), ("z", after(days=7), 500)],
         ),
     )
 
@@ -217,7 +218,11 @@ def test_a_tag_pair_needs_three_videos(expect):
 def test_coverage_may_pass_one_and_has_no_ratio_at_zero(expect):
     expect(
         analytics.comment_coverage,
-        [("v0", None, 1, 2, -1, 2.0), ("v1", None, 0, 0, 0, None), ("v2", None, None, 1, None, None)],
+        [
+            ("v0", None, 1, 2, -1, 2.0),
+            ("v1", None, 0, 0, 0, None),
+            ("v2", None, None, 1, None, None),
+        ],
         wh_videos=table("comment_count", 1, 0, None),
         wh_comments=table("video_id", "v0", "v0", "v2", None, "gone"),
     )
@@ -258,7 +263,7 @@ def test_a_campaign_needs_twenty_code_points_and_three_channels(expect):
 def test_top_commenters_compare_exactly_and_tie_by_code_point(expect):
     expect(
         analytics.top_commenters_per_channel,
-        [("a", 1, "z", 2, 1, None), *(("a", at, name, 1, 1, None) for at, name in enumerate("Zabc", 2))],
+        [("a", at, name, 1 + (name == "z"), 1, None) for at, name in enumerate("zZabc", 1)],
         wh_comments=table("comment_author", *"dcbazZz", "", "", "", None, video_id="a"),
     )
 

@@ -123,7 +123,9 @@ def test_a_stopped_harvest_is_completed_once(requests, responses, lake):
         assert max(bag(lake.tables()[entity], "record_id").values()) == 1
 
 
-def test_late_requests_and_calls_complete_a_stored_batch(spark, requests, responses, lake, tmp_path):
+def test_late_requests_and_calls_complete_a_stored_batch(
+    spark, requests, responses, lake, tmp_path
+):
     whole = Lake(spark, tmp_path / "whole")
     harvest(requests, responses, whole, ["b1"], on_error="quarantine")
     early = requests.where("channel_id <> 'flawed'"), responses.where("request_key <> 'v1'")
@@ -166,7 +168,8 @@ def test_retries_mend_failed_calls_by_their_first_sound_attempt(spark, requests,
 def test_a_refused_request_costs_all_its_records_under_its_own_reason(requests, responses):
     without_channel = responses.where("NOT (endpoint = 'channels' AND request_key = 'sound')")
     losses = losses_by_reason(requests.where("batch_id = 'b1'"), without_channel)
-    missing, malformed = "channels call: missing", "videos item: contentDetails.duration is malformed"
+    missing = "channels call: missing"
+    malformed = "videos item: contentDetails.duration is malformed"
     assert sorted(rows(losses, "reject_reason", "entity", "records")) == [
         *[(missing, "channel", 1), (missing, "comment", 5)],
         *[(missing, "playlist", 1), (missing, "video", 2)],

@@ -149,9 +149,8 @@ def chained(comments):
     parents = parents.withColumns(
         dict.fromkeys(["playlist_id", "channel_id", "channel_name"], F.col("video_id"))
     )
-    return Tables.of(
-        channels=parents, playlists=parents, videos=parents["video_id", "playlist_id"], comments=comments
-    )
+    videos = parents.select("video_id", "playlist_id")
+    return Tables.of(channels=parents, playlists=parents, videos=videos, comments=comments)
 
 
 def test_recommendations_find_circles_of_two_hundred_channels(spark):

@@ -79,7 +79,8 @@ def test_a_stopped_purge_is_completed_and_leaves_no_text_in_use(spark, tmp_path)
     private = {"channel_status": "private"}
     loaded = [row("gone", "v1", "c1", **private), row("reopened", "v2", "c2", **private)]
     records = [row("reopened", "moved", "c3"), row("hidden", "moved", "c4", **private)]
-    tables = {f"wh_{e.table}": loaded for e in ENTITIES} | {f"lake_{e.table}": records for e in ENTITIES}
+    tables = {f"wh_{e.table}": loaded for e in ENTITIES}
+    tables |= {f"lake_{e.table}": records for e in ENTITIES}
     tables["lake_comments"] = [*records, row(None, "v1", "c1"), row(None, "unknown", "c5")]
     data_dir = write_tables(tmp_path / "in", **tables)
     lake, warehouse = Lake(spark, tmp_path / "lake"), Warehouse(spark, tmp_path / "warehouse")
@@ -90,7 +91,9 @@ def test_a_stopped_purge_is_completed_and_leaves_no_text_in_use(spark, tmp_path)
         purge(lake, warehouse)
     assert bag(warehouse.tables().inventory(), "id") == {("reopened",): 2, ("v2",): 1, ("c2",): 1}
     purge(lake, warehouse)
-    assert set(rows(lake.inventory(), "id")) == {("reopened",), ("moved",), ("c3",), ("c4",), ("c5",)}
+    assert set(rows(lake.inventory(), "id")) == {
+        ("reopened",), ("moved",), ("c3",), ("c4",), ("c5",)
+    }
     assert (purge_log(warehouse).count(), purge_log(lake).count()) == (4, 4)
 
     commits = lake.current().number, warehouse.current().number
@@ -98,7 +101,9 @@ def test_a_stopped_purge_is_completed_and_leaves_no_text_in_use(spark, tmp_path)
     assert (lake.current().number, warehouse.current().number) == commits
     for store in (lake, warehouse):
         files = Path(store.root).rglob("*.parquet")
-        holding = [str(file) for file in files if "text of c1" in str(pq.read_table(file).to_pylist())]
+        holding = [
+            str(file) for file in files if "text of c1" in str(pq.read_table(file).to_pylist())
+        ]
         assert holding and all(file.startswith(tuple(store.unused_paths())) for file in holding)
 
 

@@ -131,7 +131,9 @@ def test_spanning_links_connect_what_all_pairs_connect(spark, min_shared, simila
     }
     data = [(set_id, member) for set_id, members in sets.items() for member in members]
     memberships = frame(spark, "set_id string, member int", data)
-    links = {tuple(sorted(p)) for p in rows(spanning_links(memberships, min_shared, min_jaccard, 15))}
+    links = {
+        tuple(sorted(p)) for p in rows(spanning_links(memberships, min_shared, min_jaccard, 15))
+    }
     assert links < expected and groups_joined_by(links) == groups_joined_by(expected)
 
 

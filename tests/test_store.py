@@ -126,7 +126,9 @@ def test_removing_rows_rewrites_only_their_files(spark, tmp_path):
 def test_writes_of_like_size_are_merged_with_every_row_and_column(spark, tmp_path):
     wide = f"{SCHEMA}, tags array<string>"
     version = Store(spark, tmp_path).current()
-    large = version.append("log", spark.range(3 * 10**6).selectExpr("xxhash64(id) id", "'b' batch_id"))
+    large = version.append(
+        "log", spark.range(3 * 10**6).selectExpr("xxhash64(id) id", "'b' batch_id")
+    )
     for number, schema in enumerate([SCHEMA, SCHEMA, wide]):
         version.append("log", frame(spark, schema, [(number, "007", ["tag"])]))
         version.append("nothing", frame(spark, SCHEMA, []))
