@@ -4,9 +4,9 @@ The symbols of a word form a linked list, and its adjacent pairs wait in a heap
 lowest pair is merged until none is left; the count is the initial symbols minus the merges.
 """
 
-import heapq
 import json
 import re
+from heapq import heapify, heappop, heappush
 from pathlib import Path
 
 from pyspark.sql import DataFrame
@@ -16,10 +16,17 @@ from tokenizers.pre_tokenizers import ByteLevel
 from channelhouse.llm.columns import text_or_empty
 from channelhouse.llm.workers import per_text
 
-# Unicode's White_Space characters. No word runs on from another character into one of these, so a
-# text may be cut there and its pieces counted, and remembered, one by one.
+# Unicode's White_Space characters, and the letters of Latin-1.
 SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-PIECE = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
+LATIN = "A-Za-zÀ-ÖØ-öø-ÿ"
+# No word runs on from a letter into a stop or comma, nor from any other character into white space.
+# So a text may be cut there, and its pieces counted and remembered one by one.
+PIECE = re.compile(f" [{LATIN}]+(?=[ .,])|[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
+PLAIN_WORD = re.compile(f" ?[{LATIN}]+")
+# A vocabulary spells visible bytes as themselves, and all others as the code points from 256 on.
+HIDDEN_BYTES = [byte for byte in range(256) if byte == 32 or not chr(byte).isprintable()]
+TO_BYTES = dict(enumerate(HIDDEN_BYTES, 256))
+NO_MERGES = {}
 LONGEST_REMEMBERED = 64
 UNSUPPORTED_MODEL_OPTIONS = (
     "dropout",
@@ -29,7 +36,7 @@ UNSUPPORTED_MODEL_OPTIONS = (
 )
 
 
-def count_tokens(docs: DataFrame, tokenizer_file: str, cache_size: int = 1_000_000) -> DataFrame:
+def count_tokens(docs: DataFrame, tokenizer_file: str, cache_size: int = 2_000_000) -> DataFrame:
     """Add ``n_bytes`` (UTF-8) and ``n_tokens`` to every row. Nothing is shuffled.
 
     ``tokenizer_file`` is a byte-level BPE in the JSON format of the ``tokenizers`` library, and the
@@ -51,12 +58,13 @@ class TokenCounter(dict):
 
     def __init__(self, definition: dict, cache_size: int):
         _check_supported(definition)
-        merges = definition["model"]["merges"]
-        pairs = (tuple(pair.split(" ") if isinstance(pair, str) else pair) for pair in merges)
-        self.ranks = {pair: rank for rank, pair in enumerate(pairs)}
+        self.ranks = {}
+        for rank, pair in enumerate(definition["model"]["merges"]):
+            left, right = pair.split(" ") if isinstance(pair, str) else pair
+            self.ranks.setdefault(left.translate(TO_BYTES), {})[right.translate(TO_BYTES)] = rank
         specials = sorted((token["content"] for token in definition["added_tokens"]), key=len)
         self.specials = re.compile("|".join(map(re.escape, reversed(specials))) or "(?!)")
-        # Words are cut by the library's own splitter, whose Unicode tables decide what a letter is.
+        # Other pieces are cut by the library's splitter, whose Unicode tables say what a letter is.
         self.splitter = ByteLevel(add_prefix_space=False)
         self.cache_size = cache_size
 
@@ -67,9 +75,8 @@ class TokenCounter(dict):
         return ordinary + len(parts) - 1
 
     def __missing__(self, piece: str) -> int:
-        words = self.splitter.pre_tokenize_str(piece)
-        if len(words) == 1:
-            tokens = merged_length(words[0][0], self.ranks)
+        if PLAIN_WORD.fullmatch(piece) or len(words := self.splitter.pre_tokenize_str(piece)) == 1:
+            tokens = merged_length(piece.encode().decode("latin-1"), self.ranks)
         else:
             tokens = sum(self[piece[start:stop]] for _, (start, stop) in words)
         if len(piece) <= LONGEST_REMEMBERED:
@@ -79,30 +86,37 @@ class TokenCounter(dict):
         return tokens
 
 
-def merged_length(word: str, ranks: dict[tuple[str, str], int]) -> int:
-    """How many symbols are left of a word after all merges, in O(n log n). Ties go to the left."""
-    size, rank_of = len(word), ranks.get
+def merged_length(word: str, ranks: dict[str, dict[str, int]]) -> int:
+    """How many symbols are left of a word after all merges, in O(n log n). Ties go to the left.
+
+    ``ranks`` goes by a pair's left and then right symbol. A heap entry is
+    ``rank * size + position``.
+    """
+    size, merges_of = len(word), ranks.get
     # The list ends in an empty symbol, which is also the one before position 0 and pairs with none.
     symbols = [*word, ""]
     before, after = list(range(-1, size)), list(range(1, size + 2))
-    pair_ranks = enumerate(map(rank_of, zip(word, word[1:])))
-    heap = [(rank, left) for left, rank in pair_ranks if rank is not None]
-    heapq.heapify(heap)
+    heap = [
+        rank * size + left
+        for left in range(size - 1)
+        if (rank := merges_of(symbols[left], NO_MERGES).get(symbols[left + 1])) is not None
+    ]
+    heapify(heap)
     merges = 0
     while heap:
-        rank, left = heapq.heappop(heap)
+        rank, left = divmod(heappop(heap), size)
         right = after[left]
-        if rank_of((symbols[left], symbols[right])) != rank:
+        if merges_of(symbols[left], NO_MERGES).get(symbols[right]) != rank:
             continue  # One of the two has been merged since this pair was pushed.
         merges += 1
         merged = symbols[left] = symbols[left] + symbols[right]
         symbols[right] = ""
         previous, following = before[left], after[right]
         after[left], before[following] = following, left
-        if (rank := rank_of((symbols[previous], merged))) is not None:
-            heapq.heappush(heap, (rank, previous))
-        if (rank := rank_of((merged, symbols[following]))) is not None:
-            heapq.heappush(heap, (rank, left))
+        if (rank := merges_of(symbols[previous], NO_MERGES).get(merged)) is not None:
+            heappush(heap, rank * size + previous)
+        if (rank := merges_of(merged, NO_MERGES).get(symbols[following])) is not None:
+            heappush(heap, rank * size + left)
     return size - merges
 
 

@@ -12,9 +12,9 @@ from tests.llm.corpus import assert_clashes_kept, documents, with_clashes
 from tests.support import bag, rows
 
 PARTS = [
-    *["a", "The", "ing", "'s", "'", "ll", "1", "2024", "!", "...", "é", "ß", "漢字", "😀", "٣"],
+    *["a", "The", "ing", "'s", "'", "ll", "1", "2024", ",", "...", "é", "ß", "漢字", "😀", "٣"],
     *[" ", " ", "  ", "\n", "\r\n", "\t", "\x00", "\x1c", "\x85", "\xa0", chr(0x2028), chr(0x3000)],
-    *[chr(0x301), chr(0x200B), chr(0x10940), "<|endoftext|>", "<|endof", "text|>"],
+    *[chr(0x301), chr(0x200B), chr(0x10940), "\xad", "×", "<|endoftext|>", "<|endof", "text|>"],
 ]
 
 
@@ -28,8 +28,8 @@ def library_counts(texts):
 
 
 def test_lowest_rank_merges_first_and_ties_go_left():
-    assert merged_length("abc", {("b", "c"): 0, ("a", "b"): 1, ("ab", "c"): 2}) == 2
-    assert merged_length("aaab", {("a", "a"): 0, ("a", "b"): 1}) == 2
+    assert merged_length("abc", {"b": {"c": 0}, "a": {"b": 1}, "ab": {"c": 2}}) == 2
+    assert merged_length("aaab", {"a": {"a": 0, "b": 1}}) == 2
     assert merged_length("", {}) == 0
 
 
