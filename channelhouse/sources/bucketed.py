@@ -11,7 +11,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from channelhouse.session import shuffle_partitions
-from channelhouse.sources.scratch import new_folder
+from channelhouse.sources.scratch import new_folder, qualified
 
 
 def write_bucketed(rows: DataFrame, folder: str, key: str, buckets: int) -> None:
@@ -19,14 +19,14 @@ def write_bucketed(rows: DataFrame, folder: str, key: str, buckets: int) -> None
     spark = rows.sparkSession
     writer = rows.write.bucketBy(buckets, key).sortBy(key)
     with _passing_table(spark) as name:
-        writer.saveAsTable(name, "parquet", path=_qualified(spark, folder), compression="zstd")
+        writer.saveAsTable(name, "parquet", path=qualified(spark, folder), compression="zstd")
 
 
 def read_bucketed(
     spark: SparkSession, folder: str, schema: str, key: str, buckets: int
 ) -> DataFrame:
     """Read a folder that ``write_bucketed`` wrote with the same ``key`` and ``buckets``."""
-    location = _qualified(spark, folder).replace("\\", "\\\\").replace("'", "\\'")
+    location = qualified(spark, folder).replace("\\", "\\\\").replace("'", "\\'")
     with _passing_table(spark) as name:
         spark.sql(
             f"CREATE TABLE {name} ({schema}) USING parquet CLUSTERED BY ({key}) SORTED BY ({key}) "
@@ -50,9 +50,3 @@ def _passing_table(spark: SparkSession) -> Iterator[str]:
         yield name
     finally:
         spark.sql(f"DROP TABLE IF EXISTS {name}")
-
-
-def _qualified(spark: SparkSession, folder: str) -> str:
-    """The full path, because the catalog would resolve a relative one against its own folder."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toString()

@@ -24,6 +24,12 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def qualified(spark: SparkSession, folder: str) -> str:
+    """A path with the scheme and parent folders that Spark's readers and writers would give it."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(str(folder))
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toString()
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, into a reliable checkpoint, for several steps to read."""
     shared_folder(rows.sparkSession)
