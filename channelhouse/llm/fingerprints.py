@@ -7,6 +7,7 @@ import xxhash
 
 # The multipliers of the SplitMix64 finaliser.
 MULTIPLIERS = np.array([0xBF58476D1CE4E5B9, 0x94D049BB133111EB], np.uint64)
+STRETCH = 2**13
 
 
 def word_hashes(words: Iterable[bytes]) -> np.ndarray:
@@ -27,7 +28,11 @@ def window_hashes(words: np.ndarray, length: int) -> np.ndarray:
     """The fingerprint of the ``length`` words from each position that has as many left.
 
     A window is named after two shorter ones that cover it, so the cost grows with ``log(length)``.
+    Long inputs go in stretches that stay in the processor's cache.
     """
+    if len(words) >= STRETCH + length:
+        stretches = (words[at : at + STRETCH + length - 1] for at in range(0, len(words), STRETCH))
+        return np.concatenate([window_hashes(stretch, length) for stretch in stretches])
     hashes, covered = words, 1
     while covered < length:
         step = min(covered, length - covered)
@@ -37,7 +42,7 @@ def window_hashes(words: np.ndarray, length: int) -> np.ndarray:
 
 
 def merged_spans(starts: np.ndarray, stops: np.ndarray) -> list[tuple[int, int]]:
-    """The union of half-open spans, given in the order of their starts, as spans that don't touch."""
+    """The union of half-open spans, sorted by their starts, as spans that don't touch."""
     if not len(starts):
         return []
     reach = np.maximum.accumulate(stops)

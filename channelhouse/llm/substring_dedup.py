@@ -4,10 +4,10 @@ A window can repeat only if both its halves do. So the search starts with short
 level extends only the repeated ones to twice their length, until it reaches the wanted length or no
 candidate survives.
 
-The corpus is written once as *blocks* of a few megabytes, which stay in place. At each level a block
-sends its distinct candidate windows, packed by hash *bucket*, and gets one bit back for each. A
-passage that is in a third of all documents thus costs one entry per block. Below the last level an
-entry is four bytes, as a chance match only keeps a candidate alive for one level more. The last
+The corpus is written once as *blocks* of a few megabytes, which stay in place. At each level a
+block sends its distinct candidate windows, packed by hash *bucket*, and gets one bit back for each.
+A passage that is in a third of all documents thus costs one entry per block. Below the last level
+an entry is four bytes, as a chance match only keeps a candidate alive for one level more. The last
 level decides on fingerprints of more than 96 bits.
 """
 
@@ -27,7 +27,7 @@ from channelhouse.session import shuffle_partitions
 from channelhouse.sources.bucketed import read_bucketed, write_bucketed
 from channelhouse.sources.scratch import new_folder, staged_table
 
-BLOCK_SCHEMA = "doc_ids array<bigint>, texts array<binary>"
+BLOCK_SCHEMA = "doc_ids array<bigint>, texts array<binary>, sizes array<bigint>"
 MESSAGE_SCHEMA = "block bigint, bucket bigint, payload binary"
 RESULT_SCHEMA = (
     "doc_id bigint, n_words bigint, n_removed bigint, "
@@ -44,8 +44,8 @@ def dedup_substrings(
 
     Words are runs of characters other than ASCII white space, compared unchanged. A word is removed
     if it lies in ``window`` consecutive words that a document with a smaller ``doc_id`` also has.
-    ``removed`` lists the runs of such words, from 0 and half-open. ``kept_text`` is the text without
-    them and the white space after them; all other white space stays.
+    ``removed`` lists the runs of such words, from 0 and half-open. ``kept_text`` is the text
+    without them and the white space after them; all other white space stays.
 
     Repeats within a document, or between rows that share an id, remove nothing. Rows without an id
     come after all others. A worker needs some 30 times ``block_bytes`` of memory; larger blocks
@@ -75,11 +75,15 @@ def _blocks(docs: DataFrame, block_bytes: int) -> DataFrame:
 
     def pack(rows: Iterator[dict]) -> Iterator[dict]:
         for block in chunks(rows, lambda row: len(row["text"]) + 32, block_bytes):
-            yield {"doc_ids": [row["doc_id"] for row in block], "texts": [r["text"] for r in block]}
+            doc_ids, texts = ([row[name] for row in block] for name in ("doc_id", "text"))
+            yield {"doc_ids": doc_ids, "texts": texts, "sizes": [len(t.split()) for t in texts]}
 
     spark = docs.sparkSession
-    texts = docs.select(F.col("doc_id").cast("bigint"), text_or_empty().cast("binary").alias("text"))
-    packed = map_rows(texts, pack, BLOCK_SCHEMA).withColumn("block", F.monotonically_increasing_id())
+    texts = docs.select(
+        F.col("doc_id").cast("bigint"), text_or_empty().cast("binary").alias("text")
+    )
+    packed = map_rows(texts, pack, BLOCK_SCHEMA)
+    packed = packed.withColumn("block", F.monotonically_increasing_id())
     folder, partitions = new_folder(spark, "blocks"), shuffle_partitions(spark)
     write_bucketed(packed, folder, "block", partitions)
     return read_bucketed(spark, folder, f"{BLOCK_SCHEMA}, block bigint", "block", partitions)
@@ -92,23 +96,25 @@ def _per_block(answers: DataFrame) -> DataFrame:
 
 
 class _Block:
-    """The words of a block's documents, end to end."""
+    """The words of a block's documents, end to end. Those without a candidate are not hashed."""
 
     def __init__(self, row: dict):
-        hashes = [word_hashes(text.split()) for text in row["texts"]]
-        self.words = np.concatenate(hashes)
-        self.sizes = np.array([len(words) for words in hashes])
+        self.sizes = np.array(row["sizes"])
         self.ends = np.cumsum(self.sizes)
+        self.asked, *self.bits = map(_unpacked, row.get("answers") or [_packed(self.has_room(1))])
+        self.words = np.zeros(len(self.asked), np.uint64)
+        for text, start, end in zip(row["texts"], self.ends - self.sizes, self.ends):
+            if self.asked[start:end].any():
+                self.words[start:end] = word_hashes(text.split())
         self.ranks = np.array([LAST_ID if id_ is None else id_ for id_ in row["doc_ids"]], np.int64)
 
     def has_room(self, length: int) -> np.ndarray:
         """For each position, whether its document has ``length`` words from there on."""
-        return np.arange(len(self.words)) <= np.repeat(self.ends - length, self.sizes)
+        return np.arange(self.ends[-1]) <= np.repeat(self.ends - length, self.sizes)
 
-    def replay(self, answers: list[bytes], length: int) -> tuple["_Windows", np.ndarray]:
+    def replay(self, length: int) -> tuple["_Windows", np.ndarray]:
         """The windows that this block asked about, and the bit that came back for each."""
-        asked, *bits = map(_unpacked, answers)
-        return _Windows(self, np.flatnonzero(asked), length), np.concatenate(bits)
+        return _Windows(self, np.flatnonzero(self.asked), length), np.concatenate(self.bits)
 
 
 class _Windows:
@@ -142,7 +148,7 @@ def _ask(rows: Iterator[dict], known: int, length: int, buckets: int, last: bool
         block = _Block(row)
         candidates = block.has_room(length)
         if known:
-            shorter, elsewhere = block.replay(row["answers"], known)
+            shorter, elsewhere = block.replay(known)
             repeated = np.zeros(len(candidates) + length, bool)
             repeated[shorter.starts] = np.repeat(elsewhere | (shorter.counts > 1), shorter.counts)
             candidates &= repeated[:-length] & repeated[length - known : -known]
@@ -198,12 +204,14 @@ def _cut(rows: Iterator[dict], window: int) -> Iterator[dict]:
     for row in rows:
         block, starts = _Block(row), np.empty(0, int)
         if row["answers"]:
-            windows, beaten = block.replay(row["answers"], window)
+            windows, beaten = block.replay(window)
             ranks, least = windows.ranks()
             lost = np.repeat(beaten, windows.counts) | (ranks > np.repeat(least, windows.counts))
             starts = np.sort(windows.starts[lost])
         per_document = np.split(starts, np.searchsorted(starts, block.ends[:-1]))
-        documents = zip(row["doc_ids"], row["texts"], block.sizes.tolist(), block.ends, per_document)
+        documents = zip(
+            row["doc_ids"], row["texts"], block.sizes.tolist(), block.ends, per_document
+        )
         for doc_id, text, size, end, own in documents:
             own = own - (end - size)
             removed = merged_spans(own, own + window)
