@@ -41,6 +41,13 @@ def window_hashes(words: np.ndarray, length: int) -> np.ndarray:
     return hashes
 
 
+def shingle_set(text: bytes, shingle_words: int) -> np.ndarray:
+    """The sorted, distinct fingerprints of a text's shingles, with A-Z lower-cased."""
+    words = word_hashes(text.lower().split())
+    shingles = np.sort(window_hashes(words, min(shingle_words, len(words))))
+    return np.delete(shingles, np.flatnonzero(shingles[1:] == shingles[:-1]))
+
+
 def merged_spans(starts: np.ndarray, stops: np.ndarray) -> list[tuple[int, int]]:
     """The union of half-open spans, sorted by their starts, as spans that don't touch."""
     if not len(starts):

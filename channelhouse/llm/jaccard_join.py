@@ -1,48 +1,38 @@
 """Join a corpus with itself on the Jaccard similarity of word shingles.
 
 Documents with equal shingle sets are first made one. An LSH forest groups the sets that may be
-similar, and within each group all similarities are then computed exactly, from the texts. So no
-link is false, and a true one is missed with a chance below ``1 - forest.recall``. Links are counted
-where they are found; only a few rows per document are shuffled, never the pairs.
+similar, and the links within each group are then verified exactly, from the texts. So no link is
+false, and a true one is missed with a chance below ``1 - forest.recall``. Links are counted where
+they are found; the pairs themselves are never shuffled.
 
 Words are runs of characters other than ASCII white space, with A-Z lower-cased. A text with fewer
-words than a shingle is one shingle. One without words, or null, is similar to nothing. Each row is a
-document, also where ids or whole rows repeat; a null id counts as the largest.
+words than a shingle is one shingle. One without words, or null, is similar to nothing. Each row is
+a document, also where ids or whole rows repeat; a null id counts as the largest.
 """
 
-import math
-from collections.abc import Iterator
-from functools import partial
-from itertools import groupby
-from operator import itemgetter
-
-import numpy as np
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from channelhouse.llm.columns import id_rank, text_or_empty, unwrapped, wrapped
-from channelhouse.llm.fingerprints import window_hashes, word_hashes
+from channelhouse.llm.columns import id_rank, unwrapped, wrapped
+from channelhouse.llm.fingerprints import shingle_set
 from channelhouse.llm.lsh_forest import Forest
-from channelhouse.llm.tiles import merge_labels, tiled
-from channelhouse.llm.workers import map_rows, per_text
+from channelhouse.llm.verification import verified_links
+from channelhouse.llm.workers import per_text
 from channelhouse.operators.bloom import BloomFilter
 from channelhouse.operators.graph import connected_components
-from channelhouse.operators.joins import lookup
-from channelhouse.session import shuffle_partitions
+from channelhouse.operators.joins import lookup, narrowed
 from channelhouse.sources.scratch import staged_table
 
 IDENTITY = ["rank", "text_hash"]
-SMALLEST_TILE, TILE_SETS, TILE_SHINGLES = 64, 1024, 2**19
-COLUMNS_AT_ONCE = 4096
 
 
 def jaccard_join(docs: DataFrame, shingle_words: int = 5, forest: Forest = Forest()) -> DataFrame:
     """``doc_id, class_id, n_links, class_size`` for every row, and no other column.
 
-    Two documents are linked if their similarity is at least ``forest.threshold``. ``n_links`` counts
-    a document's partners, exact copies included. A class is joined by chains of links, and is named
-    after its smallest ``doc_id``.
+    Two documents are linked if their similarity is at least ``forest.threshold``. ``n_links``
+    counts a document's partners, exact copies included. A class is joined by chains of links, and
+    is named after its smallest ``doc_id``.
     """
     classes = _classes(docs, shingle_words, forest)
     return classes.select("doc_id", F.col("head.doc_id").alias("class_id"), "n_links", "class_size")
@@ -52,48 +42,40 @@ def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 5, forest: Forest = Forest()
 ) -> DataFrame:
     """One row of each class, that with the smallest ``doc_id``, with all its columns unchanged."""
-    is_head = (F.col("rank") == F.col("head.rank")) & (F.col("text_hash") == F.col("head.text_hash"))
+    is_head = F.struct(IDENTITY) == F.col("head").dropFields("doc_id")
     linked = _classes(docs, shingle_words, forest).where(F.col("class_size") > 1)
     verdicts = staged_table(linked.select(*IDENTITY, is_head.alias("stays")).distinct())
-    named, others = _named_in(docs, verdicts)
+    hashed = F.xxhash64(*IDENTITY)
+    named, others = BloomFilter.of_keys(verdicts, hashed).split(_identified(docs), hashed)
     stay = lookup(named, verdicts.where(~F.col("stays")), IDENTITY, "left_anti")
     return unwrapped(stay.dropDuplicates(IDENTITY)).union(unwrapped(others))
 
 
-def shingle_set(text: bytes, shingle_words: int) -> np.ndarray:
-    """The sorted, distinct 64-bit fingerprints of a text's shingles."""
-    words = word_hashes(text.lower().split())
-    shingles = np.sort(window_hashes(words, min(shingle_words, len(words))))
-    return np.delete(shingles, np.flatnonzero(shingles[1:] == shingles[:-1]))
-
-
 def _identified(docs: DataFrame) -> DataFrame:
     return wrapped(docs, rank=id_rank(), text_hash=F.xxhash64("text"))
 
 
-def _named_in(docs: DataFrame, names: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The documents that may be among ``names``, and the rest, which a join need not shuffle."""
-    hashed = F.xxhash64(*IDENTITY)
-    return BloomFilter.of_keys(names, hashed).split(_identified(docs), hashed)
-
-
 def _classes(docs: DataFrame, shingle_words: int, forest: Forest) -> DataFrame:
     """Each row's identity, ``n_links``, ``class_size`` and the identity of its class's ``head``."""
     members = _sketches(docs, shingle_words, forest)
     itself = F.struct(*IDENTITY, "doc_id")
     sets = members.where(F.col("shingles") > 0).groupBy("content", "shingles")
     sets = staged_table(
-        sets.agg(F.min("node").alias("node"), F.min(itself).alias("head"), F.count("*").alias("copies"))
+        sets.agg(
+            F.min("node").alias("node"), F.min(itself).alias("head"), F.count("*").alias("copies")
+        )
     )
     signatures = members.select("node", "signature").join(sets, "node", "left_semi")
-    candidates = connected_components(forest.candidate_edges(staged_table(signatures)))
-    candidates = sets.join(candidates.withColumnRenamed("component", "group"), "node")
-    verified = _verified(docs, candidates, shingle_words, forest.threshold)
+    groups = forest.candidate_groups(staged_table(signatures)).toDF("node", "group")
+    candidates = _with_texts(sets.join(groups, "node"), docs)
+    verified = verified_links(candidates, shingle_words, forest.threshold)
 
     partners = verified.groupBy("node").agg(F.sum("partners").alias("partners"))
     classes = connected_components(verified.select("node", "anchor").toDF("a", "b"))
     linked = sets.join(classes, "node").join(partners, "node")
-    totals = linked.groupBy("component").agg(F.min("head").alias("head"), F.sum("copies").alias("size"))
+    totals = linked.groupBy("component").agg(
+        F.min("head").alias("head"), F.sum("copies").alias("size")
+    )
     linked = lookup(linked.drop("head"), totals, ["component"]).drop("component")
     only_copied = sets.where(F.col("copies") > 1).join(classes, "node", "left_anti")
     only_copied = only_copied.withColumns({"partners": F.lit(0), "size": F.col("copies")})
@@ -108,7 +90,7 @@ def _classes(docs: DataFrame, shingle_words: int, forest: Forest) -> DataFrame:
 
 
 def _sketches(docs: DataFrame, shingle_words: int, forest: Forest) -> DataFrame:
-    """Each row's identity, a unique ``node``, and its set's ``content`` hash, size and signature."""
+    """Each row's identity, a unique ``node``, and its set's hash, size and signature."""
 
     def sketch(text: bytes) -> tuple[bytes, int, bytes]:
         shingles = shingle_set(text, shingle_words)
@@ -121,66 +103,8 @@ def _sketches(docs: DataFrame, shingle_words: int, forest: Forest) -> DataFrame:
     return staged_table(rows.select("doc_id", *IDENTITY, node, "sketch.*"))
 
 
-def _verified(
-    docs: DataFrame, candidates: DataFrame, shingle_words: int, threshold: float
-) -> DataFrame:
-    """``node, partners, anchor`` per cell: the documents linked to a set, and a set of its class.
-
-    A large group has as many tiles as keep a cell small, and at least enough to employ all tasks.
-    """
-    groups = candidates.groupBy("group").agg(
-        F.count("*").alias("members"), F.sum("shingles").alias("all_shingles")
-    )
-    candidates = candidates.select("group", "node", "copies", "head.rank", "head.text_hash")
-    candidates = staged_table(lookup(candidates, groups, ["group"]))
-    named, _ = _named_in(docs, candidates)
-    texts = named.select(*IDENTITY, text_or_empty("row.text").cast("binary").alias("text"))
-    members = texts.dropDuplicates(IDENTITY).join(candidates, IDENTITY)
-
-    size = F.col("members")
-    for_all_tasks = F.lit(2 * math.sqrt(shuffle_partitions(docs.sparkSession)))
-    tiles = F.greatest(
-        size / TILE_SETS,
-        F.col("all_shingles") / TILE_SHINGLES,
-        F.least(size / SMALLEST_TILE, for_all_tasks),
-    )
-    cells = tiled(members, F.ceil(tiles)).select("cell", "side", "node", "copies", "text")
-    verify = partial(_verify, shingle_words=shingle_words, threshold=threshold)
-    return staged_table(map_rows(cells, verify, "node bigint, partners bigint, anchor bigint"))
-
-
-def _verify(rows: Iterator[dict], shingle_words: int, threshold: float) -> Iterator[dict]:
-    for _, cell in groupby(rows, itemgetter("cell")):
-        sides, nodes, copies, texts = zip(*map(itemgetter("side", "node", "copies", "text"), cell))
-        left = np.flatnonzero([side != 1 for side in sides])
-        right = np.flatnonzero([side != 0 for side in sides])
-        sets = [shingle_set(text, shingle_words) for text in texts]
-        sizes, common = np.array(list(map(len, sets))), _intersections(sets, left, right)
-        linked = common >= threshold * (sizes[left, None] + sizes[right] - common) - 1e-9
-        if sides[0] is None:
-            linked = np.triu(linked, 1)
-        at_left, at_right = np.nonzero(linked)
-        a, b, copies = left[at_left], right[at_right], np.array(copies)
-        partners = np.bincount(a, copies[b], len(sets)) + np.bincount(b, copies[a], len(sets))
-        labels, anchors = merge_labels(np.arange(len(sets)), a, b), np.array(nodes)
-        np.minimum.at(anchors, labels, nodes)
-        for at in np.flatnonzero(partners):
-            yield {"node": nodes[at], "partners": int(partners[at]), "anchor": anchors[labels[at]]}
-
-
-def _intersections(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """How many shingles each ``left`` set shares with each other ``right`` one, as a product."""
-    owners = np.repeat(np.arange(len(sets)), list(map(len, sets)))
-    shingles = np.concatenate(sets)
-    order = np.argsort(shingles)
-    opens = np.append(True, np.diff(shingles[order]) != 0)
-    shared = ~(opens & np.append(opens[1:], True))
-    owners, columns = owners[order][shared], np.cumsum(opens[shared]) - 1
-
-    common, width = np.zeros((len(left), len(right))), columns.max(initial=-1) + 1
-    for first in range(0, width, COLUMNS_AT_ONCE):
-        part = slice(*np.searchsorted(columns, [first, first + COLUMNS_AT_ONCE]))
-        holds = np.zeros((len(sets), min(COLUMNS_AT_ONCE, width - first)), np.float32)
-        holds[owners[part], columns[part] - first] = 1
-        common += holds[left] @ holds[right].T
-    return common
+def _with_texts(sets: DataFrame, docs: DataFrame) -> DataFrame:
+    """Some sets with the text of one document each. The other texts are not shuffled."""
+    sets = sets.select("group", "node", "copies", "shingles", "head.rank", "head.text_hash")
+    texts = narrowed(_identified(docs), sets.select(IDENTITY)).select(*IDENTITY, "row.text")
+    return staged_table(texts.dropDuplicates(IDENTITY).join(sets, IDENTITY).drop(*IDENTITY))

@@ -1,9 +1,9 @@
 """A MinHash LSH forest (Bawa et al., 2005) that groups sets which may be similar.
 
 A signature has one byte per MinHash value, and each *tree* reads its own stretch of them as a path.
-Sorting a tree's paths lays out its trie: the leaves under a prefix are neighbours. The search starts
-from whole paths and shortens the matched prefix byte by byte, until the forest reaches the target
-recall. A prefix under which all leaves are connected already needs no further comparison.
+Sorting a tree's paths lays out its trie: the leaves under a prefix are neighbours. The search
+starts from whole paths and shortens the matched prefix byte by byte, until the forest reaches the
+target recall. A prefix under which all leaves are connected already needs no further comparison.
 
 Only enough edges to connect the groups leave a task, never all pairs.
 """
@@ -16,13 +16,15 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from channelhouse.llm.fingerprints import scrambled
-from channelhouse.llm.tiles import merge_labels, tiled
+from channelhouse.llm.tiles import by_cell, merge_labels, tiled
 from channelhouse.llm.workers import map_batches, whole_groups
+from channelhouse.operators.graph import connected_components
 from channelhouse.operators.joins import lookup
+from channelhouse.sources.scratch import staged_table
 
 TILE_LEAVES = 2048
 SHINGLES_AT_ONCE = 512
@@ -70,24 +72,42 @@ class Forest:
             np.minimum(least, np.multiply.outer(part, self._multipliers).min(axis=0), out=least)
         return least.astype(np.uint8).tobytes()
 
-    def candidate_edges(self, sets: DataFrame) -> DataFrame:
-        """Edges ``a, b`` that connect the candidates among rows of ``node, signature``.
+    def candidate_groups(self, sets: DataFrame) -> DataFrame:
+        """``node, component`` for those rows of ``node, signature`` that have a candidate.
 
         Each subtrie under a shortest prefix is searched on its own. Most hold a single leaf, and
-        their signatures are not moved.
+        their signatures are not moved. A large one is first searched in separate parts. That joins
+        a family of near copies, as each tree parts it differently; only the leaves that it leaves
+        outside the subtrie's largest group then have to meet all parts.
         """
-
-        def path(length: int):
-            return F.substring("signature", F.col("tree") * self.depth + 1, length)
-
         tree = F.explode(F.sequence(F.lit(0), F.lit(self.trees - 1)))
-        root = F.xxhash64("tree", path(self.shortest_prefix)).alias("group")
+        root = F.xxhash64("tree", self._path(self.shortest_prefix)).alias("group")
         leaves = sets.withColumn("tree", tree).select("node", "tree", root)
         crowded = leaves.groupBy("group").agg(F.count("*").alias("members")).where("members > 1")
-        leaves = lookup(leaves, crowded, ["group"]).join(sets.select("node", "signature"), "node")
-        leaves = leaves.withColumn("path", path(self.depth))
-        cells = tiled(leaves, F.ceil(F.col("members") / TILE_LEAVES), "path")
-        tries = cells.select("cell", "node", "path", "signature")
+        leaves = staged_table(lookup(leaves, crowded, ["group"]))
+
+        tiles = F.ceil(F.col("members") / TILE_LEAVES)
+        part = F.xxhash64("group", F.pmod(F.xxhash64("node", "group"), tiles))
+        groups = connected_components(self._edges(leaves.withColumn("cell", part), sets))
+
+        parted = leaves.where(F.col("members") > TILE_LEAVES).join(groups, "node", "left")
+        parted = parted.withColumn("component", F.coalesce("component", "node"))
+        sizes = parted.groupBy("group", "component").count()
+        largest = sizes.groupBy("group").agg(F.max(F.struct("count", "component")).alias("largest"))
+        outside = F.col("members") - F.col("largest.count")
+        unsettled = lookup(parted, largest, ["group"]).where(outside > 0)
+        if unsettled.isEmpty():
+            return groups
+        is_outside = F.col("component") != F.col("largest.component")
+        cells = tiled(unsettled, tiles, is_outside, F.ceil(outside / TILE_LEAVES))
+        return connected_components(self._edges(cells, sets).union(groups))
+
+    def _path(self, length: int) -> Column:
+        return F.substring("signature", F.col("tree") * self.depth + 1, length)
+
+    def _edges(self, cells: DataFrame, sets: DataFrame) -> DataFrame:
+        leaves = cells.join(sets, "node").withColumn("path", self._path(self.depth))
+        tries = by_cell(leaves.select("cell", "node", "path", "signature"), "path")
         return map_batches(tries, self._search, "a bigint, b bigint")
 
     def _search(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -123,7 +143,9 @@ class Forest:
         return labels
 
 
-def _open_pairs(prefixes: np.ndarray, labels: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _open_pairs(
+    prefixes: np.ndarray, labels: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Pair the leaves outside the largest group under their prefix with the others under it."""
     sizes = np.bincount(prefixes)
     starts = np.cumsum(sizes) - sizes

@@ -7,23 +7,33 @@ from pyspark.sql import functions as F
 from channelhouse.session import shuffle_partitions
 
 
-def tiled(members: DataFrame, tiles: Column, *order: str) -> DataFrame:
-    """Deal the ``node`` rows of each ``group`` into that many tiles, and bring tiles together.
+def tiled(members: DataFrame, tiles: Column, is_open: Column, open_tiles: Column) -> DataFrame:
+    """Let the ``node`` rows of each ``group`` meet those of them that are still open.
 
-    A *cell* holds two tiles of a group, or one tile alone, so that any two members meet in exactly
-    one cell on different ``side``s (0 and 1) or both without a side. A group of one tile, as nearly
-    all are, is one cell. The rows come partitioned and sorted by ``cell``, then by ``order``.
+    All members are dealt into ``tiles``, and the open ones again into ``open_tiles``. A ``cell``
+    holds one tile of each kind, marked ``in_tile`` and ``in_open_tile``. So each member meets each
+    open one in exactly one cell, and while few are open, the others are sent only once.
     """
-    own, other = F.pmod(F.xxhash64("node"), tiles), F.col("other_tile")
-    paired = members.withColumn("other_tile", F.explode(F.sequence(F.lit(0), tiles - 1)))
-    cells = paired.withColumns(
-        {
-            "cell": F.xxhash64("group", F.least(own, other), F.greatest(own, other)),
-            "side": F.when(own != other, (own > other).cast("int")),
-        }
-    )
-    partitions = shuffle_partitions(members.sparkSession)
-    return cells.repartition(partitions, "cell").sortWithinPartitions("cell", *order)
+    own, own_open = (F.pmod(F.xxhash64("node"), count) for count in (tiles, open_tiles))
+
+    def cell(tile: Column, open_tile: Column) -> Column:
+        return F.struct(
+            F.xxhash64("group", tile, open_tile).alias("cell"),
+            (tile == own).alias("in_tile"),
+            (is_open & (open_tile == own_open)).alias("in_open_tile"),
+        )
+
+    as_member = F.transform(F.sequence(F.lit(0), open_tiles - 1), lambda other: cell(own, other))
+    as_open = F.transform(F.sequence(F.lit(0), tiles - 1), lambda other: cell(other, own_open))
+    elsewhere = F.filter(as_open, lambda placed: ~placed.in_tile)
+    cells = F.when(is_open, F.concat(as_member, elsewhere)).otherwise(as_member)
+    return members.select("*", F.inline(cells))
+
+
+def by_cell(rows: DataFrame, *order: str) -> DataFrame:
+    """Deal cells to all tasks, however few bytes they have, and sort by cell and ``order``."""
+    partitions = shuffle_partitions(rows.sparkSession)
+    return rows.repartition(partitions, "cell").sortWithinPartitions("cell", *order)
 
 
 def merge_labels(labels: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:

@@ -6,12 +6,12 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from channelhouse.llm import jaccard_join as join_module
-from channelhouse.llm import lsh_forest
-from channelhouse.llm.jaccard_join import drop_near_duplicates, jaccard_join, shingle_set
+from channelhouse.llm import lsh_forest, verification
+from channelhouse.llm.fingerprints import shingle_set
+from channelhouse.llm.jaccard_join import drop_near_duplicates, jaccard_join
 from channelhouse.llm.lsh_forest import Forest
 from tests.llm.corpus import assert_clashes_kept, documents, prose, with_clashes
-from tests.support import bag, rows
+from tests.support import bag, rows, rows_shuffled_by
 
 LONG = prose(1, 100_000)
 ODD_ROWS = [
@@ -42,7 +42,7 @@ def brute_force(texts):
 
 def test_equals_brute_force_with_groups_larger_than_a_tile(spark, monkeypatch):
     monkeypatch.setattr(lsh_forest, "TILE_LEAVES", 40)
-    monkeypatch.setattr(join_module, "TILE_SETS", 50)
+    monkeypatch.setattr(verification, "TILE_SETS", 50)
     stream = prose(7, 400).split()
     texts = [edited(prose(0, 150), seed, seed % 4) for seed in range(240)]
     texts += [edited(prose(10 + seed // 3, 100), seed, seed % 3) for seed in range(150)]
@@ -53,6 +53,17 @@ def test_equals_brute_force_with_groups_larger_than_a_tile(spark, monkeypatch):
     assert sorted(rows(jaccard_join(documents(spark, texts)))) == brute_force(texts)
 
 
+def test_a_large_family_of_near_copies_costs_in_proportion_to_its_size(spark):
+    def shuffled_for(size):
+        def join():
+            family = spark.range(size).selectExpr("id doc_id", f"'{prose(0, 120)} ' || id text")
+            assert bag(jaccard_join(family), "class_id", "n_links") == {(0, size - 1): size}
+
+        return rows_shuffled_by(spark, join)
+
+    assert shuffled_for(20_000) < 5 * shuffled_for(5000)
+
+
 def test_odd_rows(spark):
     assert bag(jaccard_join(documents(spark, ODD_ROWS)), "doc_id", "class_id", "n_links") == {
         **dict.fromkeys([(1, 1, 0), (2, 2, 0), (3, 3, 0), (4, 4, 1), (5, 4, 1), (6, 6, 0)], 1),
