@@ -10,6 +10,7 @@ The model is linear in a text's words and their *stems*, the beginnings that a w
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -32,15 +33,22 @@ LENGTH_SMOOTHING = 100
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A weight for each hashed feature, and a bias."""
+    """The ``weights`` of some hashed ``features``, and a bias."""
 
+    features: np.ndarray
     weights: np.ndarray
     bias: float
 
+    @cached_property
+    def _weight_of(self) -> np.ndarray:
+        table = np.zeros(2**FEATURE_BITS, np.float32)
+        table[self.features] = self.weights
+        return table
+
     def log_odds(self, text: bytes) -> float:
         """Above 0 for a toxic text."""
         features, value = hashed_features(text)
-        return self.bias + value * float(self.weights[features].sum(dtype=float))
+        return self.bias + value * float(self._weight_of[features].sum(dtype=float))
 
 
 @dataclass(frozen=True)
@@ -59,14 +67,15 @@ def fit_toxicity(
     prior: float,
     max_confirmed: int = 4_000,
     max_unlabelled: int = 16_000,
+    min_lift: float = 4.0,
     min_surprise: float = 3.0,
     seed: int = 0,
 ) -> ToxicityModel:
     """Learn from the ``confirmed`` toxic ``doc_id`` values and from ``docs`` as unlabelled text.
 
     ``prior`` is the share of toxic texts among all. The fit takes samples of at most
-    ``max_confirmed`` and ``max_unlabelled`` documents. A feature takes part if confirmed texts have
-    it more often than unlabelled ones by ``min_surprise`` standard errors.
+    ``max_confirmed`` and ``max_unlabelled`` documents. A feature takes part if toxic texts have it
+    ``min_lift`` times as often as harmless ones, and ``min_surprise`` standard errors above chance.
 
     Null and repeated ids and ids without a document are ignored. Without confirmed examples or
     without text, the model finds nothing toxic.
@@ -75,12 +84,12 @@ def fit_toxicity(
 
     def sample(rows: DataFrame, size: int, is_confirmed: bool) -> DataFrame:
         ids = training.bounded_sample(rows.select("doc_id").dropna(), size, seed + is_confirmed)
-        return ids.distinct().withColumn("confirmed", F.lit(is_confirmed))
+        return ids.withColumn("confirmed", F.lit(is_confirmed))
 
     ids = sample(confirmed, max_confirmed, True).union(sample(docs, max_unlabelled, False))
     texts = training.with_texts(staged_table(ids), docs).groupBy("doc_id", "confirmed")
     texts = staged_table(texts.agg(F.max(text_or_empty().cast("binary")).alias("text")))
-    vocabulary = _telling_features(texts, min_surprise)
+    vocabulary = _telling_features(texts, prior, min_lift, min_surprise)
 
     def sparse_row(text: bytes) -> tuple[np.ndarray, np.ndarray]:
         features, value = hashed_features(text)
@@ -98,9 +107,7 @@ def fit_toxicity(
         values.flatten().to_numpy(),
         table["confirmed"].to_numpy(),
     )
-    weights = np.zeros(2**FEATURE_BITS, np.float32)
-    weights[vocabulary], bias = minimise_pu_risk(examples, len(vocabulary), prior)
-    return ToxicityModel(weights, bias)
+    return ToxicityModel(vocabulary, *minimise_pu_risk(examples, len(vocabulary), prior))
 
 
 def fit_toxicity_from_labels(docs: DataFrame, labels: DataFrame, **options) -> ToxicityModel:
@@ -151,7 +158,9 @@ def minimise_pu_risk(
     parameters, mean, square = np.zeros((3, width + 1))
     for step in range(1, steps + 1):
         terms = examples.values * parameters[examples.columns]
-        chance = training.sigmoid(np.bincount(examples.rows, terms, len(confirmed)) + parameters[-1])
+        chance = training.sigmoid(
+            np.bincount(examples.rows, terms, len(confirmed)) + parameters[-1]
+        )
         pull = as_harmless - as_toxic if as_harmless @ chance >= 0 else -as_harmless
         pull = pull * chance * (1 - chance)
         slope = np.bincount(examples.columns, examples.values * pull[examples.rows], width)
@@ -161,8 +170,10 @@ def minimise_pu_risk(
     return parameters[:-1], float(parameters[-1])
 
 
-def _telling_features(texts: DataFrame, min_surprise: float) -> np.ndarray:
-    """The sorted features that too many confirmed texts have for chance, by a G-test."""
+def _telling_features(
+    texts: DataFrame, prior: float, min_lift: float, min_surprise: float
+) -> np.ndarray:
+    """The sorted features that mark toxic texts, by their prior-corrected lift and a G-test."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         holders = np.zeros((2, 2**FEATURE_BITS), np.int32)
@@ -182,5 +193,8 @@ def _telling_features(texts: DataFrame, min_surprise: float) -> np.ndarray:
         return F.coalesce(2 * observed * F.log(excess), F.lit(0.0))
 
     surprising = deviance(hits, share) + deviance(others, 1 - share) >= min_surprise**2
-    telling = counts.where((hits > (hits + others) * share) & surprising)
+    # The rates among confirmed and unlabelled texts, up to a common factor.
+    in_toxic, in_all = hits * (1 - share), others * share
+    lifted = (1 - prior) * in_toxic >= min_lift * (in_all - prior * in_toxic)
+    telling = counts.where((in_toxic > in_all) & lifted & surprising)
     return np.sort(telling.select("feature").toArrow()["feature"].to_numpy())

@@ -25,8 +25,13 @@ def usable_labels(labels: DataFrame) -> DataFrame:
 
 
 def bounded_sample(rows: DataFrame, size: int, seed: int) -> DataFrame:
-    """At most ``size`` rows, drawn evenly by ``doc_id`` and the same in every run."""
-    return rows.orderBy(F.xxhash64(F.lit(seed), "doc_id")).limit(size)
+    """At most ``size`` distinct rows, drawn evenly by ``doc_id`` and the same in every run.
+
+    The rows with the lowest lots are taken. Only about twice as many as needed leave their tasks.
+    """
+    lot = F.xxhash64(F.lit(seed), "doc_id")
+    likely = rows.where(lot / 2.0**64 + 0.5 <= (2 * size + 100) / max(rows.count(), 1))
+    return likely.distinct().orderBy(lot).limit(size)
 
 
 def with_texts(sample: DataFrame, docs: DataFrame) -> DataFrame:
