@@ -4,6 +4,7 @@ import uuid
 import zlib
 from collections.abc import Iterable
 from contextlib import AbstractContextManager
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -47,5 +48,6 @@ def read_member(file: pa.NativeFile, offset: int, length: int) -> bytes:
 
 
 def _locate(root: str, name: str) -> tuple[FileSystem, str]:
-    files, path = FileSystem.from_uri(root.replace("s3a://", "s3://", 1))
+    uri = f"file:{root}" if root.startswith("/") else root.replace("s3a://", "s3://", 1)
+    files, path = FileSystem.from_uri(quote(uri, ":/@"))
     return files, f"{path.rstrip('/')}/{name}"

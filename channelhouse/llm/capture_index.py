@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from channelhouse.llm.archive_files import new_name, open_file, read_member, write_members
 from channelhouse.llm.workers import chunks, map_rows
+from channelhouse.sources.scratch import qualified
 
 CAPTURE_SCHEMA = "key string, filename string, offset bigint, length bigint"
 SHARD_SCHEMA = "first_key string, last_key string, shard string, directory_bytes bigint"
@@ -37,9 +38,9 @@ def safe_uri(url: str) -> str:
 
 
 def url_key(url: str | None) -> str:
-    """The sort key of a URL: ``https://www.Example.com/a?z=1&b=2#c`` gives ``com,example)/a?b=2&z=1``.
+    """The sort key of a URL. Any text has one; null has that of the empty URL.
 
-    Any text has a key; null has that of the empty URL.
+    ``https://www.Example.com/a?z=1&b=2#c`` gives ``com,example)/a?b=2&z=1``.
     """
     parts = URL_PARTS.match(safe_uri(url or "").lower())
     host = ",".join(reversed(parts["host"].strip(".").split(".")))
@@ -53,7 +54,7 @@ def build_index(captures: DataFrame, root: str, block_lines: int = 1000) -> None
 
     The range of a shard goes by key and place, so a URL with very many captures spans many shards.
     """
-    order = ["key", "filename", "offset"]
+    root, order = qualified(captures.sparkSession, root), ["key", "filename", "offset"]
     lines = captures.repartitionByRange(*order).sortWithinPartitions(*order)
     write = partial(_write_shard, root=root, block_lines=block_lines)
     map_rows(lines, write, SHARD_SCHEMA).write.parquet(f"{root}/shards")
@@ -74,10 +75,12 @@ def find_captures(urls: DataFrame, root: str) -> DataFrame:
     distinct = urls.select(F.col("url").cast("string")).distinct()
     routed = map_rows(distinct, route, "shard string, directory_bytes bigint, key string")
     wanted = routed.repartition("shard").distinct().sortWithinPartitions("shard", "key")
-    return map_rows(wanted, partial(_search_shards, root=root), CAPTURE_SCHEMA)
+    return map_rows(wanted, partial(_search_shards, root=qualified(spark, root)), CAPTURE_SCHEMA)
 
 
-def search_shard(root: str, shard: str, directory_bytes: int, keys: Iterator[str]) -> Iterator[dict]:
+def search_shard(
+    root: str, shard: str, directory_bytes: int, keys: Iterator[str]
+) -> Iterator[dict]:
     """The captures that one shard has of sorted keys. No block is read twice, or without need."""
     with open_file(root, _directory_of(shard)) as file:
         directory = [line.split(" ") for line in _lines(file, 0, directory_bytes)]
@@ -96,7 +99,7 @@ def _search_shards(rows: Iterator[dict], root: str) -> Iterator[dict]:
 
 
 def _covering(ranges: Sequence[Sequence], key: str) -> Sequence[Sequence]:
-    """Of sorted entries that start with a first and a last key, those between which ``key`` lies."""
+    """Of sorted entries that start with a first and a last key, those that span ``key``."""
     first = bisect_left(ranges, key, key=itemgetter(1))
     return ranges[first : bisect_right(ranges, key, key=itemgetter(0))]
 
@@ -114,7 +117,8 @@ def _write_shard(captures: Iterator[dict], root: str, block_lines: int) -> Itera
     ranges = write_members(root, shard, map(render, chain([first_block], blocks)))
     directory = "".join("{} {} {} {}\n".format(*keys, *at) for keys, at in zip(bounds, ranges))
     ((_, size),) = write_members(root, _directory_of(shard), [directory.encode()])
-    yield {"first_key": bounds[0][0], "last_key": bounds[-1][1], "shard": shard, "directory_bytes": size}
+    (first, _), (_, last) = bounds[0], bounds[-1]
+    yield {"first_key": first, "last_key": last, "shard": shard, "directory_bytes": size}
 
 
 def _directory_of(shard: str) -> str:

@@ -32,7 +32,7 @@ def id_rank(name: str = "doc_id") -> Column:
 
 
 def wrapped(rows: DataFrame, **working: Column) -> DataFrame:
-    """The caller's columns as one struct ``row``, where ``working`` columns can't clash with them."""
+    """The caller's columns as one struct ``row``, so that no ``working`` column clashes."""
     return rows.select(F.struct("*").alias("row"), *(c.alias(name) for name, c in working.items()))
 
 

@@ -78,7 +78,9 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, **options) -> DataFrame
 
 def _item_blocks(items: DataFrame, max_bytes: int) -> Iterator[list[Row]]:
     """The items in lists of bounded size, of which only one at a time is fetched."""
-    rows = items.select(F.col("item_id").cast("string"), text_or_empty().cast("binary").alias("text"))
+    rows = items.select(
+        F.col("item_id").cast("string"), text_or_empty().cast("binary").alias("text")
+    )
     return chunks(rows.toLocalIterator(), lambda item: len(item.text) + 1, max_bytes)
 
 
@@ -87,7 +89,9 @@ def _finding(spark: SparkSession, items: Iterable[Row], window: int, *further: C
     return per_text(spark, lambda *row: scan(shared.value, *row), FINDING_TYPE, *further)
 
 
-def build_automaton(items: Iterable[tuple[str, bytes]], window: int) -> ahocorasick.Automaton | None:
+def build_automaton(
+    items: Iterable[tuple[str, bytes]], window: int
+) -> ahocorasick.Automaton | None:
     """An automaton from each window to its number of words and its items; none without windows."""
     holders = defaultdict(set)
     for item_id, text in items:

@@ -23,9 +23,8 @@ def find_exact_duplicates(docs: DataFrame, filter_words: int = WORDS) -> DataFra
 
     The texts are read once; both passes run over their digests.
     """
-    digests = staged_table(
-        docs.select("doc_id", _digest().alias("digest"), F.monotonically_increasing_id().alias("at"))
-    )
+    place = F.monotonically_increasing_id().alias("at")
+    digests = staged_table(docs.select("doc_id", _digest().alias("digest"), place))
     suspects, unique = _split(digests, filter_words)
     groups = suspects.groupBy("digest").agg(
         F.max(F.struct("doc_id", "at")).alias("keeper"), F.count("*").alias("group_size")

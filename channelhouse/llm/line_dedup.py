@@ -1,9 +1,9 @@
 """Line deduplication against levelled sorted runs of hashes. No Python runs on the executors.
 
-A text is split at ``\\n``; a null or empty one is one empty line. A line's *key* is the line without
-outer ASCII white space and with A-Z lower-cased. A key of at least ``min_length`` code points is
-*owned* by the first document that has it. The owner keeps all its lines with that key, and every
-other document loses them.
+A text is split at ``\\n``; a null or empty one is one empty line. A line's *key* is the line
+without outer ASCII white space and with A-Z lower-cased. A key of at least ``min_length`` code
+points is *owned* by the first document that has it. The owner keeps all its lines with that key,
+and every other document loses them.
 
 Results have all input rows and columns, and ``n_lines``, ``dropped_lines`` (their numbers, from 0)
 and ``kept_text``. Rows that share a ``doc_id`` count as one document, and so do all rows without an

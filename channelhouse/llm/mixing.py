@@ -42,8 +42,9 @@ def mix_sources(
     """Add ``source_size``, ``target`` and the number of ``copies`` that the mix takes to each row.
 
     ``docs`` needs ``doc_id``, ``source`` and an integer ``size`` in any unit, such as words or
-    tokens. The sources share ``total_share`` of all sizes by their ``weights`` (``source, weight``).
-    A target stops at ``max_copies`` times its source's size, and the others share the excess.
+    tokens. The sources share ``total_share`` of all sizes by their ``weights``
+    (``source, weight``). A target stops at ``max_copies`` times its source's size, and the others
+    share the excess.
 
     ``preference``, from 0 to 1, makes some documents likelier to be drawn than others of their band
     without moving the band's total; a quality score suits. By default it rises with the size.
@@ -133,7 +134,9 @@ def _sample_sizes(lots: DataFrame, targets: DataFrame) -> DataFrame:
         per_draw = band.words / (band.members * tilt)
         draws = F.greatest(F.least(F.rint(owed / per_draw).cast("bigint"), band.members), F.lit(0))
         paid = F.when(draws == band.members, band.words).otherwise(draws * per_draw)
-        return F.struct((owed - paid).alias("owed"), F.array_append(state.draws, draws).alias("draws"))
+        return F.struct(
+            (owed - paid).alias("owed"), F.array_append(state.draws, draws).alias("draws")
+        )
 
     start = F.struct(F.lit(0.0).alias("owed"), F.array().cast("array<bigint>").alias("draws"))
     settled = sources.withColumn("draws", F.aggregate("bands", start, settle).draws)
@@ -169,6 +172,8 @@ def _last_drawn(lots: DataFrame, strata: DataFrame) -> DataFrame:
     wanted = wanted.where(F.col("wanted").between(1, F.col("count"))).drop("draws")
 
     edge = lookup(keyed, wanted, [*STRATUM, "slice"])
-    ranked = edge.withColumn("rank", F.row_number().over(Window.partitionBy(STRATUM).orderBy("key")))
+    ranked = edge.withColumn(
+        "rank", F.row_number().over(Window.partitionBy(STRATUM).orderBy("key"))
+    )
     last = ranked.where(F.col("rank") == F.col("wanted"))
     return last.select(*STRATUM, F.col("key").alias("last_key"))

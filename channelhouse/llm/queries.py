@@ -26,7 +26,7 @@ TOKEN_LIMIT = 1024
 
 
 def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words of each document lie in 13-word windows of the benchmark, and of which items."""
+    """How many words of each document lie in 13-word windows of which benchmark items."""
     found = find_contamination(tables.documents(spark, data_dir), tables.benchmark(spark, data_dir))
     return found.select(
         "doc_id",
@@ -39,7 +39,7 @@ def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The words that a mix of the corpus's size takes of each document; sources weigh 5, 2, 1, ..."""
+    """The words taken of each document when the sources weigh 5, 2 and 1 in turn."""
     docs = tables.documents(spark, data_dir)
     sizes = staged_table(docs.select("doc_id", "source", word_count(text_or_empty()).alias("size")))
     mixed = mix_sources(sizes, repeating_weights(sizes, SOURCE_WEIGHTS))

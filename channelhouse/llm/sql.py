@@ -8,7 +8,8 @@ WITH split AS (
     FROM (SELECT false AS is_item, doc_id AS id, text FROM documents
           UNION ALL SELECT true, item_id, text FROM benchmark)
 ), windows AS (
-    SELECT id::VARCHAR AS item_id, width, array_to_string(words[start:start + width - 1], ' ') AS run
+    SELECT id::VARCHAR AS item_id, width,
+           array_to_string(words[start:start + width - 1], ' ') AS run
     FROM (SELECT *, least(13, len(words)) AS width,
                  unnest(range(1, greatest(len(words) - 11, 2))) AS start
           FROM split WHERE is_item AND len(words) > 0)
@@ -67,7 +68,8 @@ WITH lines AS (
                         'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS line_key
     FROM lines
 ), judged AS (
-    SELECT *, length(line_key) >= 10 AND min(doc_id) OVER (PARTITION BY line_key) < doc_id AS dropped
+    SELECT *, length(line_key) >= 10 AND min(doc_id) OVER (PARTITION BY line_key) < doc_id
+               AS dropped
     FROM keyed
 )
 SELECT doc_id, count(*) AS n_lines, count(*) FILTER (dropped) AS n_dropped,

@@ -33,7 +33,7 @@ from channelhouse.llm.workers import map_rows
 from channelhouse.operators.bloom import BloomFilter
 from channelhouse.operators.joins import lookup
 from channelhouse.session import shuffle_partitions
-from channelhouse.sources.scratch import staged_table
+from channelhouse.sources.scratch import qualified, staged_table
 
 RECORD_SCHEMA = (
     "page_id bigint, url string, record_type string, payload_bytes bigint, payload_digest string, "
@@ -55,13 +55,13 @@ def write_archive(
 ) -> None:
     """Write one record for each row of ``page_id, url, html`` to a new archive, and index them.
 
-    The payload is the html in UTF-8, and empty for null. One under ``min_revisit_bytes`` is always a
-    response. A null id counts as the largest, and rows that tie with a response in id and URL are
+    The payload is the html in UTF-8, and empty for null. One under ``min_revisit_bytes`` is always
+    a response. A null id counts as the largest, and rows that tie with a response in id and URL are
     responses too. Other columns are ignored. A file ends after ``file_bytes`` of records.
 
     Only the pages whose payload may be repeated are shuffled.
     """
-    payload = text_or_empty("html").cast("binary")
+    root, payload = qualified(pages.sparkSession, root), text_or_empty("html").cast("binary")
     rows = pages.select(
         F.col("page_id").cast("bigint"),
         F.col("url").cast("string"),
@@ -93,7 +93,7 @@ def fetch_records(urls: DataFrame, root: str) -> DataFrame:
     captures = find_captures(urls, root).select("filename", "offset", "length")
     nearby = captures.repartition(shuffle_partitions(spark), "filename", span)
     in_order = nearby.sortWithinPartitions("filename", "offset")
-    return map_rows(in_order, partial(_read_records, root=root), RECORD_SCHEMA)
+    return map_rows(in_order, partial(_read_records, root=qualified(spark, root)), RECORD_SCHEMA)
 
 
 def fetch_pages(urls: DataFrame, root: str) -> DataFrame:

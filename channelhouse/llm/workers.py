@@ -1,6 +1,7 @@
 """Run Python on the executors, over Arrow batches."""
 
 import io
+import threading
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
@@ -13,29 +14,34 @@ from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType
 
 from channelhouse.llm.columns import text_or_empty
-from channelhouse.sources.scratch import new_folder
+from channelhouse.sources.scratch import new_folder, qualified
 
 PACKAGE = Path(__file__).resolve().parents[1]
 BATCH_BYTES = 4 * 2**20
+_SHIPPING = threading.Lock()
 
 
 def ship_package(spark: SparkSession) -> None:
     """Send this package to the executors, unless it came as an archive or was sent before."""
     context, name = spark.sparkContext, f"{PACKAGE.name}.zip"
-    if not PACKAGE.is_dir() or any(path.endswith(name) for path in context.listFiles):
-        return
+    with _SHIPPING:
+        if PACKAGE.is_dir() and not any(path.endswith(name) for path in context.listFiles):
+            target = qualified(spark, f"{new_folder(spark, 'code')}/{name}")
+            _write_package(spark, target)
+            context.addPyFile(target)
+
+
+def _write_package(spark: SparkSession, target: str) -> None:
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:
         for source in PACKAGE.rglob("*.py"):
             archive.writestr(source.relative_to(PACKAGE.parent).as_posix(), source.read_bytes())
-    target = f"{new_folder(spark, 'code')}/{name}"
     path = spark._jvm.org.apache.hadoop.fs.Path(target)
     stream = path.getFileSystem(spark._jsc.hadoopConfiguration()).create(path, False)
     try:
         stream.write(content.getvalue())
     finally:
         stream.close()
-    context.addPyFile(target)
 
 
 def per_text(spark: SparkSession, function: Callable, result_type: str, *others: Column) -> Column:

@@ -90,7 +90,9 @@ def test_toxicity_is_learned_from_a_few_confirmed_texts(spark):
 def test_the_risk_estimate_does_not_go_far_below_zero_where_it_could():
     every_row = np.arange(500)
     confirmed = every_row < 100
-    weights, bias = minimise_pu_risk(Examples(every_row, every_row, np.ones(500), confirmed), 500, 0.3)
+    weights, bias = minimise_pu_risk(
+        Examples(every_row, every_row, np.ones(500), confirmed), 500, 0.3
+    )
     chance = 1 / (1 + np.exp(-weights - bias))
     assert chance[~confirmed].mean() - 0.3 * chance[confirmed].mean() > -0.02
 

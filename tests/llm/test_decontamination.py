@@ -32,7 +32,9 @@ def brute_force(text, benchmark, window):
 @pytest.mark.parametrize("max_item_bytes", [2**19, 80])
 def test_equals_brute_force_with_one_automaton_or_several(spark, max_item_bytes):
     benchmark = [(number, prose(100 + number, 2 + number, vocabulary=4)) for number in range(12)]
-    texts = [prose(seed, seed * 3, vocabulary=5).upper().replace("1 ", "1,\n") for seed in range(30)]
+    texts = [
+        prose(seed, seed * 3, vocabulary=5).upper().replace("1 ", "1,\n") for seed in range(30)
+    ]
     found = find_contamination(
         documents(spark, texts), items(spark, *benchmark), 5, max_item_bytes=max_item_bytes
     )
@@ -55,8 +57,12 @@ def test_exactly_a_twentieth_is_contaminated(spark):
 
 def test_odd_rows(spark):
     long_text = f"{prose(1, 200_000)} x y"
-    docs = documents(spark, [(1, None), (2, ""), (3, "x y"), (3, "x y"), (None, "z"), (4, long_text)])
-    benchmark = items(spark, (10, "x y"), (9, "X, Y"), (9, "X, Y"), (None, "z"), (1, None), (2, "?"))
+    docs = documents(
+        spark, [(1, None), (2, ""), (3, "x y"), (3, "x y"), (None, "z"), (4, long_text)]
+    )
+    benchmark = items(
+        spark, (10, "x y"), (9, "X, Y"), (9, "X, Y"), (None, "z"), (1, None), (2, "?")
+    )
     found = find_contamination(docs, benchmark)
     assert bag(found, "doc_id", "n_words", "n_hit", "item_ids", "contaminated") == {
         (1, 0, 0, (), False): 1,

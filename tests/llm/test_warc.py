@@ -49,7 +49,8 @@ def test_round_trip_of_odd_rows(spark, tmp_path):
         **{(8, 0, "response", None): 1, (9, 0, "response", None): 1},
         **{(10, len(forged), "response", None): 1, (11, 5_000_000, "response", None): 2},
     }
-    assert bag(fetch_pages(table, str(tmp_path))) == bag(frame(spark, SCHEMA, pages).fillna("", "html"))
+    expected = frame(spark, SCHEMA, pages).fillna("", "html")
+    assert bag(fetch_pages(table, str(tmp_path))) == bag(expected)
     only_revisits = fetch_pages(urls(spark, "https://www.a.example"), str(tmp_path))
     assert bag(only_revisits, "page_id", "html") == {(5, hundred): 1, (None, hundred): 1}
 
@@ -65,7 +66,7 @@ def test_a_record_is_plain_gzipped_warc_and_a_url_cannot_break_its_header(spark,
 
 
 def test_a_hot_url_spans_shards_and_a_lookup_reads_one_block(spark, tmp_path):
-    root = str(tmp_path)
+    root = str(tmp_path / "an archive")
     pages = [(n, f"http://site{n if n % 3 else 0}.example/", f"page {n}") for n in range(900)]
     with many_partitions(spark):
         write_archive(frame(spark, SCHEMA, pages), root, block_lines=10)
