@@ -1,17 +1,23 @@
 """Find benchmark text in a corpus with an Aho-Corasick automaton.
 
 Items and documents are normalised alike: A-Z is lower-cased, and a word is a run of ASCII letters,
-digits and characters beyond ASCII. The automaton holds every window of every item. It scans a
-normalised document once, and its matches are mapped back to offsets in the original text.
+digits and characters beyond ASCII. The automaton scans a normalised document once, and its matches
+are mapped back to offsets in the original text.
+
+An automaton of overlapping windows would hold each word once per window. This one holds each item
+once, cut into *pieces* of half a window. Every window contains a whole piece, so it is enough to
+compare the windows around each match with the benchmark's.
 """
 
 import re
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import cached_property
 
 import ahocorasick
 import numpy as np
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from channelhouse.llm.columns import text_or_empty, unwrapped, wrapped
@@ -27,13 +33,15 @@ FINDING_TYPE = (
     "spans array<struct<start bigint, stop bigint, first_word bigint, stop_word bigint>>>"
 )
 
+Item = tuple[str | None, bytes]
+
 
 def find_contamination(
     docs: DataFrame,
     items: DataFrame,
     window: int = 13,
     min_percent: float = 5,
-    max_item_bytes: int = 2**19,
+    max_item_bytes: int = 2**22,
 ) -> DataFrame:
     """Add ``n_words``, ``n_hit``, ``item_ids``, ``spans`` and ``contaminated`` to every row.
 
@@ -46,9 +54,9 @@ def find_contamination(
     as strings. A row is contaminated if a word is hit, and at least ``min_percent`` of all are.
     Every row is judged by its text alone, so ids may be null or repeated.
 
-    An automaton takes about a thousand times the memory of its items' text. Up to
-    ``max_item_bytes`` there is one, and nothing is shuffled. A larger benchmark is searched block
-    by block, with the same result.
+    Up to ``max_item_bytes`` of items are broadcast, and take about 80 times that memory in each
+    Python worker. Nothing is shuffled then. A larger benchmark is searched block by block, with the
+    same result.
     """
     spark = docs.sparkSession
     rows = wrapped(docs, text=F.col("text"), digest=F.sha2(text_or_empty(), 256))
@@ -76,64 +84,94 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, **options) -> DataFrame
     return unwrapped(judged.where(~F.col("contaminated")))
 
 
-def _item_blocks(items: DataFrame, max_bytes: int) -> Iterator[list[Row]]:
+def _item_blocks(items: DataFrame, max_bytes: int) -> Iterator[list[Item]]:
     """The items in lists of bounded size, of which only one at a time is fetched."""
-    rows = items.select(
-        F.col("item_id").cast("string"), text_or_empty().cast("binary").alias("text")
-    )
-    return chunks(rows.toLocalIterator(), lambda item: len(item.text) + 1, max_bytes)
-
-
-def _finding(spark: SparkSession, items: Iterable[Row], window: int, *further: Column) -> Column:
-    shared = spark.sparkContext.broadcast(build_automaton(items, window))
-    return per_text(spark, lambda *row: scan(shared.value, *row), FINDING_TYPE, *further)
-
-
-def build_automaton(
-    items: Iterable[tuple[str, bytes]], window: int
-) -> ahocorasick.Automaton | None:
-    """An automaton from each window to its number of words and its items; none without windows."""
-    holders = defaultdict(set)
-    for item_id, text in items:
-        words = plain_words(bytes(text))
-        length = min(window, len(words))
-        for start in range(len(words) - length + 1 if words else 0):
-            holders[_spaced(words[start : start + length]), length].add(item_id)
-    if not holders:
-        return None
-    automaton = ahocorasick.Automaton()
-    for (pattern, length), item_ids in holders.items():
-        automaton.add_word(pattern, (length, frozenset(item_ids - {None})))
-    automaton.make_automaton()
-    return automaton
-
-
-def scan(
-    automaton: ahocorasick.Automaton | None, text: bytes, further: list[dict] | None = None
-) -> dict:
-    """What an automaton finds in one text, united with the ``further`` findings of others."""
-    words = plain_words(text)
-    matches = list(automaton.iter(_spaced(words))) if automaton else []
-    if not matches and not further:
-        return {"n_words": len(words), "n_hit": 0, "item_ids": [], "spans": []}
-
-    # A match ends on the space after its last word.
-    spaces = np.cumsum([len(word) + 1 for word in words])
-    stops = np.searchsorted(spaces, [end for end, _ in matches]) + 1
-    hits = [(stop - length, stop) for stop, (_, (length, _)) in zip(stops.tolist(), matches)]
-    item_ids = set().union(*{holders for _, (_, holders) in matches})
-    for found in further or []:
-        hits += [(span["first_word"], span["stop_word"]) for span in found["spans"]]
-        item_ids.update(found["item_ids"])
-
-    runs = merged_spans(*np.array(sorted(hits)).T)
-    places = [word.span() for word in ORIGINAL_WORD.finditer(text.decode(errors="replace"))]
-    return {
-        "n_words": len(words),
-        "n_hit": sum(stop - first for first, stop in runs),
-        "item_ids": sorted(item_ids),
-        "spans": [(places[first][0], places[stop - 1][1], first, stop) for first, stop in runs],
-    }
+    rows = items.select(F.col("item_id").cast("string"), text_or_empty().cast("binary"))
+    fetched = ((item_id, bytes(text)) for item_id, text in rows.toLocalIterator())
+    return chunks(fetched, lambda item: len(item[1]) + 1, max_bytes)
+
+
+def _finding(spark: SparkSession, items: list[Item], window: int, *further: Column) -> Column:
+    shared = spark.sparkContext.broadcast(Scanner(items, window))
+    return per_text(spark, lambda *row: shared.value.scan(*row), FINDING_TYPE, *further)
+
+
+@dataclass(frozen=True)
+class Scanner:
+    """Finds the windows of some items. It travels as their text, and each worker builds it once."""
+
+    items: list[Item]
+    window: int
+
+    def scan(self, text: bytes, further: list[dict] | None = None) -> dict:
+        """What one text has of these items, united with the ``further`` findings of others."""
+        words = plain_words(text)
+        hits, item_ids, seen = [], set(), set()
+        for first, stop in self._candidates(words):
+            if (passage := b" ".join(words[first:stop])) in self._holders:
+                hits.append((first, stop))
+                seen.add(passage)
+        for passage in seen:
+            item_ids.update(self._holders[passage])
+        for found in further or []:
+            hits += [(span["first_word"], span["stop_word"]) for span in found["spans"]]
+            item_ids.update(found["item_ids"])
+        if not hits:
+            return {"n_words": len(words), "n_hit": 0, "item_ids": [], "spans": []}
+
+        runs = merged_spans(*np.array(sorted(hits)).T)
+        places = [word.span() for word in ORIGINAL_WORD.finditer(text.decode(errors="replace"))]
+        return {
+            "n_words": len(words),
+            "n_hit": sum(stop - first for first, stop in runs),
+            "item_ids": sorted(item_ids - {None}),
+            "spans": [(places[first][0], places[stop - 1][1], first, stop) for first, stop in runs],
+        }
+
+    @cached_property
+    def automaton(self) -> ahocorasick.Automaton:
+        """From each piece to its number of words. An item shorter than a window is one piece."""
+        automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
+        for _, words in self._item_words():
+            length = len(words) if len(words) < self.window else self._piece_words
+            for first in range(0, len(words) - length + 1, length):
+                automaton.add_word(_spaced(words[first : first + length]), length)
+        automaton.make_automaton()
+        return automaton
+
+    @cached_property
+    def _holders(self) -> dict[bytes, list[str | None]]:
+        """From each window, with its words joined by spaces, to the ids of its items."""
+        holders = defaultdict(list)
+        for item_id, words in self._item_words():
+            firsts = range(max(len(words) - self.window, 0) + 1)
+            for passage in {b" ".join(words[first : first + self.window]) for first in firsts}:
+                holders[passage].append(item_id)
+        return holders
+
+    @property
+    def _piece_words(self) -> int:
+        return (self.window + 1) // 2
+
+    def _item_words(self) -> Iterator[tuple[str | None, list[bytes]]]:
+        return ((item_id, words) for item_id, text in self.items if (words := plain_words(text)))
+
+    def _candidates(self, words: list[bytes]) -> set[tuple[int, int]]:
+        """The word ranges of the automaton's matches, and of the windows that contain a piece."""
+        matches = list(self.automaton.iter(_spaced(words))) if len(self.automaton) else []
+        if not matches:
+            return set()
+        # A match ends on the space after its last word.
+        spaces = np.cumsum([len(word) + 1 for word in words])
+        stops = np.searchsorted(spaces, [end for end, _ in matches]) + 1
+        ranges = set()
+        for stop, (_, length) in zip(stops.tolist(), matches):
+            ranges.add((stop - length, stop))
+            if length == self._piece_words:
+                last = min(stop - length, len(words) - self.window)
+                firsts = range(max(stop - self.window, 0), last + 1)
+                ranges.update((first, first + self.window) for first in firsts)
+        return ranges
 
 
 def _spaced(words: list[bytes]) -> str:

@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from channelhouse.llm.decontamination import drop_contaminated, find_contamination
+from channelhouse.llm.decontamination import Scanner, drop_contaminated, find_contamination
 from tests.llm.corpus import assert_clashes_kept, documents, plan_of, prose, with_clashes
 from tests.support import bag, frame, rows
 
@@ -42,6 +42,25 @@ def test_equals_brute_force_with_one_automaton_or_several(spark, max_item_bytes)
     assert rows(found.orderBy("doc_id"), "n_words", "n_hit", "item_ids") == expected
 
 
+@pytest.mark.parametrize("window", [1, 2, 3, 4, 12, 13])
+def test_a_window_is_found_wherever_it_lies_among_the_pieces(window):
+    words = [f"w{number}" for number in range(3 * window + 2)]
+    benchmark = [("long", " ".join(words)), ("piece", " ".join(words[: (window + 1) // 2]))]
+    scanner = Scanner([(item_id, text.encode()) for item_id, text in benchmark], window)
+    for first in range(len(words)):
+        for length in (window - 1, window, window + 1):
+            passage = " ".join(words[first : first + length])
+            for text in (passage, f"before {passage}", f"{passage} between {passage}"):
+                found = scanner.scan(text.encode())
+                expected = brute_force(text, benchmark, window)
+                assert (found["n_words"], found["n_hit"], found["item_ids"]) == expected
+
+
+def test_the_automaton_holds_each_word_once():
+    text = " ".join(f"w{number}" for number in range(5000)).encode()
+    assert Scanner([("1", text)], 13).automaton.get_stats()["nodes_count"] < 1.1 * len(text)
+
+
 def test_spans_are_code_points_of_the_original_text(spark):
     text = "😀 é -- Wie   GROß, ist\nÄgypten?! Sowie groß ist Ägypten, wie groß ist ägypten"
     found = find_contamination(documents(spark, [text]), items(spark, (1, "wie groß ist Ägypten")))
