@@ -19,9 +19,9 @@ from channelhouse.llm.fingerprints import shingle_set
 from channelhouse.llm.lsh_forest import Forest
 from channelhouse.llm.verification import verified_links
 from channelhouse.llm.workers import per_text
-from channelhouse.operators.bloom import BloomFilter
+from channelhouse.operators.bloom import WORDS, BloomFilter
 from channelhouse.operators.graph import connected_components
-from channelhouse.operators.joins import lookup, narrowed
+from channelhouse.operators.joins import lookup, matching, narrowed
 from channelhouse.sources.scratch import staged_table
 
 IDENTITY = ["rank", "text_hash"]
@@ -39,16 +39,25 @@ def jaccard_join(docs: DataFrame, shingle_words: int = 5, forest: Forest = Fores
 
 
 def drop_near_duplicates(
-    docs: DataFrame, shingle_words: int = 5, forest: Forest = Forest()
+    docs: DataFrame, shingle_words: int = 5, forest: Forest = Forest(), filter_words: int = WORDS
 ) -> DataFrame:
-    """One row of each class, that with the smallest ``doc_id``, with all its columns unchanged."""
+    """One row of each class, that with the smallest ``doc_id``, with all its columns unchanged.
+
+    Rows without words all stay, even repeated ones. A Bloom filter of ``filter_words`` keeps the
+    rows that surely stay out of the shuffle; its size changes the cost, never the result.
+    """
     is_head = F.struct(IDENTITY) == F.col("head").dropFields("doc_id")
     linked = _classes(docs, shingle_words, forest).where(F.col("class_size") > 1)
-    verdicts = staged_table(linked.select(*IDENTITY, is_head.alias("stays")).distinct())
-    hashed = F.xxhash64(*IDENTITY)
-    named, others = BloomFilter.of_keys(verdicts, hashed).split(_identified(docs), hashed)
-    stay = lookup(named, verdicts.where(~F.col("stays")), IDENTITY, "left_anti")
-    return unwrapped(stay.dropDuplicates(IDENTITY)).union(unwrapped(others))
+    verdicts = linked.groupBy(*IDENTITY, is_head.alias("is_head")).count()
+    losing_rows = staged_table(verdicts.where(~F.col("is_head") | (F.col("count") > 1)))
+    # Staged apart, so that Spark skips their scan of the documents where there are none.
+    repeated_heads = staged_table(losing_rows.where("is_head").select(IDENTITY))
+
+    rows, hashed = _identified(docs), F.xxhash64(*IDENTITY)
+    suspects, others = BloomFilter.of_keys(losing_rows, hashed, filter_words).split(rows, hashed)
+    cleared = lookup(suspects, losing_rows, IDENTITY, "left_anti")
+    heads = matching(rows, repeated_heads).dropDuplicates(IDENTITY)
+    return unwrapped(others.unionByName(cleared).unionByName(heads))
 
 
 def _identified(docs: DataFrame) -> DataFrame:

@@ -79,6 +79,12 @@ def test_one_row_of_each_class_stays_with_all_its_columns(spark):
     assert_clashes_kept(kept)
 
 
+def test_a_full_filter_changes_no_verdict(spark):
+    copies = [(10 + number // 2, prose(1, 20)) for number in range(600)]
+    docs = documents(spark, [(1, None), (1, None), (2, prose(2, 20)), *copies])
+    assert bag(drop_near_duplicates(docs, filter_words=1), "doc_id") == {(1,): 2, (2,): 1, (10,): 1}
+
+
 def test_empty_table(spark):
     assert rows(jaccard_join(documents(spark, []))) == []
 
