@@ -6,8 +6,13 @@ texts is estimated as the risk on the unlabelled ones less π times that on the
 estimate can go below zero only by overfitting, and training then steps back.
 
 The model is linear in a text's words and their *stems*, the beginnings that a word's forms share.
+
+The whole corpus is the unlabelled text. It is dealt at random into *shards* of bounded size. One
+task fits a model to each shard and the confirmed examples, and the models are averaged (Zinkevich
+et al., 2010).
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
@@ -21,7 +26,8 @@ from channelhouse.llm import training
 from channelhouse.llm.columns import text_or_empty, unwrapped, wrapped
 from channelhouse.llm.fingerprints import scrambled, word_hashes
 from channelhouse.llm.words import plain_words
-from channelhouse.llm.workers import map_batches, per_text
+from channelhouse.llm.workers import map_batches, per_text, ship_package
+from channelhouse.session import shuffle_partitions
 from channelhouse.sources.scratch import staged_table
 
 FEATURE_BITS = 22
@@ -29,6 +35,7 @@ SHORTEST_STEM, LONGEST_STEM = 3, 12
 PLACE_VALUES = scrambled(np.arange(1, LONGEST_STEM + 1, dtype=np.uint64))
 # Counts are divided by the root of the number of words plus this, so one word can't decide much.
 LENGTH_SMOOTHING = 100
+UNTRAINED_BIAS = -5.0
 
 
 @dataclass(frozen=True)
@@ -51,14 +58,52 @@ class ToxicityModel:
         return self.bias + value * float(self._weight_of[features].sum(dtype=float))
 
 
+@dataclass(frozen=True)
+class Vocabulary:
+    """The hashed ``features`` that a fit uses. Their places here are its columns."""
+
+    features: np.ndarray
+
+    @cached_property
+    def _column_of(self) -> np.ndarray:
+        table = np.full(2**FEATURE_BITS, -1, np.int32)
+        table[self.features] = np.arange(len(self.features))
+        return table
+
+    def sparse_row(self, text: bytes) -> tuple[list[int], list[float]]:
+        """The columns that a text has, and its values in them."""
+        features, value = hashed_features(text)
+        columns = self._column_of[features]
+        columns, counts = np.unique(columns[columns >= 0], return_counts=True)
+        return columns.tolist(), (counts * value).tolist()
+
+
 @dataclass(frozen=True)
 class Examples:
-    """A sparse matrix of ``values`` at ``rows, columns``, and which rows are ``confirmed``."""
+    """A sparse matrix of ``values`` at ``rows, columns``.
+
+    Each row is ``confirmed`` or unlabelled, and stands for ``counts`` texts.
+    """
 
     rows: np.ndarray
     columns: np.ndarray
     values: np.ndarray
     confirmed: np.ndarray
+    counts: np.ndarray | int = 1
+
+    @classmethod
+    def of(cls, confirmed: pa.Table, unlabelled: pa.Table) -> "Examples":
+        """Stack two tables of ``_sparse_rows``, in an order that is the same in every run."""
+        parts = [part.sort_by("order") for part in (confirmed, unlabelled)]
+        table = pa.concat_tables(parts, promote_options="permissive")
+        columns, values = table["columns"].combine_chunks(), table["values"].combine_chunks()
+        return cls(
+            columns.value_parent_indices().to_numpy(),
+            columns.flatten().to_numpy().astype(np.intp),
+            values.flatten().to_numpy().astype(float),
+            np.arange(len(table)) < len(confirmed),
+            table["count"].to_numpy(),
+        )
 
 
 def fit_toxicity(
@@ -66,48 +111,41 @@ def fit_toxicity(
     confirmed: DataFrame,
     prior: float,
     max_confirmed: int = 4_000,
-    max_unlabelled: int = 16_000,
+    shard_rows: int = 16_000,
     min_lift: float = 4.0,
     min_surprise: float = 3.0,
     seed: int = 0,
 ) -> ToxicityModel:
-    """Learn from the ``confirmed`` toxic ``doc_id`` values and from ``docs`` as unlabelled text.
+    """Learn from the ``confirmed`` toxic ``doc_id`` values and from all ``docs`` as unlabelled.
 
-    ``prior`` is the share of toxic texts among all. The fit takes samples of at most
-    ``max_confirmed`` and ``max_unlabelled`` documents. A feature takes part if toxic texts have it
-    ``min_lift`` times as often as harmless ones, and ``min_surprise`` standard errors above chance.
+    ``prior`` is the share of toxic texts among all. The fit takes a sample of at most
+    ``max_confirmed`` confirmed documents, and every row of ``docs``, in shards of about
+    ``shard_rows``. A feature takes part if toxic texts have it ``min_lift`` times as often as
+    harmless ones, and ``min_surprise`` standard errors above chance in an average shard. The
+    corpus is scanned for its counts and for its sparse rows; its texts are not shuffled.
 
-    Null and repeated ids and ids without a document are ignored. Without confirmed examples or
-    without text, the model finds nothing toxic.
+    Confirmed ids that are null, repeated or without a document are ignored. Without confirmed
+    examples or without text, the model finds nothing toxic. Reruns agree.
     """
-    spark = docs.sparkSession
-
-    def sample(rows: DataFrame, size: int, is_confirmed: bool) -> DataFrame:
-        ids = training.bounded_sample(rows.select("doc_id").dropna(), size, seed + is_confirmed)
-        return ids.withColumn("confirmed", F.lit(is_confirmed))
-
-    ids = sample(confirmed, max_confirmed, True).union(sample(docs, max_unlabelled, False))
-    texts = training.with_texts(staged_table(ids), docs).groupBy("doc_id", "confirmed")
-    texts = staged_table(texts.agg(F.max(text_or_empty().cast("binary")).alias("text")))
-    vocabulary = _telling_features(texts, prior, min_lift, min_surprise)
-
-    def sparse_row(text: bytes) -> tuple[np.ndarray, np.ndarray]:
-        features, value = hashed_features(text)
-        features, counts = np.unique(features, return_counts=True)
-        _, own, columns = np.intersect1d(features, vocabulary, True, return_indices=True)
-        return columns.astype(np.int32), (counts[own] * value).astype(np.float32)
-
-    sparse = per_text(spark, sparse_row, "struct<columns array<int>, values array<float>>")
-    table = texts.withColumn("sparse", sparse).select("doc_id", "confirmed", "sparse.*").toArrow()
-    table = table.sort_by([("doc_id", "ascending"), ("confirmed", "ascending")])
-    columns, values = table["columns"].combine_chunks(), table["values"].combine_chunks()
-    examples = Examples(
-        columns.value_parent_indices().to_numpy(),
-        columns.flatten().to_numpy(),
-        values.flatten().to_numpy(),
-        table["confirmed"].to_numpy(),
-    )
-    return ToxicityModel(vocabulary, *minimise_pu_risk(examples, len(vocabulary), prior))
+    ids = training.bounded_sample(confirmed.select("doc_id").dropna(), max_confirmed, seed)
+    toxic = training.with_texts(staged_table(ids), docs).groupBy("doc_id")
+    toxic = staged_table(toxic.agg(F.max(text_or_empty()).alias("text")))
+    if not (n_toxic := toxic.count()):
+        return ToxicityModel(np.empty(0, int), np.empty(0), UNTRAINED_BIAS)
+
+    n_docs = docs.count()
+    shards = math.ceil(n_docs / shard_rows)
+    test = _FeatureTest(n_toxic / (n_toxic + n_docs / shards), prior, min_lift, min_surprise)
+    hits = _holders(toxic, np.ones(2**FEATURE_BITS, bool))
+    hopeful = hits >= test.fewest_hits
+    others = _holders(docs, hopeful)[hopeful] / shards
+    vocabulary = Vocabulary(np.flatnonzero(hopeful)[test.passes(hits[hopeful], others)])
+
+    shard = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text"), F.lit(shards))
+    examples = _sparse_rows(toxic, vocabulary, F.lit(0).cast("bigint")).toArrow()
+    unlabelled = _sparse_rows(docs, vocabulary, shard)
+    *weights, bias = _averaged_fit(examples, unlabelled, len(vocabulary.features), prior)
+    return ToxicityModel(vocabulary.features, np.array(weights), bias)
 
 
 def fit_toxicity_from_labels(docs: DataFrame, labels: DataFrame, **options) -> ToxicityModel:
@@ -152,9 +190,11 @@ def minimise_pu_risk(
     """Weights and bias that minimise the non-negative risk under the sigmoid loss, by Adam."""
     confirmed = examples.confirmed
     if confirmed.all() or not confirmed.any():
-        return np.zeros(width), -5.0
-    as_toxic = prior * confirmed / confirmed.sum()
-    as_harmless = ~confirmed / (~confirmed).sum() - as_toxic
+        return np.zeros(width), UNTRAINED_BIAS
+    toxic, unlabelled = examples.counts * confirmed, examples.counts * ~confirmed
+    as_toxic = prior * toxic / toxic.sum()
+    as_harmless = unlabelled / unlabelled.sum() - as_toxic
+    decay = ridge / (toxic + unlabelled).sum()
     parameters, mean, square = np.zeros((3, width + 1))
     for step in range(1, steps + 1):
         terms = examples.values * parameters[examples.columns]
@@ -164,37 +204,81 @@ def minimise_pu_risk(
         pull = as_harmless - as_toxic if as_harmless @ chance >= 0 else -as_harmless
         pull = pull * chance * (1 - chance)
         slope = np.bincount(examples.columns, examples.values * pull[examples.rows], width)
-        slope = np.append(slope + ridge / len(confirmed) * parameters[:-1], pull.sum())
+        slope = np.append(slope + decay * parameters[:-1], pull.sum())
         mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope**2
         parameters -= 0.1 * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-9)
     return parameters[:-1], float(parameters[-1])
 
 
-def _telling_features(
-    texts: DataFrame, prior: float, min_lift: float, min_surprise: float
-) -> np.ndarray:
-    """The sorted features that mark toxic texts, by their prior-corrected lift and a G-test."""
+@dataclass(frozen=True)
+class _FeatureTest:
+    """Which features mark toxic texts, where a ``share`` of a fit's texts is confirmed."""
+
+    share: float
+    prior: float
+    min_lift: float
+    min_surprise: float
+
+    @property
+    def fewest_hits(self) -> float:
+        """How many confirmed texts a feature needs if no other text has it."""
+        return max(1, self.min_surprise**2 / (-2 * math.log(self.share)))
+
+    def passes(self, hits: np.ndarray, others: np.ndarray) -> np.ndarray:
+        """Judge counts of confirmed and unlabelled holders by a G-test and prior-corrected lift."""
+
+        def deviance(observed: np.ndarray, expected_share: float) -> np.ndarray:
+            excess = observed / ((hits + others) * expected_share)
+            return 2 * observed * np.log(np.where(observed > 0, excess, 1))
+
+        surprise = deviance(hits, self.share) + deviance(others, 1 - self.share)
+        # The rates among confirmed and unlabelled texts, up to a common factor.
+        in_toxic, in_all = hits * (1 - self.share), others * self.share
+        lifted = (1 - self.prior) * in_toxic >= self.min_lift * (in_all - self.prior * in_toxic)
+        return (in_toxic > in_all) & lifted & (surprise >= self.min_surprise**2)
+
+
+def _holders(docs: DataFrame, wanted: np.ndarray) -> np.ndarray:
+    """How many rows have each of the ``2**FEATURE_BITS`` features; 0 where it is not ``wanted``."""
+    shared = docs.sparkSession.sparkContext.broadcast(wanted)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        holders = np.zeros((2, 2**FEATURE_BITS), np.int32)
+        holders = np.zeros(2**FEATURE_BITS, np.int32)
         for batch in batches:
-            for text, confirmed in zip(batch["text"], batch["confirmed"].to_pylist()):
-                holders[int(confirmed), hashed_features(text.as_py())[0]] += 1
-        seen = np.flatnonzero(holders.any(axis=0))
-        yield pa.record_batch([seen, *holders[:, seen]], ["feature", "others", "hits"])
-
-    share = texts.agg(F.avg(F.col("confirmed").cast("int"))).first()[0] or 0.0
-    counts = map_batches(texts, count, "feature bigint, others int, hits int").groupBy("feature")
-    counts = counts.agg(F.sum("hits").alias("hits"), F.sum("others").alias("others"))
-    hits, others = F.col("hits"), F.col("others")
-
-    def deviance(observed: Column, expected_share: float) -> Column:
-        excess = F.try_divide(observed, (hits + others) * expected_share)
-        return F.coalesce(2 * observed * F.log(excess), F.lit(0.0))
-
-    surprising = deviance(hits, share) + deviance(others, 1 - share) >= min_surprise**2
-    # The rates among confirmed and unlabelled texts, up to a common factor.
-    in_toxic, in_all = hits * (1 - share), others * share
-    lifted = (1 - prior) * in_toxic >= min_lift * (in_all - prior * in_toxic)
-    telling = counts.where((in_toxic > in_all) & lifted & surprising)
-    return np.sort(telling.select("feature").toArrow()["feature"].to_numpy())
+            for text in batch["text"]:
+                holders[hashed_features(text.as_py())[0]] += 1
+        seen = np.flatnonzero(shared.value & (holders > 0))
+        yield pa.record_batch({"feature": seen, "holders": holders[seen]})
+
+    texts = docs.select(text_or_empty().cast("binary").alias("text"))
+    counts = map_batches(texts, count, "feature bigint, holders int").groupBy("feature")
+    counts = counts.agg(F.sum("holders").alias("holders")).toArrow()
+    return np.bincount(counts["feature"].to_numpy(), counts["holders"].to_numpy(), len(wanted))
+
+
+def _sparse_rows(docs: DataFrame, vocabulary: Vocabulary, shard: Column) -> DataFrame:
+    """``shard, columns, values, count, order``. Equal rows are counted before they are shuffled."""
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    sparse_type = "struct<columns array<int>, values array<float>>"
+    sparse = per_text(docs.sparkSession, lambda text: shared.value.sparse_row(text), sparse_type)
+    rows = docs.select(shard.alias("shard"), sparse.alias("sparse")).select("shard", "sparse.*")
+    return rows.groupBy(rows.columns).count().withColumn("order", F.xxhash64("columns", "values"))
+
+
+def _averaged_fit(
+    confirmed: pa.Table, unlabelled: DataFrame, width: int, prior: float
+) -> list[float]:
+    """The mean of all shards' weights, and then that of their biases."""
+    spark = unlabelled.sparkSession
+    ship_package(spark)
+    shared = spark.sparkContext.broadcast(confirmed)
+
+    def fit(shard: pa.Table) -> pa.Table:
+        parameters = np.append(*minimise_pu_risk(Examples.of(shared.value, shard), width, prior))
+        return pa.table({"place": np.arange(width + 1), "value": parameters})
+
+    shards = unlabelled.repartition(shuffle_partitions(spark), "shard").groupBy("shard")
+    fits = shards.applyInArrow(fit, "place bigint, value double")
+    # Decimals add up to the same in any order.
+    mean = F.avg(F.col("value").cast("decimal(18,12)")).cast("double").alias("value")
+    return fits.groupBy("place").agg(mean).toArrow().sort_by("place")["value"].to_pylist()

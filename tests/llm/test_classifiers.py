@@ -11,6 +11,7 @@ from channelhouse.llm.quality import fit_preferences, fit_quality, score_quality
 from channelhouse.llm.toxicity import (
     Examples,
     drop_toxic,
+    fit_toxicity,
     fit_toxicity_from_labels,
     minimise_pu_risk,
     score_toxicity,
@@ -87,6 +88,28 @@ def test_toxicity_is_learned_from_a_few_confirmed_texts(spark):
     assert rows(drop_toxic(docs, model), "score") == [("mine",)] * 325
 
 
+def test_shards_of_the_whole_corpus_give_one_model_however_it_is_partitioned(spark):
+    # "grobble" stands in for an insult. A third of the rows are copies of one without an id.
+    texts = [prose(n, 40) + ("" if n % 5 else " grobble grobble") for n in range(600)]
+    texts += [(None, prose(1000, 40))] * 300
+    confirmed = labels(spark, [(n, 1) for n in range(0, 200, 5)])
+    docs, at_once = documents(spark, texts), documents(spark, texts, partitions=1)
+    model, again = (fit_toxicity(d, confirmed, 120 / 900, shard_rows=200) for d in (docs, at_once))
+    assert model.bias == again.bias and np.array_equal(model.weights, again.weights)
+    flagged = rows(score_toxicity(docs, model).where("predicted = 1"), "doc_id")
+    assert sorted(flagged) == [(n,) for n in range(0, 600, 5)]
+
+
+def test_a_counted_row_weighs_as_much_as_its_copies():
+    def fit(columns, confirmed, counts=1):
+        at, ones = np.arange(len(columns)), np.ones(len(columns))
+        return np.append(*minimise_pu_risk(Examples(at, columns, ones, confirmed, counts), 3, 0.2))
+
+    columns, confirmed, counts = np.array([0, 1, 0, 2]), np.arange(4) < 2, np.array([5, 1, 8, 20])
+    copies = fit(np.repeat(columns, counts), np.repeat(confirmed, counts))
+    assert fit(columns, confirmed, counts) == pytest.approx(copies)
+
+
 def test_the_risk_estimate_does_not_go_far_below_zero_where_it_could():
     every_row = np.arange(500)
     confirmed = every_row < 100
