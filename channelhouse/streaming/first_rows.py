stream_harvest_to_warehouse: stop rescanning the lake in each increment

Symptom: Each increment read all landed calls of its batches five times, once per endpoint, and repeated lake scans and a join just to collect ids.
Evidence: On 159k responses it read 4.63M rows, 1.59M of them landed calls and 412k lake comments scanned to release the few that waited.
Fix: Landed calls are kept in a folder per endpoint (an existing lake is converted once), released comments come from one scan of the earlier commits, and video ids are taken before the playlist join.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1531 -> 1528 s, shuffle 2.90 -> 2.08 GB, spill 0.00 -> 0.00 GB, read 6.32 -> 2.67 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 376 -> 376 MB; at 6 GB of input CPU 3756 -> 4314 s, shuffle 17.45 -> 13.81 GB, spill 0.00 -> 0.00 GB, read 38.28 -> 16.38 GB, longest task 7 -> 10 s, peak JVM execution memory of a task 383 -> 383 MB; with hot keys, at 1 GB of input CPU 1370 -> 1543 s, shuffle 2.94 -> 2.05 GB, spill 0.00 -> 0.00 GB, read 6.33 -> 2.68 GB, longest task 3 -> 6 s, peak JVM execution memory of a task 376 -> 373 MB.

@@ -17,17 +17,22 @@ TURN_FIELDS = "turn_key string, record_id bigint"
 
 
 def keep_first(
-    version: Version, entity: Entity, rows: DataFrame, order: str | None = None
+    version: Version,
+    entity: Entity,
+    rows: DataFrame,
+    order: str | None = None,
+    ids: DataFrame | None = None,
 ) -> DataFrame:
     """Load the ``rows`` that come first by batch, ``order`` and storage id; return their ids.
 
     If such a row arrives after another of its id, the file that holds the other is rewritten
     without it; rows that arrive in order are only appended. Rows of a batch job never change.
+    ``ids`` may give the key column of ``rows``, which are then computed only once.
     """
     turn = ["batch_id", "turn_key", "record_id"]
     rows = rows.withColumn("turn_key", F.col(order) if order else F.lit(""))
     stored = version.read(entity.table, f"{entity.warehouse_schema}, {TURN_FIELDS}")
-    rivals = narrowed(stored, rows.select(entity.key))
+    rivals = narrowed(stored, rows.select(entity.key) if ids is None else ids)
     rivals = rivals.select(entity.key, F.struct(turn).alias("rival"))
     comes_first = F.isnotnull("rival.turn_key") & (F.struct(turn) < F.col("rival"))
     winners = checkpoint(

@@ -11,7 +11,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from channelhouse.extraction.endpoints import MAX_COMMENTS, MAX_VIDEOS
+from channelhouse.extraction.endpoints import (
+    CHANNELS,
+    COMMENT_THREADS,
+    MAX_COMMENTS,
+    MAX_VIDEOS,
+    PLAYLISTS,
+    SEARCH,
+    VIDEOS,
+)
 from channelhouse.loading.shape import candidates
 from channelhouse.model import (
     CHANNEL,
@@ -20,6 +28,7 @@ from channelhouse.model import (
     REQUEST_KEY,
     RESPONSE_SCHEMA,
     VIDEO,
+    Entity,
     batch_ids,
     column_names,
     union_all,
@@ -36,6 +45,9 @@ from channelhouse.streaming.runner import start_stream
 
 _FOLLOWED = "lake_commits_loaded"
 _WAITING_SCHEMA = "batch_id string, record_id bigint, video_id string"
+_LANDED_SCHEMA = f"{RESPONSE_SCHEMA}, section int"
+# The endpoints in sections 1, 2, ... of the landed calls. Stored lakes depend on this order.
+_SECTIONS = [e.name for e in (CHANNELS, PLAYLISTS, SEARCH, VIDEOS, COMMENT_THREADS)]
 
 
 def start_harvest(
@@ -57,12 +69,12 @@ def start_harvest(
     def harvest(increment: DataFrame, version: Version) -> None:
         batches, is_call = batch_ids(increment), F.isnotnull("endpoint")
         in_batches, arrived = F.col("batch_id").isin(batches), increment.where(is_call)
-        version.append("landed_calls", arrived.select(column_names(RESPONSE_SCHEMA)))
+        _keep_calls(version, arrived.select(column_names(RESPONSE_SCHEMA)))
         rejects = version.read("quarantine", QUARANTINE_SCHEMA).where(in_batches)
         rejects = rejects.withColumn("request_key", F.coalesce("video_id", "channel_id"))
         answered = matching(rejects, arrived.select("batch_id", "request_key"))
         affected = increment.where(~is_call).select(REQUEST_KEY).union(answered.select(REQUEST_KEY))
-        landed = version.read("landed_calls", RESPONSE_SCHEMA).where(in_batches)
+        landed = _landed_calls(version).where(in_batches)
         HarvestRun(version, "quarantine", max_videos, max_comments).store(affected, landed, batches)
         version.batches.update(dict.fromkeys(batches, STORED))
 
@@ -70,6 +82,23 @@ def start_harvest(
     return start_stream(both, lake, "harvest", harvest, every, lambda: follow_lake(lake, warehouse))
 
 
+def _keep_calls(version: Version, calls: DataFrame) -> None:
+    """Add to the landed calls, in a section per endpoint. Unknown endpoints share section 0."""
+    section = F.array_position(F.lit(_SECTIONS), F.col("endpoint")).cast("int")
+    if version.create_tables({"landed_calls": _LANDED_SCHEMA}) and version.folders("landed_calls"):
+        # Calls that were kept without sections are rewritten once, as Spark can't mix layouts.
+        earlier = version.read("landed_calls", RESPONSE_SCHEMA)
+        version.replace_all({"landed_calls": earlier.withColumn("section", section)})
+    version.append("landed_calls", calls.withColumn("section", section))
+
+
+def _landed_calls(version: Version) -> DataFrame:
+    """The landed calls. ``endpoint`` comes from the section, so a filter on it skips folders."""
+    endpoint = F.get(F.lit(_SECTIONS), F.col("section") - 1)
+    calls = version.read("landed_calls", _LANDED_SCHEMA)
+    return calls.withColumn("endpoint", endpoint).drop("section")
+
+
 def follow_lake(lake: Lake, warehouse: Warehouse) -> None:
     """Load the records of the lake commits that the warehouse has not seen, in one commit."""
     version, latest = warehouse.current(), lake.current().number
@@ -79,18 +108,21 @@ def follow_lake(lake: Lake, warehouse: Warehouse) -> None:
     everything, new = lake.tables(), lake.tables(after_commit=followed)
     playlists = everything.in_batches(batch_ids(new.videos)).playlists
     rows = candidates(new, narrowed(playlists, new.videos.select("channel_id")))
-    *_, new_videos = side_by_side(
-        lake.spark,
-        lambda entity: keep_first(version, entity, rows[entity], "channel_id"),
-        [CHANNEL, PLAYLIST, VIDEO],
-    )
+
+    def load(entity: Entity) -> DataFrame:
+        # The ids of videos are known without the join to their playlists.
+        ids = new.videos.select("video_id") if entity is VIDEO else None
+        return keep_first(version, entity, rows[entity], "channel_id", ids)
+
+    *_, new_videos = side_by_side(lake.spark, load, [CHANNEL, PLAYLIST, VIDEO])
 
     released = checkpoint(matching(version.read("waiting_comments", _WAITING_SCHEMA), new_videos))
-    earlier = everything.in_batches(batch_ids(released)).comments
-    comments = new.comments.unionByName(matching(earlier, released.select("record_id")))
-    videos = narrowed(version.read(VIDEO.table, "video_id string"), comments.select("video_id"))
+    earlier = _comments_up_to(lake, followed).where(F.col("batch_id").isin(batch_ids(released)))
+    earlier = matching(earlier, released.select("record_id", "video_id"))
+    videos = narrowed(version.read(VIDEO.table, "video_id string"), new.comments.select("video_id"))
     videos = videos.withColumn("has_video", F.lit(True))
-    comments = checkpoint(lookup(comments, videos, ["video_id"], "left"))
+    arrived = lookup(new.comments, videos, ["video_id"], "left")
+    comments = checkpoint(arrived.unionByName(earlier.withColumn("has_video", F.lit(True))))
     keep_first(version, COMMENT, comments.where("has_video"), "video_id")
     waiting = comments.where(F.isnull("has_video")).select(column_names(_WAITING_SCHEMA))
     version.append("waiting_comments", waiting)
@@ -98,6 +130,12 @@ def follow_lake(lake: Lake, warehouse: Warehouse) -> None:
     version.commit()
 
 
+def _comments_up_to(lake: Lake, commit: int) -> DataFrame:
+    """The lake's comment records without those of later commits, whose files are skipped."""
+    records = lake.current().read(COMMENT.table, f"{COMMENT.lake_schema}, commit_no int")
+    return records.where(F.isnull("commit_no") | (F.col("commit_no") <= commit)).drop("commit_no")
+
+
 def waiting_comments(warehouse: Warehouse) -> DataFrame:
     """The keys of the lake's comment records that still wait for a record of their video."""
     waited = warehouse.current().read("waiting_comments", _WAITING_SCHEMA)

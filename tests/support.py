@@ -116,6 +116,15 @@ def settings(spark, values):
 
 def rows_shuffled_by(spark, action):
     """How many rows all the stages that ``action`` runs write to a shuffle."""
+    return sum(stage.shuffleWriteRecords() for stage in _stages_run_by(spark, action))
+
+
+def rows_read_by(spark, action):
+    """How many rows all the stages that ``action`` runs read from tables."""
+    return sum(stage.inputRecords() for stage in _stages_run_by(spark, action))
+
+
+def _stages_run_by(spark, action):
     context = spark.sparkContext._jsc.sc()
     no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
 
@@ -127,8 +136,7 @@ def rows_shuffled_by(spark, action):
 
     earlier = next((stage.stageId() for stage in newest_first()), -1)
     action()
-    stages = takewhile(lambda stage: stage.stageId() > earlier, newest_first())
-    return sum(stage.shuffleWriteRecords() for stage in stages)
+    return takewhile(lambda stage: stage.stageId() > earlier, newest_first())
 
 
 def many_partitions(spark):

@@ -15,8 +15,9 @@ from pyspark.sql.types import StructType
 from channelhouse.loading.keys import broken_links
 from channelhouse.model import COMMENT, REQUEST_KEY, RESPONSE_SCHEMA, VIDEO, Tables
 from channelhouse.sources.lake import Lake
+from channelhouse.sources.rewrite import remove_rows
 from channelhouse.sources.store import Store, Version
-from channelhouse.sources.tables import warehouse_tables
+from channelhouse.sources.tables import lake_tables, warehouse_tables
 from channelhouse.sources.warehouse import Warehouse
 from channelhouse.streaming import extraction
 from channelhouse.streaming.bursts import read_bursts, start_bursts
@@ -24,7 +25,7 @@ from channelhouse.streaming.call_health import CALL_HEALTH, start_call_health
 from channelhouse.streaming.channel_totals import CHANNEL_TOTALS, start_channel_totals
 from channelhouse.streaming.comment_load import start_comment_load
 from channelhouse.streaming.daily_comments import DAILY_COMMENTS, start_daily_comments
-from channelhouse.streaming.harvest import start_harvest, waiting_comments
+from channelhouse.streaming.harvest import follow_lake, start_harvest, waiting_comments
 from channelhouse.streaming.keyed_table import KeyedTable
 from channelhouse.streaming.runner import watch_folder
 from tests.support import (
@@ -38,6 +39,7 @@ from tests.support import (
     frame,
     playlist_item,
     rows,
+    rows_read_by,
     rows_shuffled_by,
     search_page,
     thread_item,
@@ -248,6 +250,57 @@ def test_harvest_stream_links_all_rows_whatever_lands_last(spark, tmp_path, feed
     assert list(bag(lake.inventory()).values()) == [1] * 9
 
 
+def harvest_mixed_feed(landed, lake, warehouse):
+    requests = landed.where("endpoint IS NULL").select(REQUEST_KEY)
+    responses = landed.where("endpoint IS NOT NULL").drop("channel_id")
+    return start_harvest(requests, responses, lake, warehouse)
+
+
+def test_harvest_stream_scans_a_landed_call_once_for_all_endpoints(spark, tmp_path, feed):
+    lake, warehouse = Lake(spark, tmp_path / "lake"), Warehouse(spark, tmp_path / "warehouse")
+    without_sections = [call("channels", "a", channel_item("A")), call("playlists", "a")]
+    version = lake.current()
+    version.append("landed_calls", frame(spark, RESPONSE_SCHEMA, with_defaults(without_sections)))
+    version.commit()
+    needed = [search_page("a", ["v"]), call("videos", "v", video_item("V"))]
+    odd = [call("commentThreads", "v", body=None), call("captions", "v"), call("", "v"), *needed]
+    unneeded = [call("videos", str(number)) for number in range(3000)]
+    landing = feed(f"{RESPONSE_SCHEMA}, channel_id string", harvest_mixed_feed, lake, warehouse)
+
+    read = rows_read_by(spark, lambda: landing.land({"channel_id": "a"}, *needed, *odd, *unneeded))
+    # Twice by the feed, then once each to list the batches, keep the calls and harvest them.
+    assert read < 6 * len(unneeded)
+    assert sorted(rows(warehouse.tables().inventory(), "entity", "name")) == [
+        ("channel", "A"),
+        ("playlist", ""),
+        ("video", "V"),
+    ]
+    assert rows(lake.quarantine(), "reject_reason") == [("commentThreads call: no_body",)]
+
+    version = lake.current()
+    remove_rows(version, "landed_calls", frame(spark, "request_key string", [("0",)]))
+    kept = with_defaults([*without_sections, *needed, *odd, *unneeded[1:]])
+    landed = version.read("landed_calls", RESPONSE_SCHEMA)
+    assert bag(landed) == bag(frame(spark, RESPONSE_SCHEMA, kept))
+
+
+def test_waiting_comments_are_fetched_in_one_scan_of_the_earlier_commits(spark, tmp_path):
+    lake, warehouse = Lake(spark, tmp_path / "lake"), Warehouse(spark, tmp_path / "warehouse")
+    waiting = [comment(0, comment_id="c", comment_text=text) for text in (None, "repeat")]
+    orphans = [comment(0, comment_id=str(number), video_id="gone") for number in range(4000)]
+
+    def append(name, **records):
+        lake.append(lake_tables(spark, write_tables(tmp_path / name, **records)))
+
+    append("first", lake_comments=[*waiting, *orphans[:2000]])
+    follow_lake(lake, warehouse)
+    append("second", lake_comments=[*waiting, *orphans], lake_videos=[{"video_id": "v"}])
+    # The waiting keys and the earlier comments once each, the new ones for their ids and in full.
+    assert rows_read_by(spark, lambda: follow_lake(lake, warehouse)) < 4.5 * 2000
+    assert rows(warehouse.tables().comments, "comment_id", "comment_text") == [("c", None)]
+    assert bag(waiting_comments(warehouse), "video_id") == {("gone",): 4000}
+
+
 @pytest.mark.parametrize("job", ["bursts", "daily_comments", "channel_totals", "comment_load"])
 def test_an_increment_shuffles_no_more_against_ten_times_the_state(spark, tmp_path, job):
     def records(first, stop):
