@@ -21,7 +21,7 @@ from channelhouse.extraction.endpoints import Endpoint
 from channelhouse.model import CALL_COLUMNS, CALL_KEY
 from channelhouse.operators.bloom import BloomFilter
 from channelhouse.operators.groups import first_per_group
-from channelhouse.operators.joins import lookup, narrowed
+from channelhouse.operators.joins import lookup
 from channelhouse.sources.scratch import staged_table
 
 OK = "ok"
@@ -93,18 +93,20 @@ def call_outcomes(responses: DataFrame) -> DataFrame:
 def with_retries(responses: DataFrame, retries: DataFrame) -> DataFrame:
     """The responses, with each failed or missing call answered by its first sound ``attempt``.
 
-    Only the responses of calls that were tried again are parsed or shuffled here.
+    One scan sets aside the responses of calls that were tried again. Only those are parsed or
+    shuffled here.
     """
 
     def sound(calls: DataFrame) -> DataFrame:
         parsed = parse_bodies(calls.withColumn("unparsed", F.col("body")), NO_MEMBERS)
         return parsed.where(~failed()).withColumnRenamed("unparsed", "body")
 
-    answered = sound(narrowed(responses, retries.select(CALL_KEY))).select(CALL_KEY).distinct()
+    hashed = F.xxhash64(*CALL_KEY)
+    suspects, others = BloomFilter.of_keys(retries, hashed).split(responses, hashed)
+    suspects = staged_table(suspects)
+    answered = sound(suspects).select(CALL_KEY).distinct()
     attempts = first_per_group(sound(retries), CALL_KEY, ["attempt"])
     mended = staged_table(attempts.join(answered, CALL_KEY, "left_anti").select(responses.columns))
-    hashed = F.xxhash64(*CALL_KEY)
-    suspects, others = BloomFilter.of_keys(mended, hashed).split(responses, hashed)
     unmended = lookup(suspects, mended.select(CALL_KEY), CALL_KEY, "left_anti")
     return others.unionByName(staged_table(unmended.unionByName(mended)))
 

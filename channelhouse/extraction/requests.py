@@ -7,7 +7,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from channelhouse.extraction.calls import EMPTY, OK, first_pages
-from channelhouse.extraction.endpoints import COMMENT_THREADS, MAX_COMMENTS, MAX_VIDEOS, VIDEOS
+from channelhouse.extraction.endpoints import (
+    CHANNELS,
+    COMMENT_THREADS,
+    MAX_COMMENTS,
+    MAX_VIDEOS,
+    PLAYLISTS,
+    SEARCH,
+    VIDEOS,
+)
 from channelhouse.extraction.records import channels_with_playlists, flatten
 from channelhouse.extraction.search import follow_search_pages, listed_videos
 from channelhouse.model import (
@@ -20,7 +28,7 @@ from channelhouse.model import (
     union_all,
 )
 from channelhouse.operators.joins import hot_keys, lookup, narrowed
-from channelhouse.sources.scratch import checkpoint
+from channelhouse.sources.scratch import checkpoint, staged_table
 
 
 class Extracted(NamedTuple):
@@ -42,12 +50,16 @@ def extract_requests(
     *,
     few: bool = False,
     below_rejects: bool = False,
+    by_endpoint: bool = False,
 ) -> Extracted:
     """Parse every body once and link the calls of distinct requests.
 
     Each request's records are numbered from its ``record_id``, by their place in its lists. If the
     requests are only a ``few`` of their batch, the calls of the others are not parsed. The videos
     of a rejected request are left out, unless ``below_rejects`` asks for them.
+
+    The calls about channels are a small part of the responses, and three steps read them. They are
+    set aside in one scan, unless the responses are stored ``by_endpoint`` already.
     """
 
     def calls_for(rows: DataFrame, key: str) -> DataFrame:
@@ -55,6 +67,9 @@ def extract_requests(
         return narrowed(responses, wanted) if few else responses
 
     calls = calls_for(blocks, "channel_id")
+    if not by_endpoint:
+        about_channels = F.col("endpoint").isin(CHANNELS.name, PLAYLISTS.name, SEARCH.name)
+        calls = staged_table(calls.where(about_channels), by="endpoint")
     channels = checkpoint(
         channels_with_playlists(blocks, calls)
         .join(follow_search_pages(blocks, calls, max_videos), REQUEST_KEY)

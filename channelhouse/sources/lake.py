@@ -96,14 +96,19 @@ def reserve_record_ids(version: Version, below: int) -> None:
     version.counters[_NEXT_RECORD_ID] = max(next_record_id(version), below)
 
 
-def write_records(version: Version, tables: Mapping[str, DataFrame]) -> None:
+def write_records(
+    version: Version, tables: Mapping[str, DataFrame], ids_reserved: bool = False
+) -> None:
     """Append to lake datasets and logs, and move ``next_record_id`` past the new records.
 
     Each row also stores its ``commit_no``, by which a follower of the lake finds the new ones.
+    If the caller has the ``ids_reserved``, the records are not read back for their highest id.
     """
     number = F.lit(version.number + 1)
     stamped = {name: rows.withColumn("commit_no", number) for name, rows in tables.items()}
     writes = version.append_all(stamped)
+    if ids_reserved:
+        return
     new_ids = union_all(
         version.read(entity.table, "record_id bigint", [writes[entity.table]])
         for entity in ENTITIES

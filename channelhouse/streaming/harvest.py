@@ -75,7 +75,8 @@ def start_harvest(
         answered = matching(rejects, arrived.select("batch_id", "request_key"))
         affected = increment.where(~is_call).select(REQUEST_KEY).union(answered.select(REQUEST_KEY))
         landed = _landed_calls(version).where(in_batches)
-        HarvestRun(version, "quarantine", max_videos, max_comments).store(affected, landed, batches)
+        run = HarvestRun(version, "quarantine", max_videos, max_comments, by_endpoint=True)
+        run.store(affected, landed, batches)
         version.batches.update(dict.fromkeys(batches, STORED))
 
     both = union_all([requests, responses])

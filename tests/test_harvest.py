@@ -9,8 +9,9 @@ from channelhouse.model import ENTITIES, REQUEST_SCHEMA, RESPONSE_SCHEMA, RETRY_
 from channelhouse.plans import end_to_end
 from channelhouse.plans.harvest import HarvestError, harvest
 from channelhouse.plans.publish import read_report
-from channelhouse.sources.lake import Lake
+from channelhouse.sources.lake import Lake, next_record_id, reserve_record_ids
 from channelhouse.sources.store import Store, Version
+from channelhouse.sources.tables import request_table, response_table, retry_table
 from channelhouse.sources.warehouse import Warehouse
 from tests.support import (
     bag,
@@ -21,11 +22,13 @@ from tests.support import (
     many_partitions,
     playlist_item,
     rows,
+    rows_read_by,
     search_page,
     stopping,
     thread_item,
     video_item,
     with_defaults,
+    write_tables,
 )
 
 # Responses made up for the tests.
@@ -165,6 +168,44 @@ def test_retries_mend_failed_calls_by_their_first_sound_attempt(spark, requests,
     assert bag(lake.quarantine(), "video_id") == {("bad",): 2, ("never fetched",): 2}
 
 
+def test_a_retry_scans_the_responses_few_times_and_keeps_storage_ids(spark, lake, tmp_path):
+    odd = [call("search", "unlisted", body=None), call("videos", None), call(None, "v1"), *CALLS]
+    unneeded = [call("videos", str(number)) for number in range(3000)]
+    attempts = [
+        call("commentThreads", "closed", thread_item("late"), thread_item(None), attempt=1),
+        call("channels", "sound", channel_item("A sound call is not replaced"), attempt=1),
+        call("search", "unlisted", body=None, attempt=1),
+    ]
+    data_dir = write_tables(
+        tmp_path / "data",
+        channel_requests=[{"channel_id": key} for key in ("sound", "flawed", "unlisted", None) * 2],
+        responses=[*CALLS, *odd, *unneeded],
+        retry_responses=attempts * 2,
+    )
+    inputs = request_table(spark, data_dir), response_table(spark, data_dir)
+    # From here, each block of 500 ids straddles a multiple of 500.
+    version = lake.current()
+    reserve_record_ids(version, 495)
+    version.commit()
+
+    def scans(**options):
+        read = rows_read_by(spark, lambda: harvest(*inputs, lake, on_error="quarantine", **options))
+        return read // len(unneeded)
+
+    # The fingerprint, the calls about channels, videos and comments; then the retried calls too.
+    assert scans() <= 4
+    assert scans(retries=retry_table(spark, data_dir)) <= 5
+    assert rows(lake.inventory(after_commit=2), "entity", "id") == [("comment", "late")]
+    assert rows(lake.tables(after_commit=2).comments, "record_id") == [(1005,)]
+    assert next_record_id(lake.current()) == 495 + 4 * 500
+    assert bag(lake.quarantine(), "video_id") == {("bad",): 2, ("closed",): 1, (None,): 1}
+    assert sorted(rows(lake.request_log().drop("batch_id"))) == [
+        ("flawed", True, 1, 1, None),
+        ("sound", True, 2, 5, None),
+        ("unlisted", False, 0, 0, "search call for page 0: no_body"),
+    ]
+
+
 def test_a_refused_request_costs_all_its_records_under_its_own_reason(requests, responses):
     without_channel = responses.where("NOT (endpoint = 'channels' AND request_key = 'sound')")
     losses = losses_by_reason(requests.where("batch_id = 'b1'"), without_channel)
