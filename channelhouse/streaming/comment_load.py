@@ -42,6 +42,13 @@ def _load_comments(increment: DataFrame, version: Version) -> None:
 
 
 def streamed_comments(warehouse: Warehouse) -> DataFrame:
-    """The warehouse comments that streams have added."""
-    comments = warehouse.current().read(COMMENT.table, f"{COMMENT.warehouse_schema}, {TURN_FIELDS}")
+    """The warehouse comments that streams have added.
+
+    Writes of batch jobs lack ``turn_key``. They are left out, as Spark would scan them in full.
+    """
+    version, streamed = warehouse.current(), []
+    for write, parts in version.parts_by_write(COMMENT.table).items():
+        if "turn_key" in warehouse.columns_of(COMMENT.table, write):
+            streamed += parts
+    comments = version.read(COMMENT.table, f"{COMMENT.warehouse_schema}, {TURN_FIELDS}", streamed)
     return comments.where(F.isnotnull("turn_key")).select(COMMENT.warehouse_columns)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from channelhouse.model import Entity
+from channelhouse.model import Entity, batch_ids
 from channelhouse.operators.groups import first_per_group
 from channelhouse.operators.joins import narrowed
 from channelhouse.sources.rewrite import remove_rows
@@ -40,8 +40,8 @@ def keep_first(
         .join(rivals, entity.key, "left")
         .where(F.isnull("rival") | comes_first)
     )
-    displaced = winners.where(F.isnotnull("rival")).select(entity.key)
-    if not displaced.isEmpty():
-        remove_rows(version, entity.table, displaced)
+    displaced = winners.where(F.isnotnull("rival")).select(entity.key, "rival.batch_id")
+    if batches := batch_ids(displaced):
+        remove_rows(version, entity.table, displaced.select(entity.key), batches)
     version.append(entity.table, winners.drop("rival"))
     return winners.select(entity.key)

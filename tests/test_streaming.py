@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 from channelhouse.loading.keys import broken_links
 from channelhouse.model import COMMENT, REQUEST_KEY, RESPONSE_SCHEMA, VIDEO, Tables
 from channelhouse.sources.lake import Lake
-from channelhouse.sources.rewrite import remove_rows
+from channelhouse.sources.rewrite import merge_writes, remove_rows
 from channelhouse.sources.store import Store, Version
 from channelhouse.sources.tables import lake_tables, warehouse_tables
 from channelhouse.sources.warehouse import Warehouse
@@ -23,7 +23,7 @@ from channelhouse.streaming import extraction
 from channelhouse.streaming.bursts import read_bursts, start_bursts
 from channelhouse.streaming.call_health import CALL_HEALTH, start_call_health
 from channelhouse.streaming.channel_totals import CHANNEL_TOTALS, start_channel_totals
-from channelhouse.streaming.comment_load import start_comment_load
+from channelhouse.streaming.comment_load import start_comment_load, streamed_comments
 from channelhouse.streaming.daily_comments import DAILY_COMMENTS, start_daily_comments
 from channelhouse.streaming.harvest import follow_lake, start_harvest, waiting_comments
 from channelhouse.streaming.keyed_table import KeyedTable
@@ -158,6 +158,38 @@ def test_an_earlier_record_displaces_a_streamed_comment_only(spark, tmp_path, fe
     assert sorted(reasons) == [("id is null",), ("video gone is not loaded",)]
 
 
+def test_loaded_comments_are_scanned_only_to_check_new_ids(spark, tmp_path, feed):
+    loaded = [comment(0, comment_id=str(number // 2)) for number in range(3000)]
+    data_dir = write_tables(tmp_path / "tables", wh_videos=[{"video_id": "v"}], wh_comments=loaded)
+    warehouse = Warehouse(spark, tmp_path / "warehouse")
+    warehouse.restore(warehouse_tables(spark, data_dir))
+    records = feed(COMMENT.lake_schema, start_comment_load, warehouse)
+
+    def streamed():
+        return bag(streamed_comments(warehouse), "comment_id", "batch_id", "comment_text")
+
+    records.land(comment(0), comment(0, comment_id="c1", video_id=None), comment(0, comment_id="0"))
+    assert streamed() == {}
+    batches = {"c1": "", "c2": "b 5%/:", "c3": "b 6%/:"}
+    records.land(
+        *(
+            comment(0, comment_id=key, batch_id=batch_id, record_id=9, comment_text="later")
+            for key, batch_id in batches.items()
+        )
+    )
+    earlier = [comment(0, comment_id=key, batch_id=batches[key]) for key in ("c1", "c2")] * 2
+    assert rows_read_by(spark, lambda: records.land(*earlier)) < 1.5 * len(loaded)
+    assert rows_read_by(spark, streamed) == 3
+    expected = {("c1", "", None): 1, ("c2", "b 5%/:", None): 1, ("c3", "b 6%/:", "later"): 1}
+    assert streamed() == expected
+
+    version = warehouse.current()
+    merge_writes(version, COMMENT.table, fanout=2)
+    version.commit()
+    assert len(version.folders(COMMENT.table)) == 1
+    assert streamed() == expected
+
+
 def test_totals_follow_falling_counters_and_moving_videos(feed, store):
     def snapshot(video_id, channel_id, seconds, count):
         counters = dict.fromkeys(["view_count", "like_count", "duration_secs"], count)
